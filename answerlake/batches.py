@@ -1,0 +1,49 @@
+"""Run a small Python function over rows that each hold a whole file."""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_BATCH_ROWS = 4096
+_BATCH_BYTES = 32 << 20
+
+
+def map_files(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Pass each partition's rows to ``function`` as dicts and return the dicts that it yields.
+
+    Rows cross the JVM boundary as Arrow batches. Output batches are cut by their bytes as well
+    as by their rows, so a task's memory does not grow with the partition. A column that a dict
+    lacks is null.
+    """
+    spark = rows.sparkSession
+    large_types = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large_types)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs = (row for batch in batches for row in batch.to_pylist())
+        for chunk in _bounded_chunks(function(inputs)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def column_ddl(rows: DataFrame, name: str) -> str:
+    """Declare a column with the type that it has in ``rows``."""
+    return f"{name} {rows.schema[name].dataType.simpleString()}"
+
+
+def _bounded_chunks(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    chunk, n_bytes = [], 0
+    for row in rows:
+        chunk.append(row)
+        n_bytes += len(row.get("content") or b"")
+        if len(chunk) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
+            yield chunk
+            chunk, n_bytes = [], 0
+    if chunk:
+        yield chunk

@@ -1,0 +1,142 @@
+"""Keep a stored copy of the completed projects current from landed zips.
+
+The copy has three parts: a *snapshot* with the last known row of every project, a *keyed table*
+that other systems read, and an *object folder* with all other files of the exports.
+
+A sync writes the snapshot first and then compares the whole of it, not only the new records, with
+the keyed table. Whatever step it is stopped in, the next run therefore completes the work.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from answerlake.batches import column_ddl
+from answerlake.functions.dates import DateRange, Day
+from answerlake.functions.paths import PROJECT_LIST
+from answerlake.model import (
+    ARCHIVED_RECORD_ORDER,
+    KEYED_PROJECT_SCHEMA,
+    MEMBER_ORDER,
+    PROJECT_COLUMNS,
+    STORAGE_KEYS,
+)
+from answerlake.operators.changes import find_changes, merge_projects, with_storage_keys
+from answerlake.operators.latest import keep_last
+from answerlake.operators.problems import sound
+from answerlake.operators.projects import ProjectFilter
+from answerlake.sinks.keyed_table import KeyedTable
+from answerlake.sinks.objects import copy_members, require_written
+from answerlake.sinks.versions import Versions
+from answerlake.sinks.workspace import Workspace
+from answerlake.sources.archives import file_members, unzip
+from answerlake.sources.lake import read_input, spread
+from answerlake.sources.records import PROJECT_FIELDS, scan_keyed_records
+from answerlake.storage import materialize
+
+SYNCED_STATUSES = ("completed",)
+
+
+@dataclass(frozen=True)
+class ProjectStore:
+    """The stored copy, and the workspace in which a sync keeps its own records."""
+
+    snapshots: Versions
+    table: KeyedTable
+    objects: str
+    workspace: Workspace
+
+    @classmethod
+    def at(
+        cls,
+        workspace: Workspace,
+        snapshot: str | None = None,
+        table: str | None = None,
+        objects: str | None = None,
+    ) -> "ProjectStore":
+        """Open the copy at the given locations; a part without one lives in the workspace."""
+        spark = workspace.spark
+        table = table or workspace.path("keyed_table")
+        return cls(
+            Versions(spark, snapshot or workspace.path("snapshot")),
+            KeyedTable(spark, table, KEYED_PROJECT_SCHEMA, STORAGE_KEYS),
+            objects or workspace.path("objects"),
+            workspace,
+        )
+
+    def adopt(self, snapshot: DataFrame | None = None, keyed_rows: DataFrame | None = None) -> None:
+        """Start from state that was kept elsewhere; a part that already exists is left alone."""
+        if snapshot is not None and not self.snapshots.complete():
+            self.snapshots.write(snapshot)
+        if keyed_rows is not None and not self.table.exists():
+            self.table.upsert(keyed_rows)
+
+    def read_snapshot(self) -> DataFrame | None:
+        """Read the newest complete snapshot; ``None`` means a first run, and nothing else does."""
+        snapshot = self.snapshots.latest()
+        if snapshot is not None and not set(PROJECT_COLUMNS) <= set(snapshot.columns):
+            raise ValueError(f"{self.snapshots.location} does not hold a snapshot of projects")
+        return snapshot
+
+    def sync(self, archives: DataFrame, as_of: Day | None, label: str | None = None) -> DataFrame:
+        """Merge zips into the copy and return the rows that were upserted, with their ``change``.
+
+        Projects are taken if they are completed and were created in the year up to ``as_of``.
+        The snapshot records where each row came from, so a zip that is synced late, or again,
+        never displaces a newer one. Steps already done under ``label`` are not repeated.
+        """
+        selection = ProjectFilter(DateRange.trailing(as_of), SYNCED_STATUSES)
+        stored = self.read_snapshot()
+
+        members = materialize(unzip(archives, text_of=[PROJECT_LIST]))
+        is_list = F.col("path") == PROJECT_LIST
+        records = scan_keyed_records(members.where(is_list), PROJECT_FIELDS, "id")
+        files = file_members(members)
+        self.workspace.quarantine.add(records, files, label=label)
+
+        taken = selection.apply(sound(records)).select(*PROJECT_COLUMNS, *ARCHIVED_RECORD_ORDER)
+        snapshot = self.snapshots.write(merge_projects(stored, taken, ARCHIVED_RECORD_ORDER), label)
+        upserted = self.push(snapshot, label)
+        self._store_objects(archives, sound(files).where(~is_list), label)
+        return upserted
+
+    def push(self, snapshot: DataFrame, label: str | None = None) -> DataFrame:
+        """Upsert the rows of ``snapshot`` that the keyed table lacks or holds differently."""
+        rows = with_storage_keys(snapshot).select(*STORAGE_KEYS, *PROJECT_COLUMNS)
+        changes = find_changes(rows, self.table.read(), STORAGE_KEYS)
+        return self.table.upsert(changes.withColumn("written_at", F.localtimestamp()), label)
+
+    def _store_objects(self, archives: DataFrame, files: DataFrame, label: str | None) -> None:
+        # An index of the member behind each object keeps older and resent members from being
+        # written. It is updated last, so an object that failed is tried again by the next run.
+        index = KeyedTable(
+            self.workspace.spark,
+            self.workspace.path("object_index"),
+            f"path STRING, {column_ddl(files, 'archive_id')}, member_pos INT",
+            ["path"],
+        )
+        member = F.struct(*MEMBER_ORDER)
+        due = (
+            keep_last(files, ["path"], MEMBER_ORDER)
+            .join(index.read().select("path", member.alias("stored")), "path", "left")
+            .where(F.isnull("stored") | (member > F.col("stored")))
+        )
+        index.upsert(require_written(copy_members(archives, due, self.objects)), label)
+
+
+def run_sync(
+    spark: SparkSession,
+    landing: str,
+    snapshot: str,
+    table: str,
+    objects: str,
+    as_of: Day | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Sync the zips in ``landing`` into the given locations and return the upserted rows.
+
+    ``landing`` is a folder of zips or a ``.parquet`` table of them. ``as_of`` defaults to today.
+    """
+    store = ProjectStore.at(Workspace(spark, work_dir), snapshot, table, objects)
+    return store.sync(spread(read_input(spark, "export_archives", landing)), as_of)

@@ -22,8 +22,11 @@ _DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_FORM = _DATE_FORM + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _FLAG_FORM = r"(?i:true|yes|1|false|no|0)"
 
-# Enough optional places to write the smallest double without an exponent.
+# A number written with an exponent, or too long for a decimal, is parsed as a double and printed
+# as 1000.0 or 2.5E-7. The pattern has enough optional places to respell the smallest of them.
+_DOUBLE_FORM = r"\A-?[0-9]+\.(0|[0-9]+E-?[0-9]+)\z"
 _PLAIN_DIGITS = "0." + "#" * 340
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|.'
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -62,10 +65,21 @@ def as_text(value: Column) -> Column:
     A string gives its content, a number plain digits without trailing fractional zeros, and an
     array or object compact JSON with sorted keys.
     """
-    # Only numbers written with an exponent, or too long for a decimal, are parsed as doubles.
+    tokens = F.regexp_extract_all(F.to_json(value), F.lit(_JSON_TOKEN), 0)
+    respelled = F.transform(
+        tokens,
+        lambda token: F.when(F.rlike(token, F.lit(_DOUBLE_FORM)), _plain(token)).otherwise(token),
+    )
+    # Naming the value twice in the condition makes Spark compute it once for all branches.
+    may_hold_double = F.isnotnull(value) & F.schema_of_variant(value).rlike("DOUBLE|VARIANT")
+    return F.when(may_hold_double, F.array_join(respelled, "")).otherwise(_extract(value, "string"))
+
+
+def scalar_text(value: Column) -> Column:
+    """A lighter :func:`as_text` for the readers below, to which arrays and objects mean nothing."""
+    text = _extract(value, "string")
     is_double = F.equal_null(F.schema_of_variant(value), F.lit("DOUBLE"))
-    plain = F.call_function("format_number", _extract(value, "double"), F.lit(_PLAIN_DIGITS))
-    return F.when(is_double, plain).otherwise(_extract(value, "string"))
+    return F.when(is_double, _plain(text)).otherwise(text)
 
 
 def json_as_text(text: Column | str) -> Column:
@@ -89,8 +103,8 @@ def field_of(value: Column, name: str) -> Column:
 
 
 def field_text(value: Column, name: str) -> Column:
-    """Return a field of a JSON object as text."""
-    return as_text(field_of(value, name))
+    """Return a scalar field of a JSON object as text."""
+    return scalar_text(field_of(value, name))
 
 
 def json_type(value: Column) -> Column:
@@ -145,6 +159,10 @@ def _extract(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
+def _plain(double_text: Column) -> Column:
+    return F.call_function("format_number", double_text.try_cast("double"), F.lit(_PLAIN_DIGITS))
+
+
 def _cast_if_formed(text: Column | str, form: str, data_type: str) -> Column:
     bare = F.trim(text)
     return F.when(F.rlike(bare, F.lit(rf"\A{form}\z")), bare.try_cast(data_type))

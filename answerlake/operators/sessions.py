@@ -13,8 +13,9 @@ def editing_sessions(edit_times: DataFrame, gap_minutes: int) -> DataFrame:
     """
     if gap_minutes < 1:
         raise ValueError(f"gap_minutes must be at least 1, not {gap_minutes}")
-    origin = F.lit("0001-01-01").cast("timestamp_ntz")
-    slot = F.floor(F.timestamp_diff("MINUTE", origin, "updated_at") / gap_minutes)
+    # Subtraction, unlike timestamp_diff, keeps the session's daylight saving out of zoneless times.
+    elapsed = F.col("updated_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    slot = F.floor(elapsed.cast("decimal(20,6)") / (60 * gap_minutes))
     slots = edit_times.groupBy("project_id", slot.alias("slot")).agg(
         F.min("updated_at").alias("first"),
         F.max("updated_at").alias("last"),

@@ -14,6 +14,7 @@ from answerlake.functions.json_values import (
     as_list,
     as_number,
     as_text,
+    field_of,
     field_text,
     json_as_text,
     trimmed,
@@ -63,7 +64,7 @@ def typed_compounds(answers: DataFrame) -> DataFrame:
             "range_min": F.when(is_range, as_number(field_text(value, "min"))).cast(AMOUNT),
             "range_max": F.when(is_range, as_number(field_text(value, "max"))).cast(AMOUNT),
             "answer": F.when(~is_range, as_flag(field_text(value, "answer"))),
-            "explanation": F.when(~is_range, field_text(value, "explanation")),
+            "explanation": F.when(~is_range, as_text(field_of(value, "explanation"))),
         }
     )
     is_due = F.col("answer") == of_type("type_booleanplus")

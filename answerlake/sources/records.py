@@ -21,6 +21,7 @@ from answerlake.functions.json_values import (
     bind,
     parse_enclosed,
     parse_exactly,
+    scalar_text,
 )
 from answerlake.operators.problems import mark
 
@@ -35,9 +36,9 @@ class Field:
 
 Fields = Mapping[str, Field]
 
-ID = Field("VARIANT", lambda value: as_id(as_text(value)))
+ID = Field("VARIANT", lambda value: as_id(scalar_text(value)))
 TEXT = Field("VARIANT", as_text)
-TIME = Field("VARIANT", lambda value: as_time(as_text(value)))
+TIME = Field("VARIANT", lambda value: as_time(scalar_text(value)))
 JSON = Field("VARIANT", F.to_json)
 GRID = Field(GRID_LAYOUT, F.to_json)
 ELEMENTS = Field("VARIANT", as_list)

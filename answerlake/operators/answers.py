@@ -68,7 +68,7 @@ def expand_grids(resolved: DataFrame) -> DataFrame:
 def mark_invalid_grids(records: DataFrame) -> DataFrame:
     """Return the grid answers of ``records``, with 'invalid_grid' on those that cannot be read."""
     table_data = F.col("table_data")
-    grids = flatten(records.where(of_type(*GRID_TYPES)))
+    grids = flatten(records).where(of_type(*GRID_TYPES))
     return mark(grids, ~is_valid_grid(table_data), "invalid_grid", table_data)
 
 

@@ -15,9 +15,8 @@ _FLAG_TYPES = ("type_boolean", *EXPLAINED_TYPES)
 def answer_signals(response_records: DataFrame) -> DataFrame:
     """Return ``project_id``, ``question_id``, ``text``, ``size`` and ``label`` of current answers.
 
-    A number gives a ``size``: its inverse hyperbolic sine, which works like a logarithm but
-    allows zero and negative amounts. A flag or choice gives a ``label``. Free text, tables and
-    unreadable values give no row.
+    A number gives a ``size``: a logarithm that keeps the sign and leaves zero at zero. A flag or
+    choice gives a ``label``. Free text, tables and unreadable values give no row.
     """
     wanted = of_type(*NUMBER_TYPES, *_FLAG_TYPES, *CHOICE_TYPES) & F.isnotnull("question_id")
     value = F.try_parse_json("value")
@@ -27,7 +26,8 @@ def answer_signals(response_records: DataFrame) -> DataFrame:
         .withColumn("given", given)
         .withColumn("given", as_text(F.col("given")))
     )
-    size = F.when(of_type(*NUMBER_TYPES), F.asinh(as_number("given")))
+    number = as_number("given")
+    size = F.when(of_type(*NUMBER_TYPES), F.signum(number) * F.log1p(F.abs(number)))
     flag = F.when(of_type(*_FLAG_TYPES), as_flag("given")).cast("string")
     labels = F.when(of_type(*CHOICE_TYPES), choices()).otherwise(F.array(flag))
     signals = F.arrays_zip(F.array(size).alias("size"), labels.alias("label"))

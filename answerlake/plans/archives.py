@@ -1,8 +1,10 @@
 """Jobs that read landed zips without extracting them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.functions.json_values import as_id
@@ -20,12 +22,15 @@ from answerlake.sources.records import (
     LISTED_PROJECT_FIELDS,
     RESPONSE_FIELDS,
     TEXT,
+    Fields,
     count_records,
     read_records,
-    scan_keyed_records,
+    scan_records,
+    with_usable_id,
 )
 from answerlake.storage import materialize
 
+_KEY_FIELDS = {"id": TEXT, "project_id": TEXT}
 _JOINED_COLUMNS = (
     "archive_id",
     "project_pos",
@@ -71,11 +76,10 @@ def validate_ids(
     """
     archives = spread(Lake(spark, data_dir).read("export_archives"))
     members = having(unzip(archives, text_of=[PROJECT_LIST, RESPONSE_FILE]), "content")
-    is_list = F.col("path").endswith(PROJECT_LIST)
-    keys = read_records(members, {"id": TEXT, "project_id": TEXT}).select(
+    keys = read_records(members, _KEY_FIELDS).select(
         *ARCHIVED_RECORD_ORDER,
-        F.when(is_list, "id").otherwise("project_id").alias("field"),
-        F.when(is_list, F.col("id")).otherwise(F.col("project_id")).alias("raw_id"),
+        F.when(_is_list(), "id").otherwise("project_id").alias("field"),
+        _raw_key().alias("raw_id"),
     )
     verdict = F.when(F.isnotnull("id"), "ok").when(F.isnull("raw_id"), "missing")
     judged = keys.withColumn("id", as_id("raw_id")).withColumn(
@@ -106,9 +110,10 @@ def join_within_archives(archives: DataFrame, quarantine: Quarantine) -> DataFra
     A zip's project list is its last member whose name ends in ``projects.json``. Invalid zips,
     unreadable members and records with unusable ids are quarantined.
     """
-    lists, responses = _scan_lists(archives), _scan_responses(archives)
-    quarantine.add(lists, responses)
-    return _pair(_listed_projects(lists), responses)
+    fields = {**LISTED_PROJECT_FIELDS, **RESPONSE_FIELDS}
+    scanned = _scan(archives, [PROJECT_LIST, RESPONSE_FILE], fields)
+    quarantine.add(scanned)
+    return _pair(_listed_projects(scanned), scanned)
 
 
 def download_projects_by_id(
@@ -138,7 +143,7 @@ def download_projects(
     requests at once. ``None`` means every project and an empty list none. Requested ids that are
     unusable or unknown are quarantined. Responses are parsed only in the zips that are needed.
     """
-    lists = _scan_lists(archives)
+    lists = _scan(archives, [PROJECT_LIST], LISTED_PROJECT_FIELDS)
     projects = keep_last_group(_listed_projects(lists), ["id"], ["archive_id"])
     reports = [lists]
     if project_ids is not None:
@@ -148,32 +153,39 @@ def download_projects(
         projects = skew_join(projects, wanted, ["id"])
     projects = materialize(projects)
     needed = archives.join(projects.select("archive_id").distinct(), "archive_id", "left_semi")
-    responses = _scan_responses(needed)
+    responses = _scan(needed, [RESPONSE_FILE], RESPONSE_FIELDS)
     quarantine.add(*reports, responses)
     return _pair(projects, responses)
 
 
-def _scan_lists(archives: DataFrame) -> DataFrame:
-    members = unzip(archives, text_of=[PROJECT_LIST])
-    lists = members_where(members, F.col("path").endswith(PROJECT_LIST))
-    return materialize(scan_keyed_records(lists, LISTED_PROJECT_FIELDS, "id", keep_empty=True))
+def _is_list() -> Column:
+    return F.col("path").endswith(PROJECT_LIST)
 
 
-def _scan_responses(archives: DataFrame) -> DataFrame:
-    members = unzip(archives, text_of=[RESPONSE_FILE]).where(F.col("path").endswith(RESPONSE_FILE))
-    files = members.select(*MEMBER_ORDER, "path", "content")
-    return materialize(scan_keyed_records(files, RESPONSE_FIELDS, "project_id"))
+def _raw_key() -> Column:
+    return F.when(_is_list(), F.col("id")).otherwise(F.col("project_id"))
 
 
-def _listed_projects(lists: DataFrame) -> DataFrame:
+def _scan(archives: DataFrame, endings: Sequence[str], fields: Fields) -> DataFrame:
+    """Unzip and parse, once, the members with the given endings; ``id`` is a record's join key."""
+    is_wanted = reduce(or_, map(F.col("path").endswith, endings))
+    members = members_where(unzip(archives, text_of=endings), is_wanted)
+    records = scan_records(members, {**fields, **_KEY_FIELDS}, keep_empty=True)
+    return materialize(with_usable_id(records.withColumn("id", _raw_key()).drop("project_id")))
+
+
+def _listed_projects(scanned: DataFrame) -> DataFrame:
     # Empty and unreadable lists still have a row here, so they too hide the lists before them.
-    last = keep_last_group(lists, ["archive_id"], ["member_pos"])
-    projects = having(sound(last), "id").drop("member_pos", "path")
-    return projects.withColumnRenamed("record_pos", "project_pos")
+    last = keep_last_group(scanned.where(_is_list()), ["archive_id"], ["member_pos"])
+    position = F.col("record_pos").alias("project_pos")
+    return having(sound(last), "id").select("archive_id", position, *LISTED_PROJECT_FIELDS)
 
 
-def _pair(projects: DataFrame, responses: DataFrame) -> DataFrame:
-    return join_responses(projects, sound(responses), within=["archive_id"])
+def _pair(projects: DataFrame, scanned: DataFrame) -> DataFrame:
+    responses = sound(scanned).where(~_is_list()).withColumnRenamed("id", "project_id")
+    return join_responses(
+        projects, responses.select(*ARCHIVED_RECORD_ORDER, *RESPONSE_FIELDS), within=["archive_id"]
+    )
 
 
 def _as_requests(spark: SparkSession, project_ids: Iterable[int | str] | DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def template_answers(
     An ordinary answer is one row; a grid is one row per cell. Missing and unreadable files and
     invalid grids are quarantined.
     """
-    files = Lake(spark, data_dir).read("export_files")
+    files = spread(Lake(spark, data_dir).read("export_files"))
     return answers_of_template(files, template, status, Workspace(spark, work_dir, strict))
 
 
@@ -57,7 +57,7 @@ def answers_of_template(
     The project lists decide which response files are wanted. Only those are parsed, and each
     only once, however often it is named.
     """
-    listed = scan_records(_project_lists(files), _SELECTION_FIELDS)
+    listed = materialize(scan_records(_project_lists(files), _SELECTION_FIELDS))
     wanted = _select(sound(listed), template, status).select(*_FILE).distinct()
     found = wanted.join(_response_files(files), _FILE, "left")
     marked = mark(found, F.isnull("content"), "missing_file")

@@ -128,7 +128,7 @@ def _with_assets(responses: DataFrame) -> DataFrame:
         "named", F.when(F.col("text").startswith(ASSET_NAME_QUESTION), name)
     )
     about_assets = (
-        with_previous(named, ["project_id"], ["record_pos"], "named", "named_before")
+        with_previous(named, ["project_id"], ["sequence_id", "record_pos"], "named", "named_before")
         .withColumn("asset", trimmed(F.coalesce("named", "named_before")))
         .drop("named", "named_before")
     )

@@ -1,7 +1,5 @@
 """Jobs that load landed zips into stored tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,15 +63,22 @@ def _store_answers(files: DataFrame, workspace: Workspace) -> DataFrame:
     fields = {name: field for name, field in RESPONSE_FIELDS.items() if name != "project_id"}
     records = read_records(files, fields, keep_empty=True)
     rows = flatten(records, keep_empty=True).withColumn("value", json_as_text("value"))
-    last_file = partial(keep_last_group, keys=["project_id"], order=MEMBER_ORDER)
-    table = workspace.keyed_table("answers", rows.schema, ["project_id"], last_file)
+    table = workspace.keyed_table("answers", rows.schema, ["project_id"], _last_file)
     table.upsert(rows)
     return table.read()
 
 
 def _store_projects(lists: DataFrame, workspace: Workspace) -> DataFrame:
     rows = having(read_records(lists, only(PROJECT_FIELDS, "id", "template_name", "status")), "id")
-    last_record = partial(keep_last, keys=["id"], order=ARCHIVED_RECORD_ORDER)
-    table = workspace.keyed_table("projects", rows.schema, ["id"], last_record)
-    table.upsert(last_record(rows))
+    table = workspace.keyed_table("projects", rows.schema, ["id"], _last_record)
+    table.upsert(_last_record(rows))
     return table.read()
+
+
+def _last_file(answers: DataFrame) -> DataFrame:
+    latest = keep_last_group(answers, ["project_id"], MEMBER_ORDER)
+    return latest.dropDuplicates(["project_id", "record_pos", "item_pos"])
+
+
+def _last_record(projects: DataFrame) -> DataFrame:
+    return keep_last(projects, ["id"], ARCHIVED_RECORD_ORDER)

@@ -161,13 +161,10 @@ def scan_records(files: DataFrame, fields: Fields, keep_empty: bool = False) ->
     return rows.select(*kept, "record_pos", *convert(F.col("record"), fields))
 
 
-def scan_keyed_records(
-    files: DataFrame, fields: Fields, key: str, keep_empty: bool = False
-) -> DataFrame:
-    """Like :func:`scan_records`, and mark records whose ``key`` is no id as 'unusable_id'."""
-    rows = scan_records(files, {**fields, key: TEXT}, keep_empty)
-    unusable = F.isnotnull("record_pos") & F.isnull(as_id(key))
-    return mark(rows, unusable, "unusable_id", F.col(key)).withColumn(key, as_id(key))
+def with_usable_id(scanned: DataFrame) -> DataFrame:
+    """Turn ``id`` from text into an integer, marking records where that fails as 'unusable_id'."""
+    unusable = F.isnotnull("record_pos") & F.isnull(as_id("id"))
+    return mark(scanned, unusable, "unusable_id", F.col("id")).withColumn("id", as_id("id"))
 
 
 def _objects(text: Column, object_type: str) -> Column:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyarrow import fs as arrow_fs
@@ -10,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Hadoop's names for object stores, and Arrow's names for the same stores.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_STAGING_SCOPE: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+
 
 @dataclass(frozen=True)
 class TaskFolder:
@@ -79,16 +84,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and return a scan of that table.
 
     This cuts the lineage, survives the loss of executors, and lets each later reader prune
-    columns and skip row groups. The table made here is removed when the application ends.
+    columns and skip row groups. The table made here is removed at the end of the enclosing
+    :func:`staging_scope`, or else when the application ends.
     """
     spark = rows.sparkSession
     stage = fresh_folder(spark, "stage")
     rows.write.parquet(stage)
-    filesystem, path = _hadoop(spark, stage)
-    filesystem.deleteOnExit(path)
+    filesystem, own_folder = _hadoop(spark, stage)
+    if (scope := _STAGING_SCOPE.get()) is None:
+        filesystem.deleteOnExit(own_folder)
+    else:
+        scope.callback(filesystem.delete, own_folder, True)
     return spark.read.schema(rows.schema).parquet(stage)
 
 
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes within the block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_STAGING_SCOPE.reset, _STAGING_SCOPE.set(scope))
+        yield
+
+
 def _hadoop(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

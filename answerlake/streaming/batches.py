@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from answerlake.sinks.versions import Versions
 from answerlake.sinks.workspace import Workspace
+from answerlake.storage import staging_scope
 
 
 def start_batches(
@@ -24,9 +25,14 @@ def start_batches(
     handler that labels its writes has its effect exactly once. With an ``interval`` such as
     "5 minutes" the query keeps running; without, it stops when it has caught up.
     """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with staging_scope():
+            handle(batch, f"batch-{number}")
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", workspace.path("progress"))
         .trigger(**trigger)

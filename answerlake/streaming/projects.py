@@ -9,6 +9,7 @@ from answerlake.operators.responses import n_items
 from answerlake.operators.skew import having, skew_join
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import MAX_BATCH_BYTES, Lake
+from answerlake.storage import materialize
 from answerlake.streaming.batches import Ledger, start_batches
 
 _STATE_SCHEMA = "id BIGINT, template_name STRING, status STRING, created_at TIMESTAMP_NTZ"
@@ -56,7 +57,8 @@ def start_status_counts(
     states = workspace.keyed_table("project_states", _STATE_SCHEMA, ["id"])
 
     def publish(updated: DataFrame, label: str) -> None:
-        states.upsert(updated, label)
+        # Spark commits its state only if the batch is computed, which a replayed upsert would skip.
+        states.upsert(materialize(updated), label)
         counts = (
             states.read()
             .groupBy("template_name", "status")

@@ -32,11 +32,13 @@ from answerlake.sinks.versions import Versions
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.archives import file_members, unzip
 from answerlake.sources.lake import read_input, spread
-from answerlake.sources.records import PROJECT_FIELDS, scan_keyed_records
+from answerlake.sources.records import PROJECT_FIELDS, TEXT, scan_records, with_usable_id
 from answerlake.storage import materialize
 
 SYNCED_STATUSES = ("completed",)
 
+_LIST_FIELDS = {**PROJECT_FIELDS, "id": TEXT}
+
 
 @dataclass(frozen=True)
 class ProjectStore:
@@ -91,7 +93,7 @@ class ProjectStore:
 
         members = materialize(unzip(archives, text_of=[PROJECT_LIST]))
         is_list = F.col("path") == PROJECT_LIST
-        records = scan_keyed_records(members.where(is_list), PROJECT_FIELDS, "id")
+        records = with_usable_id(scan_records(members.where(is_list), _LIST_FIELDS))
         files = file_members(members)
         self.workspace.quarantine.add(records, files, label=label)
 

@@ -37,7 +37,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -74,6 +73,11 @@ def lake(request, spark, tmp_path_factory):
     return write_lake(tmp_path_factory.mktemp(kind), **tables)
 
 
+@pytest.fixture(scope="session")
+def awkward_lake(spark, tmp_path_factory):
+    return write_lake(tmp_path_factory.mktemp("awkward"), **odd_tables())
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, tmp_path / "work")

@@ -6,6 +6,7 @@ import json
 import warnings
 import zipfile
 from collections import Counter
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -19,17 +20,14 @@ from answerlake.model import INPUT_SCHEMAS
 LANDED = dt.datetime(2021, 7, 1)
 
 
-def write_rows(path, name, rows):
-    """Write dicts as one Parquet file of the input ``name``; missing columns are null."""
-    schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
-
-
 def deliver(data_dir, name, rows):
-    """Add a file to an input table that is a folder, as a new delivery would."""
+    """Add dicts to an input table as one new file, which appears whole; missing columns are null."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    write_rows(folder / f"part-{len(list(folder.iterdir())):03d}.parquet", name, rows)
+    target = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / ".arriving")
+    (folder / ".arriving").rename(target)
 
 
 def write_lake(data_dir, **tables):
@@ -42,7 +40,8 @@ def write_lake(data_dir, **tables):
 @cache
 def read_lake(data_dir):
     """Read every input table as a list of dicts."""
-    return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in INPUT_SCHEMAS}
+    paths = {name: Path(data_dir, f"{name}.parquet") for name in INPUT_SCHEMAS}
+    return {name: pq.read_table(path).to_pylist() for name, path in paths.items() if path.exists()}
 
 
 def zipped(members, compression=zipfile.ZIP_DEFLATED):
@@ -62,6 +61,12 @@ def archive(archive_id, members):
     return {"archive_id": archive_id, "file_name": name, "landed_at": LANDED, "content": content}
 
 
+def archives_of(spark, zips):
+    """Make a DataFrame of archives from a mapping of their ids to members or raw bytes."""
+    rows = [archive(archive_id, members) for archive_id, members in zips.items()]
+    return spark.createDataFrame(rows, INPUT_SCHEMAS["export_archives"])
+
+
 def export_file(folder_id, path, content):
     """Make a row of ``export_files``; content that is not text is written as JSON."""
     text = content if isinstance(content, str) else json.dumps(content)
@@ -87,6 +92,18 @@ def tree(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
+def problems_in(workspace):
+    """List the problems in a workspace's quarantine, sorted."""
+    return sorted(row.problem for row in workspace.quarantine.read().collect())
+
+
+def plan_of(frame):
+    """Return a DataFrame's physical plan; after ``collect``, as adapted while it ran."""
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
+
+
 def tuples(frame, *columns):
     """Collect some or all columns as tuples, sorted with nulls first."""
     rows = map(tuple, (frame.select(*columns) if columns else frame).collect())

@@ -1,23 +1,10 @@
 """Every job with an exact result gives the rows of its SQL definition or brute-force version."""
 
-from pathlib import Path
-
-import duckdb
 import pytest
 
-from answerlake.jobs import all_jobs, sql_definitions
-from answerlake.model import INPUT_SCHEMAS
-from tests.brute_force import answers, archives, documents, funds
-from tests.lakes import assert_rows, read_lake
-
-JOBS = all_jobs()
-SQL = sql_definitions()
-BRUTE_FORCE = {
-    name: getattr(module, name)
-    for module in (answers, archives, documents, funds)
-    for name in JOBS
-    if hasattr(module, name)
-}
+from answerlake.jobs import all_jobs
+from tests.expected import BRUTE_FORCE, SQL, expected_rows
+from tests.lakes import assert_rows
 
 # These have no single right result; their own test modules check what they promise.
 CHECKED_BY_PROPERTIES = {
@@ -32,27 +19,17 @@ CHECKED_BY_PROPERTIES = {
 }
 
 
-def expected_by_sql(name, data_dir):
-    with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(table)
-        result = connection.sql(SQL[name])
-        return result.columns, [dict(zip(result.columns, row)) for row in result.fetchall()]
-
-
 def test_every_job_is_checked():
-    assert sorted([*SQL, *BRUTE_FORCE, *CHECKED_BY_PROPERTIES]) == sorted(JOBS)
+    assert sorted([*SQL, *BRUTE_FORCE, *CHECKED_BY_PROPERTIES]) == sorted(all_jobs())
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_its_sql(spark, lake, name):
-    columns, rows = expected_by_sql(name, lake)
-    result = JOBS[name](spark, lake)
-    assert result.columns == columns
-    assert_rows(result, rows)
+def test_the_awkward_input_gives_every_job_something_to_find(awkward_lake):
+    assert [name for name in [*SQL, *BRUTE_FORCE] if not expected_rows(name, awkward_lake)] == []
 
 
-@pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
-def test_job_matches_brute_force(spark, lake, name):
-    assert_rows(JOBS[name](spark, lake), BRUTE_FORCE[name](read_lake(lake)))
+@pytest.mark.parametrize("name", sorted([*SQL, *BRUTE_FORCE]))
+def test_job_result(spark, lake, name):
+    result, expected = all_jobs()[name](spark, lake), expected_rows(name, lake)
+    if name in SQL and expected:
+        assert result.columns == list(expected[0])
+    assert_rows(result, expected)

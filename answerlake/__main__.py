@@ -5,7 +5,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from answerlake.jobs import Job, all_jobs
+from answerlake.jobs import all_jobs, options_of
 from answerlake.session import get_session
 
 
@@ -20,11 +20,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     job = jobs[arguments.job]
     if arguments.command == "describe":
-        defaults = (f"  {name} = {value!r}" for name, value in _defaults(job).items())
+        defaults = (f"  {name} = {value!r}" for name, value in options_of(job).items())
         print(inspect.getdoc(job), "", "Options:", *defaults, sep="\n")
         return
     options = dict(arguments.options)
-    if unknown := options.keys() - _defaults(job).keys():
+    if unknown := options.keys() - options_of(job).keys():
         parser.error(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
     result = job(get_session(), arguments.data_dir, **options)
     if arguments.output:
@@ -62,9 +62,5 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _defaults(job: Job) -> dict[str, object]:
-    return job.__kwdefaults__ or {}
-
-
 if __name__ == "__main__":
     main()

@@ -76,7 +76,7 @@ def as_text(value: Column) -> Column:
 
 
 def scalar_text(value: Column) -> Column:
-    """A lighter :func:`as_text` for the readers below, to which arrays and objects mean nothing."""
+    """A lighter :func:`as_text` for names, ids and the like: it respells no nested numbers."""
     text = _extract(value, "string")
     is_double = F.equal_null(F.schema_of_variant(value), F.lit("DOUBLE"))
     return F.when(is_double, _plain(text)).otherwise(text)

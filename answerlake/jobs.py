@@ -31,6 +31,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def options_of(job: Job) -> dict[str, object]:
+    """Return a job's options with their defaults."""
+    return job.__kwdefaults__ or {}
+
+
 def sql_definitions() -> dict[str, str]:
     """Return, by job, a DuckDB query over the input tables for the job's default result.
 

@@ -1,7 +1,5 @@
 """Read what funds report about themselves: their holdings and their histories."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,9 @@ from answerlake.functions.grids import is_valid_grid, rows_of
 from answerlake.functions.json_values import AMOUNT, NUMBER, as_number, trimmed
 from answerlake.operators.answers import flatten, of_type
 from answerlake.operators.latest import current_responses, from_latest_export, keep_last
+from answerlake.operators.nulls import with_required
 from answerlake.operators.responses import with_project
-from answerlake.operators.typed import typed_series, with_required
+from answerlake.operators.typed import typed_series
 
 HOLDINGS_SUBSECTION = "Holdings"
 
@@ -33,20 +32,23 @@ def holding_answers(response_records: DataFrame) -> DataFrame:
     return flatten(records.where(F.col("subsection_name") == HOLDINGS_SUBSECTION))
 
 
-def last_holdings(
-    projects: DataFrame, response_records: DataFrame, per: Sequence[str] = ("entity_id",)
+def last_holding_grids(
+    projects: DataFrame, response_records: DataFrame, per: str = "entity_id"
 ) -> DataFrame:
-    """Return the holdings in the last valid grid of each fund's completed questionnaires.
+    """Return the last valid grid of holdings in each fund's completed questionnaires.
 
-    With ``per=["project_id"]`` that is the last grid of each questionnaire. A holding is a list
-    row whose asset is not blank. Only the winning grids are decoded.
+    With ``per="project_id"`` that is the last grid of each questionnaire. Grids are only checked
+    here, so that just the winners have to be decoded.
     """
     columns = ["entity_id", "completed_at"]
     answers = with_project(holding_answers(response_records), projects, columns, required=columns)
-    grids = keep_last(answers.where(is_valid_grid(F.col("table_data"))), per, _GRID_ORDER)
-    rows = grids.select(
-        *columns, "project_id", F.inline(rows_of(F.col("table_data"), HOLDING_HEADERS))
-    )
+    valid = answers.where(is_valid_grid(F.col("table_data")))
+    return keep_last(valid, [per], _GRID_ORDER).select(*columns, "project_id", "table_data")
+
+
+def holdings_in(grids: DataFrame) -> DataFrame:
+    """Decode :func:`last_holding_grids`. A holding is a list row whose asset is not blank."""
+    rows = grids.select("*", F.inline(rows_of(F.col("table_data"), HOLDING_HEADERS)))
     return rows.where(F.col("is_list") & F.isnotnull(trimmed("asset"))).select(
         "entity_id",
         "row_pos",

@@ -3,7 +3,7 @@
 The groups are connected components, found with the alternating large-star and small-star steps
 of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
 never grows, and the number of passes grows with the logarithm of the largest group, not with the
-length of its chains. Between passes each task contracts the edges that it holds anyway, which
+length of its chains. Between passes each task collapses the edges that it holds anyway, which
 settles most small groups without a further shuffle.
 
 An edge is a row of ``child`` and ``parent``, where the parent is the smaller id.
@@ -43,9 +43,9 @@ def group_by_shared(pairs: DataFrame, node: str, link: str) -> DataFrame:
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_CHUNK) -> DataFrame:
     """Rewire ``edges`` until every child has one parent: the smallest node of its component."""
-    edges = materialize(_contract(edges, edges_per_chunk))
+    edges = materialize(_collapse(edges, edges_per_chunk))
     while not _are_stars(edges):
-        edges = materialize(_contract(_small_star(_large_star(edges)), edges_per_chunk))
+        edges = materialize(_collapse(_small_star(_large_star(edges)), edges_per_chunk))
     return edges.distinct()
 
 
@@ -73,10 +73,10 @@ def _are_stars(edges: DataFrame) -> bool:
     return roots.where("several").isEmpty()
 
 
-def _contract(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
+def _collapse(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     """Replace each bounded chunk of a task's edges by stars that connect the same nodes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, n_edges = [], 0
         for batch in batches:
             chunk.append(np.stack([batch["child"].to_numpy(), batch["parent"].to_numpy()]))
@@ -87,7 +87,7 @@ def _contract(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
         if chunk:
             yield _stars(np.hstack(chunk))
 
-    return edges.mapInArrow(contract, _EDGE_SCHEMA)
+    return edges.mapInArrow(collapse, _EDGE_SCHEMA)
 
 
 def _stars(edges: np.ndarray) -> pa.RecordBatch:

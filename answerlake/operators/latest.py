@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerlake.model import RECORD_ORDER
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.nulls import having
+from answerlake.operators.skew import skew_join
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,10 +30,20 @@ def keep_last_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     The winners are found from the key and order columns alone and then joined back, so the rows
     of one key never have to meet in one task.
     """
-    last = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("last")).select(*keys, "last.*")
+    groups = rows.groupBy(*keys)
+    if len(order) == 1:
+        # A plain number is aggregated by hashing, whereas a struct needs a sort.
+        last = groups.agg(F.max(order[0]).alias(order[0]))
+    else:
+        last = groups.agg(F.max(F.struct(*order)).alias("last")).select(*keys, "last.*")
     return skew_join(rows, last, [*keys, *order], "left_semi")
 
 
+def last_given(column: str, order: Column) -> Column:
+    """Aggregate to the last value of ``column`` by ``order`` that is not null."""
+    return F.max_by(column, F.when(F.isnotnull(column), order))
+
+
 def current_projects(project_records: DataFrame) -> DataFrame:
     """Return the last record of each project."""
     return keep_last(having(project_records, "id"), ["id"], RECORD_ORDER)
@@ -45,7 +56,8 @@ def from_latest_export(response_records: DataFrame) -> DataFrame:
 
 def drop_copies(records: DataFrame) -> DataFrame:
     """Count a record once, however often it was delivered."""
-    return records.dropDuplicates(list(RECORD_ORDER))
+    # Spark sorts fastest when the first key is the one with the most distinct values.
+    return records.dropDuplicates(["record_pos", "export_id"])
 
 
 def current_responses(response_records: DataFrame, where: Column | None = None) -> DataFrame:

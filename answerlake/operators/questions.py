@@ -6,27 +6,46 @@ from pyspark.sql import functions as F
 from answerlake.functions.json_values import as_list, as_string, bind
 from answerlake.model import RECORD_ORDER
 from answerlake.operators.answers import of_type
+from answerlake.operators.latest import last_given
+from answerlake.operators.nulls import having
+from answerlake.storage import materialize
 
 CHOICE_TYPES = ("type_dropdown", "type_checkbox")
 
 
 def catalog(responses: DataFrame) -> DataFrame:
-    """Return one row per question: its latest wording and place, its usual type, and its use."""
-    recency = F.struct("updated_at", *RECORD_ORDER)
-    return (
-        responses.where(F.isnotnull("question_id"))
-        .groupBy("question_id")
-        .agg(
-            *(
-                F.max_by(name, F.when(F.isnotnull(name), recency)).alias(name)
-                for name in ("text", "section_name", "subsection_name")
-            ),
-            F.mode("response_type", deterministic=True).alias("response_type"),
-            F.count_distinct("text").alias("n_wordings"),
-            F.count_distinct("project_id").alias("n_projects"),
-            F.coalesce(F.sum(F.array_size("response")), F.lit(0)).alias("n_answers"),
+    """Return one row per question: its latest wording and place, its usual type, and its use.
+
+    Records are first reduced to the few variants of each question, so that the texts pass through
+    one aggregation and only ids through the count of distinct projects.
+    """
+    described = ("text", "section_name", "subsection_name")
+    asked = having(responses, "question_id")
+    variants = materialize(
+        asked.groupBy("question_id", "response_type", *described).agg(
+            F.max(F.struct("updated_at", *RECORD_ORDER)).alias("recency"),
+            F.count("*").alias("n_records"),
+            F.sum(F.array_size("response")).alias("n_answers"),
         )
     )
+    latest = variants.groupBy("question_id").agg(
+        *(last_given(name, F.col("recency")).alias(name) for name in described),
+        F.count_distinct("text").alias("n_wordings"),
+        F.coalesce(F.sum("n_answers"), F.lit(0)).alias("n_answers"),
+    )
+    usual_types = (
+        having(variants, "response_type")
+        .groupBy("question_id", "response_type")
+        .agg((-F.sum("n_records")).alias("rarity"))
+        .groupBy("question_id")
+        .agg(F.min_by("response_type", F.struct("rarity", "response_type")).alias("response_type"))
+    )
+    reach = asked.groupBy("question_id").agg(F.count_distinct("project_id").alias("n_projects"))
+    return (
+        latest.join(reach, "question_id")
+        .join(usual_types, "question_id", "left")
+        .select("question_id", *described, "response_type", "n_wordings", "n_projects", "n_answers")
+    )
 
 
 def choices() -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.nulls import having
+from answerlake.operators.skew import skew_join
 
 
 def n_items() -> Column:
@@ -13,6 +14,11 @@ def n_items() -> Column:
     return F.array_size("response").alias("n_items")
 
 
+def items(keep_items: bool) -> Column:
+    """Select a record's nested ``response``, or else just the number of its items."""
+    return F.col("response") if keep_items else n_items()
+
+
 def join_responses(
     projects: DataFrame, responses: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep the rows in which none of ``columns`` is null, in a form that reaches the scan."""
-    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+from answerlake.operators.nulls import having
 
 
 def skew_join(

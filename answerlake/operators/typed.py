@@ -7,6 +7,7 @@ gives null, beside the value as it was given.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answerlake.functions.grids import is_valid_grid
 from answerlake.functions.json_values import (
     AMOUNT,
     as_date,
@@ -17,10 +18,19 @@ from answerlake.functions.json_values import (
     field_of,
     field_text,
     json_as_text,
+    scalar_text,
     trimmed,
 )
-from answerlake.model import EXPLAINED_TYPES, LIST_TYPES, NUMBER_TYPES, SERIES_TYPES, TEXT_TYPES
+from answerlake.model import (
+    EXPLAINED_TYPES,
+    GRID_TYPES,
+    LIST_TYPES,
+    NUMBER_TYPES,
+    SERIES_TYPES,
+    TEXT_TYPES,
+)
 from answerlake.operators.answers import of_type
+from answerlake.operators.nulls import with_required
 
 
 def typed_dates(answers: DataFrame) -> DataFrame:
@@ -35,7 +45,7 @@ def typed_scalars(answers: DataFrame) -> DataFrame:
     That is ``value_number`` (for integers only if whole), ``value_boolean`` or ``value_text``.
     """
     rows = answers.where(of_type(*NUMBER_TYPES, "type_boolean", *TEXT_TYPES)).withColumns(
-        {"value": json_as_text("value"), "is_nested": F.col("value").rlike(r"\A\s*[\[{]")}
+        {"value": json_as_text("value"), "is_nested": _is_nested()}
     )
     rows = rows.withColumn("number", F.when(of_type(*NUMBER_TYPES), as_number("value")))
     number = F.col("number")
@@ -90,20 +100,52 @@ def typed_series(answers: DataFrame) -> DataFrame:
     )
 
 
+def misfits(answers: DataFrame) -> DataFrame:
+    """Return the answers that do not fit their type, with the ``reason``.
+
+    An answer that was left blank fits any type, and an unknown type takes any well-formed value.
+    """
+    value, text = F.col("parsed"), F.col("given")
+    parsed = answers.withColumn("parsed", F.try_parse_json("value"))
+    rendered = parsed.withColumn("given", F.when(~_is_nested(), scalar_text(value)))
+    number = as_number(text)
+    low, high = (as_number(field_text(value, name)) for name in ("min", "max"))
+    has_bad_point = F.exists(
+        as_list(value),
+        lambda point: F.isnull(as_date(field_text(point, "period")))
+        | F.isnull(as_number(field_text(point, "amount"))),
+    )
+    explained_flag = as_flag(field_text(value, "answer"))
+    is_bad_grid = ~_is_blank(F.col("table_data")) & ~is_valid_grid(F.col("table_data"))
+    reason = (
+        F.when(of_type(*GRID_TYPES), F.when(is_bad_grid, "invalid_grid"))
+        .when(_is_blank(F.col("value")), None)
+        .when(F.isnull(value), "broken_json")
+        .when(of_type(*NUMBER_TYPES) & F.isnull(number), "not_a_number")
+        .when(of_type("type_integer") & (number != F.floor(number)), "not_whole")
+        .when(of_type("type_boolean") & F.isnull(as_flag(text)), "not_a_flag")
+        .when(of_type("type_date") & F.isnull(as_date(text)), "not_a_date")
+        .when(of_type(*TEXT_TYPES) & _is_nested(), "not_text")
+        .when(of_type(*EXPLAINED_TYPES) & F.isnull(explained_flag), "not_a_flag")
+        .when(of_type("type_bookends") & ~F.equal_null(low <= high, F.lit(True)), "not_a_range")
+        .when(of_type(*LIST_TYPES, *SERIES_TYPES) & F.isnull(as_list(value)), "not_a_list")
+        .when(of_type(*SERIES_TYPES) & has_bad_point, "unreadable_point")
+    )
+    return with_required(rendered, "reason", reason).drop("parsed", "given")
+
+
 def with_number(answers: DataFrame, name: str = "amount") -> DataFrame:
     """Keep the answers whose value is a number, bare or quoted, and add it as ``name``."""
     texts = answers.withColumn(name, json_as_text("value"))
     return with_required(texts, name, as_number(name))
 
 
-def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Set column ``name`` to ``value`` and keep the rows where that is not null.
+def _is_nested() -> Column:
+    return F.col("value").rlike(r"\A\s*[\[{]")
 
-    A filter on a derived column is pushed below the projection and so parses every row again.
-    Going through a generator evaluates ``value`` once.
-    """
-    others = [column for column in rows.columns if column != name]
-    return rows.select(*others, F.explode(F.array(value)).alias(name)).where(F.isnotnull(name))
+
+def _is_blank(stored: Column) -> Column:
+    return F.isnull(stored) | stored.rlike(r'\A\s*(null|" *"|\[\s*\]|\{\s*\})\s*\z')
 
 
 def _keep_raw(answers: DataFrame, *response_types: str) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from answerlake.functions.dates import Day
 from answerlake.functions.json_values import json_as_text
-from answerlake.model import ANSWER_COLUMNS, ITEM_ORDER, PROJECT_COLUMNS, QUESTION_COLUMNS
+from answerlake.model import (
+    ANSWER_COLUMNS,
+    GRID_TYPES,
+    ITEM_ORDER,
+    PROJECT_COLUMNS,
+    QUESTION_COLUMNS,
+)
 from answerlake.operators import typed
 from answerlake.operators.answers import expand_grids, flatten, mark_invalid_grids, of_type, resolve
-from answerlake.operators.latest import (
-    current_projects,
-    current_responses,
-    drop_copies,
-    from_latest_export,
-)
+from answerlake.operators.latest import current_projects, current_responses, from_latest_export
 from answerlake.operators.projects import ProjectFilter, Statuses, has_template
-from answerlake.operators.responses import join_responses, n_items, with_project
+from answerlake.operators.responses import items, join_responses, with_project
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake, spread
@@ -26,15 +27,18 @@ from answerlake.storage import materialize
 _ANSWER_KEY = (*ITEM_ORDER, "project_id", "question_id")
 
 
-def join_project_responses(spark: SparkSession, data_dir: str, *, nested: bool = False) -> DataFrame:
+def join_project_responses(
+    spark: SparkSession, data_dir: str, *, keep_items: bool = False
+) -> DataFrame:
     """Join all current projects to their current response records.
 
-    With ``nested`` the records keep their ``response``; otherwise its items are only counted.
+    With ``keep_items`` the records keep their nested ``response``. Otherwise its items are counted
+    at the scan, so that the answers themselves are not shuffled.
     """
     lake = Lake(spark, data_dir)
     projects = current_projects(lake.read("project_records")).select(*PROJECT_COLUMNS, "export_id")
     records = lake.read("response_records").select(
-        *QUESTION_COLUMNS, "updated_at", "export_id", "record_pos", "response" if nested else n_items()
+        *QUESTION_COLUMNS, "updated_at", "export_id", "record_pos", items(keep_items)
     )
     responses = current_responses(records).withColumnRenamed("record_pos", "record_pos_y")
     return join_responses(projects, responses)
@@ -80,8 +84,10 @@ def template_answers_in_period(
     selection = ProjectFilter.of(start_date, end_date, status)
     lake = Lake(spark, data_dir)
     projects = current_projects(lake.read("project_records")).where(has_template(template))
-    of_selected = with_project(lake.read("response_records"), selection.apply(projects), [])
-    records = materialize(drop_copies(from_latest_export(of_selected)))
+    # Once stored, the selection has a known size. If it is small, no other responses are shuffled.
+    selected = materialize(selection.apply(projects).select("id"))
+    of_selected = with_project(lake.read("response_records"), selected, columns=[])
+    records = materialize(current_responses(of_selected))
     Workspace(spark, work_dir, strict).quarantine.add(mark_invalid_grids(records))
     return _down_to_cells(records)
 
@@ -135,6 +141,22 @@ def typed_series_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the current answers that were given but cannot be read as their type, and say why.
+
+    These are the answers that the typed jobs turn into null, so this is the list to send back to
+    the respondents.
+    """
+    records = from_latest_export(spread(Lake(spark, data_dir).read("response_records")))
+    stored = F.when(of_type(*GRID_TYPES), F.col("table_data")).otherwise(F.col("value"))
+    # Copies are dropped last, when only the few misfits are left to shuffle.
+    return (
+        typed.misfits(flatten(records))
+        .select(*_ANSWER_KEY, "response_type", "reason", stored.alias("raw_value"))
+        .distinct()
+    )
+
+
 def _all_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(spread(Lake(spark, data_dir).read("response_records")))
 

@@ -11,13 +11,14 @@ from answerlake.functions.json_values import as_id
 from answerlake.functions.paths import PROJECT_LIST, RESPONSE_FILE, member_kind
 from answerlake.model import ARCHIVED_RECORD_ORDER, MEMBER_ORDER
 from answerlake.operators.latest import keep_last_group
+from answerlake.operators.nulls import having
 from answerlake.operators.problems import mark, sound
 from answerlake.operators.responses import join_responses, n_items
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.sinks.quarantine import Quarantine
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.archives import members_where, unzip
-from answerlake.sources.lake import Lake, spread
+from answerlake.sources.lake import Lake
 from answerlake.sources.records import (
     LISTED_PROJECT_FIELDS,
     RESPONSE_FIELDS,
@@ -30,6 +31,9 @@ from answerlake.sources.records import (
 )
 from answerlake.storage import materialize
 
+# The request_id of a request that does not come from a table of requests.
+_SOLE_REQUEST = 0
+
 _KEY_FIELDS = {"id": TEXT, "project_id": TEXT}
 _JOINED_COLUMNS = (
     "archive_id",
@@ -53,7 +57,7 @@ def scan_archive_members(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """List and class the members of all valid zips; invalid zips are quarantined."""
-    archives = spread(Lake(spark, data_dir).read("export_archives"))
+    archives = Lake(spark, data_dir).archives()
     members = unzip(archives, text_of=[PROJECT_LIST, RESPONSE_FILE]).select(
         *MEMBER_ORDER,
         "path",
@@ -70,11 +74,11 @@ def scan_archive_members(
 def validate_ids(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Judge the join key of every archived record as 'ok', 'missing' or 'malformed'.
+    """Class the join key of every archived record as 'ok', 'missing' or 'malformed'.
 
     With ``strict``, any key that is not ok fails the job.
     """
-    archives = spread(Lake(spark, data_dir).read("export_archives"))
+    archives = Lake(spark, data_dir).archives()
     members = having(unzip(archives, text_of=[PROJECT_LIST, RESPONSE_FILE]), "content")
     keys = read_records(members, _KEY_FIELDS).select(
         *ARCHIVED_RECORD_ORDER,
@@ -82,26 +86,31 @@ def validate_ids(
         _raw_key().alias("raw_id"),
     )
     verdict = F.when(F.isnotnull("id"), "ok").when(F.isnull("raw_id"), "missing")
-    judged = keys.withColumn("id", as_id("raw_id")).withColumn(
+    classed = keys.withColumn("id", as_id("raw_id")).withColumn(
         "verdict", verdict.otherwise("malformed")
     )
     if not strict:
-        return judged
-    marked = mark(judged, F.isnull("id"), "unusable_id", F.col("raw_id"))
+        return classed
+    marked = mark(classed, F.isnull("id"), "unusable_id", F.col("raw_id"))
     return Workspace(spark, work_dir, strict).quarantine.sift(marked)
 
 
 def join_archive_responses(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keep_items: bool = False,
+    work_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Join the projects of each zip to the responses in the same zip.
 
-    The result has the main columns of :func:`join_within_archives`, which gives all of them and
-    leaves ``response`` nested.
+    With ``keep_items`` the result has every field of both, and ``response`` still nested.
+    Otherwise it has the main fields and the number of items.
     """
-    archives = spread(Lake(spark, data_dir).read("export_archives"))
+    archives = Lake(spark, data_dir).archives()
     joined = join_within_archives(archives, Workspace(spark, work_dir, strict).quarantine)
-    return joined.select(*_JOINED_COLUMNS, n_items())
+    return joined if keep_items else joined.select(*_JOINED_COLUMNS, n_items())
 
 
 def join_within_archives(archives: DataFrame, quarantine: Quarantine) -> DataFrame:
@@ -117,19 +126,27 @@ def join_within_archives(archives: DataFrame, quarantine: Quarantine) -> DataFra
 
 
 def download_projects_by_id(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    project_ids: Iterable[int | str] | str | None = "id_requests",
+    keep_items: bool = False,
+    work_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Serve all requests for chosen projects, each project joined to its responses.
+    """Serve requests for chosen projects, each project joined to its responses.
 
-    See :func:`download_projects`, which also takes a plain list of ids.
+    By default all requests in the input ``id_requests`` are served. ``project_ids`` may instead be
+    a list of ids, or ``None`` for every project. ``keep_items`` is as for
+    :func:`join_archive_responses`.
     """
     lake = Lake(spark, data_dir)
     served = download_projects(
-        spread(lake.read("export_archives")),
-        lake.read("id_requests"),
+        lake.archives(),
+        lake.read("id_requests") if project_ids == "id_requests" else project_ids,
         Workspace(spark, work_dir, strict).quarantine,
     )
-    return served.select("request_id", *_JOINED_COLUMNS, n_items())
+    return served if keep_items else served.select("request_id", *_JOINED_COLUMNS, n_items())
 
 
 def download_projects(
@@ -146,7 +163,9 @@ def download_projects(
     lists = _scan(archives, [PROJECT_LIST], LISTED_PROJECT_FIELDS)
     projects = keep_last_group(_listed_projects(lists), ["id"], ["archive_id"])
     reports = [lists]
-    if project_ids is not None:
+    if project_ids is None:
+        projects = projects.withColumn("request_id", F.lit(_SOLE_REQUEST).cast("bigint"))
+    else:
         requests = _check_requests(_as_requests(archives.sparkSession, project_ids), projects)
         reports.append(requests)
         wanted = sound(requests).select("request_id", "id").distinct()
@@ -193,7 +212,7 @@ def _as_requests(spark: SparkSession, project_ids: Iterable[int | str] | DataFra
         return project_ids
     if isinstance(project_ids, str):
         raise TypeError("project_ids must be a list of ids, not one string")
-    rows = [(0, str(project_id)) for project_id in project_ids]
+    rows = [(_SOLE_REQUEST, str(project_id)) for project_id in project_ids]
     return spark.createDataFrame(rows, "request_id BIGINT, project_id STRING")
 
 

@@ -77,15 +77,15 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     not, so a change in the service's format shows here before it breaks a load.
     """
     path = F.col("path")
-    files = spread(Lake(spark, data_dir).read("export_files"))
+    files = Lake(spark, data_dir).files(".json")
     records = files.where((path == PROJECT_LIST) | path.endswith(RESPONSE_SUFFIX)).select(
         "folder_id", "path", F.explode(untyped_records(F.col("content"))).alias("record")
     )
     record = F.col("record")
     items = F.try_variant_get(record["response"], "$", "array<map<string,variant>>")
-    levels = F.when(path == PROJECT_LIST, F.create_map(F.lit("project"), F.array(record))).otherwise(
-        F.create_map(F.lit("response"), F.array(record), F.lit("item"), items)
-    )
+    of_list = F.create_map(F.lit("project"), F.array(record))
+    of_responses = F.create_map(F.lit("response"), F.array(record), F.lit("item"), items)
+    levels = F.when(path == PROJECT_LIST, of_list).otherwise(of_responses)
     return (
         records.select("folder_id", F.explode(levels).alias("level", "objects"))
         .select("folder_id", "level", F.explode("objects").alias("object"))
@@ -107,7 +107,8 @@ def attachment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     without them on purpose and are left out.
     """
     path = F.col("path")
-    files = Lake(spark, data_dir).read("export_files")
+    lake = Lake(spark, data_dir)
+    files = lake.read("export_files")
     parts = F.split(path, DOCUMENTS_FOLDER, 2)
     documents = files.where(path.contains(DOCUMENTS_FOLDER)).select(
         "folder_id",
@@ -115,12 +116,8 @@ def attachment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         parts[1].alias("file_name"),
         F.octet_length("content").cast("bigint").alias("n_bytes"),
     )
-    responses = skew_join(
-        spread(files).where(path.endswith(RESPONSE_SUFFIX)),
-        documents.select("folder_id").distinct(),
-        ["folder_id"],
-        "left_semi",
-    )
+    folders = documents.select("folder_id").distinct()
+    responses = skew_join(lake.files(RESPONSE_SUFFIX), folders, ["folder_id"], "left_semi")
     n_mentions, n_bytes = F.count_if(F.isnull("n_bytes")), F.max("n_bytes")
     state = F.when(n_bytes.isNull(), "missing").when(n_mentions > 0, "matched")
     return (

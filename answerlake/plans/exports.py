@@ -20,7 +20,7 @@ from answerlake.sinks.quarantine import Quarantine
 from answerlake.sinks.workspace import Workspace
 from answerlake.sinks.zips import write_zips
 from answerlake.sources.archives import unzip
-from answerlake.sources.lake import Lake, spread
+from answerlake.sources.lake import Lake
 from answerlake.sources.records import (
     PROJECT_FIELDS,
     TIME,
@@ -53,7 +53,7 @@ def export_projects(
     """
     selection = ProjectFilter.of(start_date, end_date, status, date_type)
     workspace = Workspace(spark, work_dir, strict)
-    archives = spread(Lake(spark, data_dir).read("export_archives"))
+    archives = Lake(spark, data_dir).archives()
     manifests = plan_exports(
         archives, selection, workspace.quarantine, exclude_documents, exclude_notes
     )
@@ -109,10 +109,10 @@ def plan_exports(
     larger than the project list and the directory of its one zip.
     """
     members = _readable_members(archives, selection.needs_responses, quarantine)
-    path = F.col("path")
+    path, records = F.col("path"), untyped_records(F.col("content"))
     projects = (
         members.where(path == PROJECT_LIST)
-        .select("archive_id", F.posexplode(untyped_records(F.col("content"))).alias("pos", "record"))
+        .select("archive_id", F.posexplode(records).alias("pos", "record"))
         .select(
             "archive_id",
             F.struct("pos", F.to_json("record").alias("json")).alias("record"),

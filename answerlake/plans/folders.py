@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerlake.functions.paths import PROJECT_LIST, RESPONSE_FILE, RESPONSE_SUFFIX, response_path
+from answerlake.functions.paths import RESPONSE_FILE, RESPONSE_SUFFIX, response_path
 from answerlake.model import ANSWER_COLUMNS, QUESTION_COLUMNS
 from answerlake.operators.answers import expand_grids, flatten, mark_invalid_grids, resolve
 from answerlake.operators.latest import keep_first
+from answerlake.operators.nulls import having
 from answerlake.operators.problems import mark, sound
 from answerlake.operators.projects import ProjectFilter, Statuses, has_template
-from answerlake.operators.responses import n_items
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.responses import items, n_items
+from answerlake.operators.skew import skew_join
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
-from answerlake.sources.lake import Lake, spread
+from answerlake.sources.lake import Lake
 from answerlake.sources.records import (
     ELEMENTS,
     LOOSE_RESPONSE_FIELDS,
@@ -42,24 +43,14 @@ def template_answers(
 ) -> DataFrame:
     """Give what each questionnaire of one template and status answered, down to the grid cell.
 
-    An ordinary answer is one row; a grid is one row per cell. Missing and unreadable files and
-    invalid grids are quarantined.
+    An ordinary answer is one row; a grid is one row per cell. The project lists decide which
+    response files are wanted. Only those are parsed, and each only once, however often it is
+    named. Missing and unreadable files and invalid grids are quarantined.
     """
-    files = spread(Lake(spark, data_dir).read("export_files"))
-    return answers_of_template(files, template, status, Workspace(spark, work_dir, strict))
-
-
-def answers_of_template(
-    files: DataFrame, template: str | None, status: Statuses | None, workspace: Workspace
-) -> DataFrame:
-    """Do the work of :func:`template_answers` on any ``folder_id``, ``path``, ``content`` rows.
-
-    The project lists decide which response files are wanted. Only those are parsed, and each
-    only once, however often it is named.
-    """
-    listed = materialize(scan_records(_project_lists(files), _SELECTION_FIELDS))
+    lake, workspace = Lake(spark, data_dir), Workspace(spark, work_dir, strict)
+    listed = materialize(scan_records(lake.project_lists(), _SELECTION_FIELDS))
     wanted = _select(sound(listed), template, status).select(*_FILE).distinct()
-    found = wanted.join(_response_files(files), _FILE, "left")
+    found = wanted.join(_response_files(lake), _FILE, "left")
     marked = mark(found, F.isnull("content"), "missing_file")
     scanned = materialize(scan_records(marked, RESPONSE_FIELDS))
     records = sound(scanned)
@@ -78,7 +69,7 @@ def resolve_response_files(
     records and shows the grid as JSON text.
     """
     workspace = Workspace(spark, work_dir, strict)
-    files = _files_ending(Lake(spark, data_dir), RESPONSE_SUFFIX)
+    files = Lake(spark, data_dir).files(RESPONSE_SUFFIX)
     scanned = materialize(scan_records(files, LOOSE_RESPONSE_FIELDS))
     records = sound(scanned)
     workspace.quarantine.add(scanned, mark_invalid_grids(records))
@@ -93,13 +84,21 @@ def resolve_response_files(
 
 
 def scan_response_files(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keep_items: bool = False,
+    work_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Read all response files as one typed table of records, with the number of their items."""
-    files = _files_ending(Lake(spark, data_dir), RESPONSE_FILE)
+    """Read all response files as one typed table of records; unreadable ones are quarantined.
+
+    With ``keep_items`` the records keep their nested ``response``; otherwise it is only counted.
+    """
+    files = Lake(spark, data_dir).files(RESPONSE_FILE)
     quarantine = Workspace(spark, work_dir, strict).quarantine
     return quarantine.sift(scan_records(files, RESPONSE_FIELDS)).select(
-        "folder_id", "path", "record_pos", *QUESTION_COLUMNS, "updated_at", n_items()
+        "folder_id", "path", "record_pos", *QUESTION_COLUMNS, "updated_at", items(keep_items)
     )
 
 
@@ -112,10 +111,9 @@ def attach_responses(
     The result sums up each project's file. With ``strict``, a missing or unreadable file fails
     the job before anything is published.
     """
-    workspace = Workspace(spark, work_dir, strict)
-    files = spread(Lake(spark, data_dir).read("export_files"))
-    projects = read_records(_project_lists(files).drop("path"), PROJECT_FIELDS)
-    attached = attach_response_files(projects, files)
+    lake, workspace = Lake(spark, data_dir), Workspace(spark, work_dir, strict)
+    projects = read_records(lake.project_lists().drop("path"), PROJECT_FIELDS)
+    attached = _attach(projects, _response_files(lake))
     if strict:
         attached = materialize(attached)
         failed = mark(attached, F.col("state") == "missing", "missing_file")
@@ -132,27 +130,6 @@ def attach_responses(
     )
 
 
-def attach_response_files(projects: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``file_path``, the nested ``responses`` and their ``state`` to listed projects.
-
-    ``state`` is 'no_path', 'missing', 'unreadable' or 'loaded'. ``responses`` is null unless the
-    file was loaded, so an empty file differs from a missing one.
-    """
-    records = parse_records(F.col("content"), RESPONSE_FIELDS)
-    joined = skew_join(_with_file_path(projects), _response_files(files), _FILE, "left")
-    state = (
-        F.when(F.isnull("file_path"), "no_path")
-        .when(F.isnull("content"), "missing")
-        .when(F.isnull("responses"), "unreadable")
-        .otherwise("loaded")
-    )
-    return (
-        joined.withColumn("responses", nested(RESPONSE_FIELDS).convert(records))
-        .withColumn("state", state)
-        .drop("content")
-    )
-
-
 def first_project_responses(
     spark: SparkSession,
     data_dir: str,
@@ -164,30 +141,38 @@ def first_project_responses(
 
     If that project's file cannot be read, the export gives no rows.
     """
-    files = Lake(spark, data_dir).read("export_files")
-    selected = _select(read_records(_project_lists(files), _SELECTION_FIELDS), template, status)
+    lake = Lake(spark, data_dir)
+    selected = _select(read_records(lake.project_lists(), _SELECTION_FIELDS), template, status)
     first = keep_first(selected, ["folder_id"], ["record_pos"]).select(*_FILE, "id")
     shown = only(RESPONSE_FIELDS, "sequence_id", "question_id", "response_type")
-    records = read_records(
-        first.join(_response_files(files), _FILE), {**shown, "response": ELEMENTS}
-    )
+    files = first.join(_response_files(lake), _FILE)
+    records = read_records(files, {**shown, "response": ELEMENTS})
     return records.select("folder_id", "record_pos", "id", *shown, n_items())
 
 
-def _files_ending(lake: Lake, ending: str) -> DataFrame:
-    files = spread(lake.read("export_files"))
-    return files.where(F.col("path").endswith(ending)).select("folder_id", "path", "content")
-
+def _attach(projects: DataFrame, response_files: DataFrame) -> DataFrame:
+    """Add ``file_path``, the nested ``responses`` and their ``state`` to listed projects.
 
-def _project_lists(files: DataFrame) -> DataFrame:
-    return files.where(F.col("path") == PROJECT_LIST).select("folder_id", "path", "content")
+    ``state`` is 'no_path', 'missing', 'unreadable' or 'loaded'. ``responses`` is null unless the
+    file was loaded, so an empty file differs from a missing one.
+    """
+    records = parse_records(F.col("content"), RESPONSE_FIELDS)
+    joined = skew_join(_with_file_path(projects), response_files, _FILE, "left")
+    state = (
+        F.when(F.isnull("file_path"), "no_path")
+        .when(F.isnull("content"), "missing")
+        .when(F.isnull("responses"), "unreadable")
+        .otherwise("loaded")
+    )
+    return (
+        joined.withColumn("responses", nested(RESPONSE_FIELDS).convert(records))
+        .withColumn("state", state)
+        .drop("content")
+    )
 
 
-def _response_files(files: DataFrame) -> DataFrame:
-    path = F.col("path")
-    return files.where(path.endswith(RESPONSE_SUFFIX)).select(
-        "folder_id", path.alias("file_path"), "content"
-    )
+def _response_files(lake: Lake) -> DataFrame:
+    return lake.files(RESPONSE_SUFFIX).withColumnRenamed("path", "file_path")
 
 
 def _with_file_path(projects: DataFrame) -> DataFrame:

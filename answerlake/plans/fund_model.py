@@ -28,14 +28,15 @@ from answerlake.functions.json_values import (
 )
 from answerlake.model import EXPLAINED_TYPES, GRID_TYPES, NUMBER_TYPES
 from answerlake.operators.answers import first_value, flatten, of_type
-from answerlake.operators.funds import last_holdings
-from answerlake.operators.latest import current_projects, current_responses, keep_last
+from answerlake.operators.funds import holdings_in, last_holding_grids
+from answerlake.operators.latest import current_projects, current_responses, keep_last, last_given
+from answerlake.operators.nulls import having
 from answerlake.operators.ordered import with_previous
 from answerlake.operators.problems import mark, mark_missing, sound
 from answerlake.operators.projects import has_template
 from answerlake.operators.questions import catalog
 from answerlake.operators.responses import with_project
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake
@@ -72,7 +73,7 @@ def load_fund_asset_model(
     lake = Lake(spark, data_dir)
     projects = current_projects(lake.read("project_records")).where(has_template(template))
     model = load_fund_model(
-        having(projects, "completed_at"),
+        materialize(having(projects, "completed_at").drop("custom_fields")),
         lake.read("response_records"),
         current_products(lake.read("product_listings")),
         Workspace(spark, work_dir),
@@ -98,11 +99,8 @@ def load_fund_model(
     columns = ["entity_id", "completed_at"]
     owned = with_project(response_records, projects, columns, required=columns)
     responses = materialize(current_responses(owned))
-    held = materialize(
-        last_holdings(projects, responses.drop(*columns), per=["project_id"]).withColumn(
-            "asset_id", _asset_id("asset")
-        )
-    )
+    grids = last_holding_grids(projects, responses.drop(*columns), per="project_id")
+    held = materialize(holdings_in(grids).withColumn("asset_id", _asset_id("asset")))
     records = _with_assets(responses)
     workspace.quarantine.add(mark_missing(projects, "entity_id"), records)
     usable = sound(records)
@@ -151,19 +149,12 @@ def _funds(projects: DataFrame, products: DataFrame) -> DataFrame:
 
 def _assets(held: DataFrame, records: DataFrame) -> DataFrame:
     named = having(records, "asset_id").select("asset_id", "asset", "completed_at")
-
-    def latest(name: str) -> Column:
-        return F.max(F.when(F.isnotnull(name), F.struct("completed_at", name)))[name]
-
-    return (
-        held.unionByName(named, allowMissingColumns=True)
-        .groupBy("asset_id")
-        .agg(
-            latest("asset").alias("asset_name"),
-            latest("sector").alias("sector"),
-            latest("region").alias("region"),
-        )
+    latest = (
+        last_given(name, F.struct("completed_at", name)).alias(name)
+        for name in ("asset", "sector", "region")
     )
+    mentions = held.unionByName(named, allowMissingColumns=True)
+    return mentions.groupBy("asset_id").agg(*latest).withColumnRenamed("asset", "asset_name")
 
 
 def _holdings(held: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on what funds hold and how they have done."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from answerlake.functions.grids import rows_of
@@ -8,13 +8,16 @@ from answerlake.functions.json_values import AMOUNT, folded
 from answerlake.operators.funds import (
     HOLDING_HEADERS,
     holding_answers,
-    last_holdings,
+    holdings_in,
+    last_holding_grids,
     reported_history,
 )
 from answerlake.operators.groups import group_by_shared
 from answerlake.operators.latest import current_projects
+from answerlake.operators.nulls import having
+from answerlake.operators.ordered import with_previous
 from answerlake.operators.responses import with_project
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake
 from answerlake.storage import materialize
@@ -22,7 +25,7 @@ from answerlake.storage import materialize
 
 def fund_holdings(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Publish each fund's holdings as given in its latest completed questionnaire that has any."""
-    holdings = last_holdings(*_projects_and_responses(spark, data_dir))
+    holdings = holdings_in(last_holding_grids(*_projects_and_responses(spark, data_dir)))
     return Workspace(spark, work_dir).publish("fund_holdings", holdings)
 
 
@@ -30,7 +33,7 @@ def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the funds' latest holdings by sector and region; null stands for a subtotal."""
     labels = {name: F.coalesce(F.lower(name), F.lit("unknown")) for name in ("sector", "region")}
     return (
-        last_holdings(*_projects_and_responses(spark, data_dir))
+        holdings_in(last_holding_grids(*_projects_and_responses(spark, data_dir)))
         .withColumns(labels)
         .cube(*labels)
         .agg(
@@ -41,6 +44,39 @@ def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what each fund 'acquired', 'disposed' of or 'revalued' from one report to the next.
+
+    A report is a completed questionnaire with a valid grid of holdings, even an empty one. Assets
+    are matched by name, whatever the case, and one that is listed twice has the sum of its values.
+    """
+    grids = materialize(last_holding_grids(*_projects_and_responses(spark, data_dir), "project_id"))
+    order = ["completed_at", "project_id"]
+    reports = with_previous(
+        grids.select("entity_id", *order), ["entity_id"], order, "project_id", "previous_id"
+    )
+    # Each step between two reports asks for the holdings of both, so they are decoded only once.
+    sides = having(reports, "previous_id").withColumn(
+        "side", F.explode(F.array("previous_id", "project_id"))
+    )
+    held = holdings_in(grids).select(
+        F.col("project_id").alias("side"), F.lower("asset").alias("asset"), "amount"
+    )
+    is_later = F.col("side") == F.col("project_id")
+    old, new = (F.sum(F.when(side, F.col("amount"))) for side in (~is_later, is_later))
+    change = (
+        F.when(F.bool_and(is_later), "acquired")
+        .when(F.bool_and(~is_later), "disposed")
+        .when(old != new, "revalued")
+    )
+    return (
+        held.join(sides, "side")
+        .groupBy("project_id", "asset", "previous_id", "entity_id", "completed_at")
+        .agg(change.alias("change"), old.alias("old_amount"), new.alias("new_amount"))
+        .where(F.isnotnull("change"))
+    )
+
+
 def shared_holding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the funds that are tied together, directly or through others, by common assets."""
     projects, response_records = _projects_and_responses(spark, data_dir)
@@ -97,6 +133,6 @@ def _projects_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFra
     return current_projects(lake.read("project_records")), lake.read("response_records")
 
 
-def _by_period():
+def _by_period() -> WindowSpec:
     # A history has one row per fund and day at most, so the calendar bounds each group.
     return Window.partitionBy("entity_id").orderBy("period")

@@ -9,7 +9,8 @@ from answerlake.functions.grids import cells_of, decode_grid, is_kept_header, ro
 from answerlake.model import GRID_TYPES, ITEM_ORDER
 from answerlake.operators.answers import flatten, mark_invalid_grids, of_type
 from answerlake.operators.latest import current_responses, drop_copies, keep_first
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.nulls import having
+from answerlake.operators.skew import skew_join
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake, spread
 
@@ -67,7 +68,7 @@ def first_grid_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
     This is what a consumer sees that looks grids up by question; ``differs`` shows where that
     hides an answer's own grid.
     """
-    question = ["export_id", "project_id", "question_id"]
+    question = ["project_id", "export_id", "question_id"]
     records = having(Lake(spark, data_dir).read("response_records"), *question)
     first_items = records.where(F.array_size("response") > 0).select(
         *question,
@@ -121,4 +122,5 @@ def grid_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sum_positive(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + F.greatest(number, F.lit(0)))
+    zero = F.lit(0)
+    return F.aggregate(numbers, zero, lambda total, number: total + F.greatest(number, zero))

@@ -14,8 +14,9 @@ from answerlake.model import NUMBER_TYPES, PROJECT_COLUMNS, RECORD_ORDER
 from answerlake.operators.answers import first_value, of_type
 from answerlake.operators.groups import group_by_shared
 from answerlake.operators.latest import current_projects, from_latest_export, keep_last
+from answerlake.operators.nulls import having
 from answerlake.operators.ordered import with_previous
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake
@@ -49,7 +50,9 @@ def export_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.join(changes, "export_id", "left").fillna(0)
 
 
-def project_history(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def project_history(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Publish every version of each project, with the span of exports in which it held.
 
     A version holds from ``from_export_id`` up to, but not including, ``to_export_id``.
@@ -77,7 +80,9 @@ def project_history(spark: SparkSession, data_dir: str, *, work_dir: str | None
     return Workspace(spark, work_dir).publish("project_history", history)
 
 
-def projects_as_of(spark: SparkSession, data_dir: str, *, day: Day = defaults.END_DATE) -> DataFrame:
+def projects_as_of(
+    spark: SparkSession, data_dir: str, *, day: Day = defaults.END_DATE
+) -> DataFrame:
     """Rebuild the list of projects as it was known at the end of a past day."""
     landed = DateRange(end=parse_day(day, "day")).contains(F.col("landed_at"))
     known = Lake(spark, data_dir).read("project_records").where(landed)

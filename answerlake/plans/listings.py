@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.functions.dates import DateRange, Day
-from answerlake.functions.paths import PROJECT_LIST, RESPONSE_SUFFIX, owner_id
+from answerlake.functions.paths import RESPONSE_SUFFIX, owner_id
 from answerlake.model import PROJECT_COLUMNS
 from answerlake.operators.latest import current_projects
 from answerlake.operators.projects import ProjectFilter, Statuses, has_template
@@ -47,15 +47,12 @@ def list_projects(
     Pass ``None`` to switch a filter off. A project comes once for each time that it is listed.
     """
     selection = ProjectFilter.of(start_date, end_date, status, date_type)
-    files = Lake(spark, data_dir).read("export_files").select("folder_id", "path", "content")
-    path = F.col("path")
-    projects = Workspace(spark, work_dir, strict).quarantine.sift(
-        scan_records(files.where(path == PROJECT_LIST), LISTED_PROJECT_FIELDS)
-    )
+    lake, quarantine = Lake(spark, data_dir), Workspace(spark, work_dir, strict).quarantine
+    projects = quarantine.sift(scan_records(lake.project_lists(), LISTED_PROJECT_FIELDS))
     edits = None
     if selection.needs_responses:
-        responses = files.where(path.endswith(RESPONSE_SUFFIX))
-        edits = read_records(responses.withColumn("project_id", owner_id(path)), {"updated_at": TIME})
+        files = lake.files(RESPONSE_SUFFIX).withColumn("project_id", owner_id(F.col("path")))
+        edits = read_records(files, {"updated_at": TIME})
     return selection.apply(projects, edits, within=["folder_id"]).drop("path")
 
 

@@ -1,19 +1,23 @@
 """Jobs that load landed zips into stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from answerlake.functions.json_values import json_as_text
 from answerlake.functions.paths import PROJECT_LIST, RESPONSE_SUFFIX, owner_id
-from answerlake.model import ANSWER_COLUMNS, ARCHIVED_RECORD_ORDER, MEMBER_ORDER
+from answerlake.model import ANSWER_COLUMNS, ARCHIVED_RECORD_ORDER, INPUT_SCHEMAS, MEMBER_ORDER
 from answerlake.operators.answers import flatten
 from answerlake.operators.latest import keep_last, keep_last_group
+from answerlake.operators.nulls import having
+from answerlake.operators.ordered import distribution
 from answerlake.operators.problems import mark
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.archives import members_where, unzip
-from answerlake.sources.lake import Lake, spread
+from answerlake.sources.lake import Lake
 from answerlake.sources.records import (
+    JSON,
     PROJECT_FIELDS,
     RESPONSE_FIELDS,
     count_records,
@@ -21,6 +25,8 @@ from answerlake.sources.records import (
     read_records,
 )
 
+_PROJECT_RECORD_FIELDS = {**PROJECT_FIELDS, "custom_fields": JSON}
+
 
 def load_answer_table(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
@@ -29,9 +35,15 @@ def load_answer_table(
 
     The result is the table as read back, without the grids that it holds as well.
     """
-    archives = spread(Lake(spark, data_dir).read("export_archives"))
+    archives = Lake(spark, data_dir).archives()
     return load_answers(archives, Workspace(spark, work_dir, strict)).select(
-        "archive_id", "record_pos", "item_pos", *ANSWER_COLUMNS, "updated_at", "template_name", "status"
+        "archive_id",
+        "record_pos",
+        "item_pos",
+        *ANSWER_COLUMNS,
+        "updated_at",
+        "template_name",
+        "status",
     )
 
 
@@ -42,22 +54,83 @@ def load_answers(archives: DataFrame, workspace: Workspace) -> DataFrame:
     changes nothing. The project is the one named by the file's folder. Template and status are
     stored once per project and joined on reading, so a new status does not rewrite any answers.
     """
-    path, text = F.col("path"), F.col("content")
-    is_list, project_id = path == PROJECT_LIST, owner_id(path, allow_padding=True)
-    members = members_where(
-        unzip(archives, text_of=[PROJECT_LIST, RESPONSE_SUFFIX]),
-        is_list | (path.endswith(RESPONSE_SUFFIX) & F.isnotnull(project_id)),
-    )
-    readable = workspace.quarantine.sift(
-        mark(members, F.isnull(count_records(text)), "unreadable_file", text)
-    )
-    files = readable.where(~is_list).select(*MEMBER_ORDER, project_id.alias("project_id"), "content")
+    path = F.col("path")
+    is_list, owner = path == PROJECT_LIST, owner_id(path, allow_padding=True)
+    is_responses = path.endswith(RESPONSE_SUFFIX) & F.isnotnull(owner)
+    readable = _readable(archives, is_list | is_responses, workspace)
+    files = readable.where(~is_list).select(*MEMBER_ORDER, owner.alias("project_id"), "content")
     answers = _store_answers(keep_last(files, ["project_id"], MEMBER_ORDER), workspace)
-    projects = _store_projects(readable.where(is_list).drop("path"), workspace)
+    projects = _store_projects(readable.where(is_list).select(*MEMBER_ORDER, "content"), workspace)
     labels = projects.select(F.col("id").alias("project_id"), "template_name", "status")
     return skew_join(having(answers, "item_pos"), labels, ["project_id"], "left")
 
 
+def load_record_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target: str | None = None,
+    work_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Turn all zips into the tables ``project_records`` and ``response_records``.
+
+    They are written to ``target``, by default the work folder, which can then be the ``data_dir``
+    of any job that reads them; tables that exist there are not overwritten. Of a repeated path the
+    last member counts. The result counts each export's records as they were stored.
+    """
+    workspace = Workspace(spark, work_dir, strict)
+    archives = Lake(spark, data_dir).archives()
+    path = F.col("path")
+    is_list = path == PROJECT_LIST
+    wanted = F.col("is_last") & (is_list | path.endswith(RESPONSE_SUFFIX))
+    files = _readable(archives, wanted, workspace)
+    files = skew_join(files, _as_exports(archives), ["archive_id"])
+    tables = {
+        "project_records": read_records(files.where(is_list), _PROJECT_RECORD_FIELDS),
+        "response_records": _response_records(files.where(~is_list)),
+    }
+    lake = Lake(spark, target or workspace.location)
+    for name, rows in tables.items():
+        rows.to(StructType.fromDDL(INPUT_SCHEMAS[name])).write.parquet(lake.locate(name))
+    n_projects, n_responses = (
+        lake.read(name).groupBy("export_id").agg(F.count("*").alias(f"n_{name}")) for name in tables
+    )
+    return n_projects.join(n_responses, "export_id", "full").fillna(0)
+
+
+def _readable(archives: DataFrame, wanted: Column, workspace: Workspace) -> DataFrame:
+    """Return the wanted lists and response files with their ``n_records``; quarantine the rest."""
+    text = F.col("content")
+    members = members_where(unzip(archives, text_of=[PROJECT_LIST, RESPONSE_SUFFIX]), wanted)
+    counted = members.withColumn("n_records", count_records(text))
+    return workspace.quarantine.sift(mark(counted, F.isnull("n_records"), "unreadable_file", text))
+
+
+def _as_exports(archives: DataFrame) -> DataFrame:
+    """Give each zip an ``export_id``: its own id if that is a number, else its place by arrival."""
+    landed = archives.select("archive_id", "landed_at")
+    if not isinstance(landed.schema["archive_id"].dataType, StringType):
+        return landed.withColumn("export_id", F.col("archive_id"))
+    places = distribution(landed.withColumn("all", F.lit(0)), ["all"], "archive_id")
+    export_id = (F.col("n_below") + 1).alias("export_id")
+    return landed.join(places.select("archive_id", export_id), "archive_id")
+
+
+def _response_records(files: DataFrame) -> DataFrame:
+    # The window's group is the directory of one zip, and holds no content.
+    so_far = Window.partitionBy("archive_id").orderBy("member_pos")
+    offsets = files.select(
+        *MEMBER_ORDER, (F.sum("n_records").over(so_far) - F.col("n_records")).alias("offset")
+    )
+    return read_records(files.join(offsets, list(MEMBER_ORDER)), RESPONSE_FIELDS).withColumns(
+        {
+            "record_pos": (F.col("offset") + F.col("record_pos")).cast("int"),
+            "text": F.coalesce("text", F.get(F.array_compact("response.text"), 0)),
+        }
+    )
+
+
 def _store_answers(files: DataFrame, workspace: Workspace) -> DataFrame:
     # A file without answers leaves a row with a null item_pos, which is what displaces old rows.
     fields = {name: field for name, field in RESPONSE_FIELDS.items() if name != "project_id"}

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from answerlake.functions.json_values import folded
 from answerlake.operators.answers import flatten
 from answerlake.operators.latest import current_projects, current_responses
+from answerlake.operators.nulls import having
 from answerlake.operators.responses import with_project
 from answerlake.operators.signals import answer_signals
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.operators.typed import with_number
 from answerlake.plans.defaults import KEY_FIGURES
 from answerlake.sources.lake import Lake
@@ -98,7 +99,7 @@ def unusual_questionnaires(spark: SparkSession, data_dir: str, *, min_peers: int
 
 
 def _size_deviations(signals: DataFrame) -> DataFrame:
-    """Measure numbers in standard deviations from the median, both of which outliers cannot move."""
+    """Measure numbers by their distance from the median, in a spread that ignores outliers."""
     sizes = having(signals, "size")
     norms = sizes.groupBy(*_PEERS).agg(
         F.count("*").alias("n_peers"),

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from answerlake.functions.dates import DateRange, Day, days_between, parse_day
 from answerlake.functions.json_values import as_string, folded
 from answerlake.operators.latest import current_projects
+from answerlake.operators.nulls import having
 from answerlake.operators.projects import has_status
 from answerlake.operators.signals import answer_signals
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.sources.lake import Lake
 from answerlake.storage import materialize
 
@@ -125,6 +126,8 @@ def _custom_field_tokens() -> Column:
 
 
 def _vectorize(projects: DataFrame, tokens: Column, *columns: Column | str) -> DataFrame:
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hasher = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     rows = hasher.transform(projects.select(*columns, tokens.alias("tokens")))
     return materialize(rows.drop("tokens"))

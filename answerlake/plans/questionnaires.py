@@ -86,7 +86,10 @@ def answer_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake(spark, data_dir)
     records = from_latest_export(spread(lake.read("response_records"))).select(
-        *RECORD_ORDER, "project_id", "updated_at", F.exists("response", _is_answer).alias("answered")
+        *RECORD_ORDER,
+        "project_id",
+        "updated_at",
+        F.exists("response", _is_answer).alias("answered"),
     )
     progress = (
         drop_copies(records)
@@ -98,8 +101,12 @@ def answer_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("updated_at").alias("last_updated_at"),
         )
     )
-    projects = current_projects(lake.read("project_records")).select("id", "template_name", "status")
-    return projects.join(progress, "id", "left").fillna(0, ["n_records", "n_answered"])
+    return (
+        current_projects(lake.read("project_records"))
+        .select("id", "template_name", "status")
+        .join(progress, "id", "left")
+        .fillna(0, ["n_records", "n_answered"])
+    )
 
 
 def project_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +135,10 @@ def project_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_completed": F.count("completed_at"),
         "n_approved": F.count_if(has_status("Approved")),
     }
+    totals = {**counts, "max_days": F.max("days")}
     return (
         projects.groupBy(packed)
-        .agg(*(count.alias(name) for name, count in counts.items()), F.max("days").alias("max_days"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .join(medians, "packed", "left")
         .select("packed.*", *counts, "median_days", "max_days")
     )

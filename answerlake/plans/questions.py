@@ -100,7 +100,9 @@ def numeric_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = of_type(*NUMBER_TYPES) & F.isnotnull("question_id") & F.isnotnull("updated_at")
     answers = flatten(current_responses(Lake(spark, data_dir).read("response_records"), wanted))
     numbers = materialize(
-        with_number(answers).withColumn("year", F.year("updated_at")).select(*answer, *peers, "amount")
+        with_number(answers.withColumn("year", F.year("updated_at"))).select(
+            *answer, *peers, "amount"
+        )
     )
     places = distribution(numbers, peers, "amount")
     amount, n_total = F.col("amount"), F.col("n_total")
@@ -116,7 +118,7 @@ def numeric_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_below") / F.greatest(n_total - 1, F.lit(1))).alias("rank_share"),
         (F.greatest(q1 - amount, amount - q3) * 2 > (q3 - q1) * 3).alias("is_outlier"),
     )
-    return skew_join(numbers, judged, [*peers, "amount"]).withColumn("amount", amount.cast(AMOUNT))
+    return skew_join(numbers, judged, ["amount", *peers]).withColumn("amount", amount.cast(AMOUNT))
 
 
 def _split_at(term: str) -> Column:

@@ -13,8 +13,9 @@ from answerlake.functions.json_values import folded, json_as_text
 from answerlake.model import NUMBER_TYPES
 from answerlake.operators.answers import flatten, of_type
 from answerlake.operators.latest import current_responses
-from answerlake.operators.skew import having, skew_join
-from answerlake.operators.typed import with_number, with_required
+from answerlake.operators.nulls import having, with_required
+from answerlake.operators.skew import skew_join
+from answerlake.operators.typed import with_number
 from answerlake.sources.lake import Lake, spread
 from answerlake.storage import materialize
 
@@ -54,7 +55,7 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate benchmark quantiles of each question's current numbers; each is one of them."""
     wanted = of_type(*NUMBER_TYPES) & F.isnotnull("question_id")
     answers = flatten(current_responses(Lake(spark, data_dir).read("response_records"), wanted))
-    amount = F.col("amount").cast("double")
+    amount, shares = F.col("amount").cast("double"), list(QUANTILES.values())
     return (
         with_number(answers)
         .groupBy("question_id")
@@ -62,7 +63,7 @@ def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_values"),
             F.min(amount).alias("min_value"),
             F.max(amount).alias("max_value"),
-            F.percentile_approx(amount, list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("found"),
+            F.percentile_approx(amount, shares, _QUANTILE_ACCURACY).alias("found"),
         )
         .withColumns({name: F.get("found", place) for place, name in enumerate(QUANTILES)})
         .drop("found")

@@ -6,7 +6,7 @@ WITH current_projects AS (
 ), timed AS (
     SELECT
         *,
-        CASE WHEN completed_at >= started_at THEN epoch(completed_at - started_at) / 86400 END AS days
+        if(completed_at >= started_at, epoch(completed_at - started_at) / 86400, NULL) AS days
     FROM current_projects
 )
 SELECT

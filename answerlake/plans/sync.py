@@ -13,8 +13,8 @@ from answerlake.functions.dates import Day
 from answerlake.model import KEYED_PROJECT_SCHEMA, PROJECT_COLUMNS, RECORD_ORDER, STORAGE_KEYS
 from answerlake.operators.changes import find_changes, merge_projects, with_storage_keys
 from answerlake.operators.latest import current_projects, keep_last
+from answerlake.operators.nulls import having
 from answerlake.operators.problems import mark_missing
-from answerlake.operators.skew import having
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake, spread
@@ -42,7 +42,7 @@ def sync_projects(
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir), snapshot, table, objects)
     store.adopt(lake.read("project_snapshot"), lake.read("keyed_projects"))
-    return _table_with_actions(store, store.sync(spread(lake.read("export_archives")), as_of))
+    return _table_with_actions(store, store.sync(lake.archives(), as_of))
 
 
 def sync_first_run(
@@ -54,7 +54,7 @@ def sync_first_run(
 ) -> DataFrame:
     """Build the snapshot, keyed table and object folder from the zips alone; return the table."""
     store = ProjectStore.at(Workspace(spark, work_dir))
-    store.sync(spread(Lake(spark, data_dir).read("export_archives")), as_of)
+    store.sync(Lake(spark, data_dir).archives(), as_of)
     return store.table.read().select(*STORAGE_KEYS, *PROJECT_COLUMNS)
 
 

@@ -18,7 +18,10 @@ from answerlake.storage import exists, list_names
 _FOLDER_NAME = re.compile(r"v(?P<number>[0-9]{8})(-(?P<label>.+))?")
 
 # Whatever the session says, a version gets its marker, keeps null fields and is read in full.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "ignoreNullFields": False}
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    "ignoreNullFields": False,
+}
 _READ_OPTIONS = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "mode": "FAILFAST"}
 
 

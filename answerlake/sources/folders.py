@@ -31,7 +31,11 @@ def as_landed(binary_files: DataFrame, id_column: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, folder: str, pattern: str, id_column: str) -> DataFrame:
-    """Read the files of one landing folder whose names match the glob ``pattern``."""
+    """Read the files of one landing folder whose names match the glob ``pattern``.
+
+    As with any of Spark's file sources, a file is not seen while it has no bytes or while its name
+    starts with ``_`` or ``.``, which is how a download in progress should be named.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return as_landed(files, id_column)
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from answerlake.functions.paths import PROJECT_LIST
 from answerlake.model import INPUT_SCHEMAS
 from answerlake.sources.folders import (
     BINARY_FILE_SCHEMA,
@@ -70,7 +71,7 @@ def stream_input(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan among all cores if it has too few splits to do so; a large scan is left alone."""
+    """Share a scan among all cores if it has too few splits; a large scan is left alone."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 
@@ -92,6 +93,26 @@ class Lake:
         """Read an input whole."""
         return read_input(self.spark, name, self.locate(name))
 
+    def archives(self) -> DataFrame:
+        """Read the landed zips, spread over all cores."""
+        return spread(self.read("export_archives"))
+
+    def files(self, ending: str = "") -> DataFrame:
+        """Read ``folder_id``, ``path`` and ``content`` of the extracted files with an ending.
+
+        In a folder tree, no other file is opened.
+        """
+        location = self.locate("export_files")
+        if _is_table("export_files", location):
+            files = spread(self.read("export_files")).where(F.col("path").endswith(ending))
+        else:
+            files = read_export_folders(self.spark, location, ending)
+        return files.select("folder_id", "path", "content")
+
+    def project_lists(self) -> DataFrame:
+        """Read the project list of each extracted export, like :meth:`files`."""
+        return self.files(PROJECT_LIST).where(F.col("path") == PROJECT_LIST)
+
     def stream(self, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """Read an input as a stream."""
         return stream_input(self.spark, name, self.locate(name), max_batch_bytes)

@@ -37,7 +37,8 @@ class Field:
 Fields = Mapping[str, Field]
 
 ID = Field("VARIANT", lambda value: as_id(scalar_text(value)))
-TEXT = Field("VARIANT", as_text)
+TEXT = Field("VARIANT", scalar_text)
+NESTED_TEXT = Field("VARIANT", as_text)
 TIME = Field("VARIANT", lambda value: as_time(scalar_text(value)))
 JSON = Field("VARIANT", F.to_json)
 GRID = Field(GRID_LAYOUT, F.to_json)
@@ -77,7 +78,7 @@ PROJECT_FIELDS = {
     "started_at": TIME,
     "completed_at": TIME,
 }
-LISTED_PROJECT_FIELDS = {**PROJECT_FIELDS, "custom_fields": TEXT}
+LISTED_PROJECT_FIELDS = {**PROJECT_FIELDS, "custom_fields": NESTED_TEXT}
 
 _QUESTION_FIELDS = {
     "project_id": ID,

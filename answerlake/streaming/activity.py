@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from answerlake.operators.nulls import having
 from answerlake.operators.sessions import editing_sessions
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.sinks.keyed_table import KeyedTable
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import MAX_BATCH_BYTES, Lake

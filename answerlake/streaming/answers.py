@@ -7,8 +7,8 @@ from answerlake.functions.json_values import json_as_text
 from answerlake.model import ANSWER_COLUMNS, ITEM_ORDER, QUESTION_SCHEMA
 from answerlake.operators.answers import flatten
 from answerlake.operators.latest import current_responses, from_latest_export
+from answerlake.operators.nulls import having
 from answerlake.operators.problems import mark_missing
-from answerlake.operators.skew import having
 from answerlake.sinks.keyed_table import KeyedTable
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import MAX_BATCH_BYTES, Lake
@@ -65,4 +65,4 @@ def _table(workspace: Workspace) -> KeyedTable:
 
 
 def _latest_answers(rows: DataFrame) -> DataFrame:
-    return from_latest_export(rows).dropDuplicates(list(ITEM_ORDER))
+    return from_latest_export(rows).dropDuplicates(["project_id", "record_pos", "item_pos"])

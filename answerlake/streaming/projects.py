@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answerlake.model import RECORD_ORDER
+from answerlake.operators.nulls import having
 from answerlake.operators.responses import n_items
-from answerlake.operators.skew import having, skew_join
+from answerlake.operators.skew import skew_join
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import MAX_BATCH_BYTES, Lake
 from answerlake.storage import materialize
@@ -16,6 +17,7 @@ _STATE_SCHEMA = "id BIGINT, template_name STRING, status STRING, created_at TIME
 _COUNTS_SCHEMA = (
     "template_name STRING, status STRING, n_projects BIGINT, oldest_created_at TIMESTAMP_NTZ"
 )
+_RECORD_KEYS = ("record_pos", "export_id", "is_project")
 _PAIRS_SCHEMA = (
     "export_id BIGINT, project_pos INT, record_pos INT, project_id BIGINT, entity_id BIGINT, "
     "template_name STRING, status STRING, question_id BIGINT, response_type STRING, "
@@ -47,7 +49,8 @@ def start_status_counts(
     may leave a group and take the group's oldest date with it, so the counts are made afresh
     from a narrow table of those states.
     """
-    state = F.struct(*RECORD_ORDER, "template_name", F.lower("status").alias("status"), "created_at")
+    status = F.lower("status").alias("status")
+    state = F.struct(*RECORD_ORDER, "template_name", status, "created_at")
     latest = (
         having(project_records, "id")
         .groupBy("id")
@@ -110,7 +113,7 @@ def start_project_response_join(
         F.struct("question_id", "response_type", "updated_at", n_items()).alias("response"),
     )
     records = having(projects.unionByName(responses, allowMissingColumns=True), "project_id")
-    ledger = Ledger(workspace.versions("records"), ["is_project", *RECORD_ORDER], "export_id")
+    ledger = Ledger(workspace.versions("records"), _RECORD_KEYS, "export_id")
 
     def append(batch: DataFrame, label: str) -> None:
         earlier, new = ledger.admit(batch, label)
@@ -122,7 +125,7 @@ def start_project_response_join(
 
 
 def _pair(projects_in: DataFrame, responses_in: DataFrame) -> DataFrame:
-    keys = ["export_id", "project_id"]
+    keys = ["project_id", "export_id"]
     projects = projects_in.where("is_project").select(
         *keys, F.col("record_pos").alias("project_pos"), "project"
     )

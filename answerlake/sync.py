@@ -110,8 +110,8 @@ class ProjectStore:
         return self.table.upsert(changes.withColumn("written_at", F.localtimestamp()), label)
 
     def _store_objects(self, archives: DataFrame, files: DataFrame, label: str | None) -> None:
-        # An index of the member behind each object keeps older and resent members from being
-        # written. It is updated last, so an object that failed is tried again by the next run.
+        # An index of the member behind each object keeps older members, and those already
+        # stored, from being written. It is updated last, so the next run retries what failed.
         index = KeyedTable(
             self.workspace.spark,
             self.workspace.path("object_index"),

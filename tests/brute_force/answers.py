@@ -91,6 +91,39 @@ def typed_series_answers(tables):
             yield {**answer, **read, "raw_value": raw}
 
 
+def _misfit(answer):
+    kind, value = (answer["response_type"] or "").removeprefix("type_"), answer["parsed"]
+    stored = answer["table_data" if f"type_{kind}" in t.GRIDS else "raw_value"]
+    is_spaces = isinstance(t.parse(stored), str) and not t.trim(t.parse(stored))
+    if stored in (None, "null") or t.parse(stored) in ([], {}) or is_spaces:
+        return stored, None
+    if f"type_{kind}" in t.GRIDS:
+        return stored, None if t.is_grid(answer["grid"]) else "invalid_grid"
+    bounds = [t.number(t.field(value, name)) for name in ("min", "max")]
+    flag = t.flag(value if kind == "boolean" else t.field(value, "answer"))
+    points = [(t.field(point, "period"), t.field(point, "amount")) for point in t.elements(value)]
+    is_series = kind in ("aumtable", "returntable")
+    reasons = {
+        "broken_json": value is None,
+        "not_a_number": f"type_{kind}" in t.NUMBERS and t.number(value) is None,
+        "not_whole": kind == "integer" and (t.number(value) or 0) % 1,
+        "not_a_flag": kind in ("boolean", "noplus", "booleanplus") and flag is None,
+        "not_a_date": kind == "date" and t.date(value) is None,
+        "not_text": kind in _TEXTS and isinstance(value, (list, dict)),
+        "not_a_range": kind == "bookends" and (None in bounds or bounds[0] > bounds[1]),
+        "not_a_list": (is_series or kind in ("checkbox", "attachment")) and type(value) is not list,
+        "unreadable_point": is_series and any(None in (t.date(p), t.number(a)) for p, a in points),
+    }
+    return stored, next((reason for reason, applies in reasons.items() if applies), None)
+
+
+def answer_type_violations(tables):
+    for answer in t.answers(t.current_responses(tables)):
+        stored, reason = _misfit(answer)
+        if reason:
+            yield {**answer, "raw_value": stored, "reason": reason}
+
+
 def grid_cells(tables):
     for answer in t.answers(tables["response_records"], *t.GRIDS):
         for cell in t.cells(answer["grid"]):
@@ -126,7 +159,8 @@ def grid_shape_report(tables):
     totals = {}
     for answer in t.answers(t.current_responses(tables), *t.GRIDS):
         shape, measures = _measure(answer)
-        totals.setdefault((answer["question_id"], shape), Counter(zeros)).update(measures, n_grids=1)
+        sums = totals.setdefault((answer["question_id"], shape), Counter(zeros))
+        sums.update(measures, n_grids=1)
     return [{"question_id": key, "shape": shape, **sums} for (key, shape), sums in totals.items()]
 
 
@@ -168,7 +202,8 @@ def answer_changes_between_questionnaires(tables):
                 delta = None if None in numbers else Fraction(numbers[1]) - Fraction(numbers[0])
                 if None not in (old, new) and old != new and delta != 0:
                     change = {"old_value": old, "new_value": new, "delta": delta}
-                    yield later | change | {"question_id": question_id, "previous_id": earlier["id"]}
+                    place = {"question_id": question_id, "previous_id": earlier["id"]}
+                    yield later | place | change
 
 
 def answer_completeness(tables):

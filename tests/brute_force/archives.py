@@ -39,8 +39,8 @@ def validate_ids(tables):
         for record_pos, record in enumerate(name and t.records(entry["content"]) or []):
             raw, usable = t.text(record.get(name)), t.usable_id(record.get(name))
             verdict = "missing" if raw is None else "malformed" if usable is None else "ok"
-            judged = {"field": name, "raw_id": raw, "id": usable, "verdict": verdict}
-            yield {**entry, "record_pos": record_pos, **judged}
+            classed = {"field": name, "raw_id": raw, "id": usable, "verdict": verdict}
+            yield {**entry, "record_pos": record_pos, **classed}
 
 
 def _project_list(members):
@@ -138,9 +138,8 @@ def export_updated_projects(tables):
 def archive_integrity_report(tables):
     first = {}
     for archive in sorted(tables["export_archives"], key=t.by("archive_id")):
-        row = dict.fromkeys(
-            ("n_response_files", "n_unreadable", "n_unsafe", "n_projects", "n_missing", "n_unlisted")
-        )
+        row = dict.fromkeys(("n_response_files", "n_unreadable", "n_unsafe"))
+        row |= dict.fromkeys(("n_projects", "n_missing", "n_unlisted"))
         row |= {"archive_id": archive["archive_id"], "duplicate_of": first.get(archive["content"])}
         first.setdefault(archive["content"], archive["archive_id"])
         if (members := t.members(archive["content"])) is None:
@@ -175,12 +174,24 @@ def load_answer_table(tables):
         if match and t.records(entry["content"]) is not None:
             files[int(match[1])] = entry
     for project_id, entry in files.items():
-        labels = {key: t.field(projects.get(project_id), key) for key in ("template_name", "status")}
+        project = projects.get(project_id, {})
+        labels = {key: project.get(key) for key in ("template_name", "status")}
         for answer in t.file_answers(entry["content"]):
             origin = {"archive_id": entry["archive_id"], "project_id": project_id}
             yield {**answer, **origin, **labels, "value": t.text(answer["parsed"])}
 
 
+def load_record_tables(tables):
+    for archive_id, members in _valid(tables):
+        sizes = {path: len(t.records(content) or []) for path, content in members}
+        counts = {
+            "n_project_records": sizes.get("projects.json", 0),
+            "n_response_records": sum(n for path, n in sizes.items() if path.endswith(t.RESPONSES)),
+        }
+        if any(counts.values()):
+            yield {"export_id": archive_id, **counts}
+
+
 def _merged(tables, stored):
     snapshot = {row["id"]: {**row, "archive_id": None} for row in stored}
     for project in _listed(tables):

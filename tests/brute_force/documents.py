@@ -77,7 +77,8 @@ def _projects(tables):
 
 def _selected(tables):
     for row in _projects(tables):
-        if row["template_name"] == t.TEMPLATE and t.has_status(row, "completed") and row["file_path"]:
+        is_wanted = row["template_name"] == t.TEMPLATE and t.has_status(row, "completed")
+        if is_wanted and row["file_path"]:
             yield row
 
 
@@ -127,7 +128,8 @@ def resolve_response_files(tables):
         for answer in t.file_answers(content if path.endswith(t.RESPONSES) else None):
             value, grid = t.text(answer["parsed"]), None
             if answer["response_type"] in t.GRIDS:
-                cells = [[c["row_label"], c["column_name"], c["cell"]] for c in t.cells(answer["grid"])]
+                shown = ("row_label", "column_name", "cell")
+                cells = [[cell[name] for name in shown] for cell in t.cells(answer["grid"])]
                 value, grid = None, t.compact(cells) if t.is_grid(answer["grid"]) else None
             yield {**answer, "folder_id": folder_id, "path": path, "value": value, "grid": grid}
 

@@ -3,7 +3,7 @@
 import statistics
 from collections import defaultdict
 from fractions import Fraction
-from itertools import product
+from itertools import pairwise, product
 
 from tests.brute_force import terms as t
 
@@ -52,11 +52,36 @@ def _holdings(answer):
             }
 
 
-def fund_holdings(tables):
+def _reports(tables):
     completed = [answer for answer in _grids(tables) if answer["completed_at"]]
     order = t.by("completed_at", "project_id", "record_pos", "item_pos")
-    for answers in t.grouped(completed, "entity_id").values():
-        yield from _holdings(max(answers, key=order))
+    for answers in t.grouped(sorted(completed, key=order), "entity_id").values():
+        yield list({answer["project_id"]: answer for answer in answers}.values())
+
+
+def _total(holdings):
+    amounts = [Fraction(row["amount"]) for row in holdings if row["amount"] is not None]
+    return sum(amounts) if amounts else None
+
+
+def fund_holdings(tables):
+    for reports in _reports(tables):
+        yield from _holdings(reports[-1])
+
+
+def holding_changes(tables):
+    for earlier, later in (step for reports in _reports(tables) for step in pairwise(reports)):
+        before, after = (
+            t.grouped(({**h, "asset": h["asset"].lower()} for h in _holdings(report)), "asset")
+            for report in (earlier, later)
+        )
+        for asset in {*before, *after}:
+            old, new = _total(before[asset]), _total(after[asset])
+            change = "revalued" if before[asset] else "acquired"
+            change = change if after[asset] else "disposed"
+            if change != "revalued" or (None not in (old, new) and old != new):
+                amounts = {"change": change, "old_amount": old, "new_amount": new}
+                yield {**later, **amounts, "asset": asset, "previous_id": earlier["project_id"]}
 
 
 def sector_exposure(tables):
@@ -66,13 +91,12 @@ def sector_exposure(tables):
         for key in product((sector, None), (region, None)):
             groups[key].append(holding)
     for (sector, region), holdings in groups.items():
-        amounts = [Fraction(row["amount"]) for row in holdings if row["amount"] is not None]
         yield {
             "sector": sector,
             "region": region,
             "n_holdings": len(holdings),
             "n_funds": len({row["entity_id"] for row in holdings}),
-            "total_value": sum(amounts) if amounts else None,
+            "total_value": _total(holdings),
         }
 
 

@@ -77,8 +77,8 @@ def time(value):
 
 
 def flag(value):
-    word = (trim(value) or "").lower()
-    return word in ("true", "yes", "1") if word in ("true", "yes", "1", "false", "no", "0") else None
+    words = {"true": True, "yes": True, "1": True, "false": False, "no": False, "0": False}
+    return words.get((trim(value) or "").lower())
 
 
 def field(value, name):

@@ -21,7 +21,7 @@ LANDED = dt.datetime(2021, 7, 1)
 
 
 def deliver(data_dir, name, rows):
-    """Add dicts to an input table as one new file, which appears whole; missing columns are null."""
+    """Add dicts to an input table as a new file that appears whole; missing columns are null."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     target = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
@@ -123,5 +123,6 @@ def assert_rows(frame, expected):
     found, wanted = counted(frame.toArrow().to_pylist()), counted(expected)
     surplus, lacking = list(found - wanted), list(wanted - found)
     assert not surplus and not lacking, (
-        f"{columns}\n{len(surplus)} unexpected: {surplus[:3]}\n{len(lacking)} lacking: {lacking[:3]}"
+        f"{columns}\n{len(surplus)} unexpected: {surplus[:3]}\n"
+        f"{len(lacking)} lacking: {lacking[:3]}"
     )

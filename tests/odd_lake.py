@@ -37,7 +37,10 @@ UNREADABLE = [
     *('[{"id":1}] x', '[{"id":1}][]', "[{'id':1}]", '[{"id":NaN}]', '[[{"id":1}]]', '[""]'),
     '[{"project_id":1,"response":[{"value":tru}]}]',
 ]
-NAMES = ["A Fund", "A + B #1", "Long/Short 100%", "Größe\u00a0Zwei", "x/_hidden/.y", "a:b*[c]{d}", ""]
+NAMES = [
+    *("A Fund", "A + B #1", "Long/Short 100%", "Größe\u00a0Zwei"),
+    *("x/_hidden/.y", "a:b*[c]{d}", ""),
+]
 TEMPLATES = ["Infrastructure Year End"] * 5 + ["infrastructure year end", "Fee Study", "", None]
 STATUSES = ["Completed"] * 4 + ["completed", "Completed ", "Started", "INVITED", "Approved", None]
 MOMENTS = [
@@ -97,7 +100,9 @@ class _Maker(random.Random):
                 {"snapshot_id": key, "saved_at": LANDED, "content": self.snapshot_document()}
                 for key in range(20)
             ],
-            "project_snapshot": [row | {"entity_id": self.maybe(row["entity_id"])} for row in snapshot],
+            "project_snapshot": [
+                row | {"entity_id": self.maybe(row["entity_id"])} for row in snapshot
+            ],
             "keyed_projects": [{**row, "written_at": self.moment(0)} for row in keyed.values()],
             "id_requests": [
                 {"request_id": self.randrange(3), "project_id": self.requested_id()}
@@ -163,11 +168,13 @@ class _Maker(random.Random):
     def grid(self):
         if self.chance(0.1):
             return self.choice(["null", '"text"', "[]", '[{"columns":[]}]', '{"columns":""}', "{}"])
-        headers = HEADERS[: self.choice([0, 3, 5, 5, 5])] + self.sample(ODD_HEADERS, self.randint(0, 2))
+        headers = HEADERS[: self.choice([0, 3, 5, 5, 5])]
+        headers += self.sample(ODD_HEADERS, self.randint(0, 2))
         self.shuffle(headers)
         rows = {label: self.grid_row(headers) for label in self.sample(["r2", "r10", "", "é"], 3)}
         metadata = {"rows": _array(["0"] * self.choice([1, len(headers)])), "column_types": "null"}
-        return self.fields(columns=_array(headers), **metadata, **({} if self.chance(0.1) else rows))
+        rows = {} if self.chance(0.1) else rows
+        return self.fields(columns=_array(headers), **metadata, **rows)
 
     def grid_row(self, headers):
         if self.chance(0.15):
@@ -189,7 +196,7 @@ class _Maker(random.Random):
         }
 
     def keyed(self, project):
-        return {**project, "partition_key": str(project["entity_id"]), "row_key": str(project["id"])}
+        return project | {"partition_key": str(project["entity_id"]), "row_key": str(project["id"])}
 
     def project_record(self):
         # Few distinct states per project, so that states repeat and come back.
@@ -226,7 +233,7 @@ class _Maker(random.Random):
 
     def delivered(self, make, per_export):
         rows = [
-            {**make(), "export_id": key, "record_pos": pos, "landed_at": dt.datetime(2015 + key, 1, 1)}
+            dict(make(), export_id=key, record_pos=pos, landed_at=dt.datetime(2015 + key, 1, 1))
             for key in (1, 2, 3, 5, 8, 10)
             for pos in range(per_export * (3 if key == 10 else 1))
         ]
@@ -236,9 +243,9 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def listed_project(self, key):
-        project = self.project(key)
+        project, texts = self.project(key), ("entity_name", "template_name", "status")
         return {
-            **{name: json.dumps(project[name]) for name in ("entity_name", "template_name", "status")},
+            **{name: json.dumps(project[name]) for name in texts},
             **{name: self.json_moment() for name in ("created_at", "started_at", "completed_at")},
             "id": self.json_id(key),
             "entity_id": self.json_id(100 + key % 2),
@@ -302,7 +309,7 @@ class _Maker(random.Random):
     def archives(self):
         contents = [zipped(self.export()) for _ in range(14)]
         intact = zipped([("projects.json", "[]"), ("a.txt", "checksummed")], zipfile.ZIP_STORED)
-        contents += [contents[0], contents[1][:-30], b"", b"Bad gateway", b"Bad gateway", zipped([])]
+        contents += [contents[0], contents[1][:-30], b"", *[b"Bad gateway"] * 2, zipped([])]
         contents.append(intact.replace(b"checksummed", b"checksumMed"))
         return [archive(key, data) for key, data in enumerate(self.sample(contents, len(contents)))]
 

@@ -75,5 +75,6 @@ def test_answers_about_assets_go_to_the_asset_named_before_them(spark, tmp_path,
     ]
     assets = workspace.versions("assets").latest()
     held = workspace.versions("holdings").latest().join(assets, "asset_id")
-    assert tuples(held, "fund_id", "asset_name", "sector", "amount") == [(10, "Port", "Transport", 12.5)]
+    columns = ("fund_id", "asset_name", "sector", "amount")
+    assert tuples(held, *columns) == [(10, "Port", "Transport", 12.5)]
     assert problems_in(workspace) == ["unnamed_asset"] * 2

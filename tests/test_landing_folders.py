@@ -5,7 +5,10 @@ import os
 import pytest
 
 from answerlake.jobs import all_jobs
+from answerlake.plans.answers import flatten_responses
+from answerlake.plans.loads import load_record_tables
 from answerlake.sources.folders import read_tree
+from tests.brute_force import terms
 from tests.expected import expected_rows
 from tests.lakes import assert_rows, deliver, read_lake, tuples
 
@@ -60,6 +63,26 @@ def test_job_on_landed_files(spark, awkward_lake, landed_lake, name):
     assert_rows(result, expected_rows(name, awkward_lake))
 
 
+def test_zips_become_tables_that_other_jobs_read(spark, awkward_lake, landed_lake, tmp_path):
+    load_record_tables(spark, landed_lake, target=str(tmp_path))
+    expected = []
+    has_landed = [row for row in read_lake(awkward_lake)["export_archives"] if row["content"]]
+    for export_id, row in enumerate(has_landed, start=1):
+        members = terms.members(row["content"]) or []
+        last = {path: position for position, (path, _) in enumerate(members)}
+        records = [
+            record
+            for position, (path, content) in enumerate(members)
+            if last[path] == position and path.endswith(terms.RESPONSES)
+            for record in terms.records(content) or []
+        ]
+        expected += [
+            {**answer, "export_id": export_id, "value": terms.text(answer["parsed"])}
+            for answer in terms.file_answers(terms.compact(records))
+        ]
+    assert_rows(flatten_responses(spark, str(tmp_path)).drop("text"), expected)
+
+
 def test_a_tree_is_read_whole_with_empty_and_hidden_files(spark, tmp_path):
     files = {"top.json": b"1", "a/_b/.c/d/e+%20 é.json": b"\r\n2\n", "a/empty.json": b""}
     for path, content in {**files, "a/other.txt": b"3"}.items():

@@ -18,7 +18,10 @@ from tests.lakes import plan_of, tuples
 @pytest.fixture
 def many_tasks(settings):
     settings(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 7}
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": 7,
+        }
     )
 
 
@@ -80,7 +83,8 @@ def test_previous_values_are_carried_across_slices(spark, many_tasks):
 
 def test_ranks_are_carried_across_slices(spark, many_tasks):
     rng = random.Random(2)
-    rows = [(rng.choice([1, 1, 1, 2, None]), rng.choice([0, rng.randrange(99)])) for _ in range(900)]
+    keys = [1, 1, 1, 2, None]
+    rows = [(rng.choice(keys), rng.choice([0, rng.randrange(99)])) for _ in range(900)]
     frame = spark.createDataFrame([*rows, (1, None), (3, None)], "key INT, value INT")
     sizes = Counter(key for key, _ in rows)
     assert set(tuples(distribution(frame, ["key"], "value"))) == {
@@ -102,7 +106,8 @@ def test_long_chains_are_connected_without_any_task_seeing_them_whole(spark, man
 
 def test_groups_match_a_graph_search_when_one_link_is_very_common(spark, many_tasks):
     rng = random.Random(4)
-    pairs = [(node, rng.choice([0, None, *rng.sample(range(900), 4)])) for node in [*range(400)] * 2]
+    nodes = [*range(400)] * 2
+    pairs = [(node, rng.choice([0, None, *rng.sample(range(900), 4)])) for node in nodes]
     links = defaultdict(set)
     for node, link in pairs:
         links[node] |= {link} - {None}

@@ -70,17 +70,20 @@ def test_turnaround_predictions_beat_the_median(spark, sample_data):
 
 @pytest.mark.parametrize(
     ("job", "moment", "output"),
-    [(predict_approval, "created_at", "score"), (predict_turnaround, "started_at", "predicted_days")],
+    [
+        (predict_approval, "created_at", "score"),
+        (predict_turnaround, "started_at", "predicted_days"),
+    ],
 )
 def test_predictions_ignore_the_outcomes(spark, sample_data, tmp_path, job, moment, output):
     tables = read_lake(str(sample_data / "sf0.01"))
     projects = list(terms.current_projects(tables).values())
     no_outcome = {"status": None, "completed_at": None}
     blinded = [row | no_outcome if is_new(row, moment) else row for row in projects]
-    found = [
-        dict(tuples(job(spark, write_lake(folder, **tables | {"project_records": rows})), "id", output))
-        for folder, rows in ((tmp_path / "open", projects), (tmp_path / "blinded", blinded))
-    ]
+    found = []
+    for name, rows in {"open": projects, "blinded": blinded}.items():
+        lake = write_lake(tmp_path / name, **tables | {"project_records": rows})
+        found.append(dict(tuples(job(spark, lake), "id", output)))
     assert found[0] == pytest.approx(found[1])
 
 
@@ -130,8 +133,8 @@ def test_planted_oddities_come_first(spark, tmp_path):
         project = {"id": key, "template_name": template, "completed_at": LANDED}
         projects.append({**project, **arrival, "record_pos": key})
         for question_id, (kind, value) in enumerate(answers):
-            answer = {"question_id": question_id, "response_type": kind, "response": [{"value": value}]}
+            answer = dict(question_id=question_id, response_type=kind, response=[{"value": value}])
             records.append({**answer, **arrival, "project_id": key, "record_pos": len(records)})
     lake = write_lake(tmp_path, project_records=projects, response_records=records)
-    first, second, *_ = unusual_questionnaires(spark, lake).orderBy("score", ascending=False).collect()
+    first, second = unusual_questionnaires(spark, lake).orderBy("score", ascending=False).take(2)
     assert (first.id, first.oddest_question_id, second.id) == (1, 1, 2)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from answerlake.jobs import all_jobs
+from answerlake.jobs import all_jobs, options_of
 from tests.lakes import plan_of
 
 ROW_BY_ROW = [
@@ -21,8 +21,13 @@ ROW_BY_ROW = [
 @pytest.fixture
 def plan(spark, awkward_lake, settings):
     """Plan a job as for a large input: many splits, and no side small enough to broadcast."""
-    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": -1})
-    settings({"spark.sql.maxMetadataStringLength": 2000})
+    settings(
+        {
+            "spark.sql.files.maxPartitionBytes": "2k",
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.maxMetadataStringLength": 2000,
+        }
+    )
     return lambda name: plan_of(all_jobs()[name](spark, awkward_lake))
 
 
@@ -48,7 +53,7 @@ def test_filters_and_column_choices_reach_the_scan(plan, name, pushed, unread):
 
 
 @pytest.mark.parametrize(
-    "name", sorted(name for name, job in all_jobs().items() if "work_dir" not in (job.__kwdefaults__ or {}))
+    "name", sorted(name for name, job in all_jobs().items() if "work_dir" not in options_of(job))
 )
 def test_no_report_forces_a_broadcast_a_cross_join_or_a_single_task(plan, name):
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan(name))

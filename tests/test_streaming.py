@@ -52,7 +52,8 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(
             deliver(data_dir, table, rows[part::3])
 
     def run():
-        return all_jobs()[name](spark, str(data_dir), work_dir=workspace.location, max_batch_bytes=1)
+        job = all_jobs()[name]
+        return job(spark, str(data_dir), work_dir=workspace.location, max_batch_bytes=1)
 
     write = Versions.write
 
@@ -92,7 +93,7 @@ def test_an_export_without_items_still_replaces_older_answers(spark, tmp_path, w
 def test_a_late_edit_joins_two_sessions(spark, tmp_path, workspace):
     def run(export_id, *minutes):
         times = [LANDED + dt.timedelta(minutes=minute) for minute in minutes]
-        edits = [record(export_id, pos, project_id=1, updated_at=at) for pos, at in enumerate(times)]
+        edits = [record(export_id, n, project_id=1, updated_at=at) for n, at in enumerate(times)]
         deliver(tmp_path, "response_records", edits)
         sessions = stream_editing_sessions(spark, str(tmp_path), work_dir=workspace.location)
         return tuples(sessions, "n_edit_times")

@@ -42,7 +42,8 @@ def test_a_first_run_from_a_landing_folder_fills_all_three_places(spark, tmp_pat
     for rows in (upserted, store.table.read(), store.read_snapshot()):
         assert tuples(rows, "partition_key", "row_key") == [("10", "1")]
     assert tree(places[2]) == {"1_AFund/notes/n.txt": b"first"}
-    assert problems_in(workspace) == ["invalid_zip", "unreadable_file", "unsafe_path", "unusable_id"]
+    problems = ["invalid_zip", "unreadable_file", "unsafe_path", "unusable_id"]
+    assert problems_in(workspace) == problems
 
 
 def test_a_moved_project_keeps_its_old_row_and_a_late_zip_displaces_nothing(spark, store):

@@ -50,11 +50,12 @@ def template_answers(
     lake, workspace = Lake(spark, data_dir), Workspace(spark, work_dir, strict)
     listed = materialize(scan_records(lake.project_lists(), _SELECTION_FIELDS))
     wanted = _select(sound(listed), template, status).select(*_FILE).distinct()
-    found = wanted.join(_response_files(lake), _FILE, "left")
-    marked = mark(found, F.isnull("content"), "missing_file")
-    scanned = materialize(scan_records(marked, RESPONSE_FIELDS))
+    found = _response_files(lake).join(wanted, _FILE, "left_semi")
+    scanned = materialize(scan_records(found, RESPONSE_FIELDS, keep_empty=True))
+    opened = scanned.select(*_FILE).distinct()
+    missing = mark(wanted.join(opened, _FILE, "left_anti"), F.lit(True), "missing_file")
     records = sound(scanned)
-    workspace.quarantine.add(listed, scanned, mark_invalid_grids(records))
+    workspace.quarantine.add(listed, missing, scanned, mark_invalid_grids(records))
     answers = resolve(flatten(records))
     return expand_grids(answers.select(*_FILE, "record_pos", "item_pos", *ANSWER_COLUMNS, "grid"))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from answerlake.batches import column_ddl
 from answerlake.functions.json_values import json_as_text
 from answerlake.functions.paths import PROJECT_LIST, RESPONSE_SUFFIX, owner_id
 from answerlake.model import ANSWER_COLUMNS, ARCHIVED_RECORD_ORDER, INPUT_SCHEMAS, MEMBER_ORDER
@@ -13,6 +14,7 @@ from answerlake.operators.nulls import having
 from answerlake.operators.ordered import distribution
 from answerlake.operators.problems import mark
 from answerlake.operators.skew import skew_join
+from answerlake.sinks.versions import Versions
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.archives import members_where, unzip
 from answerlake.sources.lake import Lake
@@ -73,26 +75,30 @@ def load_record_tables(
     work_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Turn all zips into the tables ``project_records`` and ``response_records``.
+    """Append the records of new zips to the tables ``project_records`` and ``response_records``.
 
-    They are written to ``target``, by default the work folder, which can then be the ``data_dir``
-    of any job that reads them; tables that exist there are not overwritten. Of a repeated path the
-    last member counts. The result counts each export's records as they were stored.
+    The tables are in ``target``, by default the work folder, which can then be the ``data_dir`` of
+    any job or stream that reads them. The work folder remembers which zips are loaded. A run that
+    is stopped appends its rows again, as exact copies, which readers of these tables expect. Of a
+    repeated path the last member counts. The result counts the stored records of each export.
     """
     workspace = Workspace(spark, work_dir, strict)
     archives = Lake(spark, data_dir).archives()
+    log = workspace.versions("loaded_exports")
+    exports = _new_exports(archives, log)
     path = F.col("path")
     is_list = path == PROJECT_LIST
     wanted = F.col("is_last") & (is_list | path.endswith(RESPONSE_SUFFIX))
-    files = _readable(archives, wanted, workspace)
-    files = skew_join(files, _as_exports(archives), ["archive_id"])
+    files = _readable(archives.join(exports, "archive_id", "left_semi"), wanted, workspace)
+    files = skew_join(files, exports, ["archive_id"])
     tables = {
         "project_records": read_records(files.where(is_list), _PROJECT_RECORD_FIELDS),
         "response_records": _response_records(files.where(~is_list)),
     }
     lake = Lake(spark, target or workspace.location)
     for name, rows in tables.items():
-        rows.to(StructType.fromDDL(INPUT_SCHEMAS[name])).write.parquet(lake.locate(name))
+        rows.to(StructType.fromDDL(INPUT_SCHEMAS[name])).write.parquet(lake.locate(name), "append")
+    log.write(exports)
     n_projects, n_responses = (
         lake.read(name).groupBy("export_id").agg(F.count("*").alias(f"n_{name}")) for name in tables
     )
@@ -107,17 +113,23 @@ def _readable(archives: DataFrame, wanted: Column, workspace: Workspace) -> Data
     return workspace.quarantine.sift(mark(counted, F.isnull("n_records"), "unreadable_file", text))
 
 
-def _as_exports(archives: DataFrame) -> DataFrame:
-    """Give each zip an ``export_id``: its own id if that is a number, else its place by arrival."""
-    landed = archives.select("archive_id", "landed_at")
-    if not isinstance(landed.schema["archive_id"].dataType, StringType):
-        return landed.withColumn("export_id", F.col("archive_id"))
-    places = distribution(landed.withColumn("all", F.lit(0)), ["all"], "archive_id")
-    export_id = (F.col("n_below") + 1).alias("export_id")
-    return landed.join(places.select("archive_id", export_id), "archive_id")
+def _new_exports(archives: DataFrame, log: Versions) -> DataFrame:
+    """Give the zips that are not in ``log`` an ``export_id``.
+
+    That is the zip's own id if it is a number. Otherwise zips are numbered on, by arrival.
+    """
+    loaded = log.read(log.complete(), f"{column_ddl(archives, 'archive_id')}, export_id BIGINT")
+    new = archives.select("archive_id", "landed_at").join(loaded, "archive_id", "left_anti")
+    if not isinstance(new.schema["archive_id"].dataType, StringType):
+        return new.withColumn("export_id", F.col("archive_id"))
+    last_id = loaded.agg(F.max("export_id")).first()[0] or 0
+    places = distribution(new.withColumn("last_id", F.lit(last_id)), ["last_id"], "archive_id")
+    export_id = (F.col("last_id") + F.col("n_below") + 1).alias("export_id")
+    return new.join(places.select("archive_id", export_id), "archive_id")
 
 
 def _response_records(files: DataFrame) -> DataFrame:
+    """Number records through all files of their zip, and lift the wording from items to records."""
     # The window's group is the directory of one zip, and holds no content.
     so_far = Window.partitionBy("archive_id").orderBy("member_pos")
     offsets = files.select(

@@ -19,8 +19,10 @@ from answerlake.storage import materialize
 
 _PEERS = ["peer_group", "question_id"]
 
-# The interquartile range of a normal distribution, in standard deviations.
-_IQR_IN_SIGMAS = 1.349
+# The widths of the middle 50% and 90% of a normal distribution, in standard deviations. The wider
+# range keeps the spread realistic where most peers give the very same number.
+_SHARES = [0.05, 0.25, 0.5, 0.75, 0.95]
+_INNER_WIDTH, _OUTER_WIDTH = 1.349, 3.290
 
 # Even where all peers agree, a number has to be about 10% off to count as one deviation.
 _SMALLEST_SIGMA = 0.1
@@ -103,10 +105,12 @@ def _size_deviations(signals: DataFrame) -> DataFrame:
     sizes = having(signals, "size")
     norms = sizes.groupBy(*_PEERS).agg(
         F.count("*").alias("n_peers"),
-        F.percentile_approx("size", [0.25, 0.5, 0.75]).alias("quartiles"),
+        F.percentile_approx("size", _SHARES).alias("quantiles"),
+    )
+    p05, p25, median, p75, p95 = (F.get("quantiles", place) for place in range(len(_SHARES)))
+    sigma = F.greatest(
+        (p75 - p25) / _INNER_WIDTH, (p95 - p05) / _OUTER_WIDTH, F.lit(_SMALLEST_SIGMA)
     )
-    lower, median, upper = (F.get("quartiles", place) for place in range(3))
-    sigma = F.greatest((upper - lower) / _IQR_IN_SIGMAS, F.lit(_SMALLEST_SIGMA))
     deviation = F.abs(F.col("size") - median) / sigma
     return skew_join(sizes, norms, _PEERS).withColumn("deviation", deviation)
 

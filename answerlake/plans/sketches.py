@@ -30,6 +30,7 @@ _QUANTILE_ACCURACY = 2_000
 # With this many counters, a count is off by less than 0.03% of the values.
 _FREQUENT_COUNTERS = 10_000
 _SMALLEST_SHARE = 0.001
+_MERGE_LANES = 512
 
 # Longer values enter the sketch as a digest, which bounds the sketch's memory. Values are in lower
 # case, so a prefix in upper case cannot be mistaken for one.
@@ -87,16 +88,37 @@ def approx_frequent_answers(
     values = with_required(texts, "value", folded("value")).withColumn(
         "item", F.when(is_long, digest).otherwise(F.col("value"))
     )
-    top = F.expr(f"approx_top_k(item, {2 * math.ceil(1 / min_share)}, {_FREQUENT_COUNTERS})")
     frequent = materialize(
-        values.groupBy("response_type")
-        .agg(top.alias("top"), F.count("*").alias("n_values"))
-        .select("response_type", F.inline("top").alias("item", "approx_count"), "n_values")
-        .where(F.col("approx_count") >= F.col("n_values") * min_share)
+        _top_items(values, 2 * math.ceil(1 / min_share)).where(
+            F.col("approx_count") >= F.col("n_values") * min_share
+        )
     )
     return _restore_long_values(frequent, values.where(is_long))
 
 
+def _top_items(values: DataFrame, n_top: int) -> DataFrame:
+    """Estimate each type's commonest items.
+
+    There are few types and these sketches are large, so those of the tasks are merged in two
+    steps and not all by one task per type.
+    """
+    lane = F.pmod(F.spark_partition_id(), F.lit(_MERGE_LANES))
+    return (
+        values.groupBy("response_type", lane)
+        .agg(
+            F.expr(f"approx_top_k_accumulate(item, {_FREQUENT_COUNTERS})").alias("sketch"),
+            F.count("*").alias("n_values"),
+        )
+        .groupBy("response_type")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {_FREQUENT_COUNTERS})").alias("sketch"),
+            F.sum("n_values").alias("n_values"),
+        )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {n_top})"))
+        .select("response_type", F.inline("top").alias("item", "approx_count"), "n_values")
+    )
+
+
 def _restore_long_values(frequent: DataFrame, long_values: DataFrame) -> DataFrame:
     """Swap digests for their texts; the answers are read again only if a long one is frequent."""
     keys = ["response_type", "item"]

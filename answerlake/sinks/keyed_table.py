@@ -80,10 +80,10 @@ class KeyedTable:
 
     def _live(self) -> list[Version]:
         live = []
-        for version in self._versions.complete():
+        for version in self._versions.newest_first():
+            live.insert(0, version)
             if (version.label or "").startswith(_COMPACTED):
-                live.clear()
-            live.append(version)
+                break
         return live
 
     def _overlay(self, base: DataFrame, upserts: Sequence[Version]) -> DataFrame:

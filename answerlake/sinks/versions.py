@@ -7,7 +7,7 @@ the owner's retention rules.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -44,7 +44,11 @@ class Versions:
 
     def complete(self) -> list[Version]:
         """List the complete versions, oldest first."""
-        return [version for version in self._all() if self._is_complete(version)]
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[Version]:
+        """Walk back through the complete versions, checking only as many as are taken."""
+        return filter(self._is_complete, reversed(self._all()))
 
     def read(self, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
         """Read some versions as one table; none give an empty table with the full schema."""
@@ -58,7 +62,7 @@ class Versions:
         The schema comes from the files, so a damaged version raises an error and is never taken
         for an empty one.
         """
-        newest = next(filter(self._is_complete, reversed(self._all())), None)
+        newest = next(self.newest_first(), None)
         return None if newest is None else self._reader().load(newest.location)
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -78,12 +82,14 @@ class Versions:
         return self.read([written], rows.schema)
 
     def _all(self) -> list[Version]:
-        matches = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.location))
-        return [
-            Version(int(match["number"]), match["label"], f"{self.location}/{match[0]}")
-            for match in matches
-            if match
-        ]
+        versions = []
+        for name in list_names(self.spark, self.location):
+            if match := _FOLDER_NAME.fullmatch(name):
+                location = f"{self.location}/{name}"
+                versions.append(Version(int(match["number"]), match["label"], location))
+            elif not name.startswith(("_", ".")):
+                raise ValueError(f"{self.location} is no versioned table: it holds {name!r}")
+        return versions
 
     def _is_complete(self, version: Version) -> bool:
         return exists(self.spark, f"{version.location}/_SUCCESS")

@@ -17,6 +17,9 @@ _MEMBER_SCHEMA = (
     "content BINARY, problem STRING, evidence STRING"
 )
 
+# Spark and Arrow cannot hold a value of 2 GiB, batch included.
+_LARGEST_VALUE = 2_000_000_000
+
 
 def unzip(archives: DataFrame, text_of: Sequence[str] = ()) -> DataFrame:
     """Return one row per entry of each zip in ``archives`` (``archive_id``, ``content``).
@@ -25,8 +28,8 @@ def unzip(archives: DataFrame, text_of: Sequence[str] = ()) -> DataFrame:
     later entry has the same path. ``n_bytes`` and ``sha256`` describe the unpacked bytes.
 
     Only members whose path ends in one of ``text_of`` leave the task with their text as
-    ``content``, so large documents are never copied into Spark. Bytes that are not UTF-8 give
-    null there.
+    ``content``, so large documents are never copied into Spark. Bytes that are not UTF-8, or too
+    many for one value, give null there and so count as an unreadable file.
 
     A zip is valid if it and all its members can be read. An invalid one gives a single row, with
     the problem 'invalid_zip'.
@@ -76,13 +79,14 @@ def _members(content: bytes, endings: tuple[str, ...]) -> Iterator[dict]:
         yield {"problem": "invalid_zip", "evidence": repr(error)}
         return
     for position, (entry, digest) in enumerate(zip(entries, digests)):
+        is_text = entry.filename.endswith(endings) and entry.file_size <= _LARGEST_VALUE
         yield {
             "member_pos": position,
             "path": entry.filename,
             "is_last": archive.getinfo(entry.filename) is entry,
             "n_bytes": entry.file_size,
             "sha256": digest,
-            "content": archive.read(entry) if entry.filename.endswith(endings) else None,
+            "content": archive.read(entry) if is_text else None,
         }
 
 

@@ -27,8 +27,10 @@ def start_batches(
     """
 
     def run_batch(batch: DataFrame, number: int) -> None:
+        # Batch numbers start again if the saved progress is given up, but under a new query id.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with staging_scope():
-            handle(batch, f"batch-{number}")
+            handle(batch, f"batch-{number}-{query_id}")
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (

@@ -31,7 +31,8 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     session = get_session(
         {
-            "spark.master": "local[4]",
+            # Four cores, and two attempts per task.
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

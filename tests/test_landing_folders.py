@@ -1,6 +1,8 @@
 """Jobs give the same results on plain landed files as on tables of them."""
 
 import os
+import shutil
+from pathlib import Path
 
 import pytest
 
@@ -64,7 +66,12 @@ def test_job_on_landed_files(spark, awkward_lake, landed_lake, name):
 
 
 def test_zips_become_tables_that_other_jobs_read(spark, awkward_lake, landed_lake, tmp_path):
-    load_record_tables(spark, landed_lake, target=str(tmp_path))
+    zips = sorted(Path(landed_lake, "export_archives").iterdir(), key=os.path.getmtime)
+    (tmp_path / "export_archives").mkdir()
+    for arrivals in (zips[:9], zips[9:]):
+        for file in arrivals:
+            shutil.copy2(file, tmp_path / "export_archives")
+        load_record_tables(spark, str(tmp_path), work_dir=str(tmp_path))
     expected = []
     has_landed = [row for row in read_lake(awkward_lake)["export_archives"] if row["content"]]
     for export_id, row in enumerate(has_landed, start=1):

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from answerlake.sinks.keyed_table import KeyedTable
@@ -27,6 +28,12 @@ def test_readers_keep_the_old_version_when_a_write_fails(spark, tmp_path):
     assert tuples(versions.latest()) == [(0,), (1,)]
 
 
+def test_a_folder_of_other_data_is_not_taken_for_an_empty_table(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="no versioned table"):
+        Versions(spark, str(tmp_path / "plain")).latest()
+
+
 def test_a_label_is_written_once(spark, tmp_path):
     versions = Versions(spark, str(tmp_path / "table"))
     versions.write(spark.range(1), "batch-0")
@@ -71,6 +78,19 @@ def test_objects_are_overwritten_and_stay_inside_their_folder(spark, tmp_path):
         require_written(report)
 
 
+def test_a_task_that_fails_midway_is_retried_without_harm(spark, tmp_path, settings):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    rows = spark.range(0, 40, 1, 2).selectExpr("string(id) path", "repeat('x', 1 << 18) content")
+    report = write_objects(rows.mapInArrow(fail_once, rows.schema), str(tmp_path))
+    assert tuples(report, "ok") == [(True,)] * 40
+    assert tree(tmp_path) == {str(number): b"x" * (1 << 18) for number in range(40)}
+
+
 def test_a_refused_object_leaves_no_draft(spark, tmp_path):
     (tmp_path / "taken" / "by a folder").mkdir(parents=True)
     rows = spark.createDataFrame([("taken", "text")], "path STRING, content STRING")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from answerlake.jobs import all_jobs
 from answerlake.sinks.versions import Versions
+from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake
 from answerlake.streaming.activity import (
     daily_activity_table,
@@ -17,8 +18,21 @@ from answerlake.streaming.activity import (
 )
 from answerlake.streaming.answers import stream_current_answers
 from answerlake.streaming.projects import stream_status_counts
+from answerlake.streaming.sync import start_sync, sync_stream
+from answerlake.sync import ProjectStore
 from tests.expected import expected_rows
-from tests.lakes import LANDED, assert_rows, deliver, problems_in, read_lake, tree, tuples
+from tests.lakes import (
+    LANDED,
+    archive,
+    assert_rows,
+    deliver,
+    listed,
+    problems_in,
+    read_lake,
+    tree,
+    tuples,
+    write_lake,
+)
 
 STREAMED_INPUTS = {
     "stream_current_answers": ["response_records"],
@@ -59,7 +73,7 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(
 
     def write_then_crash(versions, rows, label=None):
         written = write(versions, rows, label)
-        if label == "batch-1" and not versions.location.endswith("quarantine"):
+        if str(label).startswith("batch-1-") and not versions.location.endswith("quarantine"):
             raise InterruptedError("the machine was lost")
         return written
 
@@ -109,6 +123,24 @@ def test_a_project_takes_its_count_along_to_its_new_status(spark, tmp_path, work
         assert tuples(counts, "status", "n_projects") == [(status.lower(), 1)]
 
 
+def test_a_stream_with_new_progress_is_not_taken_for_a_replay(spark, tmp_path):
+    places = [str(tmp_path / name) for name in ("snapshot", "table", "objects")]
+    for key in (1, 2):
+        data_dir = tmp_path / f"data-{key}"
+        deliver(data_dir, "export_archives", [archive(key, [("projects.json", [listed(key)])])])
+        store = ProjectStore.at(Workspace(spark, tmp_path / f"work-{key}"), *places)
+        archives = Lake(spark, str(data_dir)).stream("export_archives")
+        start_sync(archives, store, "2021-06-30").awaitTermination()
+    assert tuples(store.table.read(), "id") == [(1,), (2,)]
+
+
+def test_a_sync_before_any_zip_has_landed_gives_the_starting_state(spark, tmp_path):
+    stored = {"id": 1, "partition_key": "None", "row_key": "1"}
+    (tmp_path / "export_archives").mkdir()
+    result = sync_stream(spark, write_lake(tmp_path, project_snapshot=[stored]))
+    assert tuples(result, "id", "archive_id") == [(1, None)]
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, workspace):
     deliver(tmp_path, "response_records", [])
     records = Lake(spark, str(tmp_path)).stream("response_records")

@@ -1,5 +1,7 @@
 """List firms, products and projects."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,24 +13,40 @@ from answerlake.operators.projects import ProjectFilter, Statuses, has_template
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake
-from answerlake.sources.listings import current_firms, current_products, scan_firms, scan_products
+from answerlake.sources.listings import (
+    FIRM_FIELDS,
+    PRODUCT_FIELDS,
+    current_firms,
+    current_products,
+    scan_listings,
+)
 from answerlake.sources.records import LISTED_PROJECT_FIELDS, TIME, read_records, scan_records
 
 
 def list_firms(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields: Sequence[str] = tuple(FIRM_FIELDS),
+    work_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Read all landed firm listings as one table, with every field as it was written."""
-    quarantine = Workspace(spark, work_dir, strict).quarantine
-    return quarantine.sift(scan_firms(Lake(spark, data_dir).read("firm_listings")))
+    """Read all landed firm listings as one table, with the ``fields`` as they were written."""
+    listings = Lake(spark, data_dir).read("firm_listings")
+    return Workspace(spark, work_dir, strict).quarantine.sift(scan_listings(listings, fields))
 
 
 def list_products(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields: Sequence[str] = tuple(PRODUCT_FIELDS),
+    work_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Read all landed product listings as one table, with every field as it was written."""
-    quarantine = Workspace(spark, work_dir, strict).quarantine
-    return quarantine.sift(scan_products(Lake(spark, data_dir).read("product_listings")))
+    """Read all landed product listings as one table, with the ``fields`` as they were written."""
+    listings = Lake(spark, data_dir).read("product_listings")
+    return Workspace(spark, work_dir, strict).quarantine.sift(scan_listings(listings, fields))
 
 
 def list_projects(

@@ -56,8 +56,9 @@ def peer_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int = 5) ->
     # Shifting every fund alike changes no distance, so scaling is all that standardising needs.
     scaled = (F.col(name) / (spread or 1.0) for name, spread in zip(KEY_FIGURES, spreads))
     points = funds.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=n_clusters, seed=0, tol=1e-3, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails if there are fewer distinct funds than clusters.
+    k_means = KMeans(k=n_clusters, solver="row", seed=0, tol=1e-3, predictionCol="cluster")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def unusual_questionnaires(spark: SparkSession, data_dir: str, *, min_peers: int = 8) -> DataFrame:

@@ -1,41 +1,34 @@
 """Read the replies to the service's firm and product listing calls."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from answerlake.operators.latest import keep_last
+from answerlake.operators.nulls import having
 from answerlake.sources.records import ID, TEXT, Fields, read_records, scan_records
 
-FIRM_FIELDS = {"id": TEXT, "name": TEXT, "region": TEXT}
-PRODUCT_FIELDS = {"id": TEXT, "name": TEXT, "firm_id": TEXT, "asset_class": TEXT}
-
+FIRM_FIELDS = {"id": ID, "name": TEXT, "region": TEXT}
+PRODUCT_FIELDS = {"id": ID, "name": TEXT, "firm_id": ID, "asset_class": TEXT}
 
-def scan_firms(listings: DataFrame) -> DataFrame:
-    """Return every listed firm as text, and a marked row for each unreadable reply."""
-    return _scan(listings, FIRM_FIELDS)
 
-
-def scan_products(listings: DataFrame) -> DataFrame:
-    """Return every listed product as text, and a marked row for each unreadable reply."""
-    return _scan(listings, PRODUCT_FIELDS)
+def scan_listings(listings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Return the ``fields`` of every record as text, and a marked row per unreadable reply."""
+    replies = listings.withColumnRenamed("body", "content")
+    records = scan_records(replies, dict.fromkeys(fields, TEXT))
+    return records.select("listing_id", "record_pos", "fetched_at", *fields, "problem", "evidence")
 
 
 def current_firms(listings: DataFrame) -> DataFrame:
     """Return the last record of each firm: ``firm_id``, ``name`` and ``region``."""
-    return _current(listings, {**FIRM_FIELDS, "id": ID}).withColumnRenamed("id", "firm_id")
+    return _current(listings, FIRM_FIELDS).withColumnRenamed("id", "firm_id")
 
 
 def current_products(listings: DataFrame) -> DataFrame:
     """Return the last record of each product: ``entity_id``, its name, firm and asset class."""
-    fields = {**PRODUCT_FIELDS, "id": ID, "firm_id": ID}
-    return _current(listings, fields).withColumnRenamed("id", "entity_id")
-
-
-def _scan(listings: DataFrame, fields: Fields) -> DataFrame:
-    records = scan_records(listings.withColumnRenamed("body", "content"), fields)
-    return records.select("listing_id", "record_pos", "fetched_at", *fields, "problem", "evidence")
+    return _current(listings, PRODUCT_FIELDS).withColumnRenamed("id", "entity_id")
 
 
 def _current(listings: DataFrame, fields: Fields) -> DataFrame:
     records = read_records(listings.withColumnRenamed("body", "content"), fields)
-    last = keep_last(records, ["id"], ["listing_id", "record_pos"])
-    return last.where("id IS NOT NULL").select(*fields)
+    return keep_last(having(records, "id"), ["id"], ["listing_id", "record_pos"]).select(*fields)

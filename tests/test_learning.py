@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -102,6 +103,19 @@ def test_funds_are_described_by_their_mean_figures(spark, lake):
     assert {cluster for (cluster,) in tuples(clusters, "cluster")} <= set(range(5))
 
 
+def test_fewer_funds_than_clusters_are_grouped_by_equal_figures(spark, tmp_path):
+    arrival = {"export_id": 1, "landed_at": LANDED}
+    projects = [dict(arrival, record_pos=key, id=key, entity_id=key) for key in range(3)]
+    given = product(enumerate(["5", "5", "9"]), KEY_FIGURES.values())
+    records = [
+        dict(arrival, record_pos=position, project_id=key, text=text, response=[{"value": value}])
+        for position, ((key, value), text) in enumerate(given)
+    ]
+    lake = write_lake(tmp_path, project_records=projects, response_records=records)
+    clusters = dict(tuples(peer_clusters(spark, lake), "entity_id", "cluster"))
+    assert clusters[0] == clusters[1] != clusters[2]
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_peer_groups_are_tight(spark, sample_data, size):
     table = np.array(tuples(peer_clusters(spark, str(sample_data / size)), *KEY_FIGURES, "cluster"))

@@ -161,16 +161,15 @@ def download_projects(
     unusable or unknown are quarantined. Responses are parsed only in the zips that are needed.
     """
     lists = _scan(archives, [PROJECT_LIST], LISTED_PROJECT_FIELDS)
-    projects = keep_last_group(_listed_projects(lists), ["id"], ["archive_id"])
+    projects = materialize(keep_last_group(_listed_projects(lists), ["id"], ["archive_id"]))
     reports = [lists]
     if project_ids is None:
         projects = projects.withColumn("request_id", F.lit(_SOLE_REQUEST).cast("bigint"))
     else:
-        requests = _check_requests(_as_requests(archives.sparkSession, project_ids), projects)
-        reports.append(requests)
-        wanted = sound(requests).select("request_id", "id").distinct()
-        projects = skew_join(projects, wanted, ["id"])
-    projects = materialize(projects)
+        requests = _as_requests(archives.sparkSession, project_ids)
+        requests = requests.withColumn("id", as_id("project_id"))
+        reports.append(_check_requests(requests, projects))
+        projects = skew_join(projects, requests.select("request_id", "id").distinct(), ["id"])
     needed = archives.join(projects.select("archive_id").distinct(), "archive_id", "left_semi")
     responses = _scan(needed, [RESPONSE_FILE], RESPONSE_FIELDS)
     quarantine.add(*reports, responses)
@@ -218,7 +217,7 @@ def _as_requests(spark: SparkSession, project_ids: Iterable[int | str] | DataFra
 
 def _check_requests(requests: DataFrame, projects: DataFrame) -> DataFrame:
     known = projects.select("id", F.lit(True).alias("is_known")).distinct()
-    asked = skew_join(requests.withColumn("id", as_id("project_id")), known, ["id"], "left")
+    asked = skew_join(requests, known, ["id"], "left")
     given = F.col("project_id")
     usable = mark(asked, F.isnull("id"), "unusable_id", given)
     return mark(usable, F.isnull("is_known"), "unknown_id", given)

@@ -18,6 +18,7 @@ from answerlake.operators.latest import current_projects
 from answerlake.operators.projects import has_status
 from answerlake.operators.skew import skew_join
 from answerlake.plans import defaults
+from answerlake.project_store import SYNCED_STATUSES
 from answerlake.sources.archives import unzip
 from answerlake.sources.lake import Lake, spread
 from answerlake.sources.records import (
@@ -30,7 +31,6 @@ from answerlake.sources.records import (
     read_records,
     untyped_records,
 )
-from answerlake.sync import SYNCED_STATUSES
 
 
 def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

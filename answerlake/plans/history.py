@@ -225,26 +225,25 @@ def _project_states(records: DataFrame) -> DataFrame:
 
 def _revisions(answers: DataFrame) -> DataFrame:
     """Let each answer report how it came into its export, and whether the next export lost it."""
-    names = ("export_id", "previous_export_id", "change", "old_value", "new_value")
     was_there = F.equal_null("seen_before", "export_before")
     arrival = F.struct(
         "export_id",
-        "export_before",
-        F.when(~was_there, "added").when(F.col("differs"), "changed"),
-        F.when(was_there, F.col("value_before")),
-        "value",
+        F.col("export_before").alias("previous_export_id"),
+        F.when(~was_there, "added").when(F.col("differs"), "changed").alias("change"),
+        F.when(was_there, F.col("value_before")).alias("old_value"),
+        F.col("value").alias("new_value"),
     )
     departure = F.struct(
-        "export_after",
-        "export_id",
-        F.when(~F.equal_null("seen_after", "export_after"), "removed"),
-        "value",
-        F.lit(None),
-    )
-    layout = "struct<{}: bigint, {}: bigint, {}: string, {}: string, {}: string>".format(*names)
-    events = F.inline(F.array(arrival.cast(layout), departure.cast(layout)))
+        F.col("export_after").alias("export_id"),
+        F.col("export_id").alias("previous_export_id"),
+        F.when(~F.equal_null("seen_after", "export_after"), "removed").alias("change"),
+        F.col("value").alias("old_value"),
+        F.lit(None).cast("string").alias("new_value"),
+    )
+    events = F.inline(F.array(arrival, departure))
+    described = ("previous_export_id", "change", "old_value", "new_value")
     return (
         answers.select("project_id", "question_id", "sequence_id", events)
         .where(F.isnotnull("change"))
-        .select("project_id", "export_id", "question_id", "sequence_id", *names[1:])
+        .select("project_id", "export_id", "question_id", "sequence_id", *described)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from answerlake.batches import column_ddl
+from answerlake.file_tasks import column_ddl
 from answerlake.functions.json_values import json_as_text
 from answerlake.functions.paths import PROJECT_LIST, RESPONSE_SUFFIX, owner_id
 from answerlake.model import ANSWER_COLUMNS, ARCHIVED_RECORD_ORDER, INPUT_SCHEMAS, MEMBER_ORDER

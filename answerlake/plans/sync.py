@@ -16,10 +16,10 @@ from answerlake.operators.latest import current_projects, keep_last
 from answerlake.operators.nulls import having
 from answerlake.operators.problems import mark_missing
 from answerlake.plans import defaults
+from answerlake.project_store import ProjectStore
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake, spread
 from answerlake.sources.snapshot_documents import scan_snapshot_documents
-from answerlake.sync import ProjectStore
 
 RECENTLY_COMPLETED = "status = 'Completed' AND written_at >= TIMESTAMP_NTZ '2020-06-30 00:00:00'"
 

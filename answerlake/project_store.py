@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerlake.batches import column_ddl
+from answerlake.file_tasks import column_ddl
 from answerlake.functions.dates import DateRange, Day
 from answerlake.functions.paths import PROJECT_LIST
 from answerlake.model import (

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +9,25 @@ from pyspark.sql.types import StructType
 
 from answerlake.operators.latest import keep_last_group
 from answerlake.operators.skew import skew_join
-from answerlake.sinks.versions import Version, Versions
+from answerlake.sinks.versions import Version, Versions, version_number
+from answerlake.storage import size_of
 
 Merge = Callable[[DataFrame], DataFrame]
 
 _COMPACTED = "compacted"
 
+# Fewer upserts than the first number are never worth compacting, and the second always is.
+_FEW_UPSERTS, _MANY_UPSERTS = 4, 128
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows addressed by non-null ``keys``, stored as a base version and the upserts since.
 
     An upsert writes only its own rows, as one atomic version, so its cost does not depend on the
-    size of the table. A read passes the untouched base rows through and resolves the rest. After
-    ``max_upserts`` upserts the table is rewritten as a new base, which keeps reads cheap.
+    size of the table. A read passes the untouched base rows through and resolves the rest. The
+    table is rewritten as a new base once the upserts have grown to half its size, or have become
+    very many. That keeps reads cheap, and the rewriting in proportion to what was upserted.
 
     A key may have several rows. By default the latest upsert that names a key replaces them all.
     ``merge`` overrides that: it gets the rows that several upserts wrote for some keys and returns
@@ -36,7 +40,6 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     merge: Merge | None = None
-    max_upserts: int = 8
 
     def exists(self) -> bool:
         """Tell whether anything has been written yet."""
@@ -61,7 +64,7 @@ class KeyedTable:
         An upsert with a ``label`` happens at most once.
         """
         written = self._versions.write(rows, label)
-        if len(self._live()) > self.max_upserts:
+        if self._is_due_for_compaction():
             self.compact()
         return written
 
@@ -86,6 +89,13 @@ class KeyedTable:
                 break
         return live
 
+    def _is_due_for_compaction(self) -> bool:
+        base, *upserts = self._live()
+        if len(upserts) < _FEW_UPSERTS:
+            return False
+        upserted = sum(size_of(self.spark, version.location) for version in upserts)
+        return len(upserts) >= _MANY_UPSERTS or 2 * upserted >= size_of(self.spark, base.location)
+
     def _overlay(self, base: DataFrame, upserts: Sequence[Version]) -> DataFrame:
         changes = self._versions.read(upserts, self.schema)
         touched = changes.select(*self.keys).distinct()
@@ -93,10 +103,6 @@ class KeyedTable:
             earlier = skew_join(base, touched, self.keys, "left_semi")
             changes = self.merge(earlier.unionByName(changes))
         elif len(upserts) > 1:
-            numbered = (
-                self._versions.read([version], self.schema).withColumn("_upsert", F.lit(place))
-                for place, version in enumerate(upserts)
-            )
-            stacked = reduce(DataFrame.unionByName, numbered)
-            changes = keep_last_group(stacked, self.keys, ["_upsert"]).drop("_upsert")
+            numbered = changes.withColumn("_version", version_number())
+            changes = keep_last_group(numbered, self.keys, ["_version"]).drop("_version")
         return skew_join(base, touched, self.keys, "left_anti").unionByName(changes)

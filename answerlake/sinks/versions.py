@@ -10,7 +10,8 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from answerlake.storage import exists, list_names
@@ -25,6 +26,11 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "mode": "FAILFAST"}
 
 
+def version_number() -> Column:
+    """Return the number of the version that a row of :meth:`Versions.read` is stored in."""
+    return F.regexp_extract("_metadata.file_path", r"/v([0-9]{8})[^/]*/[^/]+$", 1).cast("int")
+
+
 @dataclass(frozen=True)
 class Version:
     """One folder of a versioned table."""

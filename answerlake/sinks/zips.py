@@ -8,7 +8,7 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
-from answerlake.batches import column_ddl, map_files
+from answerlake.file_tasks import column_ddl, map_files
 from answerlake.functions.paths import PROJECT_LIST
 from answerlake.sinks.objects import open_object, open_target
 from answerlake.sources.folders import read_landed

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerlake.batches import column_ddl, map_files
+from answerlake.file_tasks import column_ddl, map_files
 from answerlake.functions.paths import is_file, is_unsafe
 from answerlake.operators.problems import mark
 

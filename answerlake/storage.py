@@ -54,6 +54,12 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """Return the bytes of all files below a folder."""
+    filesystem, path = _hadoop(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, path = _hadoop(spark, location)

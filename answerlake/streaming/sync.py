@@ -8,10 +8,10 @@ from answerlake.functions.dates import Day, parse_day
 from answerlake.model import PROJECT_COLUMNS, STORAGE_KEYS
 from answerlake.operators.changes import with_storage_keys
 from answerlake.plans import defaults
+from answerlake.project_store import ProjectStore
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import MAX_BATCH_BYTES, Lake, spread
 from answerlake.streaming.batches import start_batches
-from answerlake.sync import ProjectStore
 
 
 def sync_stream(

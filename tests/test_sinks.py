@@ -47,7 +47,7 @@ def test_a_missing_keyed_table_is_empty_with_its_full_schema(spark, tmp_path):
 
 
 def test_upserts_replace_whole_keys_also_across_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_upserts=3)
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
     expected = {}
     for rows in (
         [("a", 1), ("b", 1), ("b", 2), ("c", 1)],
@@ -55,6 +55,7 @@ def test_upserts_replace_whole_keys_also_across_compaction(spark, tmp_path):
         [("b", 3), ("d", 1), ("d", 2)],
         [],
         [("a", 2), ("d", 3)],
+        [("a", 3)],
     ):
         table.upsert(spark.createDataFrame(rows, SCHEMA))
         expected |= {key: [row for row in rows if row[0] == key] for key, _ in rows}
@@ -64,6 +65,15 @@ def test_upserts_replace_whole_keys_also_across_compaction(spark, tmp_path):
     assert tuples(table.read("value = 1")) == [("c", 1)]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(spark.range(5000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    for value in range(1, 6):
+        table.upsert(spark.createDataFrame([("a", value)], SCHEMA))
+    assert not list(tmp_path.glob("*compacted*"))
+    assert tuples(table.read("value > 0")) == [("a", 5)]
+
+
 def test_objects_are_overwritten_and_stay_inside_their_folder(spark, tmp_path):
     target = tmp_path / "a b#%" / "objects"
     schema = "path STRING, content STRING"

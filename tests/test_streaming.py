@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from answerlake.jobs import all_jobs
+from answerlake.project_store import ProjectStore
 from answerlake.sinks.versions import Versions
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake
@@ -19,7 +20,6 @@ from answerlake.streaming.activity import (
 from answerlake.streaming.answers import stream_current_answers
 from answerlake.streaming.projects import stream_status_counts
 from answerlake.streaming.sync import start_sync, sync_stream
-from answerlake.sync import ProjectStore
 from tests.expected import expected_rows
 from tests.lakes import (
     LANDED,

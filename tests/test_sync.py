@@ -10,9 +10,9 @@ from answerlake.plans.sync import (
     sync_resume_after_stop,
     upsert_keyed_table,
 )
+from answerlake.project_store import ProjectStore, run_sync
 from answerlake.sinks.keyed_table import KeyedTable
 from answerlake.sinks.objects import ObjectWriteError
-from answerlake.sync import ProjectStore, run_sync
 from tests.lakes import archives_of, listed, problems_in, tree, tuples, zipped
 
 AS_OF = "2021-06-30"

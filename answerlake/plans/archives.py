@@ -188,7 +188,8 @@ def _scan(archives: DataFrame, endings: Sequence[str], fields: Fields) -> DataFr
     """Unzip and parse, once, the members with the given endings; ``id`` is a record's join key."""
     is_wanted = reduce(or_, map(F.col("path").endswith, endings))
     members = members_where(unzip(archives, text_of=endings), is_wanted)
-    records = scan_records(members, {**fields, **_KEY_FIELDS}, keep_empty=True)
+    # Parsing costs far more than unzipping, so a very large zip's members are shared out first.
+    records = scan_records(members.hint("rebalance"), {**fields, **_KEY_FIELDS}, keep_empty=True)
     return materialize(with_usable_id(records.withColumn("id", _raw_key()).drop("project_id")))
 
 

@@ -1,7 +1,8 @@
 """Jobs that maintain the stored snapshot and keyed table of projects.
 
-Inputs are never changed. A job takes ``project_snapshot`` and ``keyed_projects`` as the starting
-state of the copy in its work folder; run again with that folder, it carries on from the copy.
+Inputs are never changed. A job takes ``project_snapshot`` and ``keyed_projects``, where they
+exist, as the starting state of the copy in its work folder. Run again with that folder, it carries
+on from the copy.
 """
 
 from dataclasses import replace
@@ -41,7 +42,7 @@ def sync_projects(
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir), snapshot, table, objects)
-    store.adopt(lake.read("project_snapshot"), lake.read("keyed_projects"))
+    store.adopt(lake.read_if_present("project_snapshot"), lake.read_if_present("keyed_projects"))
     return _table_with_actions(store, store.sync(lake.archives(), as_of))
 
 
@@ -68,8 +69,11 @@ def sync_resume_after_stop(
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir))
-    store.adopt(lake.read("project_snapshot"), lake.read("keyed_projects"))
-    return _table_with_actions(store, store.push(store.read_snapshot()))
+    store.adopt(lake.read_if_present("project_snapshot"), lake.read_if_present("keyed_projects"))
+    snapshot = store.read_snapshot()
+    if snapshot is None:
+        raise FileNotFoundError(f"{store.snapshots.location} has no snapshot to resume from")
+    return _table_with_actions(store, store.push(snapshot))
 
 
 def merge_snapshot(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -79,7 +83,7 @@ def merge_snapshot(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir))
-    store.adopt(snapshot=lake.read("project_snapshot"))
+    store.adopt(snapshot=lake.read_if_present("project_snapshot"))
     merged = merge_projects(store.read_snapshot(), _records_with_ids(lake, store), RECORD_ORDER)
     return store.snapshots.write(merged).select(*PROJECT_COLUMNS, *STORAGE_KEYS, "export_id")
 
@@ -102,7 +106,7 @@ def upsert_keyed_table(
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir))
-    store.adopt(keyed_rows=lake.read("keyed_projects"))
+    store.adopt(keyed_rows=lake.read_if_present("keyed_projects"))
     table = replace(store.table, schema=f"{KEYED_PROJECT_SCHEMA}, export_id BIGINT")
     last = keep_last(with_storage_keys(_records_with_ids(lake, store)), STORAGE_KEYS, RECORD_ORDER)
     table.upsert(last.withColumn("written_at", F.localtimestamp()))
@@ -118,7 +122,7 @@ def scan_keyed_table(
 ) -> DataFrame:
     """Read the stored keyed table through a SQL filter; an empty filter reads every row."""
     store = ProjectStore.at(Workspace(spark, work_dir))
-    store.adopt(keyed_rows=Lake(spark, data_dir).read("keyed_projects"))
+    store.adopt(keyed_rows=Lake(spark, data_dir).read_if_present("keyed_projects"))
     return store.table.read(where)
 
 

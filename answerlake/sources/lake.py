@@ -93,6 +93,10 @@ class Lake:
         """Read an input whole."""
         return read_input(self.spark, name, self.locate(name))
 
+    def read_if_present(self, name: str) -> DataFrame | None:
+        """Read an input, or return ``None`` if it does not exist; any other error is raised."""
+        return self.read(name) if exists(self.spark, self.locate(name)) else None
+
     def archives(self) -> DataFrame:
         """Read the landed zips, spread over all cores."""
         return spread(self.read("export_archives"))

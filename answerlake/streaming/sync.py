@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from answerlake.functions.dates import Day, parse_day
 from answerlake.model import PROJECT_COLUMNS, STORAGE_KEYS
-from answerlake.operators.changes import with_storage_keys
 from answerlake.plans import defaults
 from answerlake.project_store import ProjectStore
 from answerlake.sinks.workspace import Workspace
@@ -29,16 +28,15 @@ def sync_stream(
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir))
-    store.adopt(lake.read("project_snapshot"), lake.read("keyed_projects"))
+    store.adopt(lake.read_if_present("project_snapshot"), lake.read_if_present("keyed_projects"))
     archives = lake.stream("export_archives", max_batch_bytes)
     start_sync(archives, store, as_of).awaitTermination()
 
-    snapshot = with_storage_keys(store.read_snapshot())
-    if "archive_id" not in snapshot.columns:
-        # No zip has arrived yet, so no batch has brought the keyed table up to the snapshot.
-        store.push(snapshot)
-        unknown = F.lit(None).cast(archives.schema["archive_id"].dataType)
-        snapshot = snapshot.withColumn("archive_id", unknown)
+    snapshot = store.read_snapshot()
+    if snapshot is None or "archive_id" not in snapshot.columns:
+        # No zip has arrived yet. A sync of none still brings the keyed table up to the snapshot.
+        store.sync(spark.createDataFrame([], archives.schema), as_of)
+        snapshot = store.read_snapshot()
     return (
         store.table.read()
         .join(snapshot.select(*STORAGE_KEYS, "archive_id"), list(STORAGE_KEYS))

@@ -6,6 +6,7 @@ import pytest
 
 from answerlake.plans.sync import (
     merge_snapshot,
+    scan_keyed_table,
     sync_projects,
     sync_resume_after_stop,
     upsert_keyed_table,
@@ -13,7 +14,17 @@ from answerlake.plans.sync import (
 from answerlake.project_store import ProjectStore, run_sync
 from answerlake.sinks.keyed_table import KeyedTable
 from answerlake.sinks.objects import ObjectWriteError
-from tests.lakes import archives_of, listed, problems_in, tree, tuples, zipped
+from tests.lakes import (
+    LANDED,
+    archive,
+    archives_of,
+    deliver,
+    listed,
+    problems_in,
+    tree,
+    tuples,
+    zipped,
+)
 
 AS_OF = "2021-06-30"
 
@@ -105,6 +116,18 @@ def test_a_second_run_upserts_nothing(spark, awkward_lake, workspace, job):
     assert tuples(second.drop("action")) == tuples(first.drop("action"))
 
 
+def test_missing_starting_state_counts_as_empty(spark, tmp_path):
+    record = {"id": 1, "export_id": 4, "record_pos": 0, "landed_at": LANDED}
+    deliver(tmp_path, "project_records", [record])
+    deliver(tmp_path, "export_archives", [archive(1, export(listed(1)))])
+    lake = str(tmp_path)
+    assert tuples(sync_projects(spark, lake), "id", "action") == [(1, "inserted")]
+    assert tuples(upsert_keyed_table(spark, lake), "id", "export_id") == [(1, 4)]
+    assert tuples(scan_keyed_table(spark, lake), "row_key", "written_at") == []
+    with pytest.raises(FileNotFoundError, match="no snapshot"):
+        sync_resume_after_stop(spark, lake)
+
+
 def test_resuming_ignores_a_half_written_snapshot_and_changes_none(spark, awkward_lake, store):
     work_dir = store.workspace.location
     expected = tuples(sync_resume_after_stop(spark, awkward_lake, work_dir=work_dir).drop("action"))

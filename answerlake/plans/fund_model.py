@@ -125,7 +125,7 @@ def _with_assets(responses: DataFrame) -> DataFrame:
     named = responses.where(is_about_asset).withColumn(
         "named", F.when(F.col("text").startswith(ASSET_NAME_QUESTION), name)
     )
-    about_assets = (
+    about_assets = materialize(
         with_previous(named, ["project_id"], ["sequence_id", "record_pos"], "named", "named_before")
         .withColumn("asset", trimmed(F.coalesce("named", "named_before")))
         .drop("named", "named_before")

@@ -1,7 +1,6 @@
 """Sync the stored copy of the projects as zips arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answerlake.functions.dates import Day, parse_day

@@ -9,6 +9,8 @@ from answerlake.model import RECORD_ORDER
 from answerlake.operators.nulls import having
 from answerlake.operators.skew import skew_join
 
+_RECORDS_PER_BLOCK = 4096
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per key: the greatest by ``order``, where null is least.
@@ -50,8 +52,22 @@ def current_projects(project_records: DataFrame) -> DataFrame:
 
 
 def from_latest_export(response_records: DataFrame) -> DataFrame:
-    """Keep each project's rows of its latest export, which replace all earlier ones."""
-    return keep_last_group(having(response_records, "project_id"), ["project_id"], ["export_id"])
+    """Keep each project's rows of its latest export, which replace all earlier ones.
+
+    This is the largest join of most jobs, so it is salted outright, by blocks of record positions.
+    An ordinary questionnaire lies in one block, and a huge one is spread over as many tasks as it
+    has blocks. The latest export is found from a single narrow row per block.
+    """
+    salt = F.floor(F.col("record_pos") / _RECORDS_PER_BLOCK)
+    records = having(response_records, "project_id").withColumn("_block", salt)
+    block = ["project_id", "export_id", "_block"]
+    latest_blocks = (
+        records.select(*block)
+        .distinct()
+        .withColumn("_latest", F.max("export_id").over(Window.partitionBy("project_id")))
+        .where("export_id = _latest")
+    )
+    return skew_join(records, latest_blocks, block, "left_semi").drop("_block")
 
 
 def drop_copies(records: DataFrame) -> DataFrame:

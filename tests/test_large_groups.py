@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from answerlake.operators.groups import connected_components, group_by_shared
-from answerlake.operators.latest import keep_last, keep_last_group
+from answerlake.operators.latest import from_latest_export, keep_last, keep_last_group
 from answerlake.operators.ordered import distribution, with_previous
 from answerlake.operators.skew import skew_join
 from answerlake.storage import materialize
@@ -61,6 +61,16 @@ def test_keeping_the_last_group_splits_its_hot_key(skewed, cluster_sized):
     assert "skew=true" in plan_of(kept)
 
 
+def test_a_huge_project_is_spread_without_adaptive_execution(spark, cluster_sized, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    records = spark.range(400_000).selectExpr(
+        "id DIV 1000000 AS project_id", "id DIV 200000 AS export_id", "int(id) AS record_pos"
+    )
+    per_task = from_latest_export(records).groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in tuples(per_task, "count")]
+    assert sum(sizes) == 200_000 and max(sizes) < 30_000
+
+
 def test_keeping_the_last_row_reduces_before_the_shuffle(skewed):
     after_shuffle, before_shuffle = plan_of(keep_last(skewed, ["key"], ["value"])).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle

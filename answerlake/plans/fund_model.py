@@ -99,16 +99,18 @@ def load_fund_model(
     columns = ["entity_id", "completed_at"]
     owned = with_project(response_records, projects, columns, required=columns)
     responses = materialize(current_responses(owned))
-    grids = last_holding_grids(projects, responses.drop(*columns), per="project_id")
+    questions = materialize(catalog(responses))
+    described = _fill_from_catalog(responses, questions)
+    grids = last_holding_grids(projects, described.drop(*columns), per="project_id")
     held = materialize(holdings_in(grids).withColumn("asset_id", _asset_id("asset")))
-    records = _with_assets(responses)
+    records = materialize(_with_assets(described))
     workspace.quarantine.add(mark_missing(projects, "entity_id"), records)
     usable = sound(records)
     return FundModel(
         funds=workspace.publish("funds", _funds(projects, products)),
         assets=workspace.publish("assets", _assets(held, usable)),
         holdings=workspace.publish("holdings", _holdings(held)),
-        attributes=workspace.publish("attributes", _attributes(usable)),
+        attributes=workspace.publish("attributes", _attributes(questions)),
         attribute_values=workspace.publish("attribute_values", _attribute_values(usable)),
     )
 
@@ -117,6 +119,17 @@ def _asset_id(name: str) -> Column:
     return F.md5(folded(name))
 
 
+def _fill_from_catalog(responses: DataFrame, questions: DataFrame) -> DataFrame:
+    """Give a record that lacks its wording, place or type those of its question.
+
+    Otherwise an asset's name could go unnoticed, and its answers be given to the asset before it.
+    """
+    names = ("text", "subsection_name", "response_type")
+    usual = questions.select("question_id", F.struct(*names).alias("usual"))
+    filled = {name: F.coalesce(name, f"usual.{name}") for name in names}
+    return skew_join(responses, usual, ["question_id"], "left").withColumns(filled).drop("usual")
+
+
 def _with_assets(responses: DataFrame) -> DataFrame:
     """Give each record the ``asset`` that it is about, if any, and mark those that lack one."""
     is_about_asset = F.equal_null("subsection_name", F.lit(ASSET_SUBSECTION))
@@ -125,10 +138,13 @@ def _with_assets(responses: DataFrame) -> DataFrame:
     named = responses.where(is_about_asset).withColumn(
         "named", F.when(F.col("text").startswith(ASSET_NAME_QUESTION), name)
     )
-    about_assets = materialize(
-        with_previous(named, ["project_id"], ["sequence_id", "record_pos"], "named", "named_before")
+    # A record without a place in the questionnaire stays behind the one exported before it.
+    placed = with_previous(named, ["project_id"], ["record_pos"], "sequence_id", "place")
+    placed = placed.withColumn("place", F.coalesce("sequence_id", "place"))
+    about_assets = (
+        with_previous(placed, ["project_id"], ["place", "record_pos"], "named", "named_before")
         .withColumn("asset", trimmed(F.coalesce("named", "named_before")))
-        .drop("named", "named_before")
+        .drop("place", "named", "named_before")
     )
     records = responses.where(~is_about_asset).unionByName(about_assets, allowMissingColumns=True)
     records = mark(records, F.isnull("question_id"), "missing_question", F.col("text"))
@@ -169,9 +185,9 @@ def _holdings(held: DataFrame) -> DataFrame:
     )
 
 
-def _attributes(records: DataFrame) -> DataFrame:
+def _attributes(questions: DataFrame) -> DataFrame:
     level = F.when(F.col("subsection_name") == ASSET_SUBSECTION, "asset").otherwise("fund")
-    return catalog(records).select(
+    return questions.select(
         F.col("question_id").alias("attribute_id"),
         F.col("text").alias("attribute_name"),
         level.alias("level"),

@@ -34,7 +34,8 @@ def test_every_key_is_unique_and_every_answer_is_loaded_or_set_aside(spark, lake
     )
 
 
-def test_answers_about_assets_go_to_the_asset_named_before_them(spark, tmp_path, workspace):
+@pytest.mark.parametrize("is_reversed", [True, False], ids=["exported backwards", "place missing"])
+def test_answers_go_to_the_asset_named_before_them(spark, tmp_path, workspace, is_reversed):
     grid = {"columns": ["Asset", "Sector", "Value"], "r0": ["Port", "Transport", "12.50"]}
     name = (2, "Name of the asset", "type_text", "Asset detail")
     revenue = (3, "Revenue", "type_numeric", "Asset detail")
@@ -42,7 +43,7 @@ def test_answers_about_assets_go_to_the_asset_named_before_them(spark, tmp_path,
         ((1, "Assets held", "type_grid", "Holdings"), {"table_data": json.dumps(grid)}),
         (name, {"value": '" PORT "'}),
         (revenue, {"value": "5"}),
-        (name, {"value": '"Rail"'}),
+        ((2, None, None, None), {"value": '"Rail"'}),
         (revenue, {"value": '"7"'}),
         (name, {"value": '""'}),
         (revenue, {"value": "8"}),
@@ -53,9 +54,11 @@ def test_answers_about_assets_go_to_the_asset_named_before_them(spark, tmp_path,
     records = [
         dict(zip(described, question), project_id=1, response=[item], sequence_id=position)
         | arrival
-        | {"record_pos": len(answers) - position}
+        | {"record_pos": len(answers) - position if is_reversed else position}
         for position, (question, item) in enumerate(answers)
     ]
+    if not is_reversed:
+        records[3]["sequence_id"] = None
     project = {"id": 1, "entity_id": 10, "template_name": TEMPLATE, "completed_at": LANDED}
     listing = {"listing_id": 1, "fetched_at": LANDED, "body": '[{"id": "10", "name": "A Fund"}]'}
     lake = write_lake(

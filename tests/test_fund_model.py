@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from answerlake.plans.defaults import TEMPLATE
 from answerlake.plans.fund_model import load_fund_asset_model
 from tests.brute_force import terms

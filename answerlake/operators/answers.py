@@ -39,7 +39,12 @@ def flatten(records: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def first_value() -> Column:
     """Return the stored value of a record's first item."""
-    return F.get("response", 0)["value"]
+    return F.get("response.value", 0)
+
+
+def has_items(field: str = "value") -> Column:
+    """Match records with any item, looking at one ``field`` so that no other has to be read."""
+    return F.array_size(f"response.{field}") > 0
 
 
 def resolve(

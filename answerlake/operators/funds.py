@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from answerlake.functions.grids import is_valid_grid, rows_of
 from answerlake.functions.json_values import AMOUNT, NUMBER, as_number, trimmed
 from answerlake.operators.answers import flatten, of_type
-from answerlake.operators.latest import current_responses, from_latest_export, keep_last
+from answerlake.operators.latest import current_answers, from_latest_export, keep_last
 from answerlake.operators.nulls import with_required
 from answerlake.operators.responses import with_project
 from answerlake.operators.typed import typed_series
@@ -67,9 +67,9 @@ def reported_history(
     The latest statement of a period gives its ``amount`` and ``project_id``. ``n_statements``
     counts all of them, and ``restated`` says whether they disagree.
     """
-    records = current_responses(response_records, where=of_type(response_type))
-    owned = with_project(records, projects, ["entity_id"], required=["entity_id"])
-    points = with_required(typed_series(flatten(owned)), "point", _statement())
+    answers = current_answers(response_records, of_type(response_type))
+    owned = with_project(answers, projects, ["entity_id"], required=["entity_id"])
+    points = with_required(typed_series(owned), "point", _statement())
     amount = F.col("point.amount")
     return (
         points.groupBy("entity_id", F.col("point.period").alias("period"))

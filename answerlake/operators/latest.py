@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerlake.model import RECORD_ORDER
+from answerlake.operators.answers import flatten
 from answerlake.operators.nulls import having
 from answerlake.operators.skew import skew_join
 
@@ -76,14 +77,19 @@ def drop_copies(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["record_pos", "export_id"])
 
 
-def current_responses(response_records: DataFrame, where: Column | None = None) -> DataFrame:
-    """Return the distinct response records of each project's latest export.
+def current_responses(response_records: DataFrame) -> DataFrame:
+    """Return the distinct response records of each project's latest export."""
+    return drop_copies(from_latest_export(response_records))
 
-    ``where`` narrows the result, not the choice of the export. Pass a filter here rather than
-    applying it afterwards, so that it reaches the scan.
+
+def current_answers(response_records: DataFrame, where: Column) -> DataFrame:
+    """Return the flat answers of the current responses that match ``where``.
+
+    ``where`` narrows the result, not the choice of the export. Filtering and flattening come
+    before copies are dropped, so that both the filter and the choice of item fields reach the scan.
     """
-    latest = from_latest_export(response_records)
-    return drop_copies(latest if where is None else latest.where(where))
+    answers = flatten(from_latest_export(response_records).where(where))
+    return answers.dropDuplicates(["record_pos", "export_id", "item_pos"])
 
 
 def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from answerlake.functions.json_values import as_flag, as_number, as_text, field_of
 from answerlake.model import EXPLAINED_TYPES, NUMBER_TYPES
-from answerlake.operators.answers import flatten, of_type
-from answerlake.operators.latest import current_responses
+from answerlake.operators.answers import of_type
+from answerlake.operators.latest import current_answers
 from answerlake.operators.questions import CHOICE_TYPES, choices
 
 _FLAG_TYPES = ("type_boolean", *EXPLAINED_TYPES)
@@ -22,7 +22,7 @@ def answer_signals(response_records: DataFrame) -> DataFrame:
     value = F.try_parse_json("value")
     given = F.when(of_type(*EXPLAINED_TYPES), field_of(value, "answer")).otherwise(value)
     answers = (
-        flatten(current_responses(response_records, wanted))
+        current_answers(response_records, wanted)
         .withColumn("given", given)
         .withColumn("given", as_text(F.col("given")))
     )

@@ -16,7 +16,12 @@ from answerlake.model import (
 )
 from answerlake.operators import typed
 from answerlake.operators.answers import expand_grids, flatten, mark_invalid_grids, of_type, resolve
-from answerlake.operators.latest import current_projects, current_responses, from_latest_export
+from answerlake.operators.latest import (
+    current_answers,
+    current_projects,
+    current_responses,
+    from_latest_export,
+)
 from answerlake.operators.projects import ProjectFilter, Statuses, has_template
 from answerlake.operators.responses import items, join_responses, with_project
 from answerlake.plans import defaults
@@ -63,7 +68,7 @@ def filter_answers(
         wanted &= of_type(*response_types)
     if question_ids is not None:
         wanted &= F.col("question_id").isin(list(question_ids))
-    return _down_to_cells(current_responses(Lake(spark, data_dir).read("response_records"), wanted))
+    return _down_to_cells(current_answers(Lake(spark, data_dir).read("response_records"), wanted))
 
 
 def template_answers_in_period(
@@ -89,7 +94,7 @@ def template_answers_in_period(
     of_selected = with_project(lake.read("response_records"), selected, columns=[])
     records = materialize(current_responses(of_selected))
     Workspace(spark, work_dir, strict).quarantine.add(mark_invalid_grids(records))
-    return _down_to_cells(records)
+    return _down_to_cells(flatten(records))
 
 
 def date_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +166,5 @@ def _all_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(spread(Lake(spark, data_dir).read("response_records")))
 
 
-def _down_to_cells(records: DataFrame) -> DataFrame:
-    answers = resolve(flatten(records))
-    return expand_grids(answers.select("record_pos", "item_pos", *ANSWER_COLUMNS, "grid"))
+def _down_to_cells(answers: DataFrame) -> DataFrame:
+    return expand_grids(resolve(answers).select("record_pos", "item_pos", *ANSWER_COLUMNS, "grid"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from answerlake.functions.grids import cells_of, decode_grid, is_kept_header, rows_of
 from answerlake.model import GRID_TYPES, ITEM_ORDER
-from answerlake.operators.answers import flatten, mark_invalid_grids, of_type
-from answerlake.operators.latest import current_responses, drop_copies, keep_first
+from answerlake.operators.answers import flatten, has_items, mark_invalid_grids, of_type
+from answerlake.operators.latest import current_answers, drop_copies, keep_first
 from answerlake.operators.nulls import having
 from answerlake.operators.skew import skew_join
 from answerlake.sinks.workspace import Workspace
@@ -56,7 +56,7 @@ def grid_table(
     stands in a grid. Rows are widened where they are read, so there is no pivot to shuffle.
     """
     wanted = of_type(*GRID_TYPES) & (F.col("text") == question)
-    grids = flatten(current_responses(Lake(spark, data_dir).read("response_records"), wanted))
+    grids = current_answers(Lake(spark, data_dir).read("response_records"), wanted)
     rows = F.inline(rows_of(F.col("table_data"), headers))
     place = ("project_id", "question_id", "sequence_id", "record_pos", "item_pos")
     return grids.select(*place, rows).drop("is_list")
@@ -70,10 +70,10 @@ def first_grid_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     question = ["project_id", "export_id", "question_id"]
     records = having(Lake(spark, data_dir).read("response_records"), *question)
-    first_items = records.where(F.array_size("response") > 0).select(
+    first_items = records.where(has_items("table_data")).select(
         *question,
         F.col("record_pos").alias("source_record_pos"),
-        F.get("response", 0)["table_data"].alias("source_grid"),
+        F.get("response.table_data", 0).alias("source_grid"),
     )
     sources = keep_first(first_items, question, ["source_record_pos"])
     grids = flatten(drop_copies(records.where(of_type(*GRID_TYPES))))
@@ -91,7 +91,7 @@ def first_grid_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per question the regular, ragged and broken grids, and what decoding pads or drops."""
     records = Lake(spark, data_dir).read("response_records")
-    grids = flatten(current_responses(records, of_type(*GRID_TYPES))).withColumn(
+    grids = current_answers(records, of_type(*GRID_TYPES)).withColumn(
         "grid", decode_grid(F.col("table_data"))
     )
     headers, rows = F.col("grid.headers"), F.col("grid.rows")

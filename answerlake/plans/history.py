@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from answerlake.functions.dates import DateRange, Day, parse_day
 from answerlake.functions.json_values import AMOUNT, as_number, json_as_text
 from answerlake.model import NUMBER_TYPES, PROJECT_COLUMNS, RECORD_ORDER
-from answerlake.operators.answers import first_value, of_type
+from answerlake.operators.answers import first_value, has_items, of_type
 from answerlake.operators.groups import group_by_shared
 from answerlake.operators.latest import current_projects, from_latest_export, keep_last
 from answerlake.operators.nulls import having
@@ -162,7 +162,7 @@ def answer_changes_between_questionnaires(spark: SparkSession, data_dir: str) ->
     pairs = with_previous(finished.select(*series, *order), series, order, "id", "previous_id")
 
     records = having(from_latest_export(lake.read("response_records")), "question_id")
-    given = records.where(of_type(*COMPARABLE_TYPES) & (F.array_size("response") > 0)).select(
+    given = records.where(of_type(*COMPARABLE_TYPES) & has_items()).select(
         "project_id", "question_id", "record_pos", first_value().alias("value")
     )
     last = keep_last(given, ["project_id", "question_id"], ["record_pos"])

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.functions.json_values import folded
-from answerlake.operators.answers import flatten
-from answerlake.operators.latest import current_projects, current_responses
+from answerlake.operators.latest import current_answers, current_projects
 from answerlake.operators.nulls import having
 from answerlake.operators.responses import with_project
 from answerlake.operators.signals import answer_signals
@@ -35,9 +34,9 @@ def peer_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int = 5) ->
     """
     lake = Lake(spark, data_dir)
     text = F.col("text")
-    records = current_responses(lake.read("response_records"), text.isin(*KEY_FIGURES.values()))
+    answers = current_answers(lake.read("response_records"), text.isin(*KEY_FIGURES.values()))
     numbers = with_project(
-        with_number(flatten(records)).select("project_id", "text", "amount"),
+        with_number(answers).select("project_id", "text", "amount"),
         current_projects(lake.read("project_records")),
         ["entity_id"],
         required=["entity_id"],

@@ -17,7 +17,7 @@ from answerlake.functions.json_values import (
     json_as_text,
 )
 from answerlake.model import RECORD_ORDER
-from answerlake.operators.answers import first_value
+from answerlake.operators.answers import first_value, has_items
 from answerlake.operators.latest import current_projects, drop_copies, from_latest_export
 from answerlake.operators.ordered import distribution, value_at
 from answerlake.operators.projects import has_status, has_template
@@ -59,7 +59,7 @@ def answer_matrix(
     answers = (
         from_latest_export(lake.read("response_records"))
         .where(text.isin([wording for wording, _ in questions.values()]))
-        .where(F.array_size("response") > 0)
+        .where(has_items())
         .groupBy(F.col("project_id").alias("id"))
         .agg(
             *(

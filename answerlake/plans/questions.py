@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from answerlake.functions.json_values import AMOUNT, as_text, field_of
 from answerlake.model import EXPLAINED_TYPES, NUMBER_TYPES, PROSE_TYPES
 from answerlake.operators.answers import flatten, of_type
-from answerlake.operators.latest import current_responses, from_latest_export
+from answerlake.operators.latest import current_answers, current_responses, from_latest_export
 from answerlake.operators.ordered import distribution, value_at
 from answerlake.operators.questions import CHOICE_TYPES, catalog, choices
 from answerlake.operators.skew import skew_join
@@ -68,7 +68,7 @@ def choice_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     question may add up to more than 1.
     """
     wanted = of_type(*CHOICE_TYPES) & F.isnotnull("question_id")
-    answers = flatten(current_responses(Lake(spark, data_dir).read("response_records"), wanted))
+    answers = current_answers(Lake(spark, data_dir).read("response_records"), wanted)
     # An answer that gives any choice has exactly one at position 0.
     tally = materialize(
         answers.select("question_id", "project_id", F.posexplode(choices()).alias("pos", "choice"))
@@ -98,7 +98,7 @@ def numeric_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     peers = ["question_id", "year"]
     answer = ["project_id", "record_pos", "item_pos"]
     wanted = of_type(*NUMBER_TYPES) & F.isnotnull("question_id") & F.isnotnull("updated_at")
-    answers = flatten(current_responses(Lake(spark, data_dir).read("response_records"), wanted))
+    answers = current_answers(Lake(spark, data_dir).read("response_records"), wanted)
     numbers = materialize(
         with_number(answers.withColumn("year", F.year("updated_at"))).select(
             *answer, *peers, "amount"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from answerlake.functions.json_values import folded, json_as_text
 from answerlake.model import NUMBER_TYPES
 from answerlake.operators.answers import flatten, of_type
-from answerlake.operators.latest import current_responses
+from answerlake.operators.latest import current_answers
 from answerlake.operators.nulls import having, with_required
 from answerlake.operators.skew import skew_join
 from answerlake.operators.typed import with_number
@@ -40,7 +40,8 @@ _DIGEST_PREFIX = "SHA-256:"
 
 def approx_question_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each question how many projects and stored values it has seen in all exports."""
-    answers = flatten(having(Lake(spark, data_dir).read("response_records"), "question_id"))
+    records = having(Lake(spark, data_dir).read("response_records"), "question_id")
+    answers = records.withColumn("value", F.explode("response.value"))
     # The sketch would skip an empty string, so it is given each value's hash.
     value = F.when(F.isnotnull("value"), F.xxhash64("value"))
     return answers.groupBy("question_id").agg(
@@ -55,7 +56,7 @@ def approx_question_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate benchmark quantiles of each question's current numbers; each is one of them."""
     wanted = of_type(*NUMBER_TYPES) & F.isnotnull("question_id")
-    answers = flatten(current_responses(Lake(spark, data_dir).read("response_records"), wanted))
+    answers = current_answers(Lake(spark, data_dir).read("response_records"), wanted)
     amount, shares = F.col("amount").cast("double"), list(QUANTILES.values())
     return (
         with_number(answers)

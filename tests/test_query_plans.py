@@ -41,6 +41,11 @@ def test_decoding_answers_needs_no_shuffle_and_no_python(plan, name):
     [
         ("date_answers", "EqualTo(response_type,type_date)", "section_name"),
         ("grid_table", "EqualTo(text,Assets held at period end)", "entity_name"),
+        ("grid_shape_report", "In(response_type, [type_dynamicgrid,type_grid])", "value:"),
+        ("aum_history", "EqualTo(response_type,type_aumtable)", "table_data"),
+        ("answer_matrix", "In(text, [", "table_data"),
+        ("approx_numeric_quantiles", "IsNotNull(question_id)", "table_data"),
+        ("approx_question_cardinality", "IsNotNull(question_id)", "table_data"),
         ("projects_updated_between", "GreaterThanOrEqual(updated_at,", "response:"),
         ("sector_exposure", "EqualTo(subsection_name,Holdings)", "custom_fields"),
         ("join_project_responses", "IsNotNull(project_id)", "custom_fields"),

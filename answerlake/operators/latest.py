@@ -56,8 +56,8 @@ def from_latest_export(response_records: DataFrame) -> DataFrame:
     """Keep each project's rows of its latest export, which replace all earlier ones.
 
     This is the largest join of most jobs, so it is salted outright, by blocks of record positions.
-    An ordinary questionnaire lies in one block, and a huge one is spread over as many tasks as it
-    has blocks. The latest export is found from a single narrow row per block.
+    An ordinary questionnaire lies in a block or two, and a huge one is spread over as many tasks as
+    it has blocks. The latest export is found from a single narrow row per block.
     """
     salt = F.floor(F.col("record_pos") / _RECORDS_PER_BLOCK)
     records = having(response_records, "project_id").withColumn("_block", salt)

@@ -59,11 +59,13 @@ def filter_answers(
     spark: SparkSession,
     data_dir: str,
     *,
-    response_types: Sequence[str] | None = None,
+    response_types: Sequence[str] | str | None = None,
     question_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Give the current answers, down to the grid cell, optionally by type and by question."""
     wanted = F.lit(True)
+    if isinstance(response_types, str):
+        response_types = response_types.split(",")
     if response_types is not None:
         wanted &= of_type(*response_types)
     if question_ids is not None:

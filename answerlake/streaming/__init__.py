@@ -5,6 +5,7 @@ all input that has arrived, stops, and returns the stored result. Progress is sa
 called again with the same folder, a job reads only what is new. Each job also has a ``start_``
 function that takes any stream and can keep running.
 
-Exports overlap and may arrive months late, so no job has a watermark or drops a late row. What has
-to be remembered without bound is kept in Parquet tables on shared storage.
+Exports overlap and may arrive months late, so no job has a watermark or drops a late row. The
+history that this requires is kept in Parquet tables on shared storage; Spark's own state holds at
+most one row per project.
 """

@@ -3,7 +3,9 @@
 1. One scan finds the frequent shingles, which all token orders put last.
 2. A second takes each document's prefix under the first order. Every shared prefix token has an
    *anchor*, the smallest document that holds it, and documents with a common anchor form a
-   *neighbourhood*. Similar documents always meet in one; most documents are in none.
+   *neighbourhood*. Prefixes are longer than needed, so that each document can leave the
+   neighbourhoods that only a stray phrase ties it to. Similar documents still meet in one, and
+   most documents are in none.
 3. Neighbourhoods are cut into *tiles* of bounded size. Within a tile, the prefix filters of all
    orders are intersected, and the remaining pairs are verified on their whole sets.
 
@@ -55,7 +57,8 @@ class JaccardJoin:
 
     The other settings change only the cost: ``n_orders`` token orders filter the candidates, a
     tile holds two blocks of about ``block_shingles``, and at most ``max_frequent`` shingles, of
-    24 bytes each, are broadcast.
+    24 bytes each, are broadcast. Raise ``tolerance`` if unrelated documents share many phrases:
+    more hashes are shuffled then, and fewer texts.
     """
 
     threshold: float = 0.75
@@ -63,10 +66,13 @@ class JaccardJoin:
     n_orders: int = 3
     block_shingles: int = 400_000
     max_frequent: int = 500_000
+    tolerance: float = 0.1
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.width, self.n_orders, self.block_shingles) < 1:
-            raise ValueError("threshold must be in (0, 1], and the sizes must be positive")
+        if not (0 < self.threshold <= 1 and 0 <= self.tolerance < 1):
+            raise ValueError("threshold must be in (0, 1], and tolerance in [0, 1)")
+        if min(self.width, self.n_orders, self.block_shingles) < 1:
+            raise ValueError("width, n_orders and block_shingles must be positive")
 
     def components(self, documents: DataFrame) -> DataFrame:
         """Return, per input row, ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -141,33 +147,43 @@ class JaccardJoin:
         sizes = counted.where("token IS NULL").select("doc_id", F.col("count").alias("n_shingles"))
         return sizes, texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def _neighbourhoods(self, texts: DataFrame, frequent: Broadcast) -> DataFrame:
-        """Return ``anchor``, ``doc_id``, ``weight`` and the neighbourhood's ``n_blocks``."""
-        width = self.width
+    def _prefixes(self, texts: DataFrame, frequent: Broadcast) -> DataFrame:
+        """Store each row's prefix: its rare ``tokens``, and the ``anchors`` of the others."""
+        width, tolerance = self.width, Fraction(str(self.tolerance))
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             filters, anchors = PrefixFilters(*frequent.value["filters"]), frequent.value["anchors"]
             for chunk, sets in _sets(batches, width):
-                rare, known = [], []
+                rows = []
                 for tokens in sets:
-                    prefix = next(filters.prefixes(tokens)) if len(tokens) else tokens
+                    prefix, spare = filters.tolerant_prefix(tokens, tolerance)
                     found, places = find(filters.frequent, prefix)
-                    rare.append(prefix[~found])
-                    known.append(list(set(anchors[places].tolist())))
-                weights = [len(tokens) + _DOCUMENT_WEIGHT for tokens in sets]
-                yield [chunk["doc_id"], weights, rare, known]
+                    rows.append((len(tokens), spare, prefix[~found], anchors[places]))
+                yield [chunk["doc_id"], *zip(*rows)]
+
+        schema = "doc_id LONG, size LONG, spare LONG, tokens ARRAY<LONG>, anchors ARRAY<LONG>"
+        return materialize(map_batches(texts.where("doc_id IS NOT NULL"), post, schema))
 
-        schema = "doc_id LONG, weight LONG, tokens ARRAY<LONG>, anchors ARRAY<LONG>"
-        prefixes = materialize(map_batches(texts.where("doc_id IS NOT NULL"), post, schema))
+    def _neighbourhoods(self, texts: DataFrame, frequent: Broadcast) -> DataFrame:
+        """Return ``anchor``, ``doc_id``, ``weight`` and the neighbourhood's ``n_blocks``."""
+        prefixes = self._prefixes(texts, frequent)
         holders = Window.partitionBy("token")
         anchor = F.when(F.count("*").over(holders) > 1, F.min("doc_id").over(holders))
+        allowances = prefixes.groupBy("doc_id").agg(
+            (F.max("size") + _DOCUMENT_WEIGHT).alias("weight"), F.min("spare").alias("spare")
+        )
+        weakest_first = Window.partitionBy("doc_id").orderBy("count", "anchor")
         members = materialize(
             prefixes.select("doc_id", F.explode("tokens").alias("token"))
             .select("doc_id", anchor.alias("anchor"))
             .where("anchor IS NOT NULL")
             .union(prefixes.select("doc_id", F.explode("anchors")))
-            .distinct()
-            .join(prefixes.groupBy("doc_id").agg(F.max("weight").alias("weight")), "doc_id")
+            .groupBy("doc_id", "anchor")
+            .count()
+            .join(allowances, "doc_id")
+            .withColumn("given_up", F.sum("count").over(weakest_first))
+            .where("given_up > spare")
+            .select("anchor", "doc_id", "weight")
         )
         shared = members.groupBy("anchor").agg(self._n_blocks(), F.count("*").alias("n_members"))
         return materialize(

@@ -15,10 +15,15 @@ import numpy as np
 
 from answerlake.llm.texts import find, scramble
 
+_RING = 1 << 57
+
 
 @dataclass(frozen=True)
 class PrefixFilters:
-    """``n_orders`` orders that all put rarer tokens first, and shuffle equally rare ones anew.
+    """``n_orders`` orders that all put rarer tokens first.
+
+    Equally rare tokens lie on a ring of hashes, and each order starts at another point of it. The
+    prefixes then hardly overlap, so one token shared by chance cannot pass all filters.
 
     ``frequent`` holds the sorted tokens known to repeat, and ``tiers`` the logarithms of their
     counts, from 1 to 63. Any other token is in tier 0.
@@ -29,17 +34,31 @@ class PrefixFilters:
     n_orders: int
     threshold: Fraction
 
-    def prefixes(self, tokens: np.ndarray) -> Iterator[np.ndarray]:
-        """Yield the prefix of a sorted, non-empty set under each order, in that order."""
+    def prefixes(self, tokens: np.ndarray, extra: int = 0) -> Iterator[np.ndarray]:
+        """Yield the prefix of a sorted, non-empty set under each order, ``extra`` tokens longer."""
         found, places = find(self.frequent, tokens)
         tiers = np.zeros(len(tokens), np.int64)
-        tiers[found] = self.tiers[places] << 57
-        length = len(tokens) - _share_of(len(tokens), self.threshold) + 1
+        tiers[found] = self.tiers[places] * _RING
+        on_ring = scramble(tokens) >> 7
+        length = len(tokens) - _share_of(len(tokens), self.threshold) + 1 + extra
         for order in range(self.n_orders):
-            keys = tiers + (scramble(tokens, order + 1) >> 7)
+            keys = tiers | (on_ring + order * _RING // self.n_orders) & (_RING - 1)
             first = (keys <= np.partition(keys, length - 1)[length - 1]).nonzero()[0]
             yield tokens[first[keys[first].argsort(kind="stable")]]
 
+    def tolerant_prefix(self, tokens: np.ndarray, tolerance: Fraction) -> tuple[np.ndarray, int]:
+        """Return a longer first prefix, and how many of its tokens may be ignored, whichever.
+
+        Each further token adds one to what similar sets must share. The prefix is longer by all
+        that this set and its largest possible partner may ignore, so they still share one.
+        That lengthens it by at most ``tolerance`` of the tokens outside the plain prefix.
+        """
+        if not len(tokens):
+            return tokens, 0
+        allowance = len(tokens) * self.threshold * tolerance / 2
+        most_of_partner, spare = int(allowance), int(allowance * self.threshold)
+        return next(self.prefixes(tokens, spare + most_of_partner)), spare
+
     def candidates(self, sets: Sequence[np.ndarray]) -> Iterator[int]:
         """For sets of rising size, yield a bit mask of the earlier sets that pass every filter."""
         sizes = [len(tokens) for tokens in sets]

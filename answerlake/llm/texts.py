@@ -95,10 +95,10 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     return [_distinct(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Map 64-bit integers one-to-one onto others; each seed gives a different map."""
-    # Odd multiples of the golden ratio as a 64-bit fraction.
-    mixed = values.view(np.uint64) * np.uint64((2 * seed + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Map 64-bit integers one-to-one onto others that look unrelated."""
+    # The golden ratio as a 64-bit fraction.
+    mixed = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     return mixed.view(np.int64)
 

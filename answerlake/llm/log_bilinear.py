@@ -20,6 +20,7 @@ from answerlake.storage import materialize
 
 _MIN_SHARDS = 8
 _NGRAMS_PER_SHARD = 2_500_000
+_MAX_COMMON_NGRAMS = 10_000
 _CONTEXTS_PER_PRODUCT = 2048
 
 
@@ -115,16 +116,22 @@ def train(model: LogBilinear, counts: DataFrame, n_tokens: int, training: Traini
     """Fit a model to rows of ``ngram`` and ``count``, with its present biases as the noise.
 
     The loss depends on the corpus only through these counts, so every token takes part at the
-    price of the distinct n-grams. Contexts are dealt to shards of bounded size. Each shard trains
-    its own copy of the model, and Spark averages the copies after each pass.
+    price of the distinct n-grams. Those are dealt to shards of bounded size; the common ones are
+    split among all, so that each shard looks like the corpus. Each shard trains its own copy of
+    the model, and Spark averages the copies after each pass.
     """
     n_possible = min(model.n_classes ** (model.n_context + 1), n_tokens)
     n_shards = max(_MIN_SHARDS, n_possible // _NGRAMS_PER_SHARD + 1)
-    shard = F.pmod(F.xxhash64(F.expr(f"ngram DIV {model.n_classes}")), F.lit(n_shards))
+    homes = F.when(
+        F.col("count") >= max(n_shards, n_tokens / _MAX_COMMON_NGRAMS),
+        F.sequence(F.lit(0), F.lit(n_shards - 1)),
+    ).otherwise(F.array(F.pmod(F.hash("ngram"), F.lit(n_shards))))
     shards = materialize(
         counts.groupBy("ngram")
         .agg(F.sum("count").alias("count"))
-        .groupBy(shard.alias("shard"))
+        .select("ngram", F.explode(homes), F.col("count") / F.size(homes))
+        .toDF("ngram", "shard", "count")
+        .groupBy("shard")
         .agg(F.collect_list("ngram").alias("ngrams"), F.collect_list("count").alias("counts"))
     )
     log_noise = model.split(model.parameters)[-1].astype(float)

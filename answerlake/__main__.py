@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from answerlake.jobs import all_jobs, options_of
@@ -26,6 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = dict(arguments.options)
     if unknown := options.keys() - options_of(job).keys():
         parser.error(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("answerlake").setLevel(logging.INFO)
     result = job(get_session(), arguments.data_dir, **options)
     if arguments.output:
         result.write.save(arguments.output, arguments.format, ignoreNullFields=False)

@@ -1,14 +1,17 @@
-"""Run a small Python function over rows that each hold a whole file."""
+"""Run a small Python function over rows that each hold or name a whole file."""
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 32 << 20
+_TASK_BYTES = 128 << 20
+_FILES_PER_TASK = 20_000
 
 
 def map_files(
@@ -32,6 +35,17 @@ def map_files(
     return rows.mapInArrow(run, schema)
 
 
+def share_out(files: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that stand for files of ``n_bytes`` to as many tasks as those bytes call for.
+
+    Left to itself, Spark would size the tasks by the narrow rows and not by what they will load.
+    """
+    n_bytes, n_files = files.agg(F.sum("n_bytes"), F.count("*")).first()
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    n_tasks = (n_bytes or 0) // _TASK_BYTES + n_files // _FILES_PER_TASK + 1
+    return files.repartition(max(n_tasks, min(n_cores, n_files)), *keys)
+
+
 def column_ddl(rows: DataFrame, name: str) -> str:
     """Declare a column with the type that it has in ``rows``."""
     return f"{name} {rows.schema[name].dataType.simpleString()}"

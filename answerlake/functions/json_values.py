@@ -6,6 +6,7 @@ The readers for ids, numbers, flags, dates and times take that text and give nul
 that is not of their form, whether or not the session runs in ANSI mode.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -28,10 +29,22 @@ _DOUBLE_FORM = r"\A-?[0-9]+\.(0|[0-9]+E-?[0-9]+)\z"
 _PLAIN_DIGITS = "0." + "#" * 340
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|.'
 
+# Stored text is searched for numbers that a double would round, outside its strings.
+_WIDE_NUMBER = r"[0-9][eE]|[0-9.]{39}"
+_WRITTEN_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]{1,4}))?\z"
+_WRITTEN_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-+0-9.eE]++|.'
+
+# Text from this size on may be beyond what Spark's parser of variants takes.
+_LARGE_VALUE_BYTES = 4 << 20
+
+# A word that no input holds. Placed after enclosed text, it shows that the parser got that far.
+_SEAL = secrets.token_hex(6)
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    "maxStringLen": str((1 << 31) - 1),
 }
 
 
@@ -41,24 +54,48 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def parse_enclosed(text: Column, data_type: str) -> Column:
-    """Parse JSON text into ``struct<body, closed, error>``.
+    """Parse JSON text into ``struct<body, fits>``; ``body`` has nulls where parts do not fit.
 
     On its own, ``from_json`` ignores whatever follows the first value and takes a lone object
-    for an array. Enclosing the text in an object exposes both: ``closed`` is true only if the
-    parser got past the text, and ``error`` is set if any part did not fit ``data_type``.
+    for an array. Enclosing the text in an object exposes both: the text is one whole value only
+    if that object ends up with exactly its own two keys.
     """
-    enclosed = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    return F.from_json(enclosed, f"body {data_type}, closed BOOLEAN, error STRING", _STANDARD_JSON)
+
+    def opened(parsed: Column) -> Column:
+        is_whole = F.map_keys(parsed["parts"]) == F.lit(["body", _SEAL])
+        fits = is_whole & F.isnull(parsed["error"])
+        return F.struct(parsed["parts"]["body"].alias("body"), fits.alias("fits"))
+
+    enclosed = F.concat(F.lit('{"parts":{"body":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    schema = f"parts MAP<STRING, {data_type}>, error STRING"
+    return bind(F.from_json(enclosed, schema, _STANDARD_JSON), opened)
 
 
 def parse_exactly(text: Column, data_type: str) -> Column:
     """Parse JSON text as ``data_type``; null unless the whole text is well formed and fits."""
     return bind(
-        parse_enclosed(text, data_type),
-        lambda parsed: F.when(parsed["closed"] & F.isnull(parsed["error"]), parsed["body"]),
+        parse_enclosed(text, data_type), lambda parsed: F.when(parsed["fits"], parsed["body"])
     )
 
 
+def parse_value(text: Column | str) -> Column:
+    """Parse JSON text as a variant; null if it is cut off or anything follows the value.
+
+    A well-formed value that is too large for a variant fails the job, and is not taken for null.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    value = bind(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "string") == _SEAL,
+            F.try_variant_get(pair, "$[0]", "variant"),
+        ),
+    )
+    is_refused = _is_large(text) & F.isnotnull(parse_exactly(text, "STRING"))
+    message = F.concat(F.lit("a JSON value is too large to read; it starts with "), text[1:200])
+    return F.coalesce(value, F.when(is_refused, F.raise_error(message)))
+
+
 def as_text(value: Column) -> Column:
     """Render a variant as text; JSON null gives null.
 
@@ -83,8 +120,18 @@ def scalar_text(value: Column) -> Column:
 
 
 def json_as_text(text: Column | str) -> Column:
-    """Render stored JSON text with :func:`as_text`; cut-off JSON gives null."""
-    return as_text(F.try_parse_json(text))
+    """Render stored JSON text like :func:`as_text`; text that is not one whole value gives null.
+
+    Numbers keep all their digits, also those that no decimal or double could hold, and a string
+    may be of any length.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    is_string = F.ltrim(text, F.lit(" \t\n\r")).startswith('"')
+    return (
+        F.when(_is_large(text) & is_string, parse_exactly(text, "STRING"))
+        .when(~is_string & text.rlike(_WIDE_NUMBER), _with_numbers_as_written(text))
+        .otherwise(bind(parse_value(text), as_text))
+    )
 
 
 def as_string(value: Column) -> Column:
@@ -159,6 +206,35 @@ def _extract(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
+def _is_large(text: Column) -> Column:
+    return F.octet_length(text) >= _LARGE_VALUE_BYTES
+
+
+def _with_numbers_as_written(text: Column) -> Column:
+    """Pass numbers through the parser as sealed strings of their plain digits."""
+
+    def sealed(token: Column) -> Column:
+        quoted = F.concat(F.lit(f'"{_SEAL}'), _plain_digits(token), F.lit('"'))
+        return F.when(token.rlike(_WRITTEN_NUMBER), quoted).otherwise(token)
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(_WRITTEN_TOKEN), 0), sealed)
+    rendered = F.to_json(parse_value(F.array_join(tokens, "")))
+    unsealed = F.regexp_replace(rendered, f'"{_SEAL}([-0-9.]+)"', "$1")
+    # Once sealed, a number in the place of a key would pass, so the text itself is checked too.
+    return F.when(F.isnotnull(parse_value(text)), unsealed)
+
+
+def _plain_digits(number: Column) -> Column:
+    """Apply a written number's exponent by moving the point, and strip outer zeros."""
+    parts = (F.regexp_extract(number, _WRITTEN_NUMBER, group) for group in range(1, 5))
+    sign, whole, fraction, power = parts
+    shift = F.coalesce(power.try_cast("int"), F.lit(0))
+    digits = F.concat(F.repeat(F.lit("0"), 1 - shift), whole, fraction, F.repeat(F.lit("0"), shift))
+    pointed = F.overlay(digits, F.lit("."), F.length(whole) + F.greatest(shift, F.lit(1)) + 1, 0)
+    bare = F.regexp_replace(F.rtrim(pointed, F.lit("0")), r"\A0+(?=[0-9])|\.\z", "")
+    return F.regexp_replace(F.concat(sign, bare), r"\A-0\z", "0")
+
+
 def _plain(double_text: Column) -> Column:
     return F.call_function("format_number", double_text.try_cast("double"), F.lit(_PLAIN_DIGITS))
 

@@ -48,3 +48,8 @@ def is_file(path: Column) -> Column:
 def is_unsafe(path: Column) -> Column:
     """Tell whether writing to a path could leave the target folder."""
     return path.startswith("/") | F.array_contains(F.split(path, "/"), "..")
+
+
+def target_of(path: Column) -> Column:
+    """Return the file that a safe path names: ``./a//b`` and ``a/b`` are the same one."""
+    return F.array_join(F.array_remove(F.array_remove(F.split(path, "/"), "."), ""), "/")

@@ -38,6 +38,24 @@ ARCHIVED_RECORD_ORDER = (*MEMBER_ORDER, "record_pos")
 
 STORAGE_KEYS = ("partition_key", "row_key")
 
+# The column that holds, by name, whatever else a record has besides its declared fields.
+FURTHER_FIELDS = "further_fields"
+
+# Whichever of these columns a row has say where it came from.
+ORIGIN_COLUMNS = (
+    "request_id",
+    "listing_id",
+    "snapshot_id",
+    "export_id",
+    "archive_id",
+    "folder_id",
+    "member_pos",
+    "path",
+    "file_path",
+    "record_pos",
+    "item_pos",
+)
+
 # Values of ``response_type``, grouped by the shape of their answers.
 GRID_TYPES = ("type_grid", "type_dynamicgrid")
 NUMBER_TYPES = ("type_numeric", "type_integer", "type_percentage")

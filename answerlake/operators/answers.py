@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from answerlake.functions.grids import cells_of, is_valid_grid
 from answerlake.functions.json_values import json_as_text
 from answerlake.model import GRID_TYPES
-from answerlake.operators.problems import mark
+from answerlake.operators.problems import mark, origin_of
 
 
 def of_type(*response_types: str) -> Column:
@@ -24,14 +24,15 @@ def flatten(records: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Return one row per item of ``response``: the record's columns, ``item_pos`` and the item's.
 
     A field may be declared on both levels, and is then taken from whichever has it. Having it on
-    both is ambiguous and fails the job. With ``keep_empty``, a record without items gives a row
-    with a null ``item_pos``.
+    both is ambiguous and fails the job; :func:`mark_ambiguous` finds such records beforehand. With
+    ``keep_empty``, a record without items gives a row with a null ``item_pos``.
     """
     own = [name for name in records.columns if name != "response"]
     on_items = records.schema["response"].dataType.elementType.names
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    return records.select(*own, explode("response").alias("item_pos", "item")).select(
-        *(_from_either_level(name) if name in on_items else name for name in own),
+    items = records.select(*own, explode("response").alias("item_pos", "item"))
+    return items.select(
+        *(_from_either_level(name, origin_of(items)) if name in on_items else name for name in own),
         "item_pos",
         *(f"item.{name}" for name in on_items if name not in own),
     )
@@ -77,8 +78,20 @@ def mark_invalid_grids(records: DataFrame) -> DataFrame:
     return mark(grids, ~is_valid_grid(table_data), "invalid_grid", table_data)
 
 
-def _from_either_level(name: str) -> Column:
+def mark_ambiguous(records: DataFrame) -> DataFrame:
+    """Mark records that have a field both on themselves and on an item as 'ambiguous_field'."""
+    on_items = records.schema["response"].dataType.elementType.names
+    doubled = (
+        F.when(F.isnotnull(name) & F.exists(f"response.{name}", F.isnotnull), name)
+        for name in on_items
+        if name in records.columns
+    )
+    names = F.concat_ws(",", *doubled)
+    return mark(records, names != "", "ambiguous_field", names)
+
+
+def _from_either_level(name: str, origin: Column) -> Column:
     on_item = f"item.{name}"
-    clash = F.raise_error(f"the field '{name}' is set both on a response record and on its item")
-    value = F.nvl2(on_item, F.nvl2(name, clash, on_item), name)
-    return value.alias(name)
+    message = f"the field '{name}' is set both on a response record and on its item at "
+    clash = F.raise_error(F.concat(F.lit(message), origin))
+    return F.nvl2(on_item, F.nvl2(name, clash, on_item), name).alias(name)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from answerlake.operators.latest import keep_last
 
@@ -26,11 +27,15 @@ def merge_projects(
 ) -> DataFrame:
     """Append ``incoming`` to ``stored`` by column name and keep the last row of each id.
 
-    Stored rows that lack the ``order`` columns lose to any incoming row. The winner counts whole,
-    nulls included, and gets its storage keys afresh. ``custom_fields`` is not kept.
+    Stored rows that lack the ``order`` columns lose to any incoming row, as do those that tie. The
+    winner counts whole, nulls included, and gets its storage keys afresh. ``custom_fields`` is not
+    kept.
     """
-    rows = incoming if stored is None else incoming.unionByName(stored, allowMissingColumns=True)
-    return with_storage_keys(keep_last(rows.drop("custom_fields"), ["id"], order))
+    rows = incoming.withColumn("_is_incoming", F.lit(True))
+    if stored is not None:
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    last = keep_last(rows.drop("custom_fields"), ["id"], [*order, "_is_incoming"])
+    return with_storage_keys(last.drop("_is_incoming"))
 
 
 def differing_columns(row: Column, other: Column, columns: Sequence[str]) -> Column:
@@ -46,7 +51,7 @@ def find_changes(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> Dat
     null. ``change`` is 'new' or 'changed', and ``changed_columns`` says what differs.
     """
     shared = [name for name in rows.columns if name in target.columns]
-    row, stored = F.struct(*shared), F.col("_stored")
+    row, stored = F.struct(*(_comparable(rows, name) for name in shared)), F.col("_stored")
     is_new = stored.isNull()
     return (
         rows.join(target.select(*keys, row.alias("_stored")), list(keys), "left")
@@ -57,3 +62,8 @@ def find_changes(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> Dat
             F.when(~is_new, differing_columns(row, stored, shared)).alias("changed_columns"),
         )
     )
+
+
+def _comparable(rows: DataFrame, name: str) -> Column:
+    is_map = isinstance(rows.schema[name].dataType, MapType)
+    return F.sort_array(F.map_entries(name)).alias(name) if is_map else F.col(name)

@@ -4,14 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerlake.functions.grids import is_valid_grid, rows_of
-from answerlake.functions.json_values import AMOUNT, NUMBER, as_number, trimmed
+from answerlake.functions.json_values import (
+    AMOUNT,
+    NUMBER,
+    as_date,
+    as_list,
+    as_number,
+    bind,
+    field_text,
+    json_as_text,
+    parse_value,
+    trimmed,
+)
 from answerlake.operators.answers import flatten, of_type
-from answerlake.operators.latest import current_answers, from_latest_export, keep_last
+from answerlake.operators.latest import current_answers, from_latest_export, keep_last, last_given
 from answerlake.operators.nulls import with_required
 from answerlake.operators.responses import with_project
 from answerlake.operators.typed import typed_series
 
 HOLDINGS_SUBSECTION = "Holdings"
+NET_ASSET_VALUE = "Net asset value"
 
 # The columns of a holding, and the grid headers that they are found under.
 HOLDING_HEADERS = {
@@ -22,6 +34,8 @@ HOLDING_HEADERS = {
     "stake": "Stake",
 }
 
+# One digit short of the widest decimal, so that adding to it loses no decimal place.
+_RUNNING_TOTAL = "decimal(37,10)"
 _GRID_ORDER = ("completed_at", "project_id", "record_pos", "item_pos")
 _STATEMENT_ORDER = ("updated_at", "project_id", "record_pos", "item_pos", "point_pos")
 
@@ -82,6 +96,56 @@ def reported_history(
     )
 
 
+def stated_sizes(response_records: DataFrame) -> DataFrame:
+    """Return what each questionnaire last says of its fund's size, in each of three places.
+
+    These are the net asset value ``nav``, the ``holdings_total`` of a valid grid of holdings, and
+    the assets under management ``aum`` of the latest ``aum_period``.
+    """
+    table_data = F.col("table_data")
+    sources = {
+        "nav": (F.col("text").startswith(NET_ASSET_VALUE), bind(json_as_text("value"), as_number)),
+        "holdings": (F.col("subsection_name") == HOLDINGS_SUBSECTION, _holdings_total(table_data)),
+        "aum": (of_type("type_aumtable"), _latest_point()),
+    }
+    is_wanted = F.greatest(*(applies for applies, _ in sources.values()))
+    answers = flatten(from_latest_export(response_records).where(is_wanted)).withColumns(
+        {name: F.when(applies, figure) for name, (applies, figure) in sources.items()}
+    )
+    place = F.struct("record_pos", "item_pos")
+    figures = (last_given(name, place).alias(name) for name in sources)
+    last = answers.groupBy("project_id").agg(*figures)
+    return last.select(
+        "project_id",
+        "nav",
+        F.col("holdings.total").alias("holdings_total"),
+        F.col("aum.amount").alias("aum"),
+        F.col("aum.period").alias("aum_period"),
+    )
+
+
+def _holdings_total(table_data: Column) -> Column:
+    """Return a struct for any valid grid; its ``total`` is null if no value is a number."""
+
+    def add(total: Column, row: Column) -> Column:
+        amount = F.when(row["is_list"], as_number(row["amount"]))
+        return F.coalesce(total + amount, total, amount).cast(_RUNNING_TOTAL)
+
+    rows = rows_of(table_data, {"amount": HOLDING_HEADERS["amount"]})
+    nothing = F.lit(None).cast(_RUNNING_TOTAL)
+    return F.aggregate(rows, nothing, add, lambda total: F.struct(total.alias("total")))
+
+
+def _latest_point() -> Column:
+    def typed(point: Column, position: Column) -> Column:
+        period = as_date(field_text(point, "period")).alias("period")
+        amount = as_number(field_text(point, "amount")).alias("amount")
+        return F.struct(period, position.alias("position"), amount)
+
+    points = F.transform(as_list(parse_value("value")), typed)
+    return F.array_max(F.filter(points, lambda it: it.period.isNotNull() & it.amount.isNotNull()))
+
+
 def _statement() -> Column:
     complete = F.isnotnull("period") & F.isnotnull("amount")
     return F.when(complete, F.struct("period", F.col("amount").cast(NUMBER).alias("amount")))

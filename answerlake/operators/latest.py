@@ -11,6 +11,7 @@ from answerlake.operators.nulls import having
 from answerlake.operators.skew import skew_join
 
 _RECORDS_PER_BLOCK = 4096
+_BLOCK = ["project_id", "export_id", "_block"]
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,16 +60,7 @@ def from_latest_export(response_records: DataFrame) -> DataFrame:
     An ordinary questionnaire lies in a block or two, and a huge one is spread over as many tasks as
     it has blocks. The latest export is found from a single narrow row per block.
     """
-    salt = F.floor(F.col("record_pos") / _RECORDS_PER_BLOCK)
-    records = having(response_records, "project_id").withColumn("_block", salt)
-    block = ["project_id", "export_id", "_block"]
-    latest_blocks = (
-        records.select(*block)
-        .distinct()
-        .withColumn("_latest", F.max("export_id").over(Window.partitionBy("project_id")))
-        .where("export_id = _latest")
-    )
-    return skew_join(records, latest_blocks, block, "left_semi").drop("_block")
+    return _in_latest_blocks(response_records).drop("_block")
 
 
 def drop_copies(records: DataFrame) -> DataFrame:
@@ -78,8 +70,12 @@ def drop_copies(records: DataFrame) -> DataFrame:
 
 
 def current_responses(response_records: DataFrame) -> DataFrame:
-    """Return the distinct response records of each project's latest export."""
-    return drop_copies(from_latest_export(response_records))
+    """Return the distinct response records of each project's latest export.
+
+    Copies lie in one block, so they are dropped where the join has put them, without a shuffle.
+    """
+    records = _in_latest_blocks(response_records)
+    return records.dropDuplicates(["record_pos", *_BLOCK]).drop("_block")
 
 
 def current_answers(response_records: DataFrame, where: Column) -> DataFrame:
@@ -88,8 +84,20 @@ def current_answers(response_records: DataFrame, where: Column) -> DataFrame:
     ``where`` narrows the result, not the choice of the export. Filtering and flattening come
     before copies are dropped, so that both the filter and the choice of item fields reach the scan.
     """
-    answers = flatten(from_latest_export(response_records).where(where))
-    return answers.dropDuplicates(["record_pos", "export_id", "item_pos"])
+    answers = flatten(_in_latest_blocks(response_records).where(where))
+    return answers.dropDuplicates(["record_pos", "item_pos", *_BLOCK]).drop("_block")
+
+
+def _in_latest_blocks(response_records: DataFrame) -> DataFrame:
+    salt = F.floor(F.col("record_pos") / _RECORDS_PER_BLOCK)
+    records = having(response_records, "project_id").withColumn("_block", salt)
+    latest_blocks = (
+        records.select(*_BLOCK)
+        .distinct()
+        .withColumn("_latest", F.max("export_id").over(Window.partitionBy("project_id")))
+        .where("export_id = _latest")
+    )
+    return records.join(latest_blocks, _BLOCK, "left_semi").select(*records.columns)
 
 
 def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -7,6 +7,8 @@ message or the offending text). Both are null on sound rows.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answerlake.model import ORIGIN_COLUMNS
+
 
 def mark(
     rows: DataFrame, condition: Column, problem: str, evidence: Column | None = None
@@ -31,6 +33,11 @@ def mark_missing(rows: DataFrame, key: str) -> DataFrame:
     return mark(rows.where(F.isnull(key)), F.lit(True), "missing_id", evidence)
 
 
+def origin_of(rows: DataFrame) -> Column:
+    """Say as JSON where a row came from."""
+    return F.to_json(F.struct(*(column for column in ORIGIN_COLUMNS if column in rows.columns)))
+
+
 def sound(rows: DataFrame) -> DataFrame:
     """Return the rows without a problem."""
     return rows.where("problem IS NULL").drop("problem", "evidence")

@@ -3,29 +3,33 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerlake.functions.json_values import as_list, as_string, bind
+from answerlake.functions.json_values import as_list, as_string, bind, parse_value
 from answerlake.model import RECORD_ORDER
 from answerlake.operators.answers import of_type
-from answerlake.operators.latest import last_given
+from answerlake.operators.latest import current_responses, last_given
 from answerlake.operators.nulls import having
+from answerlake.operators.responses import n_items
 from answerlake.storage import materialize
 
 CHOICE_TYPES = ("type_dropdown", "type_checkbox")
 
 
-def catalog(responses: DataFrame) -> DataFrame:
+def catalog(response_records: DataFrame) -> DataFrame:
     """Return one row per question: its latest wording and place, its usual type, and its use.
 
-    Records are first reduced to the few variants of each question, so that the texts pass through
-    one aggregation and only ids through the count of distinct projects.
+    The current records are chosen once, with their items counted at the scan. They are reduced to
+    the few variants of each question, so that the texts pass through one aggregation and only ids
+    through the count of distinct projects.
     """
     described = ("text", "section_name", "subsection_name")
-    asked = having(responses, "question_id")
+    about = ("project_id", "question_id", "response_type", "updated_at")
+    counted = response_records.select(*RECORD_ORDER, *about, *described, n_items())
+    asked = materialize(having(current_responses(counted), "question_id"))
     variants = materialize(
         asked.groupBy("question_id", "response_type", *described).agg(
             F.max(F.struct("updated_at", *RECORD_ORDER)).alias("recency"),
             F.count("*").alias("n_records"),
-            F.sum(F.array_size("response")).alias("n_answers"),
+            F.sum("n_items").alias("n_answers"),
         )
     )
     latest = variants.groupBy("question_id").agg(
@@ -59,4 +63,4 @@ def choices() -> Column:
         names = F.transform(given, lambda choice: F.lower(F.trim(as_string(choice))))
         return F.array_distinct(F.filter(names, lambda name: name != ""))
 
-    return bind(F.try_parse_json("value"), of_value)
+    return bind(parse_value("value"), of_value)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerlake.functions.json_values import as_flag, as_number, as_text, field_of
+from answerlake.functions.json_values import as_flag, as_number, as_text, field_of, parse_value
 from answerlake.model import EXPLAINED_TYPES, NUMBER_TYPES
 from answerlake.operators.answers import of_type
 from answerlake.operators.latest import current_answers
@@ -19,7 +19,7 @@ def answer_signals(response_records: DataFrame) -> DataFrame:
     choice gives a ``label``. Free text, tables and unreadable values give no row.
     """
     wanted = of_type(*NUMBER_TYPES, *_FLAG_TYPES, *CHOICE_TYPES) & F.isnotnull("question_id")
-    value = F.try_parse_json("value")
+    value = parse_value("value")
     given = F.when(of_type(*EXPLAINED_TYPES), field_of(value, "answer")).otherwise(value)
     answers = (
         current_answers(response_records, wanted)

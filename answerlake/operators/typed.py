@@ -18,6 +18,7 @@ from answerlake.functions.json_values import (
     field_of,
     field_text,
     json_as_text,
+    parse_value,
     scalar_text,
     trimmed,
 )
@@ -66,7 +67,7 @@ def typed_compounds(answers: DataFrame) -> DataFrame:
     on No for ``type_noplus`` and on Yes for ``type_booleanplus``.
     """
     parsed = _keep_raw(answers, "type_bookends", *EXPLAINED_TYPES).withColumn(
-        "parsed", F.try_parse_json("raw_value")
+        "parsed", parse_value("raw_value")
     )
     value, is_range = F.col("parsed"), of_type("type_bookends")
     split = parsed.withColumns(
@@ -106,7 +107,7 @@ def misfits(answers: DataFrame) -> DataFrame:
     An answer that was left blank fits any type, and an unknown type takes any well-formed value.
     """
     value, text = F.col("parsed"), F.col("given")
-    parsed = answers.withColumn("parsed", F.try_parse_json("value"))
+    parsed = answers.withColumn("parsed", parse_value("value"))
     rendered = parsed.withColumn("given", F.when(~_is_nested(), scalar_text(value)))
     number = as_number(text)
     low, high = (as_number(field_text(value, name)) for name in ("min", "max"))
@@ -153,4 +154,4 @@ def _keep_raw(answers: DataFrame, *response_types: str) -> DataFrame:
 
 
 def _elements() -> Column:
-    return F.posexplode_outer(as_list(F.try_parse_json("raw_value")))
+    return F.posexplode_outer(as_list(parse_value("raw_value")))

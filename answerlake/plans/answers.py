@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from answerlake.functions.dates import Day
 from answerlake.functions.json_values import json_as_text
-from answerlake.model import (
-    ANSWER_COLUMNS,
-    GRID_TYPES,
-    ITEM_ORDER,
-    PROJECT_COLUMNS,
-    QUESTION_COLUMNS,
-)
+from answerlake.model import ANSWER_COLUMNS, GRID_TYPES, ITEM_ORDER, PROJECT_COLUMNS
 from answerlake.operators import typed
 from answerlake.operators.answers import expand_grids, flatten, mark_invalid_grids, of_type, resolve
 from answerlake.operators.latest import (
@@ -33,20 +27,19 @@ _ANSWER_KEY = (*ITEM_ORDER, "project_id", "question_id")
 
 
 def join_project_responses(
-    spark: SparkSession, data_dir: str, *, keep_items: bool = False
+    spark: SparkSession, data_dir: str, *, keep_items: bool = False, work_dir: str | None = None
 ) -> DataFrame:
     """Join all current projects to their current response records.
 
-    With ``keep_items`` the records keep their nested ``response``. Otherwise its items are counted
-    at the scan, so that the answers themselves are not shuffled.
+    The join is published as ``joined_responses``, with ``response`` still nested. The result is
+    that table with ``keep_items``; otherwise it has the number of items in place of ``response``.
     """
     lake = Lake(spark, data_dir)
     projects = current_projects(lake.read("project_records")).select(*PROJECT_COLUMNS, "export_id")
-    records = lake.read("response_records").select(
-        *QUESTION_COLUMNS, "updated_at", "export_id", "record_pos", items(keep_items)
-    )
-    responses = current_responses(records).withColumnRenamed("record_pos", "record_pos_y")
-    return join_responses(projects, responses)
+    records = current_responses(lake.read("response_records").drop("landed_at"))
+    pairs = join_responses(projects, records.withColumnRenamed("record_pos", "record_pos_y"))
+    joined = Workspace(spark, work_dir).publish("joined_responses", pairs)
+    return joined.select(*joined.drop("response").columns, items(keep_items))
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,21 @@
 """Jobs that read landed zips without extracting them."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.functions.json_values import as_id
 from answerlake.functions.paths import PROJECT_LIST, RESPONSE_FILE, member_kind
 from answerlake.model import ARCHIVED_RECORD_ORDER, MEMBER_ORDER
-from answerlake.operators.latest import keep_last_group
-from answerlake.operators.nulls import having
+from answerlake.operators.latest import keep_last, keep_last_group
 from answerlake.operators.problems import mark, sound
 from answerlake.operators.responses import join_responses, n_items
 from answerlake.operators.skew import skew_join
+from answerlake.sinks.archive_log import ArchiveLog
 from answerlake.sinks.quarantine import Quarantine
 from answerlake.sinks.workspace import Workspace
-from answerlake.sources.archives import members_where, unzip
+from answerlake.sources.archives import choose_archives, list_members, read_members
 from answerlake.sources.lake import Lake
 from answerlake.sources.records import (
     LISTED_PROJECT_FIELDS,
@@ -27,6 +25,7 @@ from answerlake.sources.records import (
     count_records,
     read_records,
     scan_records,
+    with_further,
     with_usable_id,
 )
 from answerlake.storage import materialize
@@ -34,7 +33,6 @@ from answerlake.storage import materialize
 # The request_id of a request that does not come from a table of requests.
 _SOLE_REQUEST = 0
 
-_KEY_FIELDS = {"id": TEXT, "project_id": TEXT}
 _JOINED_COLUMNS = (
     "archive_id",
     "project_pos",
@@ -57,18 +55,17 @@ def scan_archive_members(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """List and class the members of all valid zips; invalid zips are quarantined."""
-    archives = Lake(spark, data_dir).archives()
-    members = unzip(archives, text_of=[PROJECT_LIST, RESPONSE_FILE]).select(
-        *MEMBER_ORDER,
-        "path",
-        member_kind(F.col("path")).alias("kind"),
-        "n_bytes",
-        "sha256",
-        count_records(F.col("content")).alias("n_records"),
-        "problem",
-        "evidence",
+    listed = list_members(Lake(spark, data_dir).archives(), with_digests=True)
+    Workspace(spark, work_dir, strict).quarantine.add(listed)
+    members = sound(listed).withColumn("kind", member_kind(F.col("path")))
+    counts = (
+        read_members(members.where("kind <> 'other'"))
+        .groupBy(*MEMBER_ORDER)
+        .agg(F.sum(count_records(F.col("content"))).cast("int").alias("n_records"))
+    )
+    return members.join(counts, list(MEMBER_ORDER), "left").select(
+        *MEMBER_ORDER, "path", "kind", "n_bytes", "sha256", "n_records"
     )
-    return Workspace(spark, work_dir, strict).quarantine.sift(members)
 
 
 def validate_ids(
@@ -78,12 +75,12 @@ def validate_ids(
 
     With ``strict``, any key that is not ok fails the job.
     """
-    archives = Lake(spark, data_dir).archives()
-    members = having(unzip(archives, text_of=[PROJECT_LIST, RESPONSE_FILE]), "content")
-    keys = read_records(members, _KEY_FIELDS).select(
+    kind = member_kind(F.col("path"))
+    members = list_members(Lake(spark, data_dir).archives()).where(kind != "other")
+    keys = read_records(read_members(members), {"id": TEXT, "project_id": TEXT}).select(
         *ARCHIVED_RECORD_ORDER,
-        F.when(_is_list(), "id").otherwise("project_id").alias("field"),
-        _raw_key().alias("raw_id"),
+        F.when(kind == "projects", "id").otherwise("project_id").alias("field"),
+        F.when(kind == "projects", F.col("id")).otherwise(F.col("project_id")).alias("raw_id"),
     )
     verdict = F.when(F.isnotnull("id"), "ok").when(F.isnull("raw_id"), "missing")
     classed = keys.withColumn("id", as_id("raw_id")).withColumn(
@@ -100,29 +97,36 @@ def join_archive_responses(
     data_dir: str,
     *,
     keep_items: bool = False,
+    all_fields: bool = False,
     work_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Join the projects of each zip to the responses in the same zip.
 
-    With ``keep_items`` the result has every field of both, and ``response`` still nested.
-    Otherwise it has the main fields and the number of items.
+    The join is published as ``joined_responses``, with the fields of both and ``response`` still
+    nested. ``all_fields`` adds the undeclared ones, as ``further_fields_x`` and ``_y``. The result
+    is that table with ``keep_items``, and else its main fields and the number of items.
     """
+    workspace = Workspace(spark, work_dir, strict)
     archives = Lake(spark, data_dir).archives()
-    joined = join_within_archives(archives, Workspace(spark, work_dir, strict).quarantine)
+    joined = workspace.publish(
+        "joined_responses", join_within_archives(archives, workspace.quarantine, all_fields)
+    )
     return joined if keep_items else joined.select(*_JOINED_COLUMNS, n_items())
 
 
-def join_within_archives(archives: DataFrame, quarantine: Quarantine) -> DataFrame:
-    """Pair each zip's project records with its response records, with every field of both.
+def join_within_archives(
+    archives: DataFrame, quarantine: Quarantine, all_fields: bool = False
+) -> DataFrame:
+    """Pair each zip's project records with its response records, with the fields of both.
 
     A zip's project list is its last member whose name ends in ``projects.json``. Invalid zips,
     unreadable members and records with unusable ids are quarantined.
     """
-    fields = {**LISTED_PROJECT_FIELDS, **RESPONSE_FIELDS}
-    scanned = _scan(archives, [PROJECT_LIST, RESPONSE_FILE], fields)
-    quarantine.add(scanned)
-    return _pair(_listed_projects(scanned), scanned)
+    members = list_members(archives)
+    lists, responses = _scan_lists(members, all_fields), _scan_responses(members, all_fields)
+    quarantine.add(members, lists, responses)
+    return _pair(_projects(lists), responses)
 
 
 def download_projects_by_id(
@@ -131,20 +135,21 @@ def download_projects_by_id(
     *,
     project_ids: Iterable[int | str] | str | None = "id_requests",
     keep_items: bool = False,
+    all_fields: bool = False,
     work_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Serve requests for chosen projects, each project joined to its responses.
 
     By default all requests in the input ``id_requests`` are served. ``project_ids`` may instead be
-    a list of ids, or ``None`` for every project. ``keep_items`` is as for
-    :func:`join_archive_responses`.
+    a list of ids, or ``None`` for every project. The join is published as ``served_projects``;
+    ``keep_items`` and ``all_fields`` are as for :func:`join_archive_responses`. The work folder
+    remembers what each zip lists, so a later call opens only new zips and those that it needs.
     """
-    lake = Lake(spark, data_dir)
-    served = download_projects(
-        lake.archives(),
-        lake.read("id_requests") if project_ids == "id_requests" else project_ids,
-        Workspace(spark, work_dir, strict).quarantine,
+    lake, workspace = Lake(spark, data_dir), Workspace(spark, work_dir, strict)
+    requests = lake.read("id_requests") if project_ids == "id_requests" else project_ids
+    served = workspace.publish(
+        "served_projects", download_projects(lake.archives(), requests, workspace, all_fields)
     )
     return served if keep_items else served.select("request_id", *_JOINED_COLUMNS, n_items())
 
@@ -152,7 +157,8 @@ def download_projects_by_id(
 def download_projects(
     archives: DataFrame,
     project_ids: Iterable[int | str] | DataFrame | None,
-    quarantine: Quarantine,
+    workspace: Workspace,
+    all_fields: bool = False,
 ) -> DataFrame:
     """Join chosen projects to their nested responses, each from the newest zip that lists it.
 
@@ -160,51 +166,57 @@ def download_projects(
     requests at once. ``None`` means every project and an empty list none. Requested ids that are
     unusable or unknown are quarantined. Responses are parsed only in the zips that are needed.
     """
-    lists = _scan(archives, [PROJECT_LIST], LISTED_PROJECT_FIELDS)
-    projects = materialize(keep_last_group(_listed_projects(lists), ["id"], ["archive_id"]))
-    reports = [lists]
+    log = ArchiveLog(workspace.versions("full_lists" if all_fields else "lists"))
+    unseen = log.unseen(archives)
+    members = list_members(unseen)
+    lists = _scan_lists(members, all_fields)
+    reports, listed = [members, lists], _projects(lists)
+    if not log.is_empty():
+        present = archives.select("archive_id")
+        listed = skew_join(log.with_earlier(listed), present, ["archive_id"], "left_semi")
+    projects = keep_last_group(listed, ["id"], ["archive_id"])
     if project_ids is None:
-        projects = projects.withColumn("request_id", F.lit(_SOLE_REQUEST).cast("bigint"))
+        projects = materialize(projects.withColumn("request_id", F.lit(_SOLE_REQUEST).cast("long")))
     else:
         requests = _as_requests(archives.sparkSession, project_ids)
         requests = requests.withColumn("id", as_id("project_id"))
+        asked = requests.select("request_id", "id").distinct()
+        projects = materialize(skew_join(projects, asked, ["id"]))
         reports.append(_check_requests(requests, projects))
-        projects = skew_join(projects, requests.select("request_id", "id").distinct(), ["id"])
-    needed = archives.join(projects.select("archive_id").distinct(), "archive_id", "left_semi")
-    responses = _scan(needed, [RESPONSE_FILE], RESPONSE_FIELDS)
-    quarantine.add(*reports, responses)
+    needed = projects.select("archive_id").distinct()
+    members = skew_join(members, needed, ["archive_id"], "left_semi")
+    if not log.is_empty():
+        seen_before = needed.join(log.ids(archives), "archive_id", "left_semi")
+        members = members.unionByName(list_members(choose_archives(archives, seen_before)))
+    responses = _scan_responses(members, all_fields)
+    workspace.quarantine.add(*reports, responses)
+    log.add(unseen, _projects(lists))
     return _pair(projects, responses)
 
 
-def _is_list() -> Column:
-    return F.col("path").endswith(PROJECT_LIST)
+def _scan_lists(members: DataFrame, all_fields: bool) -> DataFrame:
+    lists = members.where(F.col("path").endswith(PROJECT_LIST))
+    last = keep_last(lists, ["archive_id"], ["member_pos"])
+    return _scan(last, LISTED_PROJECT_FIELDS, "id", all_fields)
 
 
-def _raw_key() -> Column:
-    return F.when(_is_list(), F.col("id")).otherwise(F.col("project_id"))
+def _scan_responses(members: DataFrame, all_fields: bool) -> DataFrame:
+    files = members.where(F.col("path").endswith(RESPONSE_FILE))
+    return _scan(files, RESPONSE_FIELDS, "project_id", all_fields)
 
 
-def _scan(archives: DataFrame, endings: Sequence[str], fields: Fields) -> DataFrame:
-    """Unzip and parse, once, the members with the given endings; ``id`` is a record's join key."""
-    is_wanted = reduce(or_, map(F.col("path").endswith, endings))
-    members = members_where(unzip(archives, text_of=endings), is_wanted)
-    # Parsing costs far more than unzipping, so a very large zip's members are shared out first.
-    records = scan_records(members.hint("rebalance"), {**fields, **_KEY_FIELDS}, keep_empty=True)
-    return materialize(with_usable_id(records.withColumn("id", _raw_key()).drop("project_id")))
+def _scan(members: DataFrame, fields: Fields, key: str, all_fields: bool) -> DataFrame:
+    """Parse members once, marking the unreadable ones and the records with an unusable ``key``."""
+    fields = {**(with_further(fields) if all_fields else fields), key: TEXT}
+    return materialize(with_usable_id(scan_records(read_members(members), fields), key))
 
 
-def _listed_projects(scanned: DataFrame) -> DataFrame:
-    # Empty and unreadable lists still have a row here, so they too hide the lists before them.
-    last = keep_last_group(scanned.where(_is_list()), ["archive_id"], ["member_pos"])
-    position = F.col("record_pos").alias("project_pos")
-    return having(sound(last), "id").select("archive_id", position, *LISTED_PROJECT_FIELDS)
+def _projects(lists: DataFrame) -> DataFrame:
+    return sound(lists).drop("member_pos", "path").withColumnRenamed("record_pos", "project_pos")
 
 
-def _pair(projects: DataFrame, scanned: DataFrame) -> DataFrame:
-    responses = sound(scanned).where(~_is_list()).withColumnRenamed("id", "project_id")
-    return join_responses(
-        projects, responses.select(*ARCHIVED_RECORD_ORDER, *RESPONSE_FIELDS), within=["archive_id"]
-    )
+def _pair(projects: DataFrame, responses: DataFrame) -> DataFrame:
+    return join_responses(projects, sound(responses).drop("path"), within=["archive_id"])
 
 
 def _as_requests(spark: SparkSession, project_ids: Iterable[int | str] | DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from answerlake.operators.projects import has_status
 from answerlake.operators.skew import skew_join
 from answerlake.plans import defaults
 from answerlake.project_store import SYNCED_STATUSES
-from answerlake.sources.archives import unzip
+from answerlake.sources.archives import archive_digests, list_members, read_members
+from answerlake.sources.folders import load_text
 from answerlake.sources.lake import Lake, spread
 from answerlake.sources.records import (
     ELEMENTS,
@@ -31,6 +32,7 @@ from answerlake.sources.records import (
     read_records,
     untyped_records,
 )
+from answerlake.storage import materialize
 
 
 def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def archive_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for. ``duplicate_of`` names the first zip with the same bytes.
     """
     archives = Lake(spark, data_dir).read("export_archives")
-    digests = archives.select("archive_id", F.sha2("content", 256).alias("digest"))
+    digests = materialize(archive_digests(archives))
     originals = digests.groupBy("digest").agg(F.min("archive_id").alias("original"))
     state = (
         F.when(F.col("is_invalid"), "invalid_zip")
@@ -107,17 +109,18 @@ def attachment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     without them on purpose and are left out.
     """
     path = F.col("path")
-    lake = Lake(spark, data_dir)
-    files = lake.read("export_files")
+    files = Lake(spark, data_dir).listed_files
     parts = F.split(path, DOCUMENTS_FOLDER, 2)
     documents = files.where(path.contains(DOCUMENTS_FOLDER)).select(
         "folder_id",
         parts[0].alias("project_folder"),
         parts[1].alias("file_name"),
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        "n_bytes",
     )
+    documents = materialize(documents)
     folders = documents.select("folder_id").distinct()
-    responses = skew_join(lake.files(RESPONSE_SUFFIX), folders, ["folder_id"], "left_semi")
+    responses = files.where(path.endswith(RESPONSE_SUFFIX))
+    responses = load_text(skew_join(responses, folders, ["folder_id"], "left_semi"))
     n_mentions, n_bytes = F.count_if(F.isnull("n_bytes")), F.max("n_bytes")
     state = F.when(n_bytes.isNull(), "missing").when(n_mentions > 0, "matched")
     return (
@@ -190,14 +193,16 @@ def _present_and_expected_paths(archives: DataFrame) -> DataFrame:
     text, fields = F.col("content"), {"id": ID, "entity_name": TEXT}
     listed = nested(fields).convert(parse_records(text, fields))
     expected = F.transform(listed, lambda row: response_path(row["id"], row["entity_name"]))
-    members = unzip(archives, text_of=[PROJECT_LIST, RESPONSE_SUFFIX])
-    summaries = members.where(F.col("is_last") | F.isnotnull("problem")).select(
+    members, is_list = list_members(archives), F.col("path") == PROJECT_LIST
+    is_parsed = F.col("is_last") & (is_list | F.col("path").endswith(RESPONSE_SUFFIX))
+    parsed = read_members(members.where(is_parsed)).select(
         "archive_id",
         "path",
-        F.isnotnull("problem").alias("is_invalid"),
         count_records(text).alias("n_records"),
-        F.when(F.col("path") == PROJECT_LIST, F.array_compact(expected)).alias("expected"),
+        F.when(is_list, F.array_compact(expected)).alias("expected"),
     )
+    present = members.select("archive_id", "path", F.isnotnull("problem").alias("is_invalid"))
+    summaries = present.unionByName(parsed, allowMissingColumns=True)
     paths = F.concat(F.array("path"), F.coalesce("expected", F.array()))
     is_present = F.col("pos") == 0
     return (
@@ -207,7 +212,7 @@ def _present_and_expected_paths(archives: DataFrame) -> DataFrame:
             F.bool_or("is_invalid").alias("is_invalid"),
             F.bool_or(is_present).alias("is_present"),
             F.bool_or(~is_present).alias("is_expected"),
-            F.max(F.when(is_present, F.col("n_records"))).alias("n_records"),
+            F.sum(F.when(is_present, F.col("n_records"))).alias("n_records"),
         )
     )
 

@@ -9,24 +9,23 @@ from answerlake.functions.paths import (
     NOTES_FOLDER,
     PROJECT_LIST,
     RESPONSE_SUFFIX,
-    is_file,
-    is_unsafe,
     owner_id,
 )
 from answerlake.operators.problems import mark, sound
 from answerlake.operators.projects import ProjectFilter, Statuses
+from answerlake.operators.skew import skew_join
 from answerlake.plans import defaults
 from answerlake.sinks.quarantine import Quarantine
 from answerlake.sinks.workspace import Workspace
 from answerlake.sinks.zips import write_zips
-from answerlake.sources.archives import unzip
+from answerlake.sources.archives import file_members, list_members, read_members
 from answerlake.sources.lake import Lake
 from answerlake.sources.records import (
     PROJECT_FIELDS,
     TIME,
     convert,
     count_records,
-    read_records,
+    scan_records,
     untyped_records,
 )
 from answerlake.storage import materialize
@@ -48,25 +47,18 @@ def export_projects(
 ) -> DataFrame:
     """Write, for each landed zip, a new zip with the selected projects and their files.
 
-    The new zips go to ``target``, by default ``exports`` in the work folder. A zip in which
-    nothing is selected gives none. The result lists the members of the new zips, as read back.
+    Each run adds a version folder to ``target``, by default ``exports`` in the work folder, which
+    holds just that run's zips. A zip in which nothing is selected gives none. The result lists the
+    members of the new zips, as read back.
     """
     selection = ProjectFilter.of(start_date, end_date, status, date_type)
     workspace = Workspace(spark, work_dir, strict)
     archives = Lake(spark, data_dir).archives()
-    manifests = plan_exports(
+    records, members = plan_exports(
         archives, selection, workspace.quarantine, exclude_documents, exclude_notes
     )
-    written = write_zips(archives, manifests, target or workspace.path("exports"))
-    path = F.col("path")
-    is_list = path == PROJECT_LIST
-    return unzip(written, text_of=[PROJECT_LIST]).select(
-        "archive_id",
-        "path",
-        owner_id(path).alias("project_id"),
-        F.when(~is_list, F.col("sha256")).alias("sha256"),
-        F.when(is_list, count_records(F.col("content"))).alias("n_projects"),
-    )
+    written = write_zips(records, members, target or workspace.path("exports"))
+    return _contents(list_members(written, with_digests=True))
 
 
 def export_updated_projects(
@@ -102,61 +94,48 @@ def plan_exports(
     quarantine: Quarantine,
     exclude_documents: bool = True,
     exclude_notes: bool = True,
-) -> DataFrame:
-    """Return a manifest for :func:`write_zips` per zip in which a project is selected.
+) -> tuple[DataFrame, DataFrame]:
+    """Return the selected project records and their files, for :func:`write_zips`.
 
-    Selected records keep their order and all their fields, known or not. A manifest is never
-    larger than the project list and the directory of its one zip.
+    Records keep all their fields, known or not. An unreadable response file selects nothing, but
+    is still exported with its project.
     """
-    members = _readable_members(archives, selection.needs_responses, quarantine)
-    path, records = F.col("path"), untyped_records(F.col("content"))
-    projects = (
-        members.where(path == PROJECT_LIST)
-        .select("archive_id", F.posexplode(records).alias("pos", "record"))
-        .select(
-            "archive_id",
-            F.struct("pos", F.to_json("record").alias("json")).alias("record"),
-            *convert(F.col("record"), PROJECT_FIELDS),
-        )
+    path, text = F.col("path"), F.col("content")
+    members = file_members(list_members(archives))
+    files = sound(members).where("is_last")
+    lists = materialize(read_members(files.where(path == PROJECT_LIST)))
+    reports = [members, mark(lists, F.isnull(count_records(text)), "unreadable_file", text)]
+    edits = None
+    if selection.needs_responses:
+        responses = read_members(files.where(path.endswith(RESPONSE_SUFFIX)))
+        reports.append(materialize(scan_records(responses, {"updated_at": TIME})))
+        edits = sound(reports[-1]).withColumn("project_id", owner_id(path))
+    quarantine.add(*reports)
+
+    projects = lists.select("*", F.posexplode(untyped_records(text)).alias("pos", "record")).select(
+        "archive_id",
+        (F.col("first_record") + F.col("pos")).alias("record_pos"),
+        F.to_json("record").alias("json"),
+        *convert(F.col("record"), PROJECT_FIELDS),
     )
-    files = members.withColumn("project_id", owner_id(path))
-    edits = read_records(files.where(path.endswith(RESPONSE_SUFFIX)), {"updated_at": TIME})
     selected = selection.apply(projects.where("id IS NOT NULL"), edits, within=["archive_id"])
     if exclude_documents:
         files = files.where(~path.contains(DOCUMENTS_FOLDER))
     if exclude_notes:
         files = files.where(~path.contains(NOTES_FOLDER))
-    return _manifests(selected, files)
+    owner = ["archive_id", "id"]
+    owners = selected.select(*owner).distinct()
+    return selected, skew_join(files.withColumn("id", owner_id(path)), owners, owner, "left_semi")
 
 
-def _readable_members(
-    archives: DataFrame, with_responses: bool, quarantine: Quarantine
-) -> DataFrame:
-    path, text = F.col("path"), F.col("content")
-    endings = [PROJECT_LIST, RESPONSE_SUFFIX] if with_responses else [PROJECT_LIST]
-    is_parsed = (path == PROJECT_LIST) | (F.lit(with_responses) & path.endswith(RESPONSE_SUFFIX))
-    members = unzip(archives, endings).where(
-        (F.col("is_last") & is_file(path)) | F.isnotnull("problem")
-    )
-    members = mark(members, is_unsafe(path), "unsafe_path")
-    staged = materialize(members.withColumn("is_broken", is_parsed & F.isnull(count_records(text))))
-    # An unreadable response file selects nothing, but is still exported with its project.
-    quarantine.add(mark(staged, F.col("is_broken"), "unreadable_file", text))
-    return sound(staged).select("archive_id", "member_pos", "path", "content")
-
-
-def _manifests(selected: DataFrame, files: DataFrame) -> DataFrame:
-    project = ["archive_id", "id"]
-    records = selected.groupBy(*project).agg(F.collect_list("record").alias("records"))
-    positions = files.groupBy("archive_id", F.col("project_id").alias("id")).agg(
-        F.collect_list("member_pos").alias("positions")
+def _contents(members: DataFrame) -> DataFrame:
+    path = F.col("path")
+    lists = (
+        read_members(members.where(path == PROJECT_LIST))
+        .groupBy("archive_id", "path")
+        .agg(F.sum(count_records(F.col("content"))).cast("int").alias("n_projects"))
     )
-    in_order = F.sort_array(F.flatten(F.collect_list("records")))["json"]
-    return (
-        records.join(positions, project, "left")
-        .groupBy("archive_id")
-        .agg(
-            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("project_list"),
-            F.sort_array(F.flatten(F.collect_list("positions"))).alias("positions"),
-        )
+    files = members.where(path != PROJECT_LIST).select(
+        "archive_id", "path", owner_id(path).alias("project_id"), "sha256"
     )
+    return files.unionByName(lists, allowMissingColumns=True)

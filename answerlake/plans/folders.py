@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from answerlake.functions.paths import RESPONSE_FILE, RESPONSE_SUFFIX, response_path
 from answerlake.model import ANSWER_COLUMNS, QUESTION_COLUMNS
-from answerlake.operators.answers import expand_grids, flatten, mark_invalid_grids, resolve
+from answerlake.operators.answers import (
+    expand_grids,
+    flatten,
+    mark_ambiguous,
+    mark_invalid_grids,
+    resolve,
+)
 from answerlake.operators.latest import keep_first
 from answerlake.operators.nulls import having
 from answerlake.operators.problems import mark, sound
@@ -14,6 +20,7 @@ from answerlake.operators.responses import items, n_items
 from answerlake.operators.skew import skew_join
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
+from answerlake.sources.folders import load_text
 from answerlake.sources.lake import Lake
 from answerlake.sources.records import (
     ELEMENTS,
@@ -38,20 +45,25 @@ def template_answers(
     *,
     template: str | None = defaults.TEMPLATE,
     status: Statuses | None = defaults.STATUS,
+    fields_on_items: bool = False,
     work_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Give what each questionnaire of one template and status answered, down to the grid cell.
 
     An ordinary answer is one row; a grid is one row per cell. The project lists decide which
-    response files are wanted. Only those are parsed, and each only once, however often it is
-    named. Missing and unreadable files and invalid grids are quarantined.
+    response files are wanted. Only those are opened, and each only once, however often it is
+    named. With ``fields_on_items``, any answer field may sit on the items, and not only the
+    wording. Missing and unreadable files, invalid grids and records with a field on both levels
+    are quarantined.
     """
     lake, workspace = Lake(spark, data_dir), Workspace(spark, work_dir, strict)
     listed = materialize(scan_records(lake.project_lists(), _SELECTION_FIELDS))
-    wanted = _select(sound(listed), template, status).select(*_FILE).distinct()
-    found = _response_files(lake).join(wanted, _FILE, "left_semi")
-    scanned = materialize(scan_records(found, RESPONSE_FIELDS, keep_empty=True))
+    # Once stored, the selection has a known size. If it is small, the files are not shuffled.
+    wanted = materialize(_select(sound(listed), template, status).select(*_FILE).distinct())
+    found = load_text(_response_files(lake).join(wanted, _FILE, "left_semi"))
+    fields = LOOSE_RESPONSE_FIELDS if fields_on_items else RESPONSE_FIELDS
+    scanned = mark_ambiguous(materialize(scan_records(found, fields, keep_empty=True)))
     opened = scanned.select(*_FILE).distinct()
     missing = mark(wanted.join(opened, _FILE, "left_anti"), F.lit(True), "missing_file")
     records = sound(scanned)
@@ -114,7 +126,7 @@ def attach_responses(
     """
     lake, workspace = Lake(spark, data_dir), Workspace(spark, work_dir, strict)
     projects = read_records(lake.project_lists().drop("path"), PROJECT_FIELDS)
-    attached = _attach(projects, _response_files(lake))
+    attached = _attach(projects, load_text(_response_files(lake)))
     if strict:
         attached = materialize(attached)
         failed = mark(attached, F.col("state") == "missing", "missing_file")
@@ -144,9 +156,9 @@ def first_project_responses(
     """
     lake = Lake(spark, data_dir)
     selected = _select(read_records(lake.project_lists(), _SELECTION_FIELDS), template, status)
-    first = keep_first(selected, ["folder_id"], ["record_pos"]).select(*_FILE, "id")
+    first = materialize(keep_first(selected, ["folder_id"], ["record_pos"]).select(*_FILE, "id"))
     shown = only(RESPONSE_FIELDS, "sequence_id", "question_id", "response_type")
-    files = first.join(_response_files(lake), _FILE)
+    files = load_text(first.join(_response_files(lake), _FILE))
     records = read_records(files, {**shown, "response": ELEMENTS})
     return records.select("folder_id", "record_pos", "id", *shown, n_items())
 
@@ -173,7 +185,9 @@ def _attach(projects: DataFrame, response_files: DataFrame) -> DataFrame:
 
 
 def _response_files(lake: Lake) -> DataFrame:
-    return lake.files(RESPONSE_SUFFIX).withColumnRenamed("path", "file_path")
+    """List the response files, without loading them."""
+    files = lake.listed_files.where(F.col("path").endswith(RESPONSE_SUFFIX))
+    return files.withColumnRenamed("path", "file_path")
 
 
 def _with_file_path(projects: DataFrame) -> DataFrame:

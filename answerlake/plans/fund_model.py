@@ -24,6 +24,7 @@ from answerlake.functions.json_values import (
     field_text,
     folded,
     json_as_text,
+    parse_value,
     trimmed,
 )
 from answerlake.model import EXPLAINED_TYPES, GRID_TYPES, NUMBER_TYPES
@@ -199,7 +200,7 @@ def _attributes(questions: DataFrame) -> DataFrame:
 
 def _attribute_values(records: DataFrame) -> DataFrame:
     stored = F.when(of_type(*GRID_TYPES), F.col("table_data"))
-    explained = field_text(F.try_parse_json("value"), "answer")
+    explained = field_text(parse_value("value"), "answer")
     answers = flatten(records).withColumns(
         {
             "value": F.coalesce(stored, json_as_text("value")),

@@ -11,6 +11,7 @@ from answerlake.operators.funds import (
     holdings_in,
     last_holding_grids,
     reported_history,
+    stated_sizes,
 )
 from answerlake.operators.groups import group_by_shared
 from answerlake.operators.latest import current_projects
@@ -44,6 +45,25 @@ def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fund_size_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-check the sizes that each completed questionnaire states for its fund.
+
+    A questionnaire is listed if it has at least two of net asset value, total holdings and assets
+    under management. ``gap_share`` is their range as a share of the largest in absolute value.
+    """
+    projects, responses = _projects_and_responses(spark, data_dir)
+    figures = ["nav", "holdings_total", "aum"]
+    gap = (F.greatest(*figures) - F.least(*figures)).cast("double")
+    sizes = stated_sizes(responses).dropna(thresh=2, subset=figures)
+    return with_project(sizes, projects, ["entity_id"], required=["completed_at"]).select(
+        F.col("project_id").alias("id"),
+        "entity_id",
+        *(F.col(name).cast(AMOUNT) for name in figures),
+        "aum_period",
+        F.try_divide(gap, F.greatest(*map(F.abs, figures)).cast("double")).alias("gap_share"),
+    )
+
+
 def holding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each fund 'acquired', 'disposed' of or 'revalued' from one report to the next.
 

@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerlake.functions.grids import cells_of, decode_grid, is_kept_header, rows_of
+from answerlake.functions.grids import cells_of, decode_grid, is_kept_header, is_valid_grid, rows_of
 from answerlake.model import GRID_TYPES, ITEM_ORDER
 from answerlake.operators.answers import flatten, has_items, mark_invalid_grids, of_type
 from answerlake.operators.latest import current_answers, drop_copies, keep_first
 from answerlake.operators.nulls import having
+from answerlake.operators.problems import mark
 from answerlake.operators.skew import skew_join
+from answerlake.sinks.grid_tables import read_grid_cells, write_grid_tables
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake, spread
 
@@ -48,13 +50,17 @@ def grid_table(
     data_dir: str,
     *,
     question: str = ASSETS_QUESTION,
-    headers: Mapping[str, str] = ASSETS_HEADERS,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Present the current grids of one question, from all projects, as one wide table.
 
     ``headers`` maps each column of the table to the header that it is found under, wherever that
-    stands in a grid. Rows are widened where they are read, so there is no pivot to shuffle.
+    stands in a grid. Rows are widened where they are read, so there is no pivot to shuffle. The
+    headers of the default question are known; :func:`publish_grid_tables` finds those of any.
     """
+    if headers is None and question != ASSETS_QUESTION:
+        raise ValueError(f"name the headers of {question!r}, or let publish_grid_tables find them")
+    headers = ASSETS_HEADERS if headers is None else headers
     wanted = of_type(*GRID_TYPES) & (F.col("text") == question)
     grids = current_answers(Lake(spark, data_dir).read("response_records"), wanted)
     rows = F.inline(rows_of(F.col("table_data"), headers))
@@ -62,6 +68,26 @@ def grid_table(
     return grids.select(*place, rows).drop("is_list")
 
 
+def publish_grid_tables(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Write the current grids of each question as a wide table with the headers found in them.
+
+    The tables go to a new version of ``grid_tables`` in the work folder; ``sinks.grid_tables``
+    tells how to read one. Invalid grids and those without a question are quarantined. The result
+    is every cell of every table, as read back.
+    """
+    workspace, table_data = Workspace(spark, work_dir, strict), F.col("table_data")
+    answers = current_answers(Lake(spark, data_dir).read("response_records"), of_type(*GRID_TYPES))
+    grids = answers.select("question_id", "project_id", *ITEM_ORDER, table_data)
+    grids = mark(grids, ~is_valid_grid(table_data), "invalid_grid", table_data)
+    grids = mark(grids, F.isnull("question_id"), "missing_id", table_data)
+    usable = workspace.quarantine.sift(grids)
+    with workspace.versions("grid_tables").add_files() as location:
+        files = write_grid_tables(usable, location)
+    return read_grid_cells(files)
+
+
 def first_grid_per_question(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each grid answer the grid of the first answer to its question in its questionnaire.
 

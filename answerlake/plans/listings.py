@@ -20,7 +20,13 @@ from answerlake.sources.listings import (
     current_products,
     scan_listings,
 )
-from answerlake.sources.records import LISTED_PROJECT_FIELDS, TIME, read_records, scan_records
+from answerlake.sources.records import (
+    LISTED_PROJECT_FIELDS,
+    TIME,
+    read_records,
+    scan_records,
+    with_further,
+)
 
 
 def list_firms(
@@ -57,16 +63,19 @@ def list_projects(
     end_date: Day | None = None,
     status: Statuses | None = "started,completed",
     date_type: str | None = "started_at",
+    all_fields: bool = False,
     work_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """List the projects of all extracted exports by date and status.
 
     Pass ``None`` to switch a filter off. A project comes once for each time that it is listed.
+    ``all_fields`` adds its undeclared fields, as the map ``further_fields``.
     """
     selection = ProjectFilter.of(start_date, end_date, status, date_type)
     lake, quarantine = Lake(spark, data_dir), Workspace(spark, work_dir, strict).quarantine
-    projects = quarantine.sift(scan_records(lake.project_lists(), LISTED_PROJECT_FIELDS))
+    fields = with_further(LISTED_PROJECT_FIELDS) if all_fields else LISTED_PROJECT_FIELDS
+    projects = quarantine.sift(scan_records(lake.project_lists(), fields))
     edits = None
     if selection.needs_responses:
         files = lake.files(RESPONSE_SUFFIX).withColumn("project_id", owner_id(F.col("path")))

@@ -4,41 +4,51 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from answerlake.file_tasks import column_ddl
-from answerlake.functions.json_values import json_as_text
+from answerlake.functions.json_values import bind, json_as_text
 from answerlake.functions.paths import PROJECT_LIST, RESPONSE_SUFFIX, owner_id
 from answerlake.model import ANSWER_COLUMNS, ARCHIVED_RECORD_ORDER, INPUT_SCHEMAS, MEMBER_ORDER
-from answerlake.operators.answers import flatten
-from answerlake.operators.latest import keep_last, keep_last_group
+from answerlake.operators.answers import flatten, mark_ambiguous
+from answerlake.operators.latest import drop_copies, keep_last, keep_last_group
 from answerlake.operators.nulls import having
 from answerlake.operators.ordered import distribution
-from answerlake.operators.problems import mark
+from answerlake.operators.problems import mark, sound
 from answerlake.operators.skew import skew_join
+from answerlake.sinks.archive_log import ArchiveLog
 from answerlake.sinks.versions import Versions
 from answerlake.sinks.workspace import Workspace
-from answerlake.sources.archives import members_where, unzip
+from answerlake.sources.archives import list_members, read_members
 from answerlake.sources.lake import Lake
 from answerlake.sources.records import (
     JSON,
+    LOOSE_RESPONSE_FIELDS,
     PROJECT_FIELDS,
     RESPONSE_FIELDS,
     count_records,
     only,
     read_records,
+    scan_records,
 )
+from answerlake.storage import materialize
 
 _PROJECT_RECORD_FIELDS = {**PROJECT_FIELDS, "custom_fields": JSON}
+_RECORDS_PER_BLOCK = 4096
 
 
 def load_answer_table(
-    spark: SparkSession, data_dir: str, *, work_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields_on_items: bool = False,
+    work_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load all zips into a stored table with the answers of each project's latest response file.
 
-    The result is the table as read back, without the grids that it holds as well.
+    The result is the table as read back, without the grids that it holds as well. With
+    ``fields_on_items``, any answer field may sit on the items, and not only the wording.
     """
     archives = Lake(spark, data_dir).archives()
-    return load_answers(archives, Workspace(spark, work_dir, strict)).select(
+    return load_answers(archives, Workspace(spark, work_dir, strict), fields_on_items).select(
         "archive_id",
         "record_pos",
         "item_pos",
@@ -49,8 +59,10 @@ def load_answer_table(
     )
 
 
-def load_answers(archives: DataFrame, workspace: Workspace) -> DataFrame:
-    """Add zips to the workspace's answers table and return the whole table.
+def load_answers(
+    archives: DataFrame, workspace: Workspace, fields_on_items: bool = False
+) -> DataFrame:
+    """Add the zips that are new to the workspace to its answers table, and return the table.
 
     A project's later response file replaces all its rows, even if it is empty; an earlier one
     changes nothing. The project is the one named by the file's folder. Template and status are
@@ -59,10 +71,20 @@ def load_answers(archives: DataFrame, workspace: Workspace) -> DataFrame:
     path = F.col("path")
     is_list, owner = path == PROJECT_LIST, owner_id(path, allow_padding=True)
     is_responses = path.endswith(RESPONSE_SUFFIX) & F.isnotnull(owner)
-    readable = _readable(archives, is_list | is_responses, workspace)
-    files = readable.where(~is_list).select(*MEMBER_ORDER, owner.alias("project_id"), "content")
-    answers = _store_answers(keep_last(files, ["project_id"], MEMBER_ORDER), workspace)
-    projects = _store_projects(readable.where(is_list).select(*MEMBER_ORDER, "content"), workspace)
+    log = ArchiveLog(workspace.versions("answer_archives"))
+    unseen = log.unseen(archives)
+    members, text = list_members(unseen), F.col("content")
+    texts = read_members(members.where(is_list | is_responses)).withColumn("n", count_records(text))
+    texts = materialize(mark(texts, F.isnull("n"), "unreadable_file", text).drop("n"))
+    files = sound(texts).where(~is_list).withColumn("project_id", owner)
+    fields = dict(LOOSE_RESPONSE_FIELDS if fields_on_items else RESPONSE_FIELDS)
+    del fields["project_id"]
+    last_files = keep_last_group(files, ["project_id"], MEMBER_ORDER)
+    records = mark_ambiguous(materialize(read_records(last_files, fields, keep_empty=True)))
+    workspace.quarantine.add(members, texts, records)
+    answers = _store_answers(records.drop("path"), workspace)
+    projects = _store_projects(sound(texts).where(is_list).drop("path"), workspace)
+    log.add(unseen)
     labels = projects.select(F.col("id").alias("project_id"), "template_name", "status")
     return skew_join(having(answers, "item_pos"), labels, ["project_id"], "left")
 
@@ -78,76 +100,94 @@ def load_record_tables(
     """Append the records of new zips to the tables ``project_records`` and ``response_records``.
 
     The tables are in ``target``, by default the work folder, which can then be the ``data_dir`` of
-    any job or stream that reads them. The work folder remembers which zips are loaded. A run that
-    is stopped appends its rows again, as exact copies, which readers of these tables expect. Of a
-    repeated path the last member counts. The result counts the stored records of each export.
+    any job or stream that reads them. The work folder remembers each zip's ``export_id`` before
+    anything is appended, so a run that is stopped appends its rows again as exact copies, which
+    readers of these tables expect. Of a repeated path the last member counts. A record whose items
+    are worded differently is split. The result counts the distinct records of each export.
     """
-    workspace = Workspace(spark, work_dir, strict)
-    archives = Lake(spark, data_dir).archives()
-    log = workspace.versions("loaded_exports")
-    exports = _new_exports(archives, log)
-    path = F.col("path")
-    is_list = path == PROJECT_LIST
-    wanted = F.col("is_last") & (is_list | path.endswith(RESPONSE_SUFFIX))
-    files = _readable(archives.join(exports, "archive_id", "left_semi"), wanted, workspace)
-    files = skew_join(files, exports, ["archive_id"])
-    tables = {
-        "project_records": read_records(files.where(is_list), _PROJECT_RECORD_FIELDS),
-        "response_records": _response_records(files.where(~is_list)),
-    }
+    workspace, path = Workspace(spark, work_dir, strict), F.col("path")
+    log = ArchiveLog(workspace.versions("loaded_exports"))
+    unseen = log.unseen(Lake(spark, data_dir).archives())
+    members = list_members(unseen)
+    lists, responses = (
+        materialize(scan_records(read_members(members.where(F.col("is_last") & wanted)), fields))
+        for wanted, fields in [
+            (path == PROJECT_LIST, _PROJECT_RECORD_FIELDS),
+            (path.endswith(RESPONSE_SUFFIX), RESPONSE_FIELDS),
+        ]
+    )
+    workspace.quarantine.add(members, lists, responses)
+    exports = _number_exports(unseen, workspace.versions("export_numbers"))
+    tables = {"project_records": sound(lists), "response_records": _by_wording(sound(responses))}
     lake = Lake(spark, target or workspace.location)
-    for name, rows in tables.items():
+    for name, records in tables.items():
+        rows = skew_join(records, exports, ["archive_id"])
         rows.to(StructType.fromDDL(INPUT_SCHEMAS[name])).write.parquet(lake.locate(name), "append")
-    log.write(exports)
+    log.add(unseen)
     n_projects, n_responses = (
-        lake.read(name).groupBy("export_id").agg(F.count("*").alias(f"n_{name}")) for name in tables
+        drop_copies(lake.read(name)).groupBy("export_id").agg(F.count("*").alias(f"n_{name}"))
+        for name in tables
     )
     return n_projects.join(n_responses, "export_id", "full").fillna(0)
 
 
-def _readable(archives: DataFrame, wanted: Column, workspace: Workspace) -> DataFrame:
-    """Return the wanted lists and response files with their ``n_records``; quarantine the rest."""
-    text = F.col("content")
-    members = members_where(unzip(archives, text_of=[PROJECT_LIST, RESPONSE_SUFFIX]), wanted)
-    counted = members.withColumn("n_records", count_records(text))
-    return workspace.quarantine.sift(mark(counted, F.isnull("n_records"), "unreadable_file", text))
-
-
-def _new_exports(archives: DataFrame, log: Versions) -> DataFrame:
-    """Give the zips that are not in ``log`` an ``export_id``.
+def _number_exports(archives: DataFrame, numbers: Versions) -> DataFrame:
+    """Return each zip's ``landed_at`` and an ``export_id`` that no later run changes.
 
     That is the zip's own id if it is a number. Otherwise zips are numbered on, by arrival.
     """
-    loaded = log.read(log.complete(), f"{column_ddl(archives, 'archive_id')}, export_id BIGINT")
-    new = archives.select("archive_id", "landed_at").join(loaded, "archive_id", "left_anti")
-    if not isinstance(new.schema["archive_id"].dataType, StringType):
-        return new.withColumn("export_id", F.col("archive_id"))
-    last_id = loaded.agg(F.max("export_id")).first()[0] or 0
-    places = distribution(new.withColumn("last_id", F.lit(last_id)), ["last_id"], "archive_id")
+    landed = archives.select("archive_id", "landed_at")
+    if not isinstance(landed.schema["archive_id"].dataType, StringType):
+        return landed.withColumn("export_id", F.col("archive_id"))
+    known = numbers.read(numbers.complete(), "archive_id STRING, export_id BIGINT")
+    last_id = known.agg(F.max("export_id")).first()[0] or 0
+    new = landed.join(known, "archive_id", "left_anti").withColumn("last_id", F.lit(last_id))
     export_id = (F.col("last_id") + F.col("n_below") + 1).alias("export_id")
-    return new.join(places.select("archive_id", export_id), "archive_id")
+    added = distribution(new, ["last_id"], "archive_id").select("archive_id", export_id)
+    return landed.join(known.union(numbers.write(added)), "archive_id")
 
 
-def _response_records(files: DataFrame) -> DataFrame:
-    """Number records through all files of their zip, and lift the wording from items to records."""
-    # The window's group is the directory of one zip, and holds no content.
-    so_far = Window.partitionBy("archive_id").orderBy("member_pos")
-    offsets = files.select(
-        *MEMBER_ORDER, (F.sum("n_records").over(so_far) - F.col("n_records")).alias("offset")
+def _by_wording(records: DataFrame) -> DataFrame:
+    """Split records into runs of items with one wording, and number them through their zip."""
+    block = [*MEMBER_ORDER, "block"]
+    runs = records.select(
+        *records.drop("text", "response").columns,
+        F.floor(F.col("record_pos") / _RECORDS_PER_BLOCK).alias("block"),
+        F.inline(_wording_runs()),
     )
-    return read_records(files.join(offsets, list(MEMBER_ORDER)), RESPONSE_FIELDS).withColumns(
-        {
-            "record_pos": (F.col("offset") + F.col("record_pos")).cast("int"),
-            "text": F.coalesce("text", F.get(F.array_compact("response.text"), 0)),
-        }
+    # The first window's group is a zip, but holds only one narrow row per block.
+    earlier_blocks = Window.partitionBy("archive_id").orderBy("member_pos", "block")
+    offset = F.sum("count").over(earlier_blocks) - F.col("count")
+    offsets = runs.groupBy(*block).count().select(*block, offset.alias("offset"))
+    place = F.row_number().over(Window.partitionBy(*block).orderBy("record_pos", "first_item"))
+    record_pos = (F.col("offset") + place - 1).cast("int")
+    return runs.join(offsets, block).withColumn("record_pos", record_pos)
+
+
+def _wording_runs() -> Column:
+    """Cut a record where the wording changes. An item's own wording goes before the record's."""
+    n_items = F.greatest(F.array_size("response"), F.lit(1))
+
+    def wording(item: Column) -> Column:
+        return F.coalesce(F.get("response", item)["text"], "text")
+
+    def run(starts: Column, start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), n_items)
+        items = F.slice("response", start + 1, end - start).alias("response")
+        return F.struct(start.alias("first_item"), wording(start).alias("text"), items)
+
+    changes = F.filter(
+        F.sequence(F.lit(0), n_items - 1),
+        lambda item: (item == 0) | ~F.equal_null(wording(item), wording(item - 1)),
     )
+    return bind(changes, lambda starts: F.transform(starts, lambda at, n: run(starts, at, n)))
 
 
-def _store_answers(files: DataFrame, workspace: Workspace) -> DataFrame:
+def _store_answers(records: DataFrame, workspace: Workspace) -> DataFrame:
     # A file without answers leaves a row with a null item_pos, which is what displaces old rows.
-    fields = {name: field for name, field in RESPONSE_FIELDS.items() if name != "project_id"}
-    records = read_records(files, fields, keep_empty=True)
-    rows = flatten(records, keep_empty=True).withColumn("value", json_as_text("value"))
+    usable = records.withColumn("response", F.when(F.isnull("problem"), F.col("response")))
+    rows = flatten(usable.drop("problem", "evidence"), keep_empty=True)
+    rows = rows.withColumn("value", json_as_text("value"))
     table = workspace.keyed_table("answers", rows.schema, ["project_id"], _last_file)
     table.upsert(rows)
     return table.read()

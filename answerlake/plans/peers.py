@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.functions.json_values import folded
@@ -63,11 +63,12 @@ def peer_clusters(spark: SparkSession, data_dir: str, *, n_clusters: int = 5) ->
 def unusual_questionnaires(spark: SparkSession, data_dir: str, *, min_peers: int = 8) -> DataFrame:
     """Score each finished questionnaire by how far its answers depart from those of its peers.
 
-    Peers are the answers to the same question in finished questionnaires of the same template;
-    a question needs ``min_peers`` of them. Each answer gets a deviation on a common scale, and a
-    question counts with its most deviant answer. ``score`` is the root mean square over the
-    ``n_compared`` questions: about 1 for a typical questionnaire, and 0 if nothing could be
-    compared. The ``oddest_`` columns say where to start reading.
+    Peers are the answers to the same question in finished questionnaires of the same template.
+    Where they are fewer than ``min_peers``, the question's norm over all templates stands in for
+    the missing ones. Each answer gets a deviation on a common scale, and a question counts with
+    its most deviant answer. ``score`` is the root mean square over the ``n_compared`` questions,
+    about 1 for a typical questionnaire. It is null if no other questionnaire answers any of the
+    same questions. The ``oddest_`` columns say where to start reading.
     """
     lake = Lake(spark, data_dir)
     projects = having(current_projects(lake.read("project_records")), "completed_at").withColumn(
@@ -76,13 +77,12 @@ def unusual_questionnaires(spark: SparkSession, data_dir: str, *, min_peers: int
     signals = materialize(
         with_project(answer_signals(lake.read("response_records")), projects, ["peer_group"])
     )
-    columns = ["project_id", "question_id", "text", "deviation", "n_peers"]
-    deviations = _size_deviations(signals).select(*columns)
-    deviations = deviations.union(_label_deviations(signals).select(*columns))
+    columns = ["project_id", "question_id", "text", "deviation"]
+    deviations = _size_deviations(signals, min_peers).select(*columns)
+    deviations = deviations.union(_label_deviations(signals, min_peers).select(*columns))
     oddest = F.max(F.struct("deviation", "question_id", "text"))
     scores = (
-        deviations.where(F.col("n_peers") >= min_peers)
-        .groupBy("project_id", "question_id")
+        deviations.groupBy("project_id", "question_id")
         .agg(F.max("deviation").alias("deviation"), F.max("text").alias("text"))
         .groupBy(F.col("project_id").alias("id"))
         .agg(
@@ -96,18 +96,20 @@ def unusual_questionnaires(spark: SparkSession, data_dir: str, *, min_peers: int
     return (
         projects.select("id", "entity_id", "entity_name", "template_name")
         .join(scores, "id", "left")
-        .fillna(0, ["n_compared", "score"])
+        .fillna(0, ["n_compared"])
     )
 
 
-def _size_deviations(signals: DataFrame) -> DataFrame:
+def _size_deviations(signals: DataFrame, min_peers: int) -> DataFrame:
     """Measure numbers by their distance from the median, in a spread that ignores outliers."""
-    sizes = having(signals, "size")
-    norms = sizes.groupBy(*_PEERS).agg(
-        F.count("*").alias("n_peers"),
-        F.percentile_approx("size", _SHARES).alias("quantiles"),
+    sizes, quantiles = having(signals, "size"), F.percentile_approx("size", _SHARES)
+    among_peers = sizes.groupBy(*_PEERS).agg(F.count("*").alias("n_peers"), quantiles.alias("own"))
+    overall = sizes.groupBy("question_id").agg(quantiles.alias("overall"), _is_shared())
+    norms = skew_join(among_peers, overall.where("is_shared"), ["question_id"])
+    p05, p25, median, p75, p95 = (
+        _shrunk(F.get("own", place), F.get("overall", place), min_peers)
+        for place in range(len(_SHARES))
     )
-    p05, p25, median, p75, p95 = (F.get("quantiles", place) for place in range(len(_SHARES)))
     sigma = F.greatest(
         (p75 - p25) / _INNER_WIDTH, (p95 - p05) / _OUTER_WIDTH, F.lit(_SMALLEST_SIGMA)
     )
@@ -115,16 +117,33 @@ def _size_deviations(signals: DataFrame) -> DataFrame:
     return skew_join(sizes, norms, _PEERS).withColumn("deviation", deviation)
 
 
-def _label_deviations(signals: DataFrame) -> DataFrame:
+def _label_deviations(signals: DataFrame, min_peers: int) -> DataFrame:
     """Measure labels by how much rarer they are than the commonest one.
 
     The deviation is the distance at which a normal curve falls to that ratio of its peak.
     """
     labels = having(signals, "label")
-    tally = labels.groupBy(*_PEERS, "label").agg(F.count("*").alias("n_alike"))
-    norms = tally.groupBy(*_PEERS).agg(
-        F.sum("n_alike").alias("n_peers"), F.max("n_alike").alias("n_commonest")
+    shared = labels.groupBy("question_id").agg(_is_shared()).where("is_shared")
+    overall = skew_join(_commonness(labels, ["question_id"], "overall"), shared, ["question_id"])
+    norms = skew_join(
+        _commonness(labels, _PEERS, "own"), overall.drop("n_peers"), ["question_id", "label"]
     )
-    deviation = F.sqrt(2 * F.log(F.col("n_commonest") / F.col("n_alike")))
-    rarities = skew_join(tally, norms, _PEERS).withColumn("deviation", deviation)
-    return skew_join(labels, rarities, [*_PEERS, "label"])
+    deviation = F.sqrt(2 * F.abs(F.log(_shrunk(F.col("own"), F.col("overall"), min_peers))))
+    return skew_join(labels, norms.withColumn("deviation", deviation), [*_PEERS, "label"])
+
+
+def _commonness(labels: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Give each label of a group its count as a share of the commonest label's."""
+    tally = labels.groupBy(*group, "label").count()
+    norms = tally.groupBy(*group).agg(F.sum("count").alias("n_peers"), F.max("count").alias("most"))
+    share = (F.col("count") / F.col("most")).alias(name)
+    return skew_join(tally, norms, group).select(*group, "label", "n_peers", share)
+
+
+def _is_shared() -> Column:
+    return (F.min("project_id") < F.max("project_id")).alias("is_shared")
+
+
+def _shrunk(own: Column, overall: Column, min_peers: int) -> Column:
+    weight = F.col("n_peers") / F.greatest("n_peers", F.lit(min_peers))
+    return weight * own + (1 - weight) * overall

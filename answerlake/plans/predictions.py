@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.functions.dates import DateRange, Day, days_between, parse_day
-from answerlake.functions.json_values import as_string, folded
+from answerlake.functions.json_values import as_string, folded, parse_value
 from answerlake.operators.latest import current_projects
 from answerlake.operators.nulls import having
 from answerlake.operators.projects import has_status
@@ -119,7 +119,7 @@ def _slot(*parts: Column) -> Column:
 
 
 def _custom_field_tokens() -> Column:
-    fields = F.try_variant_get(F.try_parse_json("custom_fields"), "$", "map<string,variant>")
+    fields = F.try_variant_get(parse_value("custom_fields"), "$", "map<string,variant>")
     texts = F.transform_values(fields, lambda _name, value: folded(as_string(value)))
     given = F.filter(F.map_entries(texts), lambda field: F.isnotnull(field["value"]))
     return F.coalesce(F.transform(given, lambda field: _slot(field)), F.array())

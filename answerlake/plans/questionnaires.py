@@ -15,6 +15,7 @@ from answerlake.functions.json_values import (
     as_text,
     bind,
     json_as_text,
+    parse_value,
 )
 from answerlake.model import RECORD_ORDER
 from answerlake.operators.answers import first_value, has_items
@@ -145,7 +146,7 @@ def project_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_answer(item: Column) -> Column:
-    text = bind(F.try_parse_json(item["value"]), as_text)
+    text = bind(parse_value(item["value"]), as_text)
     has_value = ~text.rlike(r"\A( *|\[\]|\{\})\z")
     grid = item["table_data"]
     return has_value | (F.isnotnull(grid) & (F.array_size(decode_grid(grid)["rows"]) > 0))

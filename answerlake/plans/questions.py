@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerlake.functions.json_values import AMOUNT, as_text, field_of
+from answerlake.functions.json_values import AMOUNT, as_text, field_of, parse_value
 from answerlake.model import EXPLAINED_TYPES, NUMBER_TYPES, PROSE_TYPES
 from answerlake.operators.answers import flatten, of_type
-from answerlake.operators.latest import current_answers, current_responses, from_latest_export
+from answerlake.operators.latest import current_answers, from_latest_export
 from answerlake.operators.ordered import distribution, value_at
 from answerlake.operators.questions import CHOICE_TYPES, catalog, choices
 from answerlake.operators.skew import skew_join
@@ -25,8 +25,8 @@ def question_catalog(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None
 ) -> DataFrame:
     """Publish master data of all questions: latest wording and place, usual type, and use."""
-    responses = current_responses(Lake(spark, data_dir).read("response_records"))
-    return Workspace(spark, work_dir).publish("question_catalog", catalog(responses))
+    records = Lake(spark, data_dir).read("response_records")
+    return Workspace(spark, work_dir).publish("question_catalog", catalog(records))
 
 
 def search_answers(
@@ -40,7 +40,7 @@ def search_answers(
     if isinstance(terms, str) or not terms or not all(terms):
         raise ValueError("terms must be a list of words")
     records = from_latest_export(spread(Lake(spark, data_dir).read("response_records")))
-    value = F.try_parse_json("value")
+    value = parse_value("value")
     prose = F.when(of_type(*PROSE_TYPES), value).otherwise(field_of(value, "explanation"))
     answer = ["project_id", "record_pos", "item_pos"]
     about = ["question_id", "entity_name"]

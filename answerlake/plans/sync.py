@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.functions.dates import Day
-from answerlake.model import KEYED_PROJECT_SCHEMA, PROJECT_COLUMNS, RECORD_ORDER, STORAGE_KEYS
+from answerlake.model import FURTHER_FIELDS, PROJECT_COLUMNS, RECORD_ORDER, STORAGE_KEYS
 from answerlake.operators.changes import find_changes, merge_projects, with_storage_keys
 from answerlake.operators.latest import current_projects, keep_last
 from answerlake.operators.nulls import having
 from answerlake.operators.problems import mark_missing
+from answerlake.operators.projects import ProjectFilter
 from answerlake.plans import defaults
 from answerlake.project_store import ProjectStore
 from answerlake.sinks.workspace import Workspace
@@ -30,6 +31,7 @@ def sync_projects(
     data_dir: str,
     *,
     as_of: Day | None = defaults.AS_OF,
+    all_fields: bool = False,
     snapshot: str | None = None,
     table: str | None = None,
     objects: str | None = None,
@@ -37,13 +39,32 @@ def sync_projects(
 ) -> DataFrame:
     """Merge the last year's completed projects from all zips into the stored copy.
 
-    ``snapshot``, ``table`` and ``objects`` put parts of the copy outside the work folder. The
-    result is the keyed table, with each row's ``action``: 'inserted', 'replaced' or 'kept'.
+    ``snapshot``, ``table`` and ``objects`` put parts of the copy outside the work folder.
+    ``all_fields`` also stores and compares the undeclared fields of each project. The result is
+    the keyed table, with each row's ``action``: 'inserted', 'replaced' or 'kept'.
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir), snapshot, table, objects)
     store.adopt(lake.read_if_present("project_snapshot"), lake.read_if_present("keyed_projects"))
-    return _table_with_actions(store, store.sync(lake.archives(), as_of))
+    rows = _table_with_actions(store, store.sync(lake.archives(), as_of, all_fields=all_fields))
+    return rows if all_fields else rows.drop(FURTHER_FIELDS)
+
+
+def widen_project_store(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
+    """Carry every project of every zip into snapshot and keyed table, with all fields it has.
+
+    Fields that no schema names are stored in the map ``further_fields``, and a change in one is
+    upserted like any other. The result is that of :func:`sync_projects`, with a row for each such
+    ``field`` and its ``value``; both are null for a project that has none.
+    """
+    lake = Lake(spark, data_dir)
+    store = ProjectStore.at(Workspace(spark, work_dir))
+    store.adopt(lake.read_if_present("project_snapshot"), lake.read_if_present("keyed_projects"))
+    upserted = store.merge(lake.archives(), ProjectFilter(), all_fields=True, with_objects=False)
+    fields = F.explode_outer(FURTHER_FIELDS).alias("field", "value")
+    return _table_with_actions(store, upserted).select("*", fields).drop(FURTHER_FIELDS)
 
 
 def sync_first_run(
@@ -73,7 +94,7 @@ def sync_resume_after_stop(
     snapshot = store.read_snapshot()
     if snapshot is None:
         raise FileNotFoundError(f"{store.snapshots.location} has no snapshot to resume from")
-    return _table_with_actions(store, store.push(snapshot))
+    return _table_with_actions(store, store.push(snapshot)).drop(FURTHER_FIELDS)
 
 
 def merge_snapshot(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -102,14 +123,15 @@ def upsert_keyed_table(
     """Insert or wholly replace keyed rows from all project records, and return the table.
 
     Nothing is deleted, so a project that was seen under two entities has two rows. ``export_id``
-    is null for rows that no record addressed.
+    is null for rows that no record addressed. Rows that would not change are not written.
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir))
     store.adopt(keyed_rows=lake.read_if_present("keyed_projects"))
-    table = replace(store.table, schema=f"{KEYED_PROJECT_SCHEMA}, export_id BIGINT")
+    table = replace(store.table, schema=f"{store.table.schema}, export_id BIGINT")
     last = keep_last(with_storage_keys(_records_with_ids(lake, store)), STORAGE_KEYS, RECORD_ORDER)
-    table.upsert(last.withColumn("written_at", F.localtimestamp()))
+    changes = find_changes(last, table.read(), STORAGE_KEYS)
+    table.upsert(changes.withColumn("written_at", F.localtimestamp()))
     return table.read().select(*STORAGE_KEYS, *PROJECT_COLUMNS, "export_id")
 
 
@@ -123,7 +145,7 @@ def scan_keyed_table(
     """Read the stored keyed table through a SQL filter; an empty filter reads every row."""
     store = ProjectStore.at(Workspace(spark, work_dir))
     store.adopt(keyed_rows=Lake(spark, data_dir).read_if_present("keyed_projects"))
-    return store.table.read(where)
+    return store.table.read(where).drop(FURTHER_FIELDS)
 
 
 def read_stored_snapshots(
@@ -146,5 +168,6 @@ def _table_with_actions(store: ProjectStore, upserted: DataFrame) -> DataFrame:
     return (
         store.table.read()
         .join(upserted.select(*STORAGE_KEYS, "change"), list(STORAGE_KEYS), "left")
-        .select(*STORAGE_KEYS, *PROJECT_COLUMNS, action.otherwise("kept").alias("action"))
+        .withColumn("action", action.otherwise("kept"))
+        .select(*STORAGE_KEYS, *PROJECT_COLUMNS, FURTHER_FIELDS, "action")
     )

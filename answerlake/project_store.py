@@ -5,6 +5,9 @@ that other systems read, and an *object folder* with all other files of the expo
 
 A sync writes the snapshot first and then compares the whole of it, not only the new records, with
 the keyed table. Whatever step it is stopped in, the next run therefore completes the work.
+
+Snapshot and keyed table have the column ``further_fields``. A sync with ``all_fields`` puts every
+undeclared field of a project there, by name and as text, so a new field needs no new schema.
 """
 
 from dataclasses import dataclass
@@ -17,27 +20,37 @@ from answerlake.functions.dates import DateRange, Day
 from answerlake.functions.paths import PROJECT_LIST
 from answerlake.model import (
     ARCHIVED_RECORD_ORDER,
+    FURTHER_FIELDS,
     KEYED_PROJECT_SCHEMA,
     MEMBER_ORDER,
     PROJECT_COLUMNS,
     STORAGE_KEYS,
 )
 from answerlake.operators.changes import find_changes, merge_projects, with_storage_keys
-from answerlake.operators.latest import keep_last
 from answerlake.operators.problems import sound
 from answerlake.operators.projects import ProjectFilter
+from answerlake.sinks.archive_log import ArchiveLog
 from answerlake.sinks.keyed_table import KeyedTable
-from answerlake.sinks.objects import copy_members, require_written
+from answerlake.sinks.objects import copy_members, last_per_target, require_written
 from answerlake.sinks.versions import Versions
 from answerlake.sinks.workspace import Workspace
-from answerlake.sources.archives import file_members, unzip
+from answerlake.sources.archives import file_members, list_members, read_members
 from answerlake.sources.lake import read_input, spread
-from answerlake.sources.records import PROJECT_FIELDS, TEXT, scan_records, with_usable_id
+from answerlake.sources.records import (
+    PROJECT_FIELDS,
+    TEXT,
+    scan_records,
+    with_further,
+    with_usable_id,
+)
 from answerlake.storage import materialize
 
 SYNCED_STATUSES = ("completed",)
 
 _LIST_FIELDS = {**PROJECT_FIELDS, "id": TEXT}
+_ALL_LIST_FIELDS = with_further(_LIST_FIELDS, ["custom_fields", "written_at", *STORAGE_KEYS])
+_FURTHER_TYPE = "MAP<STRING, STRING>"
+_TABLE_SCHEMA = f"{KEYED_PROJECT_SCHEMA}, {FURTHER_FIELDS} {_FURTHER_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -62,7 +75,7 @@ class ProjectStore:
         table = table or workspace.path("keyed_table")
         return cls(
             Versions(spark, snapshot or workspace.path("snapshot")),
-            KeyedTable(spark, table, KEYED_PROJECT_SCHEMA, STORAGE_KEYS),
+            KeyedTable(spark, table, _TABLE_SCHEMA, STORAGE_KEYS),
             objects or workspace.path("objects"),
             workspace,
         )
@@ -81,35 +94,66 @@ class ProjectStore:
             raise ValueError(f"{self.snapshots.location} does not hold a snapshot of projects")
         return snapshot
 
-    def sync(self, archives: DataFrame, as_of: Day | None, label: str | None = None) -> DataFrame:
+    def sync(
+        self,
+        archives: DataFrame,
+        as_of: Day | None,
+        label: str | None = None,
+        all_fields: bool = False,
+    ) -> DataFrame:
+        """Like :meth:`merge`, for the completed projects created in the year up to ``as_of``."""
+        selection = ProjectFilter(DateRange.trailing(as_of), SYNCED_STATUSES)
+        return self.merge(archives, selection, label, all_fields)
+
+    def merge(
+        self,
+        archives: DataFrame,
+        selection: ProjectFilter,
+        label: str | None = None,
+        all_fields: bool = False,
+        with_objects: bool = True,
+    ) -> DataFrame:
         """Merge zips into the copy and return the rows that were upserted, with their ``change``.
 
-        Projects are taken if they are completed and were created in the year up to ``as_of``.
-        The snapshot records where each row came from, so a zip that is synced late, or again,
-        never displaces a newer one. Steps already done under ``label`` are not repeated.
+        The snapshot records where each row came from, so a zip that is merged late, or again,
+        never displaces a newer one. A stream passes only new zips, under a ``label``, and steps
+        already done under it are not repeated. Without a label the workspace keeps the parsed
+        lists: zips seen before are not opened again, but their records are selected from anew.
         """
-        selection = ProjectFilter(DateRange.trailing(as_of), SYNCED_STATUSES)
         stored = self.read_snapshot()
-
-        members = materialize(unzip(archives, text_of=[PROJECT_LIST]))
-        is_list = F.col("path") == PROJECT_LIST
-        records = with_usable_id(scan_records(members.where(is_list), _LIST_FIELDS))
-        files = file_members(members)
-        self.workspace.quarantine.add(records, files, label=label)
-
-        taken = selection.apply(sound(records)).select(*PROJECT_COLUMNS, *ARCHIVED_RECORD_ORDER)
+        kinds = ["synced" if with_objects else "merged", "full_lists" if all_fields else "lists"]
+        log = ArchiveLog(self.workspace.versions("_".join(kinds)))
+        unseen = archives if label else log.unseen(archives)
+        members, is_list = list_members(unseen), F.col("path") == PROJECT_LIST
+        fields = _ALL_LIST_FIELDS if all_fields else _LIST_FIELDS
+        lists = read_members(members.where(is_list))
+        records = materialize(with_usable_id(scan_records(lists, fields)))
+        reports = [records, members]
+        if with_objects:
+            files = file_members(members)
+            winners, clashes = last_per_target(sound(files).where(~is_list))
+            reports = [records, files, clashes]
+        self.workspace.quarantine.add(*reports, label=label)
+
+        listed = sound(records).select(*fields, *ARCHIVED_RECORD_ORDER)
+        taken = selection.apply(listed if label else log.with_earlier(listed))
         snapshot = self.snapshots.write(merge_projects(stored, taken, ARCHIVED_RECORD_ORDER), label)
         upserted = self.push(snapshot, label)
-        self._store_objects(archives, sound(files).where(~is_list), label)
+        if with_objects:
+            self._store_objects(winners, label)
+        if not label:
+            log.add(unseen, listed)
         return upserted
 
     def push(self, snapshot: DataFrame, label: str | None = None) -> DataFrame:
         """Upsert the rows of ``snapshot`` that the keyed table lacks or holds differently."""
-        rows = with_storage_keys(snapshot).select(*STORAGE_KEYS, *PROJECT_COLUMNS)
+        if FURTHER_FIELDS not in snapshot.columns:
+            snapshot = snapshot.withColumn(FURTHER_FIELDS, F.lit(None).cast(_FURTHER_TYPE))
+        rows = with_storage_keys(snapshot).select(*STORAGE_KEYS, *PROJECT_COLUMNS, FURTHER_FIELDS)
         changes = find_changes(rows, self.table.read(), STORAGE_KEYS)
         return self.table.upsert(changes.withColumn("written_at", F.localtimestamp()), label)
 
-    def _store_objects(self, archives: DataFrame, files: DataFrame, label: str | None) -> None:
+    def _store_objects(self, files: DataFrame, label: str | None) -> None:
         # An index of the member behind each object keeps older members, and those already
         # stored, from being written. It is updated last, so the next run retries what failed.
         index = KeyedTable(
@@ -119,12 +163,10 @@ class ProjectStore:
             ["path"],
         )
         member = F.struct(*MEMBER_ORDER)
-        due = (
-            keep_last(files, ["path"], MEMBER_ORDER)
-            .join(index.read().select("path", member.alias("stored")), "path", "left")
-            .where(F.isnull("stored") | (member > F.col("stored")))
-        )
-        index.upsert(require_written(copy_members(archives, due, self.objects)), label)
+        stored = index.read().select(F.col("path").alias("target"), member.alias("stored"))
+        is_due = F.isnull("stored") | (member > F.col("stored"))
+        due = files.join(stored, "target", "left").where(is_due)
+        index.upsert(require_written(copy_members(due, self.objects)), label)
 
 
 def run_sync(
@@ -135,10 +177,12 @@ def run_sync(
     objects: str,
     as_of: Day | None = None,
     work_dir: str | None = None,
+    all_fields: bool = False,
 ) -> DataFrame:
     """Sync the zips in ``landing`` into the given locations and return the upserted rows.
 
     ``landing`` is a folder of zips or a ``.parquet`` table of them. ``as_of`` defaults to today.
     """
     store = ProjectStore.at(Workspace(spark, work_dir), snapshot, table, objects)
-    return store.sync(spread(read_input(spark, "export_archives", landing)), as_of)
+    archives = spread(read_input(spark, "export_archives", landing))
+    return store.sync(archives, as_of, all_fields=all_fields)

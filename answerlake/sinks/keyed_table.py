@@ -74,7 +74,8 @@ class KeyedTable:
         if len(live) > 1:
             rows = self.read()
             # The hash lets a key with very many rows spill over into further files.
-            ordered = rows.orderBy(*self.keys, F.xxhash64(*rows.columns))
+            hashable = (name for name, data_type in rows.dtypes if "map<" not in data_type)
+            ordered = rows.orderBy(*self.keys, F.xxhash64(*hashable))
             self._versions.write(ordered, f"{_COMPACTED}-{live[-1].number}")
 
     @property

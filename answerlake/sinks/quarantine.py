@@ -4,28 +4,13 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from answerlake.operators.problems import sound
+from answerlake.operators.problems import origin_of, sound
 from answerlake.sinks.versions import Versions
 from answerlake.storage import materialize
 
 SCHEMA = "problem STRING, origin STRING, evidence STRING"
 
-# Whichever of these columns a marked row has say where it came from.
-_ORIGIN_COLUMNS = (
-    "request_id",
-    "listing_id",
-    "snapshot_id",
-    "export_id",
-    "archive_id",
-    "folder_id",
-    "member_pos",
-    "path",
-    "file_path",
-    "record_pos",
-    "item_pos",
-)
 _EXAMPLES_IN_ERROR = 5
 
 
@@ -67,7 +52,5 @@ class Quarantine:
 
 
 def _report(marked: DataFrame) -> DataFrame:
-    origin = F.struct(*(column for column in _ORIGIN_COLUMNS if column in marked.columns))
-    return marked.where("problem IS NOT NULL").select(
-        "problem", F.to_json(origin).alias("origin"), "evidence"
-    )
+    found = marked.where("problem IS NOT NULL")
+    return found.select("problem", origin_of(marked).alias("origin"), "evidence")

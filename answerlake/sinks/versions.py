@@ -8,13 +8,14 @@ the owner's retention rules.
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from answerlake.storage import exists, list_names
+from answerlake.storage import exists, list_names, make_file
 
 _FOLDER_NAME = re.compile(r"v(?P<number>[0-9]{8})(-(?P<label>.+))?")
 
@@ -54,7 +55,7 @@ class Versions:
 
     def newest_first(self) -> Iterator[Version]:
         """Walk back through the complete versions, checking only as many as are taken."""
-        return filter(self._is_complete, reversed(self._all()))
+        return filter(self.is_complete, reversed(self.begun()))
 
     def read(self, versions: Sequence[Version], schema: StructType | str) -> DataFrame:
         """Read some versions as one table; none give an empty table with the full schema."""
@@ -71,23 +72,32 @@ class Versions:
         newest = next(self.newest_first(), None)
         return None if newest is None else self._reader().load(newest.location)
 
-    def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def write(
+        self, rows: DataFrame, label: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Add ``rows`` as the next version and return them as stored.
 
         A ``label`` is written at most once. If a complete version has it already, that version is
         returned and ``rows`` is not computed, which makes a replayed micro-batch harmless.
         """
-        versions = self._all()
+        versions = self.begun()
         labelled = (version for version in versions if label and version.label == label)
-        written = next(filter(self._is_complete, labelled), None)
+        written = next(filter(self.is_complete, labelled), None)
         if written is None:
-            number = versions[-1].number + 1 if versions else 1
-            name = f"v{number:08d}-{label}" if label else f"v{number:08d}"
-            written = Version(number, label, f"{self.location}/{name}")
-            rows.write.save(written.location, self.file_format, **_WRITE_OPTIONS)
+            written = self._following(versions, label)
+            writer = rows.write.options(**_WRITE_OPTIONS)
+            writer.save(written.location, self.file_format, partitionBy=partition_by)
         return self.read([written], rows.schema)
 
-    def _all(self) -> list[Version]:
+    @contextmanager
+    def add_files(self) -> Iterator[str]:
+        """Give the folder of the next version, for plain files; it counts once the block ends."""
+        version = self._following(self.begun(), None)
+        yield version.location
+        make_file(self.spark, f"{version.location}/_SUCCESS")
+
+    def begun(self) -> list[Version]:
+        """List all versions, complete or not, oldest first."""
         versions = []
         for name in list_names(self.spark, self.location):
             if match := _FOLDER_NAME.fullmatch(name):
@@ -97,8 +107,14 @@ class Versions:
                 raise ValueError(f"{self.location} is no versioned table: it holds {name!r}")
         return versions
 
-    def _is_complete(self, version: Version) -> bool:
+    def is_complete(self, version: Version) -> bool:
+        """Tell whether a version was written to its end."""
         return exists(self.spark, f"{version.location}/_SUCCESS")
 
+    def _following(self, versions: Sequence[Version], label: str | None) -> Version:
+        number = versions[-1].number + 1 if versions else 1
+        name = f"v{number:08d}-{label}" if label else f"v{number:08d}"
+        return Version(number, label, f"{self.location}/{name}")
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**_READ_OPTIONS)

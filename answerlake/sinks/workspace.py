@@ -1,5 +1,6 @@
 """The folder in which a job keeps everything that it writes."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,22 @@ from answerlake.sinks.quarantine import Quarantine
 from answerlake.sinks.versions import Versions
 from answerlake.storage import fresh_folder
 
+_LOG = logging.getLogger(__name__)
+
 
 class Workspace:
     """A job's tables, objects, stream progress and quarantine.
 
     Without a ``location`` the job starts from nothing, in a new folder under
-    ``spark.checkpoint.dir``. Given the location of an earlier run, it carries on from there.
+    ``spark.checkpoint.dir``, which is logged. Given the location of an earlier run, it carries on
+    from there.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, strict: bool = False):
         self.spark = spark
         self.location = fresh_folder(spark, "job") if location is None else str(location)
         self.quarantine = Quarantine(spark, self.path("quarantine"), strict)
+        _LOG.info("work folder: %s", self.location)
 
     def path(self, name: str) -> str:
         """Return the location of one of the job's outputs."""

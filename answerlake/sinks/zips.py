@@ -1,51 +1,67 @@
 """Write new exports as zips that hold a part of the landed ones."""
 
-import io
 import shutil
 import zipfile
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from answerlake.file_tasks import column_ddl, map_files
+from answerlake.file_tasks import column_ddl, map_files, share_out
 from answerlake.functions.paths import PROJECT_LIST
 from answerlake.sinks.objects import open_object, open_target
-from answerlake.sources.folders import read_landed
-from answerlake.storage import materialize
+from answerlake.sinks.versions import Versions
+from answerlake.sources.archives import open_zip
+from answerlake.storage import TaskFolder, materialize
 
 
-def write_zips(archives: DataFrame, manifests: DataFrame, location: str) -> DataFrame:
-    """Write one zip per manifest into ``location``, and return the new zips as read from there.
+def write_zips(records: DataFrame, members: DataFrame, location: str) -> DataFrame:
+    """Write one zip per ``archive_id`` into a new version folder of ``location``.
 
-    A manifest names its source by ``archive_id`` and has the text of the new ``project_list`` and
-    the ``positions`` of the members to carry over. Members are streamed from zip to zip with
-    their bytes unchanged. The result has the source's ``archive_id``, ``file_name`` and
-    ``content``.
+    A zip's project list is its ``records`` (``record_pos``, ``json``), in order. Its ``members``
+    are streamed from the source zip with their bytes unchanged. Both pass through the task row by
+    row, so neither is ever gathered. The result names the new zips for ``list_members``.
     """
-    folder = open_target(archives, location)
-
-    def write_all(rows: Iterator[dict]) -> Iterator[dict]:
-        filesystem, top = folder.open()
-        for row in rows:
-            name = f"{str(row['archive_id']).removesuffix('.zip')}.zip"
-            with open_object(filesystem, top, name) as file:
-                _repack(row["content"], row["project_list"], row["positions"], file)
-            yield {"archive_id": row["archive_id"], "file_name": name}
-
-    rows = archives.select("archive_id", "content").join(manifests, "archive_id")
-    schema = f"{column_ddl(archives, 'archive_id')}, file_name STRING"
-    written = materialize(map_files(rows, write_all, schema))
-    files = read_landed(archives.sparkSession, location, "*.zip", "landed_id")
-    return files.join(written, "file_name").select("archive_id", "file_name", "content")
-
-
-def _repack(content: bytes, project_list: str, positions: Sequence[int], file: BinaryIO) -> None:
-    source = zipfile.ZipFile(io.BytesIO(content))
-    entries = source.infolist()
-    with zipfile.ZipFile(file, "w") as target:
-        target.writestr(zipfile.ZipInfo(PROJECT_LIST), project_list, zipfile.ZIP_DEFLATED)
-        for entry in (entries[position] for position in positions):
+    carried = members.select("archive_id", "location", "member_pos", "n_bytes")
+    listed = records.select("archive_id", "record_pos", "json", F.length("json").alias("n_bytes"))
+    rows = materialize(listed.unionByName(carried, allowMissingColumns=True))
+    dealt = share_out(rows, "archive_id")
+    ordered = dealt.sortWithinPartitions("archive_id", "member_pos", "record_pos")
+    schema = f"{column_ddl(rows, 'archive_id')}, location STRING, n_bytes BIGINT"
+    with Versions(rows.sparkSession, location).add_files() as version:
+        folder = open_target(rows, version)
+        return materialize(map_files(ordered, lambda rows: _write_all(rows, folder), schema))
+
+
+def _write_all(rows: Iterator[dict], folder: TaskFolder) -> Iterator[dict]:
+    filesystem, top = folder.open()
+    for archive_id, contents in groupby(rows, itemgetter("archive_id")):
+        name = f"{str(archive_id).removesuffix('.zip')}.zip"
+        with open_object(filesystem, top, name) as file:
+            with zipfile.ZipFile(file, "w") as target:
+                for source, of_source in groupby(contents, itemgetter("location")):
+                    if source is None:
+                        _write_list(target, of_source)
+                    else:
+                        _carry_over(target, source, of_source)
+            n_bytes = file.tell()
+        yield {"archive_id": archive_id, "location": folder.location_of(name), "n_bytes": n_bytes}
+
+
+def _write_list(target: zipfile.ZipFile, records: Iterator[dict]) -> None:
+    entry = zipfile.ZipInfo(PROJECT_LIST)
+    entry.compress_type = zipfile.ZIP_DEFLATED
+    with target.open(entry, "w", force_zip64=True) as writer:
+        for position, record in enumerate(records):
+            writer.write((b"," if position else b"[") + record["json"].encode())
+        writer.write(b"]")
+
+
+def _carry_over(target: zipfile.ZipFile, location: str, members: Iterator[dict]) -> None:
+    with open_zip(location) as source:
+        for entry in (source.infolist()[member["member_pos"]] for member in members):
             copy = zipfile.ZipInfo(entry.filename, entry.date_time)
             copy.compress_type, copy.file_size = entry.compress_type, entry.file_size
             with source.open(entry) as reader, target.open(copy, "w") as writer:

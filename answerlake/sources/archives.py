@@ -1,95 +1,283 @@
-"""Open zipped exports, many at a time, without extracting them to disk."""
+"""Open zipped exports, many at a time, without extracting them to disk.
+
+:func:`list_members` gives a narrow row per member, with the *location* of its zip. Jobs filter,
+join and rank those rows, and only then do tasks open the zips by location and read what was
+chosen. So no shuffle carries a zip's bytes. A large zip is cut into *parts*, ranges of members
+that go to different tasks, and a large JSON member into *pieces*. Neither has a size limit.
+
+These session settings apply:
+
+* ``spark.answerlake.zip.partBytes``: the unpacked bytes of a part (64 MiB);
+* ``spark.answerlake.zip.pieceBytes``: the text of a piece (8 MiB);
+* ``spark.answerlake.zip.detectEncoding``: whether JSON members may have a byte-order mark or be
+  in UTF-16 or UTF-32 (false).
+"""
 
 import hashlib
 import io
+import json
+import uuid
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerlake.file_tasks import column_ddl, map_files
-from answerlake.functions.paths import is_file, is_unsafe
+from answerlake.file_tasks import column_ddl, map_files, share_out
+from answerlake.functions.paths import is_file, is_unsafe, target_of
+from answerlake.model import MEMBER_ORDER
 from answerlake.operators.problems import mark
+from answerlake.operators.skew import skew_join
+from answerlake.sources.json_pieces import pieces, record_texts
+from answerlake.storage import materialize, open_file, staging_folder
+
+# The columns by which a task finds a member.
+MEMBER_ADDRESS = (*MEMBER_ORDER, "path", "location", "part", "n_bytes")
 
-_MEMBER_SCHEMA = (
-    "member_pos INT, path STRING, is_last BOOLEAN, n_bytes BIGINT, sha256 STRING, "
-    "content BINARY, problem STRING, evidence STRING"
+_ENTRY_SCHEMA = (
+    "member_pos INT, path STRING, location STRING, part INT, n_bytes BIGINT, is_last BOOLEAN"
 )
+_CHECK_SCHEMA = "sha256 STRING, problem STRING, evidence STRING"
+_DEFAULT_SETTINGS = {"partBytes": 64 << 20, "pieceBytes": 8 << 20, "detectEncoding": False}
+_READ_BYTES = 256 << 10
 
-# Spark and Arrow cannot hold a value of 2 GiB, batch included.
-_LARGEST_VALUE = 2_000_000_000
 
+class StorageError(Exception):
+    """The storage failed while a zip was read. That says nothing about the zip."""
 
-def unzip(archives: DataFrame, text_of: Sequence[str] = ()) -> DataFrame:
-    """Return one row per entry of each zip in ``archives`` (``archive_id``, ``content``).
 
-    ``member_pos`` is the entry's position in the zip's directory, and ``is_last`` is false if a
-    later entry has the same path. ``n_bytes`` and ``sha256`` describe the unpacked bytes.
+def list_members(archives: DataFrame, with_digests: bool = False) -> DataFrame:
+    """Return a stored table with the ``MEMBER_ADDRESS`` of each entry of each zip.
 
-    Only members whose path ends in one of ``text_of`` leave the task with their text as
-    ``content``, so large documents are never copied into Spark. Bytes that are not UTF-8, or too
-    many for one value, give null there and so count as an unreadable file.
+    ``archives`` has ``archive_id`` and either a ``location`` and ``n_bytes``, or the zip as
+    ``content``, which is then written once to the shared folder. ``member_pos`` is the position
+    in the zip's directory, and ``is_last`` is false if a later entry has the same path.
+    ``with_digests`` fills in ``sha256``.
 
     A zip is valid if it and all its members can be read. An invalid one gives a single row, with
-    the problem 'invalid_zip'.
+    the problem 'invalid_zip'. The task that lists a zip checks its first part, and other tasks
+    check the rest.
     """
-    endings = tuple(text_of)
+    part_bytes = _setting(archives, "partBytes")
 
-    def open_all(rows: Iterator[dict]) -> Iterator[dict]:
+    def describe(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            for member in _members(row["content"], endings):
-                yield {"archive_id": row["archive_id"], **member}
+            for entry in _or_invalid(lambda: _describe(row["location"], part_bytes, with_digests)):
+                yield {"archive_id": row["archive_id"], **entry}
 
-    members = map_files(
-        archives.select("archive_id", "content"),
-        open_all,
-        f"{column_ddl(archives, 'archive_id')}, {_MEMBER_SCHEMA}",
-    )
-    return members.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+    def check(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, _row: dict) -> list[dict]:
+        return _or_invalid(lambda: [{"sha256": _read_through(archive, entry, with_digests)}])
 
+    schema = f"{column_ddl(archives, 'archive_id')}, {_ENTRY_SCHEMA}, {_CHECK_SCHEMA}"
+    members = materialize(map_files(_located(archives), describe, schema))
+    unchecked = members.where("part > 0").drop("sha256", "problem", "evidence")
+    if unchecked.isEmpty():
+        return members
+    checked = materialize(map_members(unchecked, check, _CHECK_SCHEMA))
+    failed = checked.where("problem IS NOT NULL").groupBy("archive_id", "problem")
+    invalid = failed.agg(F.min_by("evidence", "member_pos").alias("evidence"))
+    entries = members.where("part IS NULL OR part = 0").unionByName(checked)
+    valid = skew_join(entries, invalid, ["archive_id"], "left_anti")
+    return materialize(valid.unionByName(invalid, allowMissingColumns=True))
 
-def members_where(members: DataFrame, condition: Column) -> DataFrame:
-    """Select members to be parsed, together with the rows that stand for invalid zips."""
-    return members.where(condition | F.isnotnull("problem")).select(
-        "archive_id", "member_pos", "path", "content", "problem", "evidence"
-    )
+
+def read_members(members: DataFrame) -> DataFrame:
+    """Load JSON members as ``archive_id``, ``member_pos``, ``path`` and the text ``content``.
+
+    A large member comes as several rows, each an array of some of its records; ``first_record``
+    is the position of the first. Bytes that cannot be decoded, and a large member that is not an
+    array of objects, give a single row with null content, which counts as an unreadable file.
+    """
+    piece_bytes, detect = _setting(members, "pieceBytes"), _setting(members, "detectEncoding")
+
+    def load(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, _row: dict) -> Iterator[dict]:
+        def text() -> io.TextIOWrapper:
+            member = archive.open(entry)
+            encoding = json.detect_encoding(member.peek(4)) if detect else "utf-8"
+            return io.TextIOWrapper(member, encoding, newline="")
+
+        try:
+            if entry.file_size <= piece_bytes:
+                found = [(0, text().read())]
+            else:
+                # A fault at the very end makes all of it unreadable, so it is read through first.
+                deque(record_texts(text(), piece_bytes), maxlen=0)
+                found = pieces(record_texts(text(), piece_bytes), piece_bytes)
+        except (ValueError, RecursionError):
+            found = [(0, None)]
+        return ({"first_record": first, "content": content} for first, content in found)
+
+    loaded = map_members(members.select(*MEMBER_ADDRESS), load, "first_record INT, content STRING")
+    return loaded.select(*MEMBER_ORDER, "path", "first_record", "content")
+
+
+def map_members(
+    members: DataFrame,
+    function: Callable[[zipfile.ZipFile, zipfile.ZipInfo, dict], Iterable[dict]],
+    added: str,
+) -> DataFrame:
+    """Extend each member's row by each dict of ``function(archive, entry, row)``.
+
+    ``added`` declares the new columns. The members of one part are handled by one task.
+    """
+
+    def visit(rows: Iterator[dict]) -> Iterator[dict]:
+        for location, of_archive in groupby(rows, itemgetter("location")):
+            with open_zip(location) as archive:
+                for row in of_archive:
+                    for result in function(archive, archive.infolist()[row["member_pos"]], row):
+                        yield {**row, **result}
+
+    dealt = share_out(members, "archive_id", "part").sortWithinPartitions(*MEMBER_ORDER)
+    kept = (column_ddl(members, name) for name in members.columns)
+    return map_files(dealt, visit, ", ".join([*kept, added]))
 
 
 def file_members(members: DataFrame) -> DataFrame:
     """Select members to be written as files, with the rows that stand for invalid zips.
 
-    Folder entries are left out, and paths that could leave a folder are marked 'unsafe_path'.
+    ``target`` is the file that a path names. Folder entries are left out, and paths that could
+    leave a folder, or name the folder itself, are marked 'unsafe_path'.
     """
     path = F.col("path")
-    files = members.where(is_file(path) | F.isnotnull("problem")).drop("content")
-    return mark(files, is_unsafe(path), "unsafe_path")
+    files = members.where(is_file(path) | F.isnotnull("problem"))
+    named = files.withColumn("target", target_of(path))
+    return mark(named, is_unsafe(path) | (F.col("target") == ""), "unsafe_path")
+
+
+def choose_archives(archives: DataFrame, ids: DataFrame) -> DataFrame:
+    """Return the zips whose ``archive_id`` is in ``ids``, without joining on their bytes.
+
+    Of a table of zips only the range of those ids is read.
+    """
+    if "content" in archives.columns:
+        low, high = ids.agg(F.min("archive_id"), F.max("archive_id")).first()
+        archives = materialize(_located(archives.where(F.col("archive_id").between(low, high))))
+    return archives.join(ids, "archive_id", "left_semi")
+
+
+def archive_digests(archives: DataFrame) -> DataFrame:
+    """Return ``archive_id`` and the ``digest`` of each zip's own bytes."""
+    if "content" in archives.columns:
+        return archives.select("archive_id", F.sha2("content", 256).alias("digest"))
+
+    def digest(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            with open_file(row["location"]) as file:
+                yield {**row, "digest": hashlib.file_digest(file, "sha256").hexdigest()}
+
+    schema = f"{column_ddl(archives, 'archive_id')}, digest STRING"
+    return map_files(_located(archives), digest, schema)
 
 
-def _members(content: bytes, endings: tuple[str, ...]) -> Iterator[dict]:
-    # Every member is checked before the first is given out. Damaged bytes surface as almost any
-    # exception of the zip reader or of its codecs.
+@contextmanager
+def open_zip(location: str) -> Iterator[zipfile.ZipFile]:
+    """Open a zip in a task. Only its directory and the members that are asked for are read."""
+    with _storage_errors():
+        file = open_file(location)
+    with file:
+        yield zipfile.ZipFile(io.BufferedReader(_StoredBytes(file), _READ_BYTES))
+
+
+class _StoredBytes(io.RawIOBase):
+    """A file whose read failures cannot be mistaken for the errors of a damaged zip."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("seek before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        n_bytes = min(len(buffer), self._size - self._position)
+        with _storage_errors():
+            data = self._file.read_at(n_bytes, self._position) if n_bytes > 0 else b""
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+@contextmanager
+def _storage_errors() -> Iterator[None]:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = archive.infolist()
-        digests = [_digest(archive, entry) for entry in entries]
-    except MemoryError:
+        yield
+    except OSError as error:
+        raise StorageError(str(error)) from error
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    given = rows.sparkSession.conf.get(f"spark.answerlake.zip.{name}", None)
+    return _DEFAULT_SETTINGS[name] if given is None else json.loads(given)
+
+
+def _located(archives: DataFrame) -> DataFrame:
+    """Return ``archive_id``, ``location`` and ``n_bytes``, ready to be opened by many tasks."""
+    if "content" not in archives.columns:
+        return share_out(archives.select("archive_id", "location", "n_bytes"), "archive_id")
+    folder = staging_folder(archives.sparkSession)
+
+    def store(rows: Iterator[dict]) -> Iterator[dict]:
+        filesystem, top = folder.open()
+        for row in rows:
+            name = uuid.uuid4().hex
+            with filesystem.open_output_stream(f"{top}/{name}") as file:
+                n_bytes = file.write(row.pop("content"))
+            yield {**row, "location": folder.location_of(name), "n_bytes": n_bytes}
+
+    schema = f"{column_ddl(archives, 'archive_id')}, location STRING, n_bytes BIGINT"
+    return map_files(archives.select("archive_id", "content"), store, schema)
+
+
+def _describe(location: str, part_bytes: int, with_digests: bool) -> list[dict]:
+    rows, n_before = [], 0
+    with open_zip(location) as archive:
+        for position, entry in enumerate(archive.infolist()):
+            part = n_before // part_bytes
+            n_before += entry.file_size
+            rows.append(
+                {
+                    "member_pos": position,
+                    "path": entry.filename,
+                    "location": location,
+                    "part": part,
+                    "n_bytes": entry.file_size,
+                    "is_last": archive.getinfo(entry.filename) is entry,
+                    "sha256": None if part else _read_through(archive, entry, with_digests),
+                }
+            )
+    return rows
+
+
+def _read_through(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, digested: bool) -> str | None:
+    """Unpack a member to its end, which checks it."""
+    with archive.open(entry) as member:
+        if digested:
+            return hashlib.file_digest(member, "sha256").hexdigest()
+        while member.read(_READ_BYTES):
+            pass
+    return None
+
+
+def _or_invalid(read: Callable[[], list[dict]]) -> list[dict]:
+    # Damaged bytes surface as almost any exception of the zip reader or of its codecs.
+    try:
+        return read()
+    except (MemoryError, StorageError):
         raise
     except Exception as error:
-        yield {"problem": "invalid_zip", "evidence": repr(error)}
-        return
-    for position, (entry, digest) in enumerate(zip(entries, digests)):
-        is_text = entry.filename.endswith(endings) and entry.file_size <= _LARGEST_VALUE
-        yield {
-            "member_pos": position,
-            "path": entry.filename,
-            "is_last": archive.getinfo(entry.filename) is entry,
-            "n_bytes": entry.file_size,
-            "sha256": digest,
-            "content": archive.read(entry) if is_text else None,
-        }
-
-
-def _digest(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> str:
-    with archive.open(entry) as member:
-        return hashlib.file_digest(member, "sha256").hexdigest()
+        return [{"problem": "invalid_zip", "evidence": repr(error)}]

@@ -1,4 +1,9 @@
-"""Read whole files from landing folders and from folder trees."""
+"""List the files of landing folders and folder trees, and load those that a job then chooses.
+
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, all of which
+occur in exports, so tasks list the folders themselves. A listing is a stored table in which each
+file has a ``location`` and ``n_bytes``; no file is opened to make it.
+"""
 
 from collections.abc import Iterator
 
@@ -6,84 +11,100 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerlake.file_tasks import map_files
-from answerlake.storage import TaskFolder
+from answerlake.file_tasks import column_ddl, map_files, share_out
+from answerlake.storage import TaskFolder, materialize, open_file
 
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-_ENTRY_SCHEMA = "path STRING, is_folder BOOLEAN, modified_at TIMESTAMP_NTZ"
+_ENTRY_SCHEMA = (
+    "path STRING, is_folder BOOLEAN, location STRING, modified_at TIMESTAMP, n_bytes BIGINT"
+)
 
 
-def as_landed(binary_files: DataFrame, id_column: str) -> DataFrame:
-    """Turn a batch or stream of Spark's ``binaryFile`` rows into landed files.
+def as_landed(files: DataFrame, id_column: str) -> DataFrame:
+    """Identify a batch or stream of files that have ``location``, ``modified_at`` and ``n_bytes``.
 
-    The result has ``id_column``, ``file_name``, ``landed_at`` and ``content``. The id is text
-    that sorts by modification time and then by name, so it says which of two files landed later
-    and stays the same from run to run without anyone numbering the files.
+    ``id_column`` is text that sorts by modification time and then by name, so it says which of two
+    files landed later and stays the same from run to run without anyone numbering the files.
     """
-    name = F.substring_index("path", "/", -1)
-    return binary_files.select(
-        F.format_string("%013d-%s", F.unix_millis("modificationTime"), name).alias(id_column),
+    name = F.substring_index("location", "/", -1)
+    return files.select(
+        F.format_string("%013d-%s", F.unix_millis("modified_at"), name).alias(id_column),
         name.alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        "content",
+        F.col("modified_at").cast("timestamp_ntz").alias("landed_at"),
+        "location",
+        "n_bytes",
     )
 
 
-def read_landed(spark: SparkSession, folder: str, pattern: str, id_column: str) -> DataFrame:
-    """Read the files of one landing folder whose names match the glob ``pattern``.
+def list_landed(spark: SparkSession, folder: str, ending: str, id_column: str) -> DataFrame:
+    """List the files directly in a landing folder whose names have an ``ending``.
 
-    As with any of Spark's file sources, a file is not seen while it has no bytes or while its name
-    starts with ``_`` or ``.``, which is how a download in progress should be named.
+    A download in progress should therefore have another ending.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return as_landed(files, id_column)
+    entries = _descend(_top(spark), TaskFolder.of(spark, folder), recursive=False)
+    files = entries.where(~F.col("is_folder") & F.col("path").endswith(ending))
+    return materialize(as_landed(files, id_column))
 
 
-def read_tree(spark: SparkSession, root: str, ending: str = "") -> DataFrame:
-    """Read every file below ``root`` whose path ends in ``ending``.
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """List every file below ``root`` with its relative ``path`` and ``modified_at``.
 
-    The result has ``path`` (relative to ``root``), ``modified_at`` and ``content`` as bytes.
-    Spark's file sources pass over empty files and names that start with ``_`` or ``.``, all of
-    which occur in exports, so tasks walk the tree themselves. The first two levels (exports and
-    their projects) are spread over the cluster before they are descended, and so are the files
-    before they are read.
+    The first two levels (exports and their projects) are spread over the cluster before they are
+    descended.
     """
     folder = TaskFolder.of(spark, root)
-    n_tasks = spark.sparkContext.defaultParallelism
-    entries = spark.sql("SELECT '' AS path, true AS is_folder")
-    for recursive in (False, False, True):
-        entries = _descend(entries, folder, ending, recursive).repartition(n_tasks, "path")
+    entries = _descend(_top(spark), folder, recursive=False)
+    for recursive in (False, True):
+        spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+        entries = _descend(spread, folder, recursive)
+    return materialize(entries.drop("is_folder"))
+
+
+def list_export_folders(spark: SparkSession, root: str) -> DataFrame:
+    """List extracted exports, one per folder of ``root``, by ``folder_id`` and ``path`` within.
+
+    Files that lie directly in ``root`` belong to no export and are left out.
+    """
+    parts = F.split("path", "/", 2)
+    files = list_tree(spark, root).where(F.col("path").contains("/"))
+    return files.select(parts[0].alias("folder_id"), "*").withColumn("path", parts[1])
+
+
+def load_bytes(files: DataFrame) -> DataFrame:
+    """Replace the ``location`` and ``n_bytes`` of listed files by their ``content``."""
 
     def load(rows: Iterator[dict]) -> Iterator[dict]:
-        filesystem, top = folder.open()
         for row in rows:
-            with filesystem.open_input_file(f"{top}/{row['path']}") as file:
+            with open_file(row["location"]) as file:
                 yield {**row, "content": file.read()}
 
-    return map_files(entries, load, "path STRING, modified_at TIMESTAMP_NTZ, content BINARY")
+    kept = [column_ddl(files, name) for name in files.drop("location", "n_bytes").columns]
+    return map_files(share_out(files, "location"), load, ", ".join([*kept, "content BINARY"]))
+
+
+def load_text(files: DataFrame) -> DataFrame:
+    """Like :func:`load_bytes`, as text. Rows of a table, which have their content, keep it."""
+    if "content" in files.columns:
+        return files.drop("n_bytes")
+    return load_bytes(files).withColumn("content", F.col("content").cast("string"))
+
+
+def read_tree(spark: SparkSession, root: str, ending: str = "") -> DataFrame:
+    """Read the bytes of every file below ``root`` whose path has an ``ending``."""
+    return load_bytes(list_tree(spark, root).where(F.col("path").endswith(ending)))
 
 
 def read_export_folders(spark: SparkSession, root: str, ending: str = "") -> DataFrame:
-    """Read extracted exports, one per folder of ``root``, as unparsed text.
+    """Read the files of extracted exports whose paths have an ``ending``, as unparsed text."""
+    return load_text(list_export_folders(spark, root).where(F.col("path").endswith(ending)))
 
-    The result has ``folder_id`` (the folder's name), ``path`` within the folder, ``modified_at``
-    and ``content``. Files that lie directly in ``root`` belong to no export and are left out.
-    """
-    parts = F.split("path", "/", 2)
-    return (
-        read_tree(spark, root, ending)
-        .where(F.col("path").contains("/"))
-        .select(
-            parts[0].alias("folder_id"),
-            parts[1].alias("path"),
-            "modified_at",
-            F.col("content").cast("string").alias("content"),
-        )
-    )
+
+def _top(spark: SparkSession) -> DataFrame:
+    return spark.sql("SELECT '' AS path, true AS is_folder")
 
 
-def _descend(entries: DataFrame, folder: TaskFolder, ending: str, recursive: bool) -> DataFrame:
+def _descend(entries: DataFrame, folder: TaskFolder, recursive: bool) -> DataFrame:
     def list_folders(rows: Iterator[dict]) -> Iterator[dict]:
         filesystem, top = folder.open()
         for row in rows:
@@ -93,8 +114,14 @@ def _descend(entries: DataFrame, folder: TaskFolder, ending: str, recursive: boo
             selector = arrow_fs.FileSelector(f"{top}/{row['path']}", recursive=recursive)
             for info in filesystem.get_file_info(selector):
                 is_folder = info.type == arrow_fs.FileType.Directory
-                if (is_folder and not recursive) or (info.is_file and info.path.endswith(ending)):
+                if info.is_file or (is_folder and not recursive):
                     path = info.path[len(top) + 1 :]
-                    yield {"path": path, "is_folder": is_folder, "modified_at": info.mtime}
+                    yield {
+                        "path": path,
+                        "is_folder": is_folder,
+                        "location": folder.location_of(path),
+                        "modified_at": info.mtime,
+                        "n_bytes": info.size,
+                    }
 
     return map_files(entries, list_folders, _ENTRY_SCHEMA)

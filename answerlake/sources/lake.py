@@ -13,6 +13,7 @@ ids, so they take either.
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from answerlake.model import INPUT_SCHEMAS
 from answerlake.sources.folders import (
     BINARY_FILE_SCHEMA,
     as_landed,
-    read_export_folders,
-    read_landed,
+    list_export_folders,
+    list_landed,
+    load_text,
 )
 from answerlake.storage import exists
 
@@ -40,23 +42,27 @@ _MAY_BE_LANDED = {"export_archives", "export_files", *_DOCUMENT_COLUMNS}
 
 
 def read_input(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read the input ``name`` from a ``.parquet`` table, or else from a landing folder."""
+    """Read the input ``name`` from a ``.parquet`` table, or else from a landing folder.
+
+    Landed zips and extracted files are only listed, with ``location`` in place of ``content``.
+    """
     if _is_table(name, location):
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
     if name == "export_archives":
-        return read_landed(spark, location, "*.zip", "archive_id")
+        return list_landed(spark, location, ".zip", "archive_id")
     if name == "export_files":
-        return read_export_folders(spark, location)
-    documents = read_landed(spark, location, "*.json", "id")
-    return documents.select("id", "landed_at", F.col("content").cast("string")).toDF(
-        *_DOCUMENT_COLUMNS[name]
-    )
+        return list_export_folders(spark, location)
+    documents = load_text(list_landed(spark, location, ".json", "id"))
+    return documents.select("id", "landed_at", "content").toDF(*_DOCUMENT_COLUMNS[name])
 
 
 def stream_input(
     spark: SparkSession, name: str, location: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream the files of a ``.parquet`` table, or the zips of a landing folder, as they arrive."""
+    """Stream the files of a ``.parquet`` table, or the zips of a landing folder, as they arrive.
+
+    Spark's file streams do not see a file while it is empty or its name starts with ``_`` or ``.``.
+    """
     reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
     # By default a file is ignored once it is a week older than the newest one; late files count.
     reader = reader.option("maxFileAge", "36500d")
@@ -67,7 +73,8 @@ def stream_input(
     if name != "export_archives":
         raise ValueError(f"{name} can be streamed only from a Parquet table")
     zips = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.zip")
-    return as_landed(zips.load(location), "archive_id")
+    files = zips.load(location).drop("content").toDF("location", "modified_at", "n_bytes")
+    return as_landed(files, "archive_id")
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -101,21 +108,24 @@ class Lake:
         """Read the landed zips, spread over all cores."""
         return spread(self.read("export_archives"))
 
-    def files(self, ending: str = "") -> DataFrame:
-        """Read ``folder_id``, ``path`` and ``content`` of the extracted files with an ending.
+    @cached_property
+    def listed_files(self) -> DataFrame:
+        """The extracted files by ``folder_id``, ``path`` and ``n_bytes``, for ``load_text``.
 
-        In a folder tree, no other file is opened.
+        A folder tree is walked once, and no file is opened until it is loaded.
         """
-        location = self.locate("export_files")
-        if _is_table("export_files", location):
-            files = spread(self.read("export_files")).where(F.col("path").endswith(ending))
-        else:
-            files = read_export_folders(self.spark, location, ending)
-        return files.select("folder_id", "path", "content")
+        files = self.read("export_files").drop("modified_at")
+        if "content" not in files.columns:
+            return files
+        return spread(files).withColumn("n_bytes", F.octet_length("content").cast("bigint"))
+
+    def files(self, ending: str = "") -> DataFrame:
+        """Read ``folder_id``, ``path`` and ``content`` of the extracted files with an ending."""
+        return load_text(self.listed_files.where(F.col("path").endswith(ending)))
 
     def project_lists(self) -> DataFrame:
         """Read the project list of each extracted export, like :meth:`files`."""
-        return self.files(PROJECT_LIST).where(F.col("path") == PROJECT_LIST)
+        return load_text(self.listed_files.where(F.col("path") == PROJECT_LIST))
 
     def stream(self, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """Read an input as a stream."""

@@ -3,10 +3,10 @@
 A file is *readable* if it is one well-formed array of objects. Files arrive as rows that hold
 their text in ``content``, wherever they came from, and are parsed in the JVM. Records keep their
 position in the file, which Spark's JSON source does not expose and on which "the last one wins"
-depends.
+depends. A row with ``first_record`` is a piece of a file, whose positions count on from there.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,38 +21,84 @@ from answerlake.functions.json_values import (
     bind,
     parse_enclosed,
     parse_exactly,
+    parse_value,
     scalar_text,
 )
+from answerlake.model import FURTHER_FIELDS
 from answerlake.operators.problems import mark
 
+_UNTYPED = "MAP<STRING, VARIANT>"
+
 
 @dataclass(frozen=True)
 class Field:
-    """How a JSON field is parsed, and how the parsed value becomes a column."""
+    """How a JSON field is parsed, and how the parsed value becomes a column.
+
+    ``reorder`` is for values in which the order of keys counts. Given such a value with sorted
+    keys, and its JSON text, it restores the written order.
+    """
 
     parsed_as: str
     convert: Callable[[Column], Column]
+    reorder: Callable[[Column, Column], Column] | None = None
 
 
 Fields = Mapping[str, Field]
 
+
+def _in_written_order(grid: Column, written: Column) -> Column:
+    keys = F.json_object_keys(written)
+    reordered = F.map_from_arrays(keys, F.transform(keys, lambda key: grid[key]))
+    return F.when(F.isnotnull(grid), reordered)
+
+
 ID = Field("VARIANT", lambda value: as_id(scalar_text(value)))
 TEXT = Field("VARIANT", scalar_text)
 NESTED_TEXT = Field("VARIANT", as_text)
 TIME = Field("VARIANT", lambda value: as_time(scalar_text(value)))
 JSON = Field("VARIANT", F.to_json)
-GRID = Field(GRID_LAYOUT, F.to_json)
+GRID = Field(GRID_LAYOUT, F.to_json, _in_written_order)
 ELEMENTS = Field("VARIANT", as_list)
 
 
 def nested(fields: Fields) -> Field:
     """Declare an array of objects that have ``fields``."""
+    ordered = {name: field for name, field in fields.items() if field.reorder}
+
+    def reorder_item(item: Column, written: Column) -> Column:
+        restored = item
+        for name, field in ordered.items():
+            text = F.get_json_object(written, f"$.{name}")
+            restored = restored.withField(name, field.reorder(item[name], text))
+        return restored
+
+    def reorder(items: Column, written: Column) -> Column:
+        texts = parse_exactly(written, "ARRAY<STRING>")
+        return F.zip_with(items, texts, reorder_item)
+
     return Field(
         _layout(fields),
         lambda items: F.transform(items, lambda item: F.struct(*convert(item, fields))),
+        reorder if ordered else None,
     )
 
 
+def with_further(fields: Fields, left_out: Iterable[str] = ()) -> Fields:
+    """Extend a schema by ``further_fields``: a record's other fields, as a map of texts.
+
+    The map is sorted by name and has no null values. It is null if it would be empty.
+    """
+    known = [*fields, *left_out]
+
+    def others(record: Column) -> Column:
+        unknown = F.map_filter(record, lambda name, _: ~name.isin(known))
+        texts = F.map_entries(F.transform_values(unknown, lambda _, value: as_text(value)))
+        given = F.sort_array(F.filter(texts, lambda entry: F.isnotnull(entry["value"])))
+        return bind(given, lambda entries: F.when(F.size(entries) > 0, F.map_from_entries(entries)))
+
+    return {**fields, FURTHER_FIELDS: Field(_UNTYPED, others)}
+
+
 def only(fields: Fields, *names: str) -> Fields:
     """Narrow a schema; the parser skips every field that is not declared."""
     return {name: fields[name] for name in names}
@@ -64,7 +110,8 @@ def convert(record: Column, fields: Fields) -> list[Column]:
 
 
 def _layout(fields: Fields) -> str:
-    members = ", ".join(f"`{name}`: {field.parsed_as}" for name, field in fields.items())
+    declared = (name for name in fields if name != FURTHER_FIELDS)
+    members = ", ".join(f"`{name}`: {fields[name].parsed_as}" for name in declared)
     return f"ARRAY<STRUCT<{members}>>"
 
 
@@ -104,6 +151,7 @@ RESPONSE_FIELDS = {
 # Response records in which any answer field may sit on the record or on its items.
 LOOSE_RESPONSE_FIELDS = {
     **_QUESTION_FIELDS,
+    "updated_at": TIME,
     **_ITEM_FIELDS,
     "response": nested({**_QUESTION_FIELDS, **_ITEM_FIELDS}),
 }
@@ -116,7 +164,7 @@ def count_records(text: Column) -> Column:
 
 def untyped_records(text: Column) -> Column:
     """Parse a file into one map per record, with all its fields in their written order."""
-    return _objects(text, "MAP<STRING, VARIANT>")
+    return _objects(text, _UNTYPED)
 
 
 def parse_records(text: Column, fields: Fields) -> Column:
@@ -127,13 +175,16 @@ def parse_records(text: Column, fields: Fields) -> Column:
     """
 
     def accept(parsed: Column) -> Column:
-        records = parsed["body"]
-        fits = parsed["closed"] & F.isnull(parsed["error"]) & F.forall(records, F.isnotnull)
-        return F.when(fits, records).when(
-            F.isnotnull(count_records(text)), _with_odd_items(text, records, fields)
-        )
+        fits = parsed["fits"] & F.forall(parsed["body"], F.isnotnull)
+        is_readable = F.isnotnull(count_records(text))
+        return F.when(fits, parsed["body"]).when(is_readable, _parse_leniently(text, fields))
 
-    return bind(parse_enclosed(text, _layout(fields)), accept)
+    records = bind(parse_enclosed(text, _layout(fields)), accept)
+    if FURTHER_FIELDS not in fields:
+        return records
+    return F.zip_with(
+        records, untyped_records(text), lambda typed, whole: typed.withField(FURTHER_FIELDS, whole)
+    )
 
 
 def read_records(files: DataFrame, fields: Fields, keep_empty: bool = False) -> DataFrame:
@@ -145,9 +196,7 @@ def read_records(files: DataFrame, fields: Fields, keep_empty: bool = False) ->
     kept = [column for column in files.columns if column != "content"]
     explode = F.posexplode_outer if keep_empty else F.posexplode
     records = explode(parse_records(F.col("content"), fields)).alias("record_pos", "record")
-    return files.select(*kept, records).select(
-        *kept, "record_pos", *convert(F.col("record"), fields)
-    )
+    return _converted(files.select(*kept, records), fields)
 
 
 def scan_records(files: DataFrame, fields: Fields, keep_empty: bool = False) -> DataFrame:
@@ -159,13 +208,13 @@ def scan_records(files: DataFrame, fields: Fields, keep_empty: bool = False) ->
     rows = marked.select(*kept, F.posexplode_outer("records").alias("record_pos", "record"))
     if not keep_empty:
         rows = rows.where("record_pos IS NOT NULL OR problem IS NOT NULL")
-    return rows.select(*kept, "record_pos", *convert(F.col("record"), fields))
+    return _converted(rows, fields)
 
 
-def with_usable_id(scanned: DataFrame) -> DataFrame:
-    """Turn ``id`` from text into an integer, marking records where that fails as 'unusable_id'."""
-    unusable = F.isnotnull("record_pos") & F.isnull(as_id("id"))
-    return mark(scanned, unusable, "unusable_id", F.col("id")).withColumn("id", as_id("id"))
+def with_usable_id(scanned: DataFrame, key: str = "id") -> DataFrame:
+    """Turn ``key`` from text into an integer, marking records where that fails as 'unusable_id'."""
+    marked = mark(scanned, F.isnull(as_id(key)), "unusable_id", F.col(key))
+    return marked.withColumn(key, as_id(key))
 
 
 def _objects(text: Column, object_type: str) -> Column:
@@ -175,14 +224,16 @@ def _objects(text: Column, object_type: str) -> Column:
     )
 
 
-def _with_odd_items(text: Column, records: Column, fields: Fields) -> Column:
+def _converted(rows: DataFrame, fields: Fields) -> DataFrame:
+    if "first_record" in rows.columns:
+        rows = rows.withColumn("record_pos", F.col("first_record") + F.col("record_pos"))
+    kept = [column for column in rows.columns if column not in ("first_record", "record")]
+    return rows.select(*kept, *convert(F.col("record"), fields))
+
+
+def _parse_leniently(text: Column, fields: Fields) -> Column:
     # The parser gives up on a whole response if one item is no object. A variant cast nulls that
-    # item alone, so such a record is taken from there, at the price of sorted grid rows.
-    if "response" not in fields:
-        return records
-    lenient = F.try_variant_get(F.try_parse_json(text), "$", _layout(fields))
-    return F.zip_with(
-        records,
-        lenient,
-        lambda record, recast: F.when(F.isnull(record["response"]), recast).otherwise(record),
-    )
+    # item alone, but sorts the rows of grids, so their order is taken from the text again.
+    file = nested(fields)
+    records = F.try_variant_get(parse_value(text), "$", file.parsed_as)
+    return file.reorder(records, text) if file.reorder else records

@@ -1,18 +1,23 @@
 """Access to shared storage, and intermediate tables that outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 # Hadoop's names for object stores, and Arrow's names for the same stores.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LOCATION = re.compile(r"([^:/]+):(?://([^/]*))?(/.*)", re.DOTALL)
 
+_CONNECTIONS: dict[str, tuple[arrow_fs.FileSystem, str]] = {}
 _STAGING_SCOPE: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
@@ -35,10 +40,22 @@ class TaskFolder:
         """Return the Arrow file system and the folder's path within it."""
         if self.scheme == "file":
             return arrow_fs.LocalFileSystem(), self.path
-        scheme = _ARROW_SCHEMES.get(self.scheme, self.scheme)
-        filesystem, top = arrow_fs.FileSystem.from_uri(f"{scheme}://{self.authority}/")
+        store = f"{_ARROW_SCHEMES.get(self.scheme, self.scheme)}://{self.authority}/"
+        if store not in _CONNECTIONS:
+            _CONNECTIONS[store] = arrow_fs.FileSystem.from_uri(store)
+        filesystem, top = _CONNECTIONS[store]
         return filesystem, top.rstrip("/") + self.path
 
+    def location_of(self, path: str) -> str:
+        """Return the full location of a file within the folder, for :func:`open_file`."""
+        return f"{self.scheme}://{self.authority}{self.path}/{path}"
+
+
+def open_file(location: str) -> pa.NativeFile:
+    """Open a fully qualified file in a task, for reading at any position."""
+    filesystem, path = TaskFolder(*_LOCATION.fullmatch(location).groups("")).open()
+    return filesystem.open_input_file(path)
+
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder is there; any failure to find out is raised."""
@@ -66,19 +83,25 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def make_file(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless it exists."""
+    filesystem, path = _hadoop(spark, location)
+    filesystem.createNewFile(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it is then given a temporary folder.
+    Only a local session may leave it unset. A temporary folder is used then, and the session
+    stays as it is.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="answerlake-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -96,14 +119,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     stage = fresh_folder(spark, "stage")
     rows.write.parquet(stage)
-    filesystem, own_folder = _hadoop(spark, stage)
-    if (scope := _STAGING_SCOPE.get()) is None:
-        filesystem.deleteOnExit(own_folder)
-    else:
-        scope.callback(filesystem.delete, own_folder, True)
+    _remove_later(spark, stage)
     return spark.read.schema(rows.schema).parquet(stage)
 
 
+def staging_folder(spark: SparkSession) -> TaskFolder:
+    """Make a folder for intermediate files, which lives as long as a :func:`materialize` table."""
+    stage = fresh_folder(spark, "stage")
+    make_folder(spark, stage)
+    _remove_later(spark, stage)
+    return TaskFolder.of(spark, stage)
+
+
 @contextmanager
 def staging_scope() -> Iterator[None]:
     """Remove the tables that :func:`materialize` makes within the block when the block ends."""
@@ -112,6 +139,19 @@ def staging_scope() -> Iterator[None]:
         yield
 
 
+def _remove_later(spark: SparkSession, own_stage: str) -> None:
+    filesystem, own_folder = _hadoop(spark, own_stage)
+    if (scope := _STAGING_SCOPE.get()) is None:
+        filesystem.deleteOnExit(own_folder)
+    else:
+        scope.callback(filesystem.delete, own_folder, True)
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='answerlake-')}"
+
+
 def _hadoop(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

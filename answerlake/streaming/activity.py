@@ -10,12 +10,14 @@ from answerlake.operators.skew import skew_join
 from answerlake.sinks.keyed_table import KeyedTable
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import MAX_BATCH_BYTES, Lake
-from answerlake.streaming.batches import Ledger, start_batches
+from answerlake.streaming.batches import start_batches
+from answerlake.streaming.ledger import Ledger, bucket_of
 
 SESSION_GAP_MINUTES = 30
 
 _EDIT = ["project_id", "question_id", "sequence_id", "updated_at"]
 _EDIT_TIME = ["project_id", "updated_at"]
+_BUCKET_DAYS, _BUCKET_PROJECTS = 14, 1024
 
 
 def stream_daily_activity(
@@ -42,11 +44,11 @@ def start_daily_activity(
     edits = having(response_records, *_EDIT_TIME).select(
         *_EDIT, F.col("updated_at").cast("date").alias("day")
     )
-    ledger = Ledger(workspace.versions("edits"), _EDIT, "day")
+    ledger = Ledger(workspace.versions("edits"), _EDIT, bucket_of(F.unix_date("day"), _BUCKET_DAYS))
 
     def update(batch: DataFrame, label: str) -> None:
         days = (
-            _touched_scopes(ledger, batch, label)
+            _touched(ledger, batch, label, "day")
             .groupBy("day")
             .agg(F.count("*").alias("n_edits"), F.count_distinct("project_id").alias("n_projects"))
         )
@@ -88,10 +90,11 @@ def start_editing_sessions(
     sessions replaced.
     """
     times = having(response_records, *_EDIT_TIME).select(*_EDIT_TIME)
-    ledger = Ledger(workspace.versions("edit_times"), _EDIT_TIME, "project_id")
+    bucket = bucket_of(F.col("project_id"), _BUCKET_PROJECTS)
+    ledger = Ledger(workspace.versions("edit_times"), _EDIT_TIME, bucket)
 
     def update(batch: DataFrame, label: str) -> None:
-        sessions = editing_sessions(_touched_scopes(ledger, batch, label), gap_minutes)
+        sessions = editing_sessions(_touched(ledger, batch, label, "project_id"), gap_minutes)
         editing_sessions_table(workspace).upsert(sessions, label)
 
     return start_batches(times, update, workspace, interval)
@@ -106,8 +109,8 @@ def editing_sessions_table(workspace: Workspace) -> KeyedTable:
     return workspace.keyed_table("editing_sessions", schema, ["project_id"])
 
 
-def _touched_scopes(ledger: Ledger, batch: DataFrame, label: str) -> DataFrame:
+def _touched(ledger: Ledger, batch: DataFrame, label: str, scope: str) -> DataFrame:
     """Admit a batch and return all rows, old and new, of the days or projects with new rows."""
     earlier, new = ledger.admit(batch, label)
-    touched = new.select(ledger.scope).distinct()
-    return skew_join(earlier, touched, [ledger.scope], "left_semi").union(new)
+    touched = new.select(scope).distinct()
+    return skew_join(earlier, touched, [scope], "left_semi").union(new)

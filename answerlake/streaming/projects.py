@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from answerlake.model import RECORD_ORDER
+from answerlake.operators.latest import current_projects
 from answerlake.operators.nulls import having
 from answerlake.operators.responses import n_items
 from answerlake.operators.skew import skew_join
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import MAX_BATCH_BYTES, Lake
-from answerlake.storage import materialize
-from answerlake.streaming.batches import Ledger, start_batches
+from answerlake.streaming.batches import start_batches
+from answerlake.streaming.ledger import Ledger, bucket_of
 
-_STATE_SCHEMA = "id BIGINT, template_name STRING, status STRING, created_at TIMESTAMP_NTZ"
+_BUCKET_PROJECTS, _BUCKET_EXPORTS = 1024, 4
 _COUNTS_SCHEMA = (
     "template_name STRING, status STRING, n_projects BIGINT, oldest_created_at TIMESTAMP_NTZ"
 )
@@ -45,31 +46,33 @@ def start_status_counts(
 ) -> StreamingQuery:
     """Start publishing a version of ``status_counts`` per batch of project records.
 
-    Spark's state holds each project's last record, in whatever order records arrive. A project
-    may leave a group and take the group's oldest date with it, so the counts are made afresh
-    from a narrow table of those states.
+    A ledger holds each project's last record, in whatever order records arrive. A project may
+    leave a group and take the group's oldest date with it, so counts cannot just be adjusted. They
+    are kept per bucket of projects, and a batch recounts only the buckets that it touches.
     """
-    status = F.lower("status").alias("status")
-    state = F.struct(*RECORD_ORDER, "template_name", status, "created_at")
-    latest = (
-        having(project_records, "id")
-        .groupBy("id")
-        .agg(F.max(state).alias("last"))
-        .select("id", "last.template_name", "last.status", "last.created_at")
+    states = project_records.select(
+        "id", *RECORD_ORDER, "template_name", F.lower("status").alias("status"), "created_at"
     )
-    states = workspace.keyed_table("project_states", _STATE_SCHEMA, ["id"])
-
-    def publish(updated: DataFrame, label: str) -> None:
-        # Spark commits its state only if the batch is computed, which a replayed upsert would skip.
-        states.upsert(materialize(updated), label)
-        counts = (
-            states.read()
-            .groupBy("template_name", "status")
+    bucket = bucket_of(F.col("id"), _BUCKET_PROJECTS)
+    ledger = Ledger(workspace.versions("project_states"), RECORD_ORDER, bucket, current_projects)
+    subtotals = workspace.keyed_table("subtotals", f"bucket BIGINT, {_COUNTS_SCHEMA}", ["bucket"])
+
+    def publish(batch: DataFrame, label: str) -> None:
+        earlier, new = ledger.admit(current_projects(batch), label)
+        recounted = (
+            current_projects(earlier.union(new))
+            .groupBy(bucket.alias("bucket"), "template_name", "status")
             .agg(F.count("*").alias("n_projects"), F.min("created_at").alias("oldest_created_at"))
         )
+        subtotals.upsert(recounted, label)
+        groups = subtotals.read().groupBy("template_name", "status")
+        counts = groups.agg(
+            F.sum("n_projects").alias("n_projects"),
+            F.min("oldest_created_at").alias("oldest_created_at"),
+        )
         workspace.versions("status_counts").write(counts, label)
 
-    return start_batches(latest, publish, workspace, interval, output_mode="update")
+    return start_batches(states, publish, workspace, interval)
 
 
 def stream_project_response_join(
@@ -113,7 +116,8 @@ def start_project_response_join(
         F.struct("question_id", "response_type", "updated_at", n_items()).alias("response"),
     )
     records = having(projects.unionByName(responses, allowMissingColumns=True), "project_id")
-    ledger = Ledger(workspace.versions("records"), _RECORD_KEYS, "export_id")
+    bucket = bucket_of(F.col("export_id"), _BUCKET_EXPORTS)
+    ledger = Ledger(workspace.versions("records"), _RECORD_KEYS, bucket)
 
     def append(batch: DataFrame, label: str) -> None:
         earlier, new = ledger.admit(batch, label)

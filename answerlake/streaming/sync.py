@@ -17,19 +17,21 @@ def sync_stream(
     data_dir: str,
     *,
     as_of: Day | None = defaults.AS_OF,
+    all_fields: bool = False,
     work_dir: str | None = None,
     max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Sync the zips that have arrived since the last call.
 
     The result has the keyed row of every project in the snapshot, with the ``archive_id`` that it
-    came from; that is null where the starting state still holds.
+    came from; that is null where the starting state still holds. ``all_fields`` also stores and
+    compares the undeclared fields of each project.
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir))
     store.adopt(lake.read_if_present("project_snapshot"), lake.read_if_present("keyed_projects"))
     archives = lake.stream("export_archives", max_batch_bytes)
-    start_sync(archives, store, as_of).awaitTermination()
+    start_sync(archives, store, as_of, all_fields=all_fields).awaitTermination()
 
     snapshot = store.read_snapshot()
     if snapshot is None or "archive_id" not in snapshot.columns:
@@ -44,13 +46,17 @@ def sync_stream(
 
 
 def start_sync(
-    archives: DataFrame, store: ProjectStore, as_of: Day | None = None, interval: str | None = None
+    archives: DataFrame,
+    store: ProjectStore,
+    as_of: Day | None = None,
+    interval: str | None = None,
+    all_fields: bool = False,
 ) -> StreamingQuery:
     """Start syncing a stream of zips; without ``as_of``, each batch looks back from its own day."""
     day = None if as_of is None else parse_day(as_of, "as_of")
     return start_batches(
         archives,
-        lambda batch, label: store.sync(spread(batch), day, label),
+        lambda batch, label: store.sync(spread(batch), day, label, all_fields),
         store.workspace,
         interval,
     )

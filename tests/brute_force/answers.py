@@ -139,6 +139,30 @@ def grid_table(tables):
                 yield {**answer, "row_pos": row_pos, "row_label": label, **cells}
 
 
+def _grid_columns(grid):
+    headers = [t.text(header) for header in grid["columns"]]
+    return {
+        (header, headers[: place + 1].count(header)): place
+        for place, header in enumerate(headers)
+        if header is not None and "None" not in header
+    }
+
+
+def publish_grid_tables(tables):
+    answers = t.answers(t.current_responses(tables), *t.GRIDS)
+    usable = (row for row in answers if t.is_grid(row["grid"]) and row["question_id"] is not None)
+    for of_question in t.grouped(usable, "question_id").values():
+        columns = {column for answer in of_question for column in _grid_columns(answer["grid"])}
+        for answer in of_question:
+            own = _grid_columns(answer["grid"])
+            for row_pos, (label, row) in enumerate(t.data_rows(answer["grid"])):
+                cells = dict(enumerate(t.padded(answer["grid"], row)))
+                for column in columns:
+                    place = {**answer, "row_pos": row_pos, "row_label": label}
+                    header = dict(zip(("column_name", "occurrence"), column))
+                    yield {**place, **header, "cell": cells.get(own.get(column))}
+
+
 def _measure(answer):
     grid = answer["grid"]
     if not t.is_grid(grid):

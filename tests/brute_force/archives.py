@@ -161,9 +161,9 @@ def archive_integrity_report(tables):
 def _listed(tables):
     for entry in _entries(tables):
         if entry["path"] == "projects.json":
-            for project in map(t.project, t.records(entry["content"]) or []):
-                if project["id"] is not None:
-                    yield {**project, "archive_id": entry["archive_id"]}
+            for record in t.records(entry["content"]) or []:
+                if (project := t.project(record))["id"] is not None:
+                    yield {**project, "archive_id": entry["archive_id"], "record": record}
 
 
 def load_answer_table(tables):
@@ -183,10 +183,11 @@ def load_answer_table(tables):
 
 def load_record_tables(tables):
     for archive_id, members in _valid(tables):
-        sizes = {path: len(t.records(content) or []) for path, content in members}
+        files = dict(members)
+        responses = (content for path, content in files.items() if path.endswith(t.RESPONSES))
         counts = {
-            "n_project_records": sizes.get("projects.json", 0),
-            "n_response_records": sum(n for path, n in sizes.items() if path.endswith(t.RESPONSES)),
+            "n_project_records": len(t.records(files.get("projects.json")) or []),
+            "n_response_records": sum(len([*t.split_by_wording(file)]) for file in responses),
         }
         if any(counts.values()):
             yield {"export_id": archive_id, **counts}
@@ -222,3 +223,23 @@ def sync_projects(tables):
         elif any(table[key][name] != row[name] for name in t.PROJECT):
             table[key] = {**row, "action": "replaced"}
     return table.values()
+
+
+def widen_project_store(tables):
+    known = {*t.PROJECT, "custom_fields", "partition_key", "row_key", "written_at"}
+    table = {
+        (row["partition_key"], row["row_key"]): {**row, "action": "kept", "further": {}}
+        for row in tables["keyed_projects"]
+    }
+    for row in {row["id"]: row for row in [*tables["project_snapshot"], *_listed(tables)]}.values():
+        given = row.get("record", {}).items()
+        further = {name: t.text(it) for name, it in given if name not in known and it is not None}
+        key = str(row["entity_id"]), str(row["id"])
+        row = {**row, "partition_key": key[0], "row_key": key[1], "further": further}
+        if key not in table:
+            table[key] = {**row, "action": "inserted"}
+        elif further or any(table[key][name] != row[name] for name in t.PROJECT):
+            table[key] = {**row, "action": "replaced"}
+    for row in table.values():
+        for name, value in (row["further"] or {None: None}).items():
+            yield {**row, "field": name, "value": value}

@@ -2,6 +2,7 @@
 
 import statistics
 from collections import defaultdict
+from decimal import localcontext
 from fractions import Fraction
 from itertools import pairwise, product
 
@@ -162,3 +163,37 @@ def track_record_stats(tables):
             "worst_ratio": worst,
             "volatility": statistics.stdev(returns) if len(returns) > 1 else None,
         }
+
+
+def _stated_sizes(answer):
+    number = t.number(answer["parsed"])
+    if (answer["text"] or "").startswith("Net asset value") and number is not None:
+        yield "nav", number
+    if answer["subsection_name"] == "Holdings" and t.is_grid(grid := answer["grid"]):
+        rows = [row for _, row in t.data_rows(grid) if isinstance(row, list)]
+        values = [n for row in rows if (n := t.number(t.under(grid, row, "Value"))) is not None]
+        with localcontext(prec=40):
+            total = sum(values) if values else None
+        yield "holdings_total", total
+    if answer["response_type"] == "type_aumtable":
+        points = {
+            period: amount
+            for point in t.elements(answer["parsed"])
+            if (period := t.date(t.field(point, "period")))
+            and (amount := t.number(t.field(point, "amount"))) is not None
+        }
+        if points:
+            yield from zip(("aum_period", "aum"), max(points.items()))
+
+
+def fund_size_reconciliation(tables):
+    figures = ("nav", "holdings_total", "aum")
+    answers = t.grouped(t.answers(t.current_responses(tables)), "project_id")
+    for key, project in t.current_projects(tables).items():
+        row = {**project, **dict.fromkeys([*figures, "aum_period"])}
+        for answer in sorted(answers[key], key=t.by("record_pos", "item_pos")):
+            row.update(_stated_sizes(answer))
+        given = [Fraction(row[name]) for name in figures if row[name] is not None]
+        if project["completed_at"] and len(given) >= 2:
+            gap, largest = max(given) - min(given), max(map(abs, given))
+            yield {**row, "gap_share": float(gap / largest) if largest else None}

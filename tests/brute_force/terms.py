@@ -8,6 +8,7 @@ import zipfile
 import zlib
 from collections import defaultdict
 from decimal import Decimal
+from itertools import groupby
 
 PROJECT_IDS = ("id", "entity_id")
 PROJECT_TEXTS = ("entity_name", "template_name", "status")
@@ -138,6 +139,18 @@ def file_answers(content):
             yield {**row, "parsed": field(item, "value"), "grid": field(item, "table_data")}
 
 
+def split_by_wording(content):
+    for record in records(content) or []:
+        own = text(record.get("text"))
+        items = elements(record.get("response"))
+        wordings = [text(field(item, "text")) for item in items]
+        runs = groupby(zip(wordings, items), lambda pair: own if pair[0] is None else pair[0])
+        for wording, run in runs:
+            yield {**record, "text": wording, "response": [item for _, item in run]}
+        if not items:
+            yield record
+
+
 def response_path(row):
     if row["id"] is None or row["entity_name"] is None:
         return None

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import duckdb
+from pyspark.sql.types import StructType
 
 from answerlake.jobs import all_jobs, sql_definitions
 from answerlake.model import INPUT_SCHEMAS
@@ -28,6 +29,13 @@ def run_sql(sql, data_dir):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def expected_columns(name):
+    """Return the names and types of a job's default result, in order."""
+    blocks = Path(__file__).with_name("result_columns.txt").read_text().split("\n\n")
+    declared = dict(block.split(":\n") for block in blocks)[name]
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(declared)]
+
+
 def expected_rows(name, data_dir):
     """Return the rows of a job's default result as dicts."""
     if name in SQL:

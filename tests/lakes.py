@@ -97,10 +97,10 @@ def problems_in(workspace):
     return sorted(row.problem for row in workspace.quarantine.read().collect())
 
 
-def plan_of(frame):
+def plan_of(frame, mode="simple"):
     """Return a DataFrame's physical plan; after ``collect``, as adapted while it ran."""
     with redirect_stdout(io.StringIO()) as output:
-        frame.explain()
+        frame.explain(mode)
     return output.getvalue()
 
 

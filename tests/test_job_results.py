@@ -3,7 +3,7 @@
 import pytest
 
 from answerlake.jobs import all_jobs
-from tests.expected import BRUTE_FORCE, SQL, expected_rows
+from tests.expected import BRUTE_FORCE, SQL, expected_columns, expected_rows
 from tests.lakes import assert_rows
 
 # These have no single right result; their own test modules check what they promise.
@@ -32,4 +32,10 @@ def test_job_result(spark, lake, name):
     result, expected = all_jobs()[name](spark, lake), expected_rows(name, lake)
     if name in SQL and expected:
         assert result.columns == list(expected[0])
+    assert result.dtypes == expected_columns(name)
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", sorted(CHECKED_BY_PROPERTIES))
+def test_result_columns(spark, awkward_lake, name):
+    assert all_jobs()[name](spark, awkward_lake).dtypes == expected_columns(name)

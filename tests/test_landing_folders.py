@@ -1,5 +1,6 @@
 """Jobs give the same results on plain landed files as on tables of them."""
 
+import json
 import os
 import shutil
 from pathlib import Path
@@ -9,10 +10,13 @@ import pytest
 from answerlake.jobs import all_jobs
 from answerlake.plans.answers import flatten_responses
 from answerlake.plans.loads import load_record_tables
+from answerlake.sinks.archive_log import ArchiveLog
+from answerlake.sources import folders
 from answerlake.sources.folders import read_tree
+from answerlake.sources.lake import Lake
 from tests.brute_force import terms
 from tests.expected import expected_rows
-from tests.lakes import assert_rows, deliver, read_lake, tuples
+from tests.lakes import assert_rows, deliver, listed, problems_in, read_lake, tuples, zipped
 
 # Each input that may be a folder of documents, with its id column, content column and ending.
 DOCUMENTS = {
@@ -50,7 +54,9 @@ def landed_lake(awkward_lake, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
+        "archive_integrity_report",
         "attach_responses",
+        "attachment_reconciliation",
         "download_projects_by_id",
         "export_updated_projects",
         "firm_coverage",
@@ -61,8 +67,8 @@ def landed_lake(awkward_lake, tmp_path_factory):
     ],
 )
 def test_job_on_landed_files(spark, awkward_lake, landed_lake, name):
-    result = all_jobs()[name](spark, landed_lake).drop("archive_id", "folder_id", "snapshot_id")
-    assert_rows(result, expected_rows(name, awkward_lake))
+    ids = ("archive_id", "duplicate_of", "folder_id", "snapshot_id")
+    assert_rows(all_jobs()[name](spark, landed_lake).drop(*ids), expected_rows(name, awkward_lake))
 
 
 def test_zips_become_tables_that_other_jobs_read(spark, awkward_lake, landed_lake, tmp_path):
@@ -73,21 +79,20 @@ def test_zips_become_tables_that_other_jobs_read(spark, awkward_lake, landed_lak
             shutil.copy2(file, tmp_path / "export_archives")
         load_record_tables(spark, str(tmp_path), work_dir=str(tmp_path))
     expected = []
-    has_landed = [row for row in read_lake(awkward_lake)["export_archives"] if row["content"]]
-    for export_id, row in enumerate(has_landed, start=1):
+    for export_id, row in enumerate(read_lake(awkward_lake)["export_archives"], start=1):
         members = terms.members(row["content"]) or []
         last = {path: position for position, (path, _) in enumerate(members)}
         records = [
             record
             for position, (path, content) in enumerate(members)
             if last[path] == position and path.endswith(terms.RESPONSES)
-            for record in terms.records(content) or []
+            for record in terms.split_by_wording(content)
         ]
         expected += [
             {**answer, "export_id": export_id, "value": terms.text(answer["parsed"])}
             for answer in terms.file_answers(terms.compact(records))
         ]
-    assert_rows(flatten_responses(spark, str(tmp_path)).drop("text"), expected)
+    assert_rows(flatten_responses(spark, str(tmp_path)), expected)
 
 
 def test_a_tree_is_read_whole_with_empty_and_hidden_files(spark, tmp_path):
@@ -95,3 +100,86 @@ def test_a_tree_is_read_whole_with_empty_and_hidden_files(spark, tmp_path):
     for path, content in {**files, "a/other.txt": b"3"}.items():
         put(tmp_path / path, content)
     assert dict(tuples(read_tree(spark, str(tmp_path), ".json"), "path", "content")) == files
+
+
+def land(data_dir, name, content, arrival):
+    path = data_dir / "export_archives" / name
+    put(path, content)
+    os.utime(path, (0, 1_600_000_000 + arrival))
+
+
+def export_of(project_id, *items):
+    responses = [{"project_id": project_id, "response": list(items)}]
+    path = f"{project_id}_AFund/responses/responses.json"
+    return zipped([("projects.json", [listed(project_id)]), (path, responses)])
+
+
+def test_empty_and_oddly_named_zips_are_seen(spark, tmp_path):
+    land(tmp_path, "failed.zip", b"", 1)
+    land(tmp_path, "_first.zip", export_of(1), 2)
+    land(tmp_path, "next.zip.part", b"", 3)
+    report = all_jobs()["archive_integrity_report"](spark, str(tmp_path))
+    assert tuples(report, "state") == [("invalid_zip",), ("ok",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "key"),
+    [
+        ("sync_projects", {}, "id"),
+        ("load_answer_table", {}, "project_id"),
+        ("download_projects_by_id", {"project_ids": [1, 3]}, "id"),
+    ],
+)
+def test_a_second_run_opens_no_zip_that_it_is_done_with(
+    spark, tmp_path, workspace, name, options, key
+):
+    def run():
+        result = all_jobs()[name](spark, str(tmp_path), work_dir=workspace.location, **options)
+        return [project_id for (project_id,) in tuples(result, key)]
+
+    for number in (1, 2):
+        land(tmp_path, f"{number}.zip", export_of(number, {}), number)
+    run()
+    land(tmp_path, "2.zip", b"damaged on purpose, which only a second reading would notice", 2)
+    land(tmp_path, "3.zip", export_of(3, {}), 3)
+    assert run() == options.get("project_ids", [1, 2, 3])
+    assert "invalid_zip" not in problems_in(workspace)
+
+
+def test_a_stopped_load_keeps_its_numbers_and_every_wording(spark, tmp_path, monkeypatch):
+    def stop(*_arguments):
+        raise InterruptedError
+
+    data_dir = str(tmp_path)
+    land(tmp_path, "newer.zip", export_of(2, {"text": "Q1"}, {"text": "Q2"}, {"text": "Q2"}), 2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ArchiveLog, "add", stop)
+        load_record_tables(spark, data_dir, work_dir=data_dir)
+    land(tmp_path, "older.zip", export_of(1), 1)
+    assert tuples(load_record_tables(spark, data_dir, work_dir=data_dir)) == [(1, 1, 2), (2, 1, 1)]
+    projects = Lake(spark, data_dir).read("project_records").distinct()
+    assert tuples(projects, "export_id", "record_pos", "id") == [(1, 0, 2), (2, 0, 1)]
+    answers = flatten_responses(spark, data_dir).select("record_pos", "item_pos", "text")
+    assert tuples(answers.distinct()) == [(0, 0, "Q1"), (1, 0, "Q2"), (1, 1, "Q2")]
+
+
+@pytest.mark.parametrize(
+    "name", ["template_answers", "first_project_responses", "attachment_reconciliation"]
+)
+def test_a_tree_is_walked_once_and_only_chosen_files_are_opened(spark, tmp_path, monkeypatch, name):
+    root, walks, list_tree = tmp_path / "export_files", [], folders.list_tree
+    put(root / "a/projects.json", json.dumps([listed(1)]))
+    put(root / "a/1_AFund/responses/responses.json", '[{"response": [{}]}]')
+    put(root / "b/projects.json", json.dumps([listed(2, status="Started")]))
+    unwanted = [root / "a/1_AFund/documents/a.pdf", root / "b/2_AFund/responses/responses.json"]
+    for path in unwanted:
+        put(path, "[]")
+
+    def list_and_withdraw(*arguments):
+        walks.append(list_tree(*arguments))
+        for path in unwanted:
+            path.unlink()
+        return walks[-1]
+
+    monkeypatch.setattr(folders, "list_tree", list_and_withdraw)
+    assert len(all_jobs()[name](spark, str(tmp_path)).collect()) == len(walks) == 1

@@ -130,7 +130,22 @@ def test_every_finished_questionnaire_gets_an_oddness_score(spark, lake):
     projects = terms.current_projects(read_lake(lake)).values()
     scores = unusual_questionnaires(spark, lake)
     assert_rows(scores.select("id"), (project for project in projects if project["completed_at"]))
-    assert all(0 <= score < math.inf for (score,) in tuples(scores, "score"))
+    for n_compared, score in tuples(scores, "n_compared", "score"):
+        assert 0 <= score < math.inf if n_compared else score is None
+
+
+def test_a_lone_questionnaire_is_compared_across_templates_or_has_no_score(spark, tmp_path):
+    answers = [("Common", 1, 100 + key) for key in range(20)]
+    answers += [("Lone", 1, 110), ("Other", 1, 90_000), ("Common", 2, 5)]
+    projects, records = [], []
+    for key, (template, question_id, value) in enumerate(answers):
+        arrival = {"export_id": 1, "record_pos": key, "landed_at": LANDED}
+        projects.append({**arrival, "id": key, "template_name": template, "completed_at": LANDED})
+        answer = {"response_type": "type_numeric", "response": [{"value": str(value)}]}
+        records.append({**arrival, **answer, "project_id": key, "question_id": question_id})
+    lake = write_lake(tmp_path, project_records=projects, response_records=records)
+    *_, typical, odd, alone = unusual_questionnaires(spark, lake).orderBy("id").collect()
+    assert typical.score < 1 and odd.score > 10 and (alone.n_compared, alone.score) == (0, None)
 
 
 def test_planted_oddities_come_first(spark, tmp_path):

@@ -16,24 +16,65 @@ ROW_BY_ROW = [
     "typed_scalar_answers",
     "typed_series_answers",
 ]
+OVER_ZIPS = [
+    "download_projects_by_id",
+    "export_updated_projects",
+    "extract_archives",
+    "join_archive_responses",
+    "load_record_tables",
+    "store_archive_members",
+    "sync_projects",
+    "sync_stream",
+]
 
 
 @pytest.fixture
-def plan(spark, awkward_lake, settings):
-    """Plan a job as for a large input: many splits, and no side small enough to broadcast."""
+def plan(spark, awkward_lake, settings, monkeypatch):
+    """Plan every step of a job as for a large input: many splits, and nothing to broadcast."""
     settings(
         {
-            "spark.sql.files.maxPartitionBytes": "2k",
+            "spark.sql.files.minPartitionNum": 4,
+            "spark.sql.files.openCostInBytes": 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.maxMetadataStringLength": 2000,
         }
     )
-    return lambda name: plan_of(all_jobs()[name](spark, awkward_lake))
+    written, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def record(frame):
+        written.append(frame)
+        return writer_of(frame)
+
+    def steps(name, mode="simple", **options):
+        result = all_jobs()[name](spark, awkward_lake, **options)
+        return "\n".join(plan_of(frame, mode) for frame in [*written, result])
+
+    monkeypatch.setattr(frame_type, "write", property(record))
+    return steps
+
+
+@pytest.mark.parametrize("name", OVER_ZIPS)
+def test_no_step_shuffles_a_zip_or_the_text_of_a_member(plan, workspace, name):
+    steps = plan(name, "formatted", work_dir=workspace.location)
+    if name == "sync_projects":
+        steps += plan(name, "formatted", work_dir=workspace.location)
+    shuffled = re.findall(r"\) Exchange\nInput .*", steps)
+    assert shuffled and not [columns for columns in shuffled if "content#" in columns]
+    assert not re.search("Broadcast|CartesianProduct|SinglePartition, ENSURE|EvalPython", steps)
+
+
+@pytest.mark.parametrize("name", ["filter_answers", "join_project_responses", "question_catalog"])
+def test_current_responses_are_chosen_once_with_one_shuffle_of_their_rows(plan, name):
+    steps = plan(name)
+    assert len(re.findall("FileScan.*response_records", steps)) == 2
+    assert not re.search(r"Exchange hashpartitioning\([^)]*record_pos", steps)
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_decoding_answers_needs_no_shuffle_and_no_python(plan, name):
-    assert not re.search("Exchange|Python|Arrow", plan(name))
+    *_quarantine, result = plan(name).split("== Physical Plan ==")
+    assert not re.search("Exchange|Python|Arrow", result)
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from answerlake.jobs import all_jobs
 from answerlake.project_store import ProjectStore
@@ -18,6 +19,7 @@ from answerlake.streaming.activity import (
     stream_editing_sessions,
 )
 from answerlake.streaming.answers import stream_current_answers
+from answerlake.streaming.ledger import Ledger, bucket_of
 from answerlake.streaming.projects import stream_status_counts
 from answerlake.streaming.sync import start_sync, sync_stream
 from tests.expected import expected_rows
@@ -71,8 +73,8 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(
 
     write = Versions.write
 
-    def write_then_crash(versions, rows, label=None):
-        written = write(versions, rows, label)
+    def write_then_crash(versions, rows, label=None, **options):
+        written = write(versions, rows, label, **options)
         if str(label).startswith("batch-1-") and not versions.location.endswith("quarantine"):
             raise InterruptedError("the machine was lost")
         return written
@@ -94,6 +96,17 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(
     assert outputs(workspace) == before
 
 
+def test_a_small_batch_reads_only_its_buckets_of_a_few_versions(spark, workspace):
+    ledger = Ledger(workspace.versions("ledger"), ["id"], bucket_of(F.col("id"), 100))
+    for number in range(17):
+        ledger.admit(spark.range(number, 300, 20, 1), f"batch-{number}")
+    earlier, new = ledger.admit(spark.range(116, 118), "batch-17")
+    assert tuples(new) == [(117,)]
+    assert tuples(earlier) == [(key,) for key in range(100, 200) if key % 20 < 17]
+    folders = {Path(file).parent for file in earlier.inputFiles()}
+    assert [folder.name for folder in folders] == ["bucket=1", "bucket=1"]
+
+
 def test_an_export_without_items_still_replaces_older_answers(spark, tmp_path, workspace):
     answered = {"project_id": 1, "response": [{"value": "1"}]}
     deliver(tmp_path, "response_records", [record(1, **answered), record(1, 1)])

@@ -10,6 +10,7 @@ from answerlake.plans.sync import (
     sync_projects,
     sync_resume_after_stop,
     upsert_keyed_table,
+    widen_project_store,
 )
 from answerlake.project_store import ProjectStore, run_sync
 from answerlake.sinks.keyed_table import KeyedTable
@@ -67,6 +68,30 @@ def test_a_moved_project_keeps_its_old_row_and_a_late_zip_displaces_nothing(spar
     assert tree(store.objects) == {"1_AFund/notes/n.txt": b"newest"}
 
 
+def test_undeclared_fields_are_stored_and_a_change_in_one_is_upserted(spark, store):
+    def sync(zips):
+        upserted = store.sync(archives_of(spark, zips), AS_OF, all_fields=True)
+        return tuples(upserted, "id", "changed_columns")
+
+    first = {1: export(listed(1, due_at="May"), listed(2, due_at="May", Locked=True), listed(3))}
+    store.sync(archives_of(spark, first), AS_OF)
+    assert sync(first) == [(1, "further_fields"), (2, "further_fields")]
+    assert sync({2: export(listed(1, due_at="June", locked=[1.50]))}) == [(1, "further_fields")]
+    store.table.compact()
+    for rows in (store.read_snapshot(), store.table.read()):
+        assert tuples(rows, "id", "further_fields") == [
+            (1, {"due_at": "June", "locked": "[1.5]"}),
+            (2, {"due_at": "May", "Locked": "true"}),
+            (3, None),
+        ]
+
+
+def test_a_later_day_selects_anew_from_zips_that_were_already_read(spark, store):
+    archives = archives_of(spark, {1: export(listed(1))})
+    assert store.sync(archives, "2020-01-01").isEmpty()
+    assert tuples(store.sync(archives, AS_OF), "id") == [(1,)]
+
+
 def test_a_stop_after_the_snapshot_is_repaired_by_the_next_run(spark, store, monkeypatch):
     def stop(*_arguments):
         raise InterruptedError
@@ -107,7 +132,7 @@ def test_an_object_that_cannot_be_written_fails_the_sync_and_is_tried_again(spar
     assert obstacle.read_text() == "first"
 
 
-@pytest.mark.parametrize("job", [sync_projects, sync_resume_after_stop])
+@pytest.mark.parametrize("job", [sync_projects, sync_resume_after_stop, widen_project_store])
 def test_a_second_run_upserts_nothing(spark, awkward_lake, workspace, job):
     first = job(spark, awkward_lake, work_dir=workspace.location)
     second = job(spark, awkward_lake, work_dir=workspace.location)
@@ -142,6 +167,9 @@ def test_resuming_ignores_a_half_written_snapshot_and_changes_none(spark, awkwar
 
 @pytest.mark.parametrize("job", [merge_snapshot, upsert_keyed_table])
 def test_applying_records_again_changes_nothing(spark, awkward_lake, workspace, job):
+    table = ProjectStore.at(workspace).table
     first = tuples(job(spark, awkward_lake, work_dir=workspace.location))
+    written_at = tuples(table.read(), "written_at")
     assert tuples(job(spark, awkward_lake, work_dir=workspace.location)) == first
+    assert tuples(table.read(), "written_at") == written_at
     assert set(problems_in(workspace)) == {"missing_id"}

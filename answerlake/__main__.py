@@ -4,15 +4,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from answerlake.jobs import all_jobs, options_of
+from answerlake.jobs import Job, all_jobs, options_of
 from answerlake.session import get_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """List, describe or run jobs."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = _parser(sorted(jobs))
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

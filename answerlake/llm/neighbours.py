@@ -136,11 +136,7 @@ class CurveSearch:
         k = self.k
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            finds = (
-                _compare(rows.filter(rows["first_id"].is_null()), rows.drop_null(), width, k)
-                for rows in _windows(batches)
-            )
-            return _merge(finds, k)
+            return _merge((_compare(*visit, width, k) for visit in _visits(batches)), k)
 
         def window_at(place: Column) -> Column:
             return F.floor(F.greatest(place, F.lit(0)) / self.window_rows)
@@ -156,7 +152,7 @@ class CurveSearch:
             "first_id",
             "vector",
         )
-        gathered = rows.repartition("window").sortWithinPartitions("window")
+        gathered = rows.repartition("window").sortWithinPartitions("window", F.isnull("first_id"))
         return map_batches(gathered, search, _FOUND)
 
     def _rerank(self, found: DataFrame, points: DataFrame, queries: DataFrame) -> DataFrame:
@@ -246,14 +242,20 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _ROWS_PER_PRODUCT)
 
 
-def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by ``window`` into one table per window."""
+def _visits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """Yield each window's visitors, in bounded blocks, with its residents, which come first."""
 
     def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            windows = batch["window"].to_numpy()
+        for block in _blocks(batches):
+            windows = block["window"].to_numpy()
             runs = run_bounds(windows)
-            yield from ((windows[start], batch[start:end]) for start, end in zip(runs, runs[1:]))
+            yield from ((windows[start], block[start:end]) for start, end in zip(runs, runs[1:]))
 
     for _, group in groupby(pieces(), itemgetter(0)):
-        yield pa.Table.from_batches([piece for _, piece in group])
+        residents = []
+        for _, piece in group:
+            n_residents = len(piece) - piece["first_id"].null_count
+            if n_residents:
+                residents.append(piece[:n_residents])
+            if residents and n_residents < len(piece):
+                yield pa.table(piece[n_residents:]), pa.Table.from_batches(residents)

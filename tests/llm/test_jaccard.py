@@ -98,7 +98,7 @@ def test_pairs_hold_every_link_between_different_texts(spark):
     expected = similar_pairs(list(map(shingles, texts)), 0.75)
     links, membership = JaccardJoin(block_shingles=3000).pairs(documents_of(spark, texts))
     assert tuples(membership) == list(enumerate(firsts))
-    assert tuples(links) == [(*ids, share) for ids, share in expected.items() if {*ids} <= {*firsts}]
+    assert tuples(links) == [(*ids, expected[ids]) for ids in expected if {*ids} <= {*firsts}]
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -32,10 +32,10 @@ def test_recall_against_brute_force(spark, caplog, noise, max_reach):
 
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = units @ units.T
-    nearest = {(key, other) for key in range(0, 3000, 10) for other in cosines[key].argsort()[-6:-1]}
+    nearest = {key: cosines[key].argsort()[-6:-1] for key in range(0, 3000, 10)}
     assert [row[:2] for row in found] == list(product(range(0, 3000, 10), range(1, 6)))
     assert [row[3] for row in found] == pytest.approx([cosines[row[0], row[2]] for row in found])
-    assert np.mean([(row[0], row[2]) in nearest for row in found]) >= 0.9
+    assert np.mean([row[2] in nearest[row[0]] for row in found]) >= 0.9
     assert caplog.records[-1].args[-1] <= max_reach
 
 

@@ -24,7 +24,8 @@ def test_stages_remove_junk_and_copies_and_pack_the_rest(spark, sample_data):
         docs = materialize(stage(spark, docs, data_dir))
         kept[name] = [key for (key,) in tuples(docs, "doc_id")]
 
-    assert sum((key in kept["quality"]) == label for key, label in labels.items()) > 0.98 * len(labels)
+    n_right = sum((key in kept["quality"]) == label for key, label in labels.items())
+    assert n_right > 0.98 * len(labels)
     assert kept["quality"].count(good.doc_id) == 2 and 5000 in kept["quality"]
     assert len(set(kept["near_duplicates"])) == len(kept["near_duplicates"])
     assert good.doc_id in kept["near_duplicates"] and 5000 not in kept["near_duplicates"]

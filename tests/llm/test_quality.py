@@ -38,7 +38,8 @@ def test_scores_equal_the_regularised_discriminant_formula(spark):
     joint = []
     for members in classes:
         covariance = 0.8 * np.cov(members.T, bias=True) + 0.2 * pooled
-        covariance = 0.7 * covariance + 0.3 * np.mean(np.diag(covariance) / spread) * np.diag(spread)
+        sphere = np.mean(np.diag(covariance) / spread) * np.diag(spread)
+        covariance = 0.7 * covariance + 0.3 * sphere
         apart = points - members.mean(axis=0)
         distance = np.einsum("ij,jk,ik->i", apart, np.linalg.inv(covariance), apart)
         joint.append((len(members) + 1) * np.exp(-distance / 2) / np.linalg.det(covariance) ** 0.5)

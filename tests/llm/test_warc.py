@@ -23,8 +23,8 @@ def digest(html):
 
 
 def test_payloads_come_back_and_copies_revisit_the_smallest_id(spark, tmp_path):
-    long = prose(0, 300_000)
-    pages = [(None, "a"), (1, None), (2, ""), (3, "a"), (3, "a"), (4, "a"), (5, LOOKALIKE), (6, long)]
+    pages = [(None, "a"), (1, None), (2, ""), (3, "a"), (3, "a"), (4, "a")]
+    pages += [(5, LOOKALIKE), (6, prose(0, 300_000))]
     originals = [None, None, 1, None, None, 3, None, None]
     index = archived(spark, tmp_path, [(key, None, html) for key, html in reversed(pages)])
     expected = []

@@ -14,8 +14,12 @@ from answerlake.storage import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the table ``labels``, rejects."""
-    model = jobs.learn_quality(docs, jobs.read_table(spark, sf_dir, "labels"))
+    """Drop the documents that a classifier, trained on the labelled ones, rejects.
+
+    A null text is scored as an empty one, and repeated rows share their fate.
+    """
+    documents, labels = (jobs.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = jobs.learn_quality(documents, labels)
     return docs.where(model.score(F.col("text")) >= jobs.MIN_QUALITY)
 
 

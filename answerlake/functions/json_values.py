@@ -29,6 +29,10 @@ _DOUBLE_FORM = r"\A-?[0-9]+\.(0|[0-9]+E-?[0-9]+)\z"
 _PLAIN_DIGITS = "0." + "#" * 340
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|.'
 
+# Most stored values are already as they would be rendered, and need no parser.
+_PLAIN_STRING = r'\A"[^"\\\x00-\x1F]*+"\z'
+_PLAIN_LITERAL = r"\A(?:true|false|(?!-0\z)-?(?:0|[1-9][0-9]*+)(?:\.[0-9]*[1-9])?)\z"
+
 # Stored text is searched for numbers that a double would round, outside its strings.
 _WIDE_NUMBER = r"[0-9][eE]|[0-9.]{39}"
 _WRITTEN_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]{1,4}))?\z"
@@ -125,12 +129,20 @@ def json_as_text(text: Column | str) -> Column:
     Numbers keep all their digits, also those that no decimal or double could hold, and a string
     may be of any length.
     """
+
+    def parsed(text: Column) -> Column:
+        is_string = F.ltrim(text, F.lit(" \t\n\r")).startswith('"')
+        return (
+            F.when(is_string & _is_large(text), parse_exactly(text, "STRING"))
+            .when(~is_string & text.rlike(_WIDE_NUMBER), _with_numbers_as_written(text))
+            .otherwise(_extract(parse_value(text), "string"))
+        )
+
     text = F.col(text) if isinstance(text, str) else text
-    is_string = F.ltrim(text, F.lit(" \t\n\r")).startswith('"')
     return (
-        F.when(_is_large(text) & is_string, parse_exactly(text, "STRING"))
-        .when(~is_string & text.rlike(_WIDE_NUMBER), _with_numbers_as_written(text))
-        .otherwise(bind(parse_value(text), as_text))
+        F.when(text.rlike(_PLAIN_STRING), F.substring(text, 2, F.length(text) - 2))
+        .when(text.rlike(_PLAIN_LITERAL), text)
+        .otherwise(bind(text, parsed))
     )
 
 
@@ -218,9 +230,9 @@ def _with_numbers_as_written(text: Column) -> Column:
         return F.when(token.rlike(_WRITTEN_NUMBER), quoted).otherwise(token)
 
     tokens = F.transform(F.regexp_extract_all(text, F.lit(_WRITTEN_TOKEN), 0), sealed)
-    rendered = F.to_json(parse_value(F.array_join(tokens, "")))
+    rendered = F.to_json(F.try_parse_json(F.array_join(tokens, "")))
     unsealed = F.regexp_replace(rendered, f'"{_SEAL}([-0-9.]+)"', "$1")
-    # Once sealed, a number in the place of a key would pass, so the text itself is checked too.
+    # Once sealed, a number in the place of a key would pass, so it is the text that is checked.
     return F.when(F.isnotnull(parse_value(text)), unsealed)
 
 

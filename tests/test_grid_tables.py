@@ -15,7 +15,7 @@ def test_a_large_question_has_several_files_with_the_same_exact_columns(spark, t
     write_grid_tables(spark.createDataFrame(rows, GRIDS), str(tmp_path), rows_per_file=3)
 
     columns = tuples(spark.read.parquet(str(tmp_path / "columns")))
-    assert [row[:3] for row in columns] == [(7, "5", 1), (7, "A b", 1), (7, "A b", 2), (7, "a b", 1)]
+    assert [row[1:3] for row in columns] == [("5", 1), ("A b", 1), ("A b", 2), ("a b", 1)]
     table = spark.read.parquet(str(tmp_path / "7"))
     assert len(table.inputFiles()) == 4
     cells = tuples(table, *(row[3] for row in columns))

@@ -35,6 +35,11 @@ def unwrap(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def with_handles(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` with a unique ``handle``, by which work on a few columns is joined back."""
+    return materialize(rows.withColumn("handle", F.monotonically_increasing_id()))
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Store narrow ``rows`` for a join. They are broadcast only if counted to be few."""
     stored = materialize(rows)

@@ -46,16 +46,16 @@ def describe_for_mixing(documents: DataFrame, *carried: Column) -> DataFrame:
     return documents.select("doc_id", "source", "lang", *derived, *carried)
 
 
-def plan_sequences(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack documents, giving each piece's place and a checksum of its ids in place of the ids.
+def document_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokenise documents into pieces that are ready to pack, each with a checksum of its ids.
 
     The tokenizer is by default the byte-level BPE in the folder ``$TOKENIZER_DIR``.
     """
     if tokenizer_file is None:
         tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = tokenize_pieces(documents, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(pieces.drop("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return tokenize_pieces(documents, tokenizer_file).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "loss_tokens", "ids"
     )
 
 
@@ -140,5 +140,6 @@ def archive_pages(spark: SparkSession, data_dir: str, *, target: str | None = No
 def packed_sequences(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens; see :func:`plan_sequences`."""
-    return plan_sequences(read_table(spark, data_dir, "documents"), tokenizer_file)
+    """Pack all documents into sequences of 1024 tokens, and list where each piece lies."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_file)
+    return pack(pieces.drop("ids")).drop("loss_tokens")

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerlake.llm.frames import most_frequent
+from answerlake.llm.frames import most_frequent, with_handles
 from answerlake.llm.log_bilinear import LogBilinear, Training, train
 from answerlake.llm.texts import (
     Words,
@@ -101,13 +101,11 @@ class LanguageModel:
         alone). A null or empty text is just its end token. Every row is scored by itself, also
         if its id is null or repeated. Other columns are ignored.
         """
-        scored = materialize(
-            _score_frequent(documents, self).withColumn("row", F.monotonically_increasing_id())
-        )
-        rare_words = scored.select("row", F.explode("rare").alias("word"))
+        scored = with_handles(_score_frequent(documents, self))
+        rare_words = scored.select("handle", F.explode("rare").alias("word"))
         rare = (
             skew_join(rare_words, self.vocabulary, ["word"])
-            .groupBy("row")
+            .groupBy("handle")
             .agg(
                 F.count("*").alias("n_found"),
                 F.sum(F.log10(F.col("count") + SMOOTHING)).alias("by_rare_count"),
@@ -121,7 +119,7 @@ class LanguageModel:
             + n_unseen * float(np.log10(SMOOTHING))
         )
         total_mass = self.n_tokens + SMOOTHING * (self.n_distinct + 1)
-        return scored.join(rare, "row", "left").select(
+        return scored.join(rare, "handle", "left").select(
             "doc_id",
             "n_tokens",
             (n_tokens - n_unseen - int(self.n_tokens == 0)).alias("n_known"),

@@ -22,7 +22,7 @@ from answerlake.storage import materialize
 
 # Strings that mark a topic, for corpora that come without topic labels.
 TOPIC_MARKERS = {
-    "legal": ("icense", "Copyright", "rights reserved"),
+    "legal": ("License", "license", "Copyright", "rights reserved"),
     "technical": (" = ", "://", "();"),
     "correspondence": ("@", "Dear "),
 }

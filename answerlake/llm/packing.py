@@ -14,12 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from answerlake.llm.frames import unwrap, with_rank
+from answerlake.llm.frames import unwrap, with_handles, with_rank
 from answerlake.llm.texts import bounds_of, chunk_slices, map_batches
 from answerlake.llm.tokens import Encoder
-from answerlake.storage import materialize
 
 _PIECES = "doc_id LONG, start LONG, length LONG, loss_tokens LONG, doc_tokens LONG, ids BINARY"
 
@@ -82,7 +80,8 @@ def pack(
     with a repeated id, and the result does not depend on the partitioning. Sequence ids have gaps.
 
     Null counts are 0, and a piece that alone exceeds a limit is an error. Repeated rows are all
-    placed. Other columns are carried along; ``sequence_id`` and ``offset`` are replaced.
+    placed. Other columns, such as ``ids``, stay out of the packing and are joined back at the end;
+    ``sequence_id`` and ``offset`` are replaced.
     """
     capacity = np.array(astuple(limits))
 
@@ -94,27 +93,27 @@ def pack(
         before = bounds_of(lengths[order])[:-1]
         return pa.table(
             {
-                "row": pool["row"].take(order),
+                "handle": pool["handle"].take(order),
                 "sequence_id": pool["rank"][0].as_py() + np.repeat(np.arange(len(sizes)), sizes),
                 "offset": before - np.repeat(before[bounds_of(sizes)[:-1]], sizes),
             }
         )
 
     demands = ["length", "loss_tokens"]
-    drawn = materialize(
+    drawn = with_handles(
         pieces.select(
             F.struct("*").alias("row"),
             F.xxhash64(F.lit(seed), "doc_id", "start").alias("draw"),
             *(F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in demands),
         )
     )
-    added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
     placed = (
-        with_rank(drawn, [], ["draw", *demands])
+        with_rank(drawn.drop("row"), [], ["draw", *demands])
         .groupBy(F.expr(f"rank DIV {pool_size}"))
-        .applyInArrow(place, StructType([drawn.schema["row"], *added]))
+        .applyInArrow(place, "handle LONG, sequence_id LONG, offset LONG")
     )
-    return unwrap(placed, {field.name: F.col(field.name) for field in added})
+    added = {name: F.col(name) for name in ("sequence_id", "offset")}
+    return unwrap(drawn.join(placed, "handle"), added)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

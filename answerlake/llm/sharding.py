@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from answerlake.llm.frames import uniform, unwrap, with_rank
-from answerlake.storage import materialize
+from answerlake.llm.frames import uniform, unwrap, with_handles, with_rank
 
 
 def interleave_shards(
@@ -22,8 +21,8 @@ def interleave_shards(
     over [0, 1) by rank. All rows are sorted by that fraction and cut into ``n_shards`` runs.
     Shards then differ by at most one row, and a stratum's count in a shard is off its exact share
     by a few rows at most, where a random split would be off by the square root. Both sorts are
-    range-partitioned, so a stratum may be of any size. They carry all columns: to shard wide rows
-    cheaply, pass only keys and strata, and join the result back.
+    range-partitioned, so a stratum may be of any size. They move only keys and strata; the other
+    columns are shuffled once at most, to meet their slots.
 
     The result depends on the seed and not on the partitioning. Null is a stratum or key like any
     other. Rows with equal keys and strata get separate slots, in either order. With fewer rows
@@ -31,7 +30,7 @@ def interleave_shards(
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
-    drawn = materialize(
+    drawn = with_handles(
         rows.select(
             F.struct("*").alias("row"),
             F.struct(*strata).alias("stratum"),
@@ -41,13 +40,13 @@ def interleave_shards(
     )
     # Each stratum starts at its own phase, or all strata of one row would meet in the middle.
     fraction = (F.col("rank") + uniform(F.lit(seed), "stratum")) / F.col("total")
-    spread = with_rank(drawn, ["stratum"], ["draw", "key"]).select(
-        "row", "stratum", fraction.alias("fraction")
+    spread = with_rank(drawn.drop("row"), ["stratum"], ["draw", "key"]).select(
+        "handle", "stratum", fraction.alias("fraction")
     )
     shard = f"rank * {n_shards} DIV total"
     first_rank = f"(({shard}) * total + {n_shards - 1}) DIV {n_shards}"
     return unwrap(
-        with_rank(spread, [], ["fraction", "stratum"]),
+        with_rank(spread, [], ["fraction", "stratum"]).join(drawn.drop("stratum"), "handle"),
         {"shard": F.expr(shard).cast("int"), "slot": F.col("rank") - F.expr(first_rank)},
     )
 

@@ -32,6 +32,7 @@ def test_stages_remove_junk_and_copies_and_pack_the_rest(spark, sample_data):
     assert set(kept["mixing"]) < set(kept["near_duplicates"]) < set(kept["quality"])
     assert 0.4 < len(kept["mixing"]) / len(kept["near_duplicates"]) < 0.6
     assert set(kept["packing"]) == set(kept["mixing"])
+    assert docs.where("length(ids) <> 4 * length OR offset + length > 1024").isEmpty()
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, sample_data, tmp_path):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from answerlake.llm import jobs
 from answerlake.llm.jaccard import drop_near_duplicates
 from answerlake.llm.mixing import mix
+from answerlake.llm.packing import pack
 from answerlake.storage import materialize
 
 
@@ -35,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a sequence. A null text is just its end token."""
-    return jobs.plan_sequences(docs)
+    """Return the token ids of all documents in pieces, each with its sequence and offset.
+
+    A null text is just its end token.
+    """
+    return pack(jobs.document_pieces(docs))
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from answerlake.file_tasks import map_files
+from answerlake.file_tasks import map_files, share_out
 from answerlake.llm.frames import lookup_table
 from answerlake.storage import TaskFolder, exists, make_folder
 
@@ -109,7 +109,7 @@ def read_records(
     def read(entries: Iterator[dict]) -> Iterator[dict]:
         filesystem, root = folder.open()
         for name, in_file in groupby(entries, itemgetter("file")):
-            spans = ((entry["offset"], entry["offset"] + entry["length"]) for entry in in_file)
+            spans = ((entry["offset"], entry["offset"] + entry["n_bytes"]) for entry in in_file)
             with filesystem.open_input_file(f"{root}/{name}") as archive:
                 for run in coalesce_ranges(spans, max_gap, max_read):
                     base = run[0][0]
@@ -118,8 +118,9 @@ def read_records(
                         yield _parse_record(data[start - base : end - base], f"{name} at {start}")
 
     stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
-    entries = selected.select("file", "offset", "length").repartition("file", stretch)
-    return map_files(entries.sortWithinPartitions("file", "offset"), read, RECORD_SCHEMA)
+    entries = selected.select("file", "offset", F.col("length").alias("n_bytes"))
+    dealt = share_out(entries.withColumn("stretch", stretch), "file", "stretch")
+    return map_files(dealt.sortWithinPartitions("file", "offset"), read, RECORD_SCHEMA)
 
 
 def responses_for(selected: DataFrame, index: DataFrame) -> DataFrame:

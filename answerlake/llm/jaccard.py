@@ -233,7 +233,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
     Of rows that repeat that id, one with the greatest text stays. Rows without an id all stay,
     and so does each document without words.
     """
-    verdicts = materialize(
+    contested = materialize(
         join.components(documents)
         .where("doc_id IS NOT NULL")
         .groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("is_first"))
@@ -241,8 +241,8 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
         .where("count > 1 OR NOT is_first")
     )
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(lookup_table(verdicts.select("doc_id")), "doc_id", "left_anti")
-    repeated = lookup_table(verdicts.where("is_first").select("doc_id"))
+    kept = rows.join(lookup_table(contested.select("doc_id")), "doc_id", "left_anti")
+    repeated = lookup_table(contested.where("is_first").select("doc_id"))
     if not repeated.isEmpty():
         greatest = F.max_by("row", F.coalesce("row.text", F.lit("")))
         kept = kept.union(rows.join(repeated, "doc_id").groupBy("doc_id").agg(greatest))

@@ -34,6 +34,11 @@ def spark(tmp_path_factory):
             # Four cores, and two attempts per task.
             "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
+            # The tests are thousands of tiny jobs, for which optimising compilation never pays.
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+            ),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows that no result depends on the session's zone.

@@ -23,9 +23,9 @@ MIN_QUALITY = 0.3
 TRAINING_MIXTURE = Mixture({"topic": 0.9, "lang": 0.7, "source": 0.5}, token_fraction=0.5)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, which may be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def is_held_out(one_in: int) -> Column:

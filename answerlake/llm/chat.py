@@ -7,10 +7,12 @@ occur there, ordinary text is left as it is, and the change can be undone.
 Only built-in Spark functions are used.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerlake.llm.frames import bind
+from answerlake.llm.frames import bind, with_rank
 from answerlake.operators.skew import skew_join
 from answerlake.storage import materialize
 
@@ -19,6 +21,9 @@ TURN_END = "<|im_end|>"
 
 # Stands for a line break within a role, where a real one would end the role.
 _ROLE_BREAK = "<|newline|>"
+# The UTF-32 decoder swallows one leading byte-order mark, which must not be the text's own.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+_PATH_SUMS = ("score_sum", "n_scored", "n_turns")
 
 
 def format_reply_trees(
@@ -34,81 +39,50 @@ def format_reply_trees(
     go to the longer branch, then to the smaller leaf. :func:`enumerate_paths` tells what becomes
     of broken trees. Of rows that repeat a message, the first by role and text is used.
     """
-    steps = enumerate_paths(messages)
-    order = Window.partitionBy("leaf.tree").orderBy(
-        F.desc_nulls_last("branch_score"), F.desc("n_turns"), "leaf.id"
-    )
-    branches = (
-        steps.groupBy("leaf")
-        .agg(
-            # Rounded, so that the order of additions cannot decide a tie.
-            F.round(F.avg("score"), 9).alias("branch_score"),
-            F.count("*").alias("n_turns"),
-            F.bool_or("is_root").alias("is_rooted"),
-        )
-        .where("is_rooted")
-        .withColumn("branch", F.row_number().over(order))
-    )
-    if n_branches is not None:
-        branches = branches.where(F.col("branch") <= n_branches)
+    paths, jumps = enumerate_paths(messages)
+    steps = _walk_up(_best_branches(paths, n_branches), jumps)
     contents = messages.select(
         _node("message_id").alias("node"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     said = F.sort_array(F.collect_set(F.struct((-F.col("up")).alias("place"), "role", "text")))
-    paths = (
-        skew_join(skew_join(steps, branches, ["leaf"]), contents, ["node"])
-        .groupBy("leaf", "branch", "branch_score", "n_turns")
-        .agg(said.alias("said"))
-    )
+    chosen = skew_join(steps, contents, ["node"]).groupBy("path").agg(said.alias("said"))
     turns = F.filter(
         "said", lambda turn, index: ~turn["place"].eqNullSafe(F.get("said", index - 1)["place"])
     )
-    return paths.select(
-        F.col("leaf.tree").alias("tree_id"),
-        F.col("leaf.id").alias("leaf_id"),
-        "branch",
-        "branch_score",
-        "n_turns",
-        F.inline(F.array(format_turns(turns, train_on_turn_end))),
-    )
+    return chosen.select("path.*", F.inline(F.array(format_turns(turns, train_on_turn_end))))
+
 
+def enumerate_paths(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Return a row per root-to-leaf path, and the jumps by which any of them can be walked.
 
-def enumerate_paths(messages: DataFrame) -> DataFrame:
-    """List each ``leaf`` with every ``node`` above it, ``up`` steps away, and its ``score``.
+    A path has its leaf as ``node``, a struct of ``tree`` and ``id``, with ``branch_score`` and
+    ``n_turns``. Jump table *k* names the message 2 ** *k* steps ``above`` each ``node``.
 
-    Nodes are structs of ``tree`` and ``id``, and ``is_root`` marks the end of a path. A table of
-    jumps to the ancestor *d* steps up is joined to the paths, which doubles their length, and to
-    itself, which doubles *d*. A depth of *n* thus takes log2(*n*) passes, over ids only.
+    Every message holds the sums over a stretch of the way to its root. A self-join appends the
+    stretch that starts where its own ends, so a depth of *n* takes log2(*n*) passes. No pass has
+    more than one row per message, however many leaves share a long trunk.
 
     A message whose parent is null or missing is a root, and one without an id is left out. Null
-    tree ids form one tree. A path that runs into a cycle has no root. A message that is given
-    twice has its smallest parent and its greatest score; a NaN is no score.
+    tree ids form one tree. A leaf below a cycle has no path. A message that is given twice has its
+    smallest parent and its greatest score; a NaN is no score.
     """
-    nodes = materialize(
-        messages.where(F.isnotnull("message_id"))
-        .groupBy("tree_id", "message_id")
-        .agg(
-            F.min("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
-            F.max(F.nanvl(F.col("score").cast("double"), F.lit(None))).alias("score"),
-        )
-        .select(_node("message_id").alias("node"), _node("parent_id").alias("above"), "score")
-    )
-    parents = nodes.select(F.col("node").alias("above"))
-    links = jumps = materialize(skew_join(nodes.drop("score"), parents, ["above"], "left_semi"))
-    leaves = nodes.join(links.select(F.col("above").alias("node")).distinct(), "node", "left_anti")
-    steps = materialize(leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("up")))
-    distance, n_earlier = 1, None
-    # Without cycles, every doubling leaves fewer jumps.
-    while (n_jumps := jumps.count()) not in (0, n_earlier):
-        further = skew_join(steps, jumps, ["node"]).select("leaf", "above", F.col("up") + distance)
-        steps = steps.union(materialize(further.toDF(*steps.columns)))
-        doubled = skew_join(jumps.toDF("start", "node"), jumps, ["node"])
-        jumps = materialize(doubled.select(F.col("start").alias("node"), "above"))
-        distance, n_earlier = 2 * distance, n_jumps
-    marked = nodes.drop("above").join(links, "node", "left")
-    marked = marked.select("node", "score", F.isnull("above").alias("is_root"))
-    return skew_join(steps, marked, ["node"])
+    stretches = _single_steps(messages)
+    rooted, climbing = stretches.where("above IS NULL"), stretches.where("above IS NOT NULL")
+    answered = climbing.select(F.col("above").alias("node")).distinct()
+    jumps, n_earlier = [], None
+    # Without cycles, every doubling brings some messages to their root.
+    while (n_climbing := climbing.count()) not in (0, n_earlier):
+        jumps.append(climbing.select("node", "above"))
+        onward = rooted.union(climbing).select("node", F.struct("above", *_PATH_SUMS))
+        sums = ((F.col(name) + F.col("onward")[name]).alias(name) for name in _PATH_SUMS)
+        joined = skew_join(climbing, onward.toDF("above", "onward"), ["above"])
+        stretches = materialize(joined.select("node", "onward.above", *sums))
+        rooted = rooted.union(stretches.where("above IS NULL"))
+        climbing, n_earlier = stretches.where("above IS NOT NULL"), n_climbing
+    # Rounded, so that the order of additions cannot decide a tie.
+    mean = F.round(F.try_divide("score_sum", "n_scored"), 9).alias("branch_score")
+    return rooted.join(answered, "node", "left_anti").select("node", mean, "n_turns"), jumps
 
 
 def format_turns(turns: Column, train_on_turn_end: bool = False) -> Column:
@@ -126,22 +100,17 @@ def format_turns(turns: Column, train_on_turn_end: bool = False) -> Column:
             (turn["role"] == "assistant").alias("bears_loss"),
         )
 
-    def add_span(state: Column, part: Column) -> Column:
-        start, length = state["length"] + F.length(part["head"]), F.length(part["body"])
-        span = _span(start, length - (1 if train_on_turn_end else 1 + len(TURN_END)))
-        spans = F.when(part["bears_loss"], F.array_append(state["spans"], span))
-        return F.struct(
-            (start + length).alias("length"), spans.otherwise(state["spans"]).alias("spans")
-        )
+    def loss_span(part: Column, end: Column) -> Column:
+        length = F.length(part["body"])
+        unmasked = 1 if train_on_turn_end else 1 + len(TURN_END)
+        span = F.struct((end - length).alias("start"), (length - unmasked).alias("length"))
+        return F.when(part["bears_loss"], span)
 
     def assemble(parts: Column) -> Column:
-        no_spans = F.array_repeat(_span(F.lit(0), F.lit(0)), 0)
-        start = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
         texts = F.transform(parts, lambda part: F.concat(part["head"], part["body"]))
-        return F.struct(
-            F.concat_ws("", texts).alias("formatted"),
-            F.aggregate(parts, start, add_span)["spans"].alias("loss_spans"),
-        )
+        lengths = F.transform(parts, lambda part: F.length(part["head"]) + F.length(part["body"]))
+        spans = F.array_compact(F.zip_with(parts, _running_sums(lengths), loss_span))
+        return F.struct(F.concat_ws("", texts).alias("formatted"), spans.alias("loss_spans"))
 
     return bind(F.transform(turns, written), assemble)
 
@@ -160,15 +129,22 @@ def parse_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """Return all that lies under the loss mask, unescaped, with nothing between the spans."""
-    spans = F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"]))
+
+    def cut_out(wide: Column, span: Column) -> Column:
+        piece = F.substring(wide, 4 * span["start"] + 1, 4 * span["length"])
+        return unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
+
+    # In UTF-8 each span would have to be found by reading the text from its start.
+    return bind(
+        F.encode(formatted, "UTF-32"),
+        lambda wide: F.concat_ws("", F.transform(loss_spans, lambda span: cut_out(wide, span))),
     )
-    return F.concat_ws("", spans)
 
 
 def escape(text: Column) -> Column:
-    """Break up every ``<|`` in a text, reversibly."""
-    return _replace(_replace(F.coalesce(text, F.lit("")), "<\\", "<\\\\"), "<|", "<\\|")
+    """Break up every ``<|`` in a text, reversibly. Bytes that are no UTF-8 become U+FFFD."""
+    valid = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return _replace(_replace(valid, "<\\", "<\\\\"), "<|", "<\\|")
 
 
 def unescape(text: Column) -> Column:
@@ -176,12 +152,64 @@ def unescape(text: Column) -> Column:
     return _replace(text, "<\\", "<")
 
 
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
+def _single_steps(messages: DataFrame) -> DataFrame:
+    """Store each ``node`` with its own sums and its parent as ``above``, which a root lacks."""
+    nodes = materialize(
+        messages.where(F.isnotnull("message_id"))
+        .groupBy("tree_id", "message_id")
+        .agg(
+            F.min("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
+            F.max(F.nanvl(F.col("score").cast("double"), F.lit(None))).alias("score"),
+        )
+        .select(_node("message_id").alias("node"), _node("parent_id").alias("parent"), "score")
+    )
+    parents = nodes.select(F.col("node").alias("parent"), F.col("node").alias("above"))
+    sums = F.coalesce("score", F.lit(0.0)), F.isnotnull("score").cast("long"), F.lit(1).cast("long")
+    steps = skew_join(nodes, parents, ["parent"], "left").select("node", "above", *sums)
+    return materialize(steps.toDF("node", "above", *_PATH_SUMS))
+
+
+def _best_branches(paths: DataFrame, n_branches: int | None) -> DataFrame:
+    """Number the paths of each tree as ``branch`` and keep the best; no task sorts a whole tree."""
+    score = F.col("branch_score")
+    order = F.struct(F.isnull(score), -score, -F.col("n_turns"), "node.id")
+    keyed = paths.withColumns({"tree_id": F.col("node.tree"), "order": order})
+    if n_branches is None:
+        ranked = with_rank(materialize(keyed), ["tree_id"], ["order"])
+        return ranked.withColumn("branch", (F.col("rank") + 1).cast("int"))
+    # Spark applies this limit in every task before the shuffle.
+    branch = F.row_number().over(Window.partitionBy("tree_id").orderBy("order"))
+    return keyed.withColumn("branch", branch).where(F.col("branch") <= n_branches)
+
+
+def _walk_up(branches: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
+    """List each ``node`` of each ``path``, ``up`` steps above its leaf, longest jumps first."""
+    leaf = F.col("node.id").alias("leaf_id")
+    path = F.struct("tree_id", leaf, "branch", "branch_score", "n_turns")
+    steps = branches.select(path.alias("path"), "node", F.lit(0).alias("up"))
+    for level in reversed(range(len(jumps))):
+        landing = F.struct(F.col("above").alias("node"), (F.col("up") + (1 << level)).alias("up"))
+        steps = (
+            skew_join(steps, jumps[level], ["node"], "left")
+            .select("path", F.inline(F.array(F.struct("node", "up"), landing)))
+            .where("node IS NOT NULL")
+        )
+    return steps
+
+
+def _running_sums(values: Column) -> Column:
+    """Sum an array up to each element, in passes that each double the stretch that is summed."""
 
+    def doubled(sums: Column, level: Column) -> Column:
+        step = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda own, i: F.coalesce(own + F.get(sums, i - step), own))
 
-def _span(start: Column, length: Column) -> Column:
-    return F.struct(start.alias("start"), length.alias("length"))
+    last_level = F.floor(F.log2(F.greatest(F.size(values) - 1, F.lit(1))))
+    return F.aggregate(F.sequence(F.lit(0), last_level), values, doubled)
+
+
+def _replace(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
 
 
 def _node(id_column: str) -> Column:

@@ -2,9 +2,16 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from answerlake.llm.chat import format_reply_trees, format_turns, masked_text, parse_turns
+from answerlake.llm.chat import (
+    enumerate_paths,
+    format_reply_trees,
+    format_turns,
+    masked_text,
+    parse_turns,
+)
 from tests.lakes import tuples
 from tests.llm.corpus import ODD_TEXTS, uses_python, with_clashes
 
@@ -18,7 +25,8 @@ def branches_of(spark, messages, n_branches):
     return tuples(result, "tree_id", "branch", parse_turns(F.col("formatted"))["text"])
 
 
-def test_the_best_branches_equal_those_of_a_plain_walk(spark):
+@pytest.mark.parametrize("n_branches", [3, None])
+def test_the_best_branches_equal_those_of_a_plain_walk(spark, n_branches):
     rng, messages, expected = random.Random(0), [], []
     for tree, span in enumerate([1, 3, 10, 70]):
         parents = [None, *(rng.randrange(max(0, key - span), key) for key in range(1, 70))]
@@ -30,9 +38,25 @@ def test_the_best_branches_equal_those_of_a_plain_walk(spark):
         ranked = sorted(
             (path for key, path in paths.items() if key not in parents),
             key=lambda path: (-sum(scores[key] for key in path) / len(path), -len(path), path[-1]),
-        )
-        expected += [(tree, n, list(map(str, path))) for n, path in enumerate(ranked[:3], 1)]
-    assert branches_of(spark, messages, 3) == expected
+        )[:n_branches]
+        expected += [(tree, n, list(map(str, path))) for n, path in enumerate(ranked, 1)]
+    assert branches_of(spark, messages, n_branches) == expected
+
+
+def test_a_long_thread_with_a_side_reply_at_every_turn_takes_a_row_per_message(spark):
+    # Even ids form the thread and score 1. Its 250 paths have over 30,000 turns in all.
+    messages = spark.range(500).selectExpr(
+        "0 AS tree_id",
+        "id AS message_id",
+        "id - 2 + id % 2 AS parent_id",
+        "1 - id % 2 AS score",
+        "'user' AS role",
+        "string(id) AS text",
+    )
+    paths, jumps = enumerate_paths(messages)
+    assert paths.count() == 250 and len(jumps) == 8 and jumps[0].count() == 499
+    [(texts,)] = tuples(format_reply_trees(messages), parse_turns(F.col("formatted"))["text"])
+    assert texts == [*map(str, range(0, 500, 2)), "499"]
 
 
 def test_broken_trees_have_defined_results(spark):
@@ -79,7 +103,7 @@ def test_any_turns_come_back_exactly(spark):
         return "".join(rng.choices(bits, k=rng.randrange(7)))
 
     chats = [[(rng.choice(["assistant", hostile()]), hostile()) for _ in "abc"] for _ in range(300)]
-    chats += [[], [(None, None)], [("assistant", text) for text in ODD_TEXTS]]
+    chats += [[], [(None, None)], [("assistant", text) for text in [*ODD_TEXTS, "\ufeffmarked"]]]
     rows = spark.createDataFrame([(chat,) for chat in chats], TURNS)
     written = rows.select(F.inline(F.array(format_turns(rows.turns))))
     text, spans = written.formatted, written.loss_spans
@@ -87,3 +111,20 @@ def test_any_turns_come_back_exactly(spark):
     for chat, (turns, masked) in zip(chats, read_back, strict=True):
         assert list(map(tuple, turns)) == [(role or "", said or "") for role, said in chat]
         assert masked == "".join(said or "" for role, said in chat if role == "assistant")
+
+
+def test_the_mask_of_a_very_long_conversation(spark):
+    turn = "named_struct('role', if(n % 2 = 1, 'assistant', 'user'), 'text', concat('é', n))"
+    rows = spark.range(1).selectExpr(f"transform(sequence(id, 99999), n -> {turn}) AS turns")
+    written = rows.select(F.inline(F.array(format_turns(rows.turns))))
+    [(masked,)] = written.select(masked_text(written.formatted, written.loss_spans)).collect()
+    assert masked == "".join(f"é{number}" for number in range(1, 100_000, 2))
+
+
+def test_bytes_that_are_no_text_do_not_shift_the_mask(spark):
+    turns = "named_struct('role', 'user', 'text', string(X'61F0')), ('assistant' role, 'ok' text)"
+    written = spark.range(1).select(F.inline(F.array(format_turns(F.expr(f"array({turns})")))))
+    text, spans = written.formatted, written.loss_spans
+    assert tuples(written, parse_turns(text)["text"], masked_text(text, spans)) == [
+        (["a\ufffd", "ok"], "ok")
+    ]

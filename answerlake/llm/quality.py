@@ -21,7 +21,7 @@ from answerlake.llm.texts import (
     map_batches,
     run_bounds,
     segment_sums,
-    shingle_sets,
+    sorted_shingles,
     split_words,
     text_bytes,
 )
@@ -185,13 +185,14 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     is_short = np.fromiter(map(len, words.distinct), int) <= 3
     by_text = np.split(words.codes, words.bounds[1:-1])
     tallies = [np.diff(run_bounds(np.sort(codes))) for codes in by_text]
-    n_trigrams = np.array([len(trigrams) for trigrams in shingle_sets(words, 3)])
+    # Good text may say a thing twice, as in a header and a footer. Only further times count.
+    n_repeats = [np.count_nonzero(each[2:] == each[:-2]) for each in sorted_shingles(words, 3)]
     per_word = {
         "line_breaks": histograms[:, ord("\n")],
         "short_words": segment_sums(is_short[words.codes], words.bounds),
         "top_word": np.array([tally.max(initial=1) - 1 for tally in tallies]),
         "repeated_words": n_words - np.array([len(tally) for tally in tallies]),
-        "repeated_trigrams": np.maximum(n_words - 2 - n_trigrams, 0),
+        "repeated_trigrams": np.array(n_repeats),
     }
     columns = {
         "words": np.log1p(n_words),

@@ -80,7 +80,12 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
-    """Return the sorted, distinct hashes of each text's runs of ``width`` words.
+    """Return each text's :func:`sorted_shingles` without repeats."""
+    return [hashes[run_bounds(hashes)[:-1]] for hashes in sorted_shingles(words, width)]
+
+
+def sorted_shingles(words: Words, width: int) -> Iterator[np.ndarray]:
+    """Yield the sorted hashes of each text's runs of ``width`` words.
 
     A shorter text is one shingle, and a text without words has none.
     """
@@ -92,7 +97,7 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     for step in range(1, width):
         hashes = scramble(hashes) + padded[step : step - width]
     ends = starts + np.maximum(lengths - width + 1, lengths > 0)
-    return [_distinct(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    return (np.sort(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist()))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -133,8 +138,3 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Wrap consecutive segments as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_bounds(values)[:-1]]

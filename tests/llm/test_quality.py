@@ -18,12 +18,21 @@ def apply_to(spark, function, texts):
 
 
 def test_statistics_of_a_known_text(spark):
-    known, null, empty = apply_to(spark, document_statistics, ["Go go go go\n#1 apples.", None, ""])
-    per_byte, per_word = np.sqrt(np.ones(4) / 42), np.sqrt(np.array([1, 5, 3, 3, 1]) / 11)
-    assert known == pytest.approx([np.log(7), np.log1p(17 / 6), *per_byte, *per_word])
+    texts = ["Go go go go go\n#1 apples.", None, ""]
+    known, null, empty = apply_to(spark, document_statistics, texts)
+    per_byte, per_word = np.sqrt(np.ones(4) / 44), np.sqrt(np.array([1, 6, 4, 4, 1]) / 12)
+    assert known == pytest.approx([np.log(8), np.log1p(19 / 7), *per_byte, *per_word])
     assert null.tolist() == empty.tolist() == [0] * len(STATISTICS)
 
 
+def test_a_header_that_returns_as_footer_is_no_repetition(spark):
+    header = prose(0, 10)
+    texts = [f"{header}\n{prose(1, 8)}\n{header}", "\n".join([header] * 3)]
+    framed, looping = apply_to(spark, document_statistics, texts)
+    place = STATISTICS.index("repeated_trigrams")
+    assert framed[place] == 0 and looping[place] == pytest.approx(np.sqrt(8 / 35))
+
+
 def test_scores_equal_the_regularised_discriminant_formula(spark):
     texts = [prose(seed, 20 + seed, 60 if seed % 3 else 40) for seed in range(60)]
     labels = np.array([int(seed % 3 > 0) for seed in range(60)])

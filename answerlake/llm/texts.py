@@ -44,6 +44,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Workers outlive their tasks, and an idle one would keep all that Arrow ever allocated.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

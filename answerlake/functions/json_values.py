@@ -1,7 +1,10 @@
 """Read loosely typed JSON values.
 
 Exports quote the same value in one file and leave it bare in the next. Values are therefore
-parsed as ``VARIANT``, which keeps every digit of a number, and rendered with :func:`as_text`.
+parsed as ``VARIANT``, and rendered with :func:`as_text` or :func:`as_json`. A variant would round a
+number that has an exponent or over 38 digits, so such a number travels as a *sealed* string of its
+digits, which only the functions here tell from other strings.
+
 The readers for ids, numbers, flags, dates and times take that text and give null for anything
 that is not of their form, whether or not the session runs in ANSI mode.
 """
@@ -23,25 +26,22 @@ _DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_FORM = _DATE_FORM + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _FLAG_FORM = r"(?i:true|yes|1|false|no|0)"
 
-# A number written with an exponent, or too long for a decimal, is parsed as a double and printed
-# as 1000.0 or 2.5E-7. The pattern has enough optional places to respell the smallest of them.
-_DOUBLE_FORM = r"\A-?[0-9]+\.(0|[0-9]+E-?[0-9]+)\z"
-_PLAIN_DIGITS = "0." + "#" * 340
-_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9.E]++|.'
-
 # Most stored values are already as they would be rendered, and need no parser.
 _PLAIN_STRING = r'\A"[^"\\\x00-\x1F]*+"\z'
 _PLAIN_LITERAL = r"\A(?:true|false|(?!-0\z)-?(?:0|[1-9][0-9]*+)(?:\.[0-9]*[1-9])?)\z"
 
-# Stored text is searched for numbers that a double would round, outside its strings.
-_WIDE_NUMBER = r"[0-9][eE]|[0-9.]{39}"
-_WRITTEN_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]{1,4}))?\z"
-_WRITTEN_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-+0-9.eE]++|.'
+# A quick search for numbers that a double would round; only text with a match is cut into tokens.
+_WIDE_NUMBER = r"[0-9.](?:[eE][-+]?[0-9]++\s*+(?:[,\]}]|\z)|[0-9.]{38})"
+_WRITTEN_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?\z"
+_HUGE_EXPONENT = r"[eE][-+]?0*[1-9][0-9]{4}"
+# A number in the place of a key takes its colon along, so it stays unsealed and malformed.
+_WRITTEN_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-+0-9.eE]++(?:\s*+:)?|[^-+0-9.eE"]++|"'
 
 # Text from this size on may be beyond what Spark's parser of variants takes.
 _LARGE_VALUE_BYTES = 4 << 20
 
-# A word that no input holds. Placed after enclosed text, it shows that the parser got that far.
+# A word that no input holds. It encloses sealed numbers, and placed after enclosed text it shows
+# that the parser got that far.
 _SEAL = secrets.token_hex(6)
 
 _STANDARD_JSON = {
@@ -70,7 +70,8 @@ def parse_enclosed(text: Column, data_type: str) -> Column:
         fits = is_whole & F.isnull(parsed["error"])
         return F.struct(parsed["parts"]["body"].alias("body"), fits.alias("fits"))
 
-    enclosed = F.concat(F.lit('{"parts":{"body":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    body = _seal_numbers(text) if "VARIANT" in data_type else text
+    enclosed = F.concat(F.lit('{"parts":{"body":'), body, F.lit(f',"{_SEAL}":null}}}}'))
     schema = f"parts MAP<STRING, {data_type}>, error STRING"
     return bind(F.from_json(enclosed, schema, _STANDARD_JSON), opened)
 
@@ -89,7 +90,7 @@ def parse_value(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     value = bind(
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))),
+        F.try_parse_json(F.concat(F.lit("["), _seal_numbers(text), F.lit(f',"{_SEAL}"]'))),
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "string") == _SEAL,
             F.try_variant_get(pair, "$[0]", "variant"),
@@ -104,23 +105,14 @@ def as_text(value: Column) -> Column:
     """Render a variant as text; JSON null gives null.
 
     A string gives its content, a number plain digits without trailing fractional zeros, and an
-    array or object compact JSON with sorted keys.
+    array or object compact JSON with sorted keys. An exponent beyond 9999 stays as written.
     """
-    tokens = F.regexp_extract_all(F.to_json(value), F.lit(_JSON_TOKEN), 0)
-    respelled = F.transform(
-        tokens,
-        lambda token: F.when(F.rlike(token, F.lit(_DOUBLE_FORM)), _plain(token)).otherwise(token),
-    )
-    # Naming the value twice in the condition makes Spark compute it once for all branches.
-    may_hold_double = F.isnotnull(value) & F.schema_of_variant(value).rlike("DOUBLE|VARIANT")
-    return F.when(may_hold_double, F.array_join(respelled, "")).otherwise(_extract(value, "string"))
+    return F.replace(_unseal_nested(_extract(value, "string")), F.lit(_SEAL))
 
 
-def scalar_text(value: Column) -> Column:
-    """A lighter :func:`as_text` for names, ids and the like: it respells no nested numbers."""
-    text = _extract(value, "string")
-    is_double = F.equal_null(F.schema_of_variant(value), F.lit("DOUBLE"))
-    return F.when(is_double, _plain(text)).otherwise(text)
+def as_json(value: Column) -> Column:
+    """Write a variant, or a map of them, as JSON text."""
+    return _unseal_nested(F.to_json(value))
 
 
 def json_as_text(text: Column | str) -> Column:
@@ -132,11 +124,8 @@ def json_as_text(text: Column | str) -> Column:
 
     def parsed(text: Column) -> Column:
         is_string = F.ltrim(text, F.lit(" \t\n\r")).startswith('"')
-        return (
-            F.when(is_string & _is_large(text), parse_exactly(text, "STRING"))
-            .when(~is_string & text.rlike(_WIDE_NUMBER), _with_numbers_as_written(text))
-            .otherwise(_extract(parse_value(text), "string"))
-        )
+        large_string = F.when(is_string & _is_large(text), parse_exactly(text, "STRING"))
+        return large_string.otherwise(as_text(parse_value(text)))
 
     text = F.col(text) if isinstance(text, str) else text
     return (
@@ -148,7 +137,8 @@ def json_as_text(text: Column | str) -> Column:
 
 def as_string(value: Column) -> Column:
     """Return the content of a JSON string, and null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", _extract(value, "string"))
+    text = _extract(value, "string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_SEAL), text)
 
 
 def as_list(value: Column) -> Column:
@@ -162,13 +152,13 @@ def field_of(value: Column, name: str) -> Column:
 
 
 def field_text(value: Column, name: str) -> Column:
-    """Return a scalar field of a JSON object as text."""
-    return scalar_text(field_of(value, name))
+    """Return a field of a JSON object as text."""
+    return as_text(field_of(value, name))
 
 
 def json_type(value: Column) -> Column:
     """Name a variant's JSON type: null, boolean, number, string, array or object."""
-    opening = F.substring(F.to_json(value), 1, 1)
+    opening = F.substring(as_json(value), 1, 1)
     return (
         F.when(F.isnull(opening) | (opening == "n"), "null")
         .when(opening.isin("t", "f"), "boolean")
@@ -222,18 +212,24 @@ def _is_large(text: Column) -> Column:
     return F.octet_length(text) >= _LARGE_VALUE_BYTES
 
 
-def _with_numbers_as_written(text: Column) -> Column:
-    """Pass numbers through the parser as sealed strings of their plain digits."""
+def _seal_numbers(text: Column) -> Column:
+    """Turn each number that the parser would round into a sealed string of its plain digits."""
 
     def sealed(token: Column) -> Column:
-        quoted = F.concat(F.lit(f'"{_SEAL}'), _plain_digits(token), F.lit('"'))
-        return F.when(token.rlike(_WRITTEN_NUMBER), quoted).otherwise(token)
+        digits = F.when(token.rlike(_HUGE_EXPONENT), token).otherwise(_plain_digits(token))
+        quoted = F.concat(F.lit(f'"{_SEAL}'), digits, F.lit(f'{_SEAL}"'))
+        is_wide = token.rlike(_WRITTEN_NUMBER) & token.rlike(_WIDE_NUMBER)
+        return F.when(is_wide, quoted).otherwise(token)
 
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(_WRITTEN_TOKEN), 0), sealed)
-    rendered = F.to_json(F.try_parse_json(F.array_join(tokens, "")))
-    unsealed = F.regexp_replace(rendered, f'"{_SEAL}([-0-9.]+)"', "$1")
-    # Once sealed, a number in the place of a key would pass, so it is the text that is checked.
-    return F.when(F.isnotnull(parse_value(text)), unsealed)
+    def rewritten(text: Column) -> Column:
+        tokens = F.transform(F.regexp_extract_all(text, F.lit(_WRITTEN_TOKEN), 0), sealed)
+        return F.when(text.rlike(_WIDE_NUMBER), F.array_join(tokens, "")).otherwise(text)
+
+    return bind(text, rewritten)
+
+
+def _unseal_nested(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit(f'"{_SEAL}')), F.lit(f'{_SEAL}"'))
 
 
 def _plain_digits(number: Column) -> Column:
@@ -247,10 +243,6 @@ def _plain_digits(number: Column) -> Column:
     return F.regexp_replace(F.concat(sign, bare), r"\A-0\z", "0")
 
 
-def _plain(double_text: Column) -> Column:
-    return F.call_function("format_number", double_text.try_cast("double"), F.lit(_PLAIN_DIGITS))
-
-
 def _cast_if_formed(text: Column | str, form: str, data_type: str) -> Column:
     bare = F.trim(text)
     return F.when(F.rlike(bare, F.lit(rf"\A{form}\z")), bare.try_cast(data_type))

@@ -19,7 +19,6 @@ from answerlake.functions.json_values import (
     field_text,
     json_as_text,
     parse_value,
-    scalar_text,
     trimmed,
 )
 from answerlake.model import (
@@ -108,7 +107,7 @@ def misfits(answers: DataFrame) -> DataFrame:
     """
     value, text = F.col("parsed"), F.col("given")
     parsed = answers.withColumn("parsed", parse_value("value"))
-    rendered = parsed.withColumn("given", F.when(~_is_nested(), scalar_text(value)))
+    rendered = parsed.withColumn("given", F.when(~_is_nested(), as_text(value)))
     number = as_number(text)
     low, high = (as_number(field_text(value, name)) for name in ("min", "max"))
     has_bad_point = F.exists(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.functions.dates import Day
+from answerlake.functions.json_values import as_json
 from answerlake.functions.paths import (
     DOCUMENTS_FOLDER,
     NOTES_FOLDER,
@@ -115,7 +116,7 @@ def plan_exports(
     projects = lists.select("*", F.posexplode(untyped_records(text)).alias("pos", "record")).select(
         "archive_id",
         (F.col("first_record") + F.col("pos")).alias("record_pos"),
-        F.to_json("record").alias("json"),
+        as_json(F.col("record")).alias("json"),
         *convert(F.col("record"), PROJECT_FIELDS),
     )
     selected = selection.apply(projects.where("id IS NOT NULL"), edits, within=["archive_id"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from answerlake.functions.grids import GRID_LAYOUT
 from answerlake.functions.json_values import (
     as_id,
+    as_json,
     as_list,
     as_text,
     as_time,
@@ -22,7 +23,6 @@ from answerlake.functions.json_values import (
     parse_enclosed,
     parse_exactly,
     parse_value,
-    scalar_text,
 )
 from answerlake.model import FURTHER_FIELDS
 from answerlake.operators.problems import mark
@@ -52,12 +52,11 @@ def _in_written_order(grid: Column, written: Column) -> Column:
     return F.when(F.isnotnull(grid), reordered)
 
 
-ID = Field("VARIANT", lambda value: as_id(scalar_text(value)))
-TEXT = Field("VARIANT", scalar_text)
-NESTED_TEXT = Field("VARIANT", as_text)
-TIME = Field("VARIANT", lambda value: as_time(scalar_text(value)))
-JSON = Field("VARIANT", F.to_json)
-GRID = Field(GRID_LAYOUT, F.to_json, _in_written_order)
+ID = Field("VARIANT", lambda value: as_id(as_text(value)))
+TEXT = Field("VARIANT", as_text)
+TIME = Field("VARIANT", lambda value: as_time(as_text(value)))
+JSON = Field("VARIANT", as_json)
+GRID = Field(GRID_LAYOUT, as_json, _in_written_order)
 ELEMENTS = Field("VARIANT", as_list)
 
 
@@ -125,7 +124,7 @@ PROJECT_FIELDS = {
     "started_at": TIME,
     "completed_at": TIME,
 }
-LISTED_PROJECT_FIELDS = {**PROJECT_FIELDS, "custom_fields": NESTED_TEXT}
+LISTED_PROJECT_FIELDS = {**PROJECT_FIELDS, "custom_fields": TEXT}
 
 _QUESTION_FIELDS = {
     "project_id": ID,

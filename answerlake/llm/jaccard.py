@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from answerlake.llm.frames import lookup_table, most_frequent, sized_by_rows
 from answerlake.llm.prefix_filters import PrefixFilters
 from answerlake.llm.texts import (
+    WORD_PATTERN,
     find,
     map_batches,
     run_bounds,
@@ -98,11 +99,13 @@ class JaccardJoin:
         """Return every link between different texts, and who stands for each document in them.
 
         Links are ``left_id < right_id`` with their ``jaccard``. The second table has ``doc_id``
-        and ``representative_id``, the smallest id with the same text. The links of a group of
-        near copies grow with the square of its size; :meth:`components` avoids that.
+        and ``representative_id``, the smallest id with the same text. A text without words links
+        with nothing, so it stands for itself. The links of a group of near copies grow with the
+        square of its size; :meth:`components` avoids that.
         """
         texts = _texts(documents)
-        digests = materialize(texts.select("doc_id", F.sha2("text", 256).alias("digest")))
+        digest = F.when(F.col("text").rlike(WORD_PATTERN), F.sha2("text", 256))
+        digests = materialize(texts.select("doc_id", digest.alias("digest")))
         firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         membership = materialize(
             skew_join(digests, firsts, ["digest"], "left")

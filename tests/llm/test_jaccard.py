@@ -93,8 +93,8 @@ def test_components_are_exact(spark, join):
 
 
 def test_pairs_hold_every_link_between_different_texts(spark):
-    texts = planted_texts()
-    firsts = [key if text is None else texts.index(text) for key, text in enumerate(texts)]
+    texts = [*planted_texts(), "", "", " ", " "]
+    firsts = [texts.index(text) if shingles(text) else key for key, text in enumerate(texts)]
     expected = similar_pairs(list(map(shingles, texts)), 0.75)
     links, membership = JaccardJoin(block_shingles=3000).pairs(documents_of(spark, texts))
     assert tuples(membership) == list(enumerate(firsts))

@@ -8,6 +8,7 @@ Only built-in Spark functions are used. Documents are summed into cells before a
 the fitting works on the cells alone.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +21,8 @@ from answerlake.llm.frames import lookup_table, sized_by_rows, uniform, unwrap
 from answerlake.llm.texts import WORD_PATTERN
 from answerlake.storage import materialize
 
+_LOG = logging.getLogger(__name__)
+
 # Strings that mark a topic, for corpora that come without topic labels.
 TOPIC_MARKERS = {
     "legal": ("License", "license", "Copyright", "rights reserved"),
@@ -41,7 +44,8 @@ class Mixture:
     that are not named get none, or an exponent: shares then follow ``tokens ** exponent``, so 1
     keeps the natural shares and 0 makes them equal. Shares are normalised over the levels that
     have tokens. The sample has ``token_fraction`` of all tokens, and takes no document more than
-    ``max_copies`` times. Fitting ends when a sweep moves under ``tolerance`` of the sample.
+    ``max_copies`` times. Fitting ends when a sweep moves under ``tolerance`` of the sample, or
+    else after ``max_sweeps`` with a warning.
     """
 
     margins: Mapping[str, float | Mapping[object, float]]
@@ -98,6 +102,8 @@ def calibrate(documents: DataFrame, mixture: Mixture, tokens: str = "n_tokens")
         moved = state.agg(F.sum(F.col("tokens") * F.abs(rate - F.col("earlier_rate")))).first()[0]
         if (moved or 0.0) <= mixture.tolerance * budget:
             break
+    else:
+        _LOG.warning("the last sweep still moved %.3g of the sample's tokens", moved / budget)
     return state.select("cell", "tokens", rate.alias("rate"), "targets")
 
 

@@ -56,6 +56,14 @@ def test_a_scarce_level_is_repeated_up_to_the_limit_and_odd_rows_have_a_place(sp
     assert tuples(sample.where("source IS NULL"), "copy") == [(0,)] * 3 + [(1,)] * 3
 
 
+def test_a_fit_that_is_cut_short_warns(spark, caplog):
+    documents = spark.createDataFrame([(1, "large", 90), (2, "small", 10)], CELLS)
+    calibrate(documents, Mixture({"source": 0.5}, 0.1, max_sweeps=2))
+    assert "still moved" not in caplog.text
+    calibrate(documents, Mixture({"source": 0.5}, 0.1, max_sweeps=1))
+    assert "still moved 0.3 of" in caplog.text
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mix(spark.createDataFrame([], CELLS), Mixture({"source": 0.5})).collect() == []
 

@@ -8,7 +8,7 @@ file has a ``location`` and ``n_bytes``; no file is opened to make it.
 from collections.abc import Iterator
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlake.file_tasks import column_ddl, map_files, share_out
@@ -37,6 +37,12 @@ def as_landed(files: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def is_hidden_from_streams() -> Column:
+    """Tell whether Spark's file streams pass over a file that :func:`list_landed` found."""
+    # Spark does keep a name like ``_a=b``, which could be that of a partition.
+    return (F.col("n_bytes") == 0) | F.col("file_name").rlike(r"^(\.|_[^=]*$)")
+
+
 def list_landed(spark: SparkSession, folder: str, ending: str, id_column: str) -> DataFrame:
     """List the files directly in a landing folder whose names have an ``ending``.
 

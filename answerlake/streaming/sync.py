@@ -8,6 +8,7 @@ from answerlake.model import PROJECT_COLUMNS, STORAGE_KEYS
 from answerlake.plans import defaults
 from answerlake.project_store import ProjectStore
 from answerlake.sinks.workspace import Workspace
+from answerlake.sources.folders import is_hidden_from_streams
 from answerlake.sources.lake import MAX_BATCH_BYTES, Lake, spread
 from answerlake.streaming.batches import start_batches
 
@@ -25,13 +26,18 @@ def sync_stream(
 
     The result has the keyed row of every project in the snapshot, with the ``archive_id`` that it
     came from; that is null where the starting state still holds. ``all_fields`` also stores and
-    compares the undeclared fields of each project.
+    compares the undeclared fields of each project. Landed zips that Spark's file stream passes
+    over, such as an empty failed download, are synced or quarantined once the stream has caught up.
     """
     lake = Lake(spark, data_dir)
     store = ProjectStore.at(Workspace(spark, work_dir))
     store.adopt(lake.read_if_present("project_snapshot"), lake.read_if_present("keyed_projects"))
     archives = lake.stream("export_archives", max_batch_bytes)
     start_sync(archives, store, as_of, all_fields=all_fields).awaitTermination()
+    if "location" in archives.columns:
+        passed_over = lake.read("export_archives").where(is_hidden_from_streams())
+        if not passed_over.isEmpty():
+            store.sync(passed_over, as_of, all_fields=all_fields)
 
     snapshot = store.read_snapshot()
     if snapshot is None or "archive_id" not in snapshot.columns:

@@ -122,6 +122,20 @@ def test_empty_and_oddly_named_zips_are_seen(spark, tmp_path):
     assert tuples(report, "state") == [("invalid_zip",), ("ok",)]
 
 
+def test_a_streamed_sync_sees_empty_and_oddly_named_zips(spark, tmp_path, workspace):
+    land(tmp_path, "failed.zip", b"", 0)
+    for number, name in enumerate(["_first.zip", ".second.zip", "_a=b.zip", "plain.zip"], 1):
+        land(tmp_path, name, export_of(number), number)
+    land(tmp_path, "newer.zip", zipped([("projects.json", [listed(1, template_name="New")])]), 9)
+    quarantined = []
+    for _ in range(2):
+        synced = all_jobs()["sync_stream"](spark, str(tmp_path), work_dir=workspace.location)
+        assert tuples(synced, "id") == [(1,), (2,), (3,), (4,)]
+        assert tuples(synced.where("template_name = 'New'"), "id") == [(1,)]
+        quarantined.append(problems_in(workspace))
+    assert "invalid_zip" in quarantined[0] and quarantined[0] == quarantined[1]
+
+
 @pytest.mark.parametrize(
     ("name", "options", "key"),
     [

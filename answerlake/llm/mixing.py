@@ -5,11 +5,12 @@ fitting ("raking"; Deming and Stephan, 1940) finds a sampling rate for each *cel
 of levels, such that all margins hold and the corpus is otherwise changed as little as possible.
 
 Only built-in Spark functions are used. Documents are summed into cells before any shuffle, and
-the fitting works on the cells alone.
+the fitting works on the cells alone. There may be any number of them, as when every host is a
+source: one task rakes them only if they are counted to be few.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -17,8 +18,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerlake.llm.frames import lookup_table, sized_by_rows, uniform, unwrap
+from answerlake.llm.frames import lookup_table, uniform, unwrap
 from answerlake.llm.texts import WORD_PATTERN
+from answerlake.operators.skew import skew_join
 from answerlake.storage import materialize
 
 _LOG = logging.getLogger(__name__)
@@ -89,15 +91,16 @@ def calibrate(documents: DataFrame, mixture: Mixture, tokens: str = "n_tokens")
             F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens")
         )
     )
-    budget = mixture.token_fraction * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    n_cells, n_tokens = cells.agg(F.count("*"), F.sum("tokens")).first()
+    budget = mixture.token_fraction * (n_tokens or 0.0)
+    sum_levels = _sum_in_one_task if n_cells <= _CELLS_PER_TASK else _sum_across_tasks
     state = materialize(
         _with_targets(cells, mixture, budget).withColumn("factor", F.lit(mixture.token_fraction))
     )
     rate = F.least("factor", F.lit(float(mixture.max_copies)))
     for done in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
-        state = sized_by_rows(state, _CELLS_PER_TASK)
         for _ in range(min(_SWEEPS_PER_JOB, mixture.max_sweeps - done)):
-            state = _sweep(state.withColumn("earlier_rate", rate), mixture, rate)
+            state = _sweep(state.withColumn("earlier_rate", rate), mixture, rate, sum_levels)
         state = materialize(state)
         moved = state.agg(F.sum(F.col("tokens") * F.abs(rate - F.col("earlier_rate")))).first()[0]
         if (moved or 0.0) <= mixture.tolerance * budget:
@@ -158,10 +161,27 @@ def _level_weight(wanted: float | Mapping[object, float]) -> Column:
     return F.when(F.col("available") > 0, weight).otherwise(0.0)
 
 
-def _sweep(state: DataFrame, mixture: Mixture, rate: Column) -> DataFrame:
-    """Scale the cells to each margin in turn. A window holds the cells of one level."""
+def _sweep(
+    state: DataFrame,
+    mixture: Mixture,
+    rate: Column,
+    sum_levels: Callable[[DataFrame, Column, Column], DataFrame],
+) -> DataFrame:
+    """Scale the cells to each margin in turn."""
     for name in mixture.margins:
-        expected = F.sum(F.col("tokens") * rate).over(Window.partitionBy(F.col("cell")[name]))
-        step = F.coalesce(F.try_divide(F.col("targets")[name], expected), F.lit(0.0))
+        state = sum_levels(state, F.col("cell")[name], F.col("tokens") * rate)
+        step = F.coalesce(F.try_divide(F.col("targets")[name], "level_sum"), F.lit(0.0))
         state = state.withColumn("factor", F.least(F.col("factor") * step, F.lit(_MAX_FACTOR)))
     return state
+
+
+def _sum_in_one_task(cells: DataFrame, level: Column, value: Column) -> DataFrame:
+    """Set each cell's ``level_sum`` without a shuffle, so that many sweeps make one job."""
+    return cells.coalesce(1).withColumn("level_sum", F.sum(value).over(Window.partitionBy(level)))
+
+
+def _sum_across_tasks(cells: DataFrame, level: Column, value: Column) -> DataFrame:
+    """Set each cell's ``level_sum`` from partial sums, so that no task gets a whole level."""
+    stored = materialize(cells.drop("level_sum").withColumn("level", F.struct(level)))
+    sums = stored.groupBy("level").agg(F.sum(value).alias("level_sum"))
+    return skew_join(stored, sums, ["level"])

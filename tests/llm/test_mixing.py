@@ -56,6 +56,18 @@ def test_a_scarce_level_is_repeated_up_to_the_limit_and_odd_rows_have_a_place(sp
     assert tuples(sample.where("source IS NULL"), "copy") == [(0,)] * 3 + [(1,)] * 3
 
 
+def test_many_cells_get_the_same_rates_without_a_task_that_holds_a_level(spark, monkeypatch):
+    documents = spark.range(900).selectExpr(
+        "id % 101 AS source", "nullif(least(id % 5, 2), 1) AS lang", "id % 13 AS n_tokens"
+    )
+    mixture = Mixture({"source": 0.5, "lang": 0.0}, 0.2, max_sweeps=6)
+    expected = dict(calibrate(documents, mixture).select("cell", "rate").collect())
+    monkeypatch.setattr("answerlake.llm.mixing._CELLS_PER_TASK", 50)
+    monkeypatch.delattr("answerlake.llm.mixing.Window")
+    rates = dict(calibrate(documents, mixture).select("cell", "rate").collect())
+    assert len(rates) == 303 and rates == pytest.approx(expected)
+
+
 def test_a_fit_that_is_cut_short_warns(spark, caplog):
     documents = spark.createDataFrame([(1, "large", 90), (2, "small", 10)], CELLS)
     calibrate(documents, Mixture({"source": 0.5}, 0.1, max_sweeps=2))

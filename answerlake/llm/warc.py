@@ -2,11 +2,13 @@
 
 Each record is its own gzip member, so it can be read without the rest of its file. The index is a
 Parquet table of where each record lies: filter or join it like any table, and pass what is left
-to :func:`read_records`.
+to :func:`read_records`. Archives that were written elsewhere get theirs by :func:`index_archives`.
 """
 
 import base64
 import hashlib
+import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 
 from answerlake.file_tasks import map_files, share_out
 from answerlake.llm.frames import lookup_table
-from answerlake.storage import TaskFolder, exists, make_folder
+from answerlake.sources.folders import list_tree
+from answerlake.storage import TaskFolder, exists, make_folder, open_file
 
 INDEX_SCHEMA = (
     "page_id LONG, url STRING, record_type STRING, payload_digest STRING, refers_to LONG, "
@@ -37,6 +40,11 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
+# The bytes with which every gzip member starts.
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_SHA1_BASE32 = re.compile("[A-Z2-7]{32}")
+_DAMAGE = (zlib.error, KeyError, ValueError)
+_SCAN_BYTES = 16 << 10
 # Selected records are dealt out to tasks by stretches of this many bytes of a file.
 _STRETCH_BYTES = 8 << 20
 
@@ -68,13 +76,13 @@ def write_archives(
     if exists(spark, f"{location}/index"):
         raise FileExistsError(f"{location} already holds archives")
     make_folder(spark, f"{location}/archives")
-    folder = TaskFolder.of(spark, f"{location}/archives")
+    folder = TaskFolder.of(spark, location)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(rows: Iterator[dict]) -> Iterator[dict]:
         filesystem, root = folder.open()
         for first in rows:
-            name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
+            name, offset = f"archives/{uuid.uuid4().hex}.warc.gz", 0
             with filesystem.open_output_stream(f"{root}/{name}", None, 1 << 20) as stream:
                 for page in chain([first], rows):
                     entry, record = _format_record(page, date)
@@ -90,6 +98,32 @@ def write_archives(
     return read_index(spark, location)
 
 
+def index_archives(spark: SparkSession, location: str) -> DataFrame:
+    """Index the records, of any type, of all ``.warc.gz`` files below ``location``.
+
+    Each file is streamed by one task, a record at a time. Store the result, as every use of it
+    scans the files again. ``page_id`` and ``refers_to`` are null unless a record names them.
+
+    Every byte of a file is in exactly one row. A stretch that is not a gzip member with one sound
+    record has the ``record_type`` 'damaged', and the scan goes on at the next member.
+    """
+
+    def scan(files: Iterator[dict]) -> Iterator[dict]:
+        for file in files:
+            with io.BufferedReader(open_file(file["location"]), _STRETCH_BYTES) as archive:
+                while (offset := archive.tell()) < file["n_bytes"]:
+                    try:
+                        entry = {**_parse_record(_inflate_member(archive)), "content": None}
+                    except _DAMAGE:
+                        entry = {"record_type": "damaged"}
+                        archive.seek(_next_member(archive, offset + 1, file["n_bytes"]))
+                    length = archive.tell() - offset
+                    yield {**entry, "file": file["path"], "offset": offset, "length": length}
+
+    archives = list_tree(spark, location).where(F.col("path").endswith(".warc.gz"))
+    return map_files(share_out(archives.drop("modified_at")), scan, INDEX_SCHEMA)
+
+
 def read_index(spark: SparkSession, location: str) -> DataFrame:
     """Read the index of the archives at ``location``."""
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{location}/index")
@@ -102,9 +136,10 @@ def read_records(
 
     Records at most ``max_gap`` bytes apart are fetched in one read of up to ``max_read`` bytes.
     A payload that does not match its digest is an error. A revisit has the digest and size of the
-    full payload, but null ``content``; :func:`responses_for` finds the records that hold it.
+    full payload, but null ``content``; :func:`responses_for` finds the records that hold it. The
+    payload of an HTTP message is its body as stored, and that of any other record its whole block.
     """
-    folder = TaskFolder.of(selected.sparkSession, f"{location}/archives")
+    folder = TaskFolder.of(selected.sparkSession, location)
 
     def read(entries: Iterator[dict]) -> Iterator[dict]:
         filesystem, root = folder.open()
@@ -115,7 +150,7 @@ def read_records(
                     base = run[0][0]
                     data = archive.read_at(run[-1][1] - base, base)
                     for start, end in run:
-                        yield _parse_record(data[start - base : end - base], f"{name} at {start}")
+                        yield _read_member(data[start - base : end - base], f"{name} at {start}")
 
     stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
     entries = selected.select("file", "offset", F.col("length").alias("n_bytes"))
@@ -204,35 +239,75 @@ def _format_record(page: dict, date: str) -> tuple[dict, bytes]:
     return entry, _format_head("WARC/1.1", fields) + block + _BLANK_LINE
 
 
-def _parse_record(member: bytes, where: str) -> dict:
+def _inflate_member(archive: io.BufferedReader) -> bytes:
+    """Inflate the gzip member at a file's position, and move on to its end."""
+    member, parts = zlib.decompressobj(_GZIP), []
+    while not member.eof:
+        if not (chunk := archive.read(_SCAN_BYTES)):
+            raise ValueError("the file ends within a record")
+        parts.append(member.decompress(chunk))
+    archive.seek(archive.tell() - len(member.unused_data))
+    return b"".join(parts)
+
+
+def _next_member(archive: io.BufferedReader, start: int, end: int) -> int:
+    """Return the first offset from ``start`` at which a gzip member could begin, or ``end``."""
+    for offset in range(start, end, _SCAN_BYTES):
+        archive.seek(offset)
+        if (found := archive.read(_SCAN_BYTES + len(_GZIP_MAGIC)).find(_GZIP_MAGIC)) >= 0:
+            return offset + found
+    return end
+
+
+def _read_member(member: bytes, where: str) -> dict:
     try:
-        fields, rest = _parse_head(zlib.decompress(member, _GZIP))
-        http, payload = _parse_head(rest[: int(fields["Content-Length"])])
-    except (zlib.error, KeyError, ValueError) as error:
-        raise ValueError(f"no readable WARC record in {where}") from error
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-        raise ValueError(f"the payload in {where} does not match its digest")
+        return _parse_record(zlib.decompress(member, _GZIP))
+    except _DAMAGE as error:
+        raise ValueError(f"no sound WARC record in {where}: {error}") from error
+
+
+def _parse_record(record: bytes) -> dict:
+    fields, rest = _parse_head(record)
+    length = int(fields["content-length"])
+    if not 0 <= length <= len(rest) or rest[length:].strip():
+        raise ValueError("the block does not have its stated length")
+    http, payload = {}, rest[:length]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, payload = _parse_head(payload)
+    stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if fields["warc-type"] == "revisit":
+        digest, n_bytes, payload = None, _integer(http.get("content-length")), None
+    else:
+        digest, n_bytes = base64.b32encode(hashlib.sha1(payload).digest()).decode(), len(payload)
+        # Crawlers disagree on whether a digest covers the framing of a chunked body.
+        if _SHA1_BASE32.fullmatch(stated) and stated != digest and "transfer-encoding" not in http:
+            raise ValueError("the payload does not match its digest")
     return {
-        "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "payload_digest": digest,
-        "refers_to": None if is_response else int(fields["Refers-To-Page-ID"]),
-        "payload_bytes": len(payload) if is_response else int(http["Content-Length"]),
-        "content": payload if is_response else None,
+        "page_id": _integer(fields.get("page-id")),
+        "url": fields.get("warc-target-uri", "").strip("<>") or None,
+        "record_type": fields["warc-type"],
+        "payload_digest": stated or digest,
+        "refers_to": _integer(fields.get("refers-to-page-id")),
+        "payload_bytes": n_bytes,
+        "content": payload,
     }
 
 
+def _integer(field: str | None) -> int | None:
+    is_long = re.fullmatch(r"-?[0-9]{1,19}", field or "") and -(1 << 63) <= int(field) < 1 << 63
+    return int(field) if is_long else None
+
+
 def _format_head(first_line: str, fields: dict) -> bytes:
     lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE
 
 
 def _parse_head(data: bytes) -> tuple[dict[str, str], bytes]:
-    head, rest = data.split(_BLANK_LINE, 1)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    """Split off the header fields, by lower-cased name. Lines may end with a bare line feed."""
+    head, *rest = re.split(rb"\n\r?\n", data, maxsplit=1)
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, b"".join(rest)
 
 
 def _record_id(page_id: int | None, digest: str, date: str) -> str:

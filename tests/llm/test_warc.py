@@ -6,7 +6,14 @@ import hashlib
 
 import pytest
 
-from answerlake.llm.warc import coalesce_ranges, read_records, responses_for, write_archives
+from answerlake.llm.warc import (
+    coalesce_ranges,
+    index_archives,
+    read_records,
+    responses_for,
+    write_archives,
+)
+from answerlake.storage import materialize
 from tests.lakes import tuples
 from tests.llm.corpus import prose, with_clashes
 
@@ -41,7 +48,7 @@ def test_the_index_points_at_standard_records_and_files_roll_over(spark, tmp_pat
     url = "http://example.com/é\r\nWARC-Type: forged"
     pages = [(key, url, "same") for key in range(40)]
     index = archived(spark, tmp_path, pages, min_revisit_bytes=5, max_file_bytes=1000).collect()
-    files = {path.name: path.read_bytes() for path in (tmp_path / "archives").iterdir()}
+    files = {f"archives/{path.name}": path.read_bytes() for path in tmp_path.glob("archives/*")}
     assert len(files) > 8 and sum(row.length for row in index) == sum(map(len, files.values()))
     for row in index:
         record = gzip.decompress(files[row.file][row.offset : row.offset + row.length])
@@ -56,7 +63,7 @@ def test_the_index_points_at_standard_records_and_files_roll_over(spark, tmp_pat
 def test_damage_is_noticed_only_in_selected_records(spark, tmp_path):
     index = archived(spark, tmp_path, [(key, "", prose(key, 50)) for key in range(20)])
     victim = index.where("page_id = 7").first()
-    with open(tmp_path / "archives" / victim.file, "r+b") as file:
+    with open(tmp_path / victim.file, "r+b") as file:
         file.seek(victim.offset + victim.length // 2)
         file.write(b"damage")
     assert len(read_records(index.where("page_id <> 7"), str(tmp_path)).collect()) == 19
@@ -64,6 +71,45 @@ def test_damage_is_noticed_only_in_selected_records(spark, tmp_path):
         read_records(index, str(tmp_path)).collect()
 
 
+def test_scanning_the_archives_gives_the_index_that_was_written(spark, tmp_path):
+    pages = [(n - 5, f"http://example.com/{n}", prose(0, 5 ** (n % 9))) for n in range(14)]
+    index = archived(spark, tmp_path, pages)
+    assert tuples(index_archives(spark, str(tmp_path))) == tuples(index)
+
+
+def test_archives_of_other_writers_are_indexed_past_any_damage(spark, tmp_path):
+    def record(kind, block, *fields):
+        head = ["WARC/1.0", f"warc-type:{kind}", *fields, f"Content-Length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = ["Content-Type: application/http", "WARC-Target-URI: <http://example.com/>"]
+    stated = f"WARC-Payload-Digest: sha1:{digest('body')}"
+    response = record("response", b"HTTP/1.0 200 OK\nServer: \xff\n\nbody", *http, stated)
+    members = [
+        ("warcinfo", gzip.compress(record("warcinfo", b"software: made up"))),
+        ("damaged", gzip.compress(response)[:40]),
+        ("request", gzip.compress(record("request", b"GET / HTTP/1.0\r\n\r\n", *http))),
+        ("damaged", b"no gzip " * 5000),
+        ("response", gzip.compress(response)),
+        ("damaged", gzip.compress(response.replace(b"body", b"BODY"))),
+        ("damaged", gzip.compress(response + response)),
+        ("revisit", gzip.compress(record("revisit", b"", *http, stated))),
+        ("damaged", gzip.compress(response)[:-3]),
+    ]
+    (tmp_path / "_part").mkdir()
+    (tmp_path / "_part/a.warc.gz").write_bytes(b"".join(member for _, member in members))
+    (tmp_path / "empty.warc.gz").touch()
+    index = materialize(index_archives(spark, str(tmp_path)))
+    found = [row[1:] for row in tuples(index, "offset", "record_type", "length")]
+    assert found == [(kind, len(member)) for kind, member in members]
+    holders = responses_for(index.where("record_type = 'revisit'"), index)
+    chosen = read_records(holders.union(index.where("offset = 0")), str(tmp_path))
+    assert tuples(chosen, "url", "content") == [
+        (None, b"software: made up"),
+        ("http://example.com/", b"body"),
+    ]
+
+
 def test_near_ranges_are_read_together_up_to_a_size():
     spans = [(0, 10), (12, 20), (12, 20), (20, 35), (60, 70), (70, 200)]
     assert list(coalesce_ranges(spans, 5, 30)) == [spans[:3], [spans[3]], [spans[4]], [spans[5]]]
@@ -71,5 +117,6 @@ def test_near_ranges_are_read_together_up_to_a_size():
 
 def test_an_empty_table_gives_an_empty_index_which_is_not_overwritten(spark, tmp_path):
     assert read_records(archived(spark, tmp_path, []), str(tmp_path)).collect() == []
+    assert index_archives(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileExistsError):
         archived(spark, tmp_path, [])

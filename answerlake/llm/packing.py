@@ -42,6 +42,7 @@ def tokenize_pieces(
     *,
     end_id: int = 0,
     prompt: str | None = None,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """Tokenise each ``text``, append ``end_id``, and cut what does not fit one sequence.
 
@@ -50,6 +51,9 @@ def tokenize_pieces(
     little-endian 32-bit integers. No id is dropped. A null text is empty and gives just the end
     id. Every row gives its own pieces, also if its id is null or repeated. Other columns are
     ignored. Executors get the tokenizer by broadcast and need no access to its file.
+
+    A text that spells out a special token gets that token's id, unless ``specials_as_text`` is
+    set. Set it for untrusted text, which could otherwise forge the end of a document.
     """
     context = examples.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
@@ -57,7 +61,7 @@ def tokenize_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder or Encoder(definition.value, specials_as_text)
             for rows in chunk_slices(batch["prompt"], batch["text"]):
                 prompts, texts = (encoder.encode(batch[name][rows]) for name in ("prompt", "text"))
                 yield _cut(batch["doc_id"][rows], prompts, texts, end_id, limits)

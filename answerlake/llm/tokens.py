@@ -22,15 +22,17 @@ class Encoder:
 
     Byte-level BPE never merges across the splits of its pre-tokenizer. Texts are cut at places
     that are certain to be such splits, and the ids of a bounded number of the resulting words are
-    remembered. Any other kind of tokenizer gets the texts whole.
+    remembered. Any other kind of tokenizer gets the texts whole. With ``specials_as_text``, the
+    string of a special token is encoded like any other text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._token_bytes = _token_lengths(json.loads(definition))
         self._words = pa.array([], pa.large_binary())
         self._word_ids = pa.array([], pa.list_(pa.int32()))

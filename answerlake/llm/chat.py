@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from answerlake.llm.frames import bind, with_rank
+from answerlake.llm.frames import bind, lookup_table, with_rank
 from answerlake.operators.skew import skew_join
 from answerlake.storage import materialize
 
@@ -24,15 +24,21 @@ _ROLE_BREAK = "<|newline|>"
 # The UTF-32 decoder swallows one leading byte-order mark, which must not be the text's own.
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 _PATH_SUMS = ("score_sum", "n_scored", "n_turns")
+# A tree with more rows than this is shared among tasks.
+_TREE_ROWS_PER_TASK = 1000
 
 
 def format_reply_trees(
-    messages: DataFrame, n_branches: int | None = 1, train_on_turn_end: bool = False
+    messages: DataFrame,
+    n_branches: int | None = 1,
+    train_on_turn_end: bool = False,
+    contents: DataFrame | None = None,
 ) -> DataFrame:
     """Format the best ``n_branches`` root-to-leaf paths of each tree; ``None`` takes them all.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``;
-    other columns are ignored. The result has ``tree_id``, ``leaf_id``, ``branch`` (from 1),
+    other columns are ignored. Role and text may instead be in a table of their own, ``contents``,
+    by tree and message id. The result has ``tree_id``, ``leaf_id``, ``branch`` (from 1),
     ``branch_score``, ``n_turns`` and the two fields of :func:`format_turns`.
 
     Branches are ranked by the mean score of their scored messages, unscored branches last; ties
@@ -40,17 +46,10 @@ def format_reply_trees(
     of broken trees. Of rows that repeat a message, the first by role and text is used.
     """
     paths, jumps = enumerate_paths(messages)
-    steps = _walk_up(_best_branches(paths, n_branches), jumps)
-    contents = messages.select(
-        _node("message_id").alias("node"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-    )
-    said = F.sort_array(F.collect_set(F.struct((-F.col("up")).alias("place"), "role", "text")))
-    chosen = skew_join(steps, contents, ["node"]).groupBy("path").agg(said.alias("said"))
-    turns = F.filter(
-        "said", lambda turn, index: ~turn["place"].eqNullSafe(F.get("said", index - 1)["place"])
-    )
-    return chosen.select("path.*", F.inline(F.array(format_turns(turns, train_on_turn_end))))
+    steps = materialize(_walk_up(_best_branches(paths, n_branches), jumps))
+    chosen = _gather_turns(steps, messages if contents is None else contents)
+    formatted = format_turns(F.col("turns"), train_on_turn_end)
+    return chosen.select("path.*", F.inline(F.array(formatted)))
 
 
 def enumerate_paths(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -197,6 +196,47 @@ def _walk_up(branches: DataFrame, jumps: Sequence[DataFrame]) -> DataFrame:
     return steps
 
 
+def _gather_turns(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """Return each ``path`` with its ``turns``, from the root down."""
+    sizes = contents.groupBy(F.col("tree_id").alias("large_tree")).count()
+    large = lookup_table(sizes.where(F.col("count") > _TREE_ROWS_PER_TASK).drop("count"))
+    said = F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    sides = steps, contents.select(_node("message_id").alias("node"), said.alias("said"))
+    in_small, in_large = (
+        [side.join(large, F.equal_null("node.tree", "large_tree"), how) for side in sides]
+        for how in ("left_anti", "left_semi")
+    )
+    gathered = _gather_by_tree(*in_small)
+    return gathered if large.isEmpty() else gathered.union(_gather_by_message(*in_large))
+
+
+def _gather_by_tree(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """Bring all of a small tree to one task, which shuffles its texts once."""
+    rows = contents.unionByName(steps, allowMissingColumns=True).select("*", "node.tree")
+    return (
+        rows.repartition("tree")
+        .withColumn("said", F.min("said").over(Window.partitionBy("tree", "node")))
+        .where("path IS NOT NULL")
+        .groupBy("tree", "path")
+        .agg(F.sort_array(F.collect_list(_placed_turn())).alias("turns"))
+        .drop("tree")
+    )
+
+
+def _gather_by_message(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """Spread a large tree by message, and shuffle the chosen texts again by path."""
+    found = F.sort_array(F.collect_set(_placed_turn())).alias("found")
+    chosen = skew_join(steps, contents, ["node"]).groupBy("path").agg(found)
+    turns = F.filter(
+        "found", lambda turn, index: ~turn["place"].eqNullSafe(F.get("found", index - 1)["place"])
+    )
+    return chosen.select("path", turns.alias("turns"))
+
+
+def _placed_turn() -> Column:
+    return F.struct((-F.col("up")).alias("place"), "said.role", "said.text")
+
+
 def _running_sums(values: Column) -> Column:
     """Sum an array up to each element, in passes that each double the stretch that is summed."""
 

@@ -19,6 +19,11 @@ MESSAGES = "tree_id LONG, message_id LONG, parent_id LONG, score DOUBLE, role ST
 TURNS = "turns ARRAY<STRUCT<role: STRING, text: STRING>>"
 
 
+@pytest.fixture(params=[1000, 5], ids=["whole trees", "shared trees"])
+def any_tree_size(request, monkeypatch):
+    monkeypatch.setattr("answerlake.llm.chat._TREE_ROWS_PER_TASK", request.param)
+
+
 def branches_of(spark, messages, n_branches):
     result = format_reply_trees(with_clashes(spark.createDataFrame(messages, MESSAGES)), n_branches)
     assert not uses_python(result)
@@ -26,7 +31,7 @@ def branches_of(spark, messages, n_branches):
 
 
 @pytest.mark.parametrize("n_branches", [3, None])
-def test_the_best_branches_equal_those_of_a_plain_walk(spark, n_branches):
+def test_the_best_branches_equal_those_of_a_plain_walk(spark, any_tree_size, n_branches):
     rng, messages, expected = random.Random(0), [], []
     for tree, span in enumerate([1, 3, 10, 70]):
         parents = [None, *(rng.randrange(max(0, key - span), key) for key in range(1, 70))]
@@ -59,7 +64,7 @@ def test_a_long_thread_with_a_side_reply_at_every_turn_takes_a_row_per_message(s
     assert texts == [*map(str, range(0, 500, 2)), "499"]
 
 
-def test_broken_trees_have_defined_results(spark):
+def test_broken_trees_have_defined_results(spark, any_tree_size):
     links = [
         (None, 1, None, None, "no tree"),
         (1, 1, 99, None, "orphan"),
@@ -80,6 +85,14 @@ def test_broken_trees_have_defined_results(spark):
     ]
 
 
+def test_texts_may_be_kept_apart_from_the_links(spark):
+    rows = [(1, 1, None, 0.0, "user", "Hi"), (1, 2, 1, 1.0, "assistant", "Hello")]
+    messages = spark.createDataFrame([*rows, (1, 3, 1, 0.0, "assistant", "No")], MESSAGES)
+    links, contents = messages.drop("role", "text"), with_clashes(messages.drop("parent_id"))
+    result = format_reply_trees(links, contents=contents)
+    assert tuples(result, parse_turns(F.col("formatted"))["text"]) == [(["Hi", "Hello"],)]
+
+
 def test_an_empty_table_gives_no_conversation(spark):
     assert branches_of(spark, [], 1) == []
 

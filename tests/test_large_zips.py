@@ -14,11 +14,13 @@ from answerlake.plans.objects import extract_archives, store_archive_members
 from answerlake.sources.archives import list_members, map_members, read_members
 from answerlake.sources.json_pieces import pieces, record_texts
 from answerlake.sources.records import ID, read_records
+from answerlake.storage import materialize
 from tests.expected import expected_rows
 from tests.lakes import (
     archive,
     archives_of,
     assert_rows,
+    plan_of,
     problems_in,
     tree,
     tuples,
@@ -108,3 +110,17 @@ def test_spellings_of_one_path_are_one_file(spark, tmp_path, workspace):
     assert [row.outcome for row in stored.collect()] == ["created", *["replaced"] * 2, "rejected"]
     for folder in ("extracted", "objects"):
         assert tree(workspace.path(folder)) == {"1_A/n.txt": b"ccc"}
+
+
+def test_a_table_of_zips_is_stored_and_listed_by_one_python_worker(spark, monkeypatch):
+    steps = []
+
+    def record(rows):
+        steps.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("answerlake.sources.archives.materialize", record)
+    members = list_members(archives_of(spark, {1: [("a.json", "[]")], 2: b"no zip"}))
+    assert [step.count("MapInArrow") for step in steps] == [1]
+    assert tuples(members, "archive_id", "problem") == [(1, None), (2, "invalid_zip")]
+    assert tuples(read_members(members.where("problem IS NULL")), "content") == [("[]",)]

@@ -37,7 +37,7 @@ from answerlake.operators.problems import mark, mark_missing, sound
 from answerlake.operators.projects import has_template
 from answerlake.operators.questions import catalog
 from answerlake.operators.responses import with_project
-from answerlake.operators.skew import skew_join
+from answerlake.operators.skew import skew_join, sparse_join
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake
@@ -79,14 +79,16 @@ def load_fund_asset_model(
         current_products(lake.read("product_listings")),
         Workspace(spark, work_dir),
     )
-    values = model.attribute_values
+    # Most values are about a fund itself, and have no asset.
+    asset_names = model.assets.select("asset_id", "asset_name")
+    values = sparse_join(model.attribute_values, asset_names, "asset_id")
     for table, key, label in (
         (model.funds, "fund_id", "fund_name"),
-        (model.assets, "asset_id", "asset_name"),
         (model.attributes, "attribute_id", "attribute_name"),
     ):
         values = skew_join(values, table.select(key, label), [key], "left")
-    return values
+    labels = ("fund_name", "asset_name", "attribute_name")
+    return values.select(*model.attribute_values.columns, *labels)
 
 
 def load_fund_model(

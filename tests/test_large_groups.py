@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from answerlake.operators.groups import connected_components, group_by_shared
 from answerlake.operators.latest import from_latest_export, keep_last, keep_last_group
 from answerlake.operators.ordered import distribution, with_previous
-from answerlake.operators.skew import skew_join
+from answerlake.operators.skew import skew_join, sparse_join
 from answerlake.storage import materialize
 from tests.brute_force.funds import components
 from tests.lakes import plan_of, tuples
@@ -71,6 +71,17 @@ def test_a_huge_project_is_spread_without_adaptive_execution(spark, cluster_size
     assert sum(sizes) == 200_000 and max(sizes) < 30_000
 
 
+def test_rows_without_a_key_are_kept_but_do_not_meet_in_one_task(spark, cluster_sized, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 8000, 1, 8).selectExpr("id", "IF(id % 5 = 0, id, NULL) AS key")
+    names = [(0, "once"), (5, "twice"), (5, "again"), (None, "never")]
+    right = spark.createDataFrame(names, "key BIGINT, name STRING")
+    joined = sparse_join(rows, right, "key")
+    assert tuples(joined) == tuples(skew_join(rows, right, ["key"], "left"))
+    sizes = Counter(tuples(joined, F.spark_partition_id()))
+    assert sizes.total() == 8001 and max(sizes.values()) <= 1000
+
+
 def test_keeping_the_last_row_reduces_before_the_shuffle(skewed):
     after_shuffle, before_shuffle = plan_of(keep_last(skewed, ["key"], ["value"])).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle

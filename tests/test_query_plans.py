@@ -71,6 +71,12 @@ def test_current_responses_are_chosen_once_with_one_shuffle_of_their_rows(plan,
     assert not re.search(r"Exchange hashpartitioning\([^)]*record_pos", steps)
 
 
+def test_only_values_about_an_asset_are_shuffled_by_asset(plan):
+    *_tables, result = plan("load_fund_asset_model").split("== Physical Plan ==")
+    by_asset = r"Exchange hashpartitioning\(coalesce\(asset_id.*?PushedFilters: \[(.*?)\]"
+    assert re.findall(by_asset, result, re.DOTALL) == ["IsNotNull(asset_id)"]
+
+
 @pytest.mark.parametrize("name", ROW_BY_ROW)
 def test_decoding_answers_needs_no_shuffle_and_no_python(plan, name):
     *_quarantine, result = plan(name).split("== Physical Plan ==")

answer_revisions: shuffle less answer text

Symptom: answer_revisions shuffled 318 MB to read 43 MB of response records.
Evidence: every answer crossed three shuffles: 106 MB to keep the last record, 140 MB to compare exports and 70 MB to join the neighbouring exports.
Fix: join the neighbouring exports first, with a lone item as plain columns, so projects exported once drop out; one more shuffle then serves both windows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 320 -> 275 s, shuffle 3.31 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1074 -> 746 s, shuffle 20.37 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.97 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 738 -> 201 MB; with hot keys, at 1 GB of input CPU 330 -> 292 s, shuffle 3.28 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -99,28 +99,33 @@ def answer_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("export_before", F.lag("export_id").over(by_export))
         .withColumn("export_after", F.lead("export_id").over(by_export))
+        .where(F.isnotnull("export_before") | F.isnotnull("export_after"))
     )
 
-    # Comparing the fields as two arrays makes a null item equal to an item of nulls.
-    items = F.struct(
-        *(F.coalesce(f"response.{name}", F.array()).alias(name) for name in ("value", "table_data"))
-    )
-    by_slot = Window.partitionBy(*slot).orderBy("export_id")
-    value = F.get("items.value", 0)
-    answers = keep_last(
-        records.select(*slot, *RECORD_ORDER, items.alias("items")),
-        [*slot, "export_id"],
-        ["record_pos"],
-    ).select(
+    # Comparing the fields as two arrays makes a null item equal to an item of nulls. A lone item
+    # needs no arrays, which take more room in a shuffle than plain columns.
+    values, grids = (F.coalesce(f"response.{name}", F.array()) for name in ("value", "table_data"))
+    given = records.select(
         *slot,
-        "export_id",
-        value.alias("value"),
-        F.lag(value).over(by_slot).alias("value_before"),
-        (F.col("items") != F.lag("items").over(by_slot)).alias("differs"),
-        F.lag("export_id").over(by_slot).alias("seen_before"),
-        F.lead("export_id").over(by_slot).alias("seen_after"),
+        *RECORD_ORDER,
+        F.get(values, 0).alias("value"),
+        F.get(grids, 0).alias("grid"),
+        F.when(F.array_size(values) != 1, F.struct(values, grids)).alias("items"),
     )
-    return _revisions(skew_join(answers, neighbours, ["project_id", "export_id"]))
+
+    # Projects with a single export end at the join. One shuffle by slot then serves both windows.
+    compared = skew_join(given, neighbours, ["project_id", "export_id"]).repartition(*slot)
+    by_slot = Window.partitionBy(*slot).orderBy("export_id")
+    content = F.struct("value", "grid", "items")
+    answers = keep_last(compared, [*slot, "export_id"], ["record_pos"]).withColumns(
+        {
+            "value_before": F.lag("value").over(by_slot),
+            "differs": content != F.lag(content).over(by_slot),
+            "seen_before": F.lag("export_id").over(by_slot),
+            "seen_after": F.lead("export_id").over(by_slot),
+        }
+    )
+    return _revisions(answers)
 
 
 def stale_response_exports(spark: SparkSession, data_dir: str) -> DataFrame:

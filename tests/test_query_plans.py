@@ -71,6 +71,11 @@ def test_current_responses_are_chosen_once_with_one_shuffle_of_their_rows(plan,
     assert not re.search(r"Exchange hashpartitioning\([^)]*record_pos", steps)
 
 
+def test_revisions_shuffle_answers_once_to_join_and_once_to_compare(plan):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan("answer_revisions", "formatted"))
+    assert sum("question_id#" in columns for columns in shuffled) == 2
+
+
 def test_only_values_about_an_asset_are_shuffled_by_asset(plan):
     *_tables, result = plan("load_fund_asset_model").split("== Physical Plan ==")
     by_asset = r"Exchange hashpartitioning\(coalesce\(asset_id.*?PushedFilters: \[(.*?)\]"

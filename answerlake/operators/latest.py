join_project_responses: shuffle the response records only once

Symptom: join_project_responses shuffled 298 MB to read 50 MB of input.
Evidence: whole records crossed two shuffles: 170 MB to find the current ones and 112 MB more to meet their projects.
Fix: join projects to the narrow list of each latest export's record blocks, so one shuffle and one sort of the records serve to drop copies, pick the export and add the project.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 460 -> 463 s, shuffle 3.03 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 404 -> 253 MB; at 6 GB of input CPU 1988 -> 1552 s, shuffle 18.16 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.81 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 361 -> 219 MB; with hot keys, at 1 GB of input CPU 550 -> 475 s, shuffle 3.02 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 404 -> 253 MB.

@@ -53,29 +53,52 @@ def current_projects(project_records: DataFrame) -> DataFrame:
     return keep_last(having(project_records, "id"), ["id"], RECORD_ORDER)
 
 
-def from_latest_export(response_records: DataFrame) -> DataFrame:
+def latest_blocks(response_records: DataFrame) -> DataFrame:
+    """Return a narrow row for each block of record positions in a project's latest export."""
+    return (
+        _with_block(response_records)
+        .select(*_BLOCK)
+        .distinct()
+        .withColumn("_latest", F.max("export_id").over(Window.partitionBy("project_id")))
+        .where("export_id = _latest")
+        .drop("_latest")
+    )
+
+
+def from_latest_export(response_records: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Keep each project's rows of its latest export, which replace all earlier ones.
 
     This is the largest join of most jobs, so it is salted outright, by blocks of record positions.
     An ordinary questionnaire lies in a block or two, and a huge one is spread over as many tasks as
     it has blocks. The latest export is found from a single narrow row per block.
+
+    ``blocks`` are the records' :func:`latest_blocks`, or some of them. Any columns added to them
+    are passed on to the rows, which saves shuffling those for another join.
     """
-    return _in_latest_blocks(response_records).drop("_block")
+    return _in_latest_blocks(response_records, blocks).drop("_block")
+
 
+def drop_copies(records: DataFrame, by_block: bool = False) -> DataFrame:
+    """Count a record once, however often it was delivered.
 
-def drop_copies(records: DataFrame) -> DataFrame:
-    """Count a record once, however often it was delivered."""
+    ``by_block`` is for response records that go on to :func:`from_latest_export`, with the blocks
+    found beforehand. Copies lie in one block, so both steps then share one shuffle and one sort.
+    """
+    if by_block:
+        previous = F.lag("record_pos").over(Window.partitionBy(*_BLOCK).orderBy("record_pos"))
+        marked = _with_block(records).withColumn("_is_copy", F.equal_null("record_pos", previous))
+        return marked.where("NOT _is_copy").drop("_is_copy")
     # Spark sorts fastest when the first key is the one with the most distinct values.
     return records.dropDuplicates(["record_pos", "export_id"])
 
 
-def current_responses(response_records: DataFrame) -> DataFrame:
+def current_responses(response_records: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Return the distinct response records of each project's latest export.
 
-    Copies lie in one block, so they are dropped where the join has put them, without a shuffle.
+    The records are shuffled once. For ``blocks``, see :func:`from_latest_export`.
     """
-    records = _in_latest_blocks(response_records)
-    return records.dropDuplicates(["record_pos", *_BLOCK]).drop("_block")
+    blocks = latest_blocks(response_records) if blocks is None else blocks
+    return from_latest_export(drop_copies(response_records, by_block=True), blocks)
 
 
 def current_answers(response_records: DataFrame, where: Column) -> DataFrame:
@@ -88,16 +111,19 @@ def current_answers(response_records: DataFrame, where: Column) -> DataFrame:
     return answers.dropDuplicates(["record_pos", "item_pos", *_BLOCK]).drop("_block")
 
 
-def _in_latest_blocks(response_records: DataFrame) -> DataFrame:
+def _in_latest_blocks(response_records: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    records = _with_block(response_records)
+    if blocks is None:
+        return records.join(latest_blocks(records), _BLOCK, "left_semi").select(*records.columns)
+    return records.join(blocks, _BLOCK).select(*records.columns, *blocks.drop(*_BLOCK).columns)
+
+
+def _with_block(response_records: DataFrame) -> DataFrame:
+    # Deriving the column anew would hide from Spark that the rows are already shuffled by it.
+    if "_block" in response_records.columns:
+        return response_records
     salt = F.floor(F.col("record_pos") / _RECORDS_PER_BLOCK)
-    records = having(response_records, "project_id").withColumn("_block", salt)
-    latest_blocks = (
-        records.select(*_BLOCK)
-        .distinct()
-        .withColumn("_latest", F.max("export_id").over(Window.partitionBy("project_id")))
-        .where("export_id = _latest")
-    )
-    return records.join(latest_blocks, _BLOCK, "left_semi").select(*records.columns)
+    return having(response_records, "project_id").withColumn("_block", salt)
 
 
 def _keep_top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -19,6 +19,11 @@ def items(keep_items: bool) -> Column:
     return F.col("response") if keep_items else n_items()
 
 
+def with_suffix(rows: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
+    """Append ``suffix`` to the names of ``columns``."""
+    return rows.withColumnsRenamed({name: name + suffix for name in columns})
+
+
 def join_responses(
     projects: DataFrame, responses: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -29,8 +34,7 @@ def join_responses(
     the project's column and ``_y`` for the response's.
     """
     shared = [name for name in projects.columns if name in responses.columns and name not in within]
-    left = projects.withColumnsRenamed({name: f"{name}_x" for name in shared})
-    right = responses.withColumnsRenamed({name: f"{name}_y" for name in shared})
+    left, right = with_suffix(projects, shared, "_x"), with_suffix(responses, shared, "_y")
     keyed = having(left, "id").withColumn("project_id", F.col("id"))
     return skew_join(keyed, right, [*within, "project_id"])
 

@@ -15,9 +15,10 @@ from answerlake.operators.latest import (
     current_projects,
     current_responses,
     from_latest_export,
+    latest_blocks,
 )
 from answerlake.operators.projects import ProjectFilter, Statuses, has_template
-from answerlake.operators.responses import items, join_responses, with_project
+from answerlake.operators.responses import items, join_responses, with_project, with_suffix
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake, spread
@@ -36,8 +37,14 @@ def join_project_responses(
     """
     lake = Lake(spark, data_dir)
     projects = current_projects(lake.read("project_records")).select(*PROJECT_COLUMNS, "export_id")
-    records = current_responses(lake.read("response_records").drop("landed_at"))
-    pairs = join_responses(projects, records.withColumnRenamed("record_pos", "record_pos_y"))
+    records = lake.read("response_records").drop("landed_at")
+    shared = [name for name in projects.columns if name in records.columns]
+    projects = with_suffix(projects, shared, "_x")
+
+    # Projects are joined to the blocks that their records lie in, so the records move only once.
+    blocks = join_responses(projects, latest_blocks(records))
+    pairs = current_responses(records, blocks).select(*projects.columns, *records.columns)
+    pairs = with_suffix(pairs, [*shared, "record_pos"], "_y")
     joined = Workspace(spark, work_dir).publish("joined_responses", pairs)
     return joined.select(*joined.drop("response").columns, items(keep_items))
 

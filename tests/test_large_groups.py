@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from answerlake.operators.groups import connected_components, group_by_shared
-from answerlake.operators.latest import from_latest_export, keep_last, keep_last_group
+from answerlake.operators.latest import (
+    current_responses,
+    from_latest_export,
+    keep_last,
+    keep_last_group,
+    latest_blocks,
+)
 from answerlake.operators.ordered import distribution, with_previous
+from answerlake.operators.responses import join_responses
 from answerlake.operators.skew import skew_join, sparse_join
 from answerlake.storage import materialize
 from tests.brute_force.funds import components
@@ -71,6 +78,16 @@ def test_a_huge_project_is_spread_without_adaptive_execution(spark, cluster_size
     assert sum(sizes) == 200_000 and max(sizes) < 30_000
 
 
+def test_a_huge_project_stays_spread_when_joined_through_its_blocks(spark, cluster_sized, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    records = spark.range(400_000).selectExpr(
+        "id DIV 1000000 AS project_id", "id DIV 200000 AS export_id", "int(id) AS record_pos"
+    )
+    joined = current_responses(records, join_responses(spark.range(2), latest_blocks(records)))
+    sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 200_000 and max(sizes) < 30_000
+
+
 def test_rows_without_a_key_are_kept_but_do_not_meet_in_one_task(spark, cluster_sized, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(0, 8000, 1, 8).selectExpr("id", "IF(id % 5 = 0, id, NULL) AS key")

@@ -3,6 +3,7 @@
 All records here, the cut-off JSON included, are made up for the tests.
 """
 
+from answerlake.plans.answers import join_project_responses
 from answerlake.plans.history import answer_revisions
 from tests.lakes import LANDED, tuples, write_lake
 
@@ -11,6 +12,33 @@ def record(export_id, record_pos, **fields):
     return {"export_id": export_id, "record_pos": record_pos, "landed_at": LANDED, **fields}
 
 
+def test_the_join_gives_each_current_record_of_a_listed_project_once(spark, tmp_path):
+    projects = [
+        record(1, 0, id=1, entity_name="old"),
+        record(3, 0, id=1, entity_name="listed twice"),
+        record(3, 1, id=1, entity_name="new"),
+        record(3, 2, id=2, entity_name="silent"),
+        record(3, 3, id=None),
+    ]
+    records = [
+        record(1, 0, project_id=1, response=[{}]),
+        record(1, 90_000, project_id=1, response=[{}]),
+        record(2, 0, project_id=1, response=None),
+        record(2, 1, project_id=1, response=[]),
+        record(2, 50_000, project_id=1, response=[None, {}], entity_name="own"),
+        record(2, 2, project_id=3, response=[{}]),
+        record(4, 0, project_id=None, response=[{}]),
+    ]
+    lake = write_lake(tmp_path, project_records=projects * 2, response_records=records * 3)
+    joined = join_project_responses(spark, lake)
+    assert tuples(joined, "id", "entity_name_x", "export_id_x") == [(1, "new", 3)] * 3
+    assert tuples(joined, "export_id_y", "record_pos_y", "entity_name_y", "n_items") == [
+        (2, 0, None, None),
+        (2, 1, None, 0),
+        (2, 50_000, "own", 2),
+    ]
+
+
 def test_revisions_compare_whole_responses_of_any_length(spark, tmp_path):
     a, b, grid = {"value": "1"}, {"value": "2"}, {"value": "1", "table_data": "{}"}
     same = [(None, []), ([None], [{}]), ([a], [a]), ([a, None], [a, {}])]

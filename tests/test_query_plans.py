@@ -71,6 +71,11 @@ def test_current_responses_are_chosen_once_with_one_shuffle_of_their_rows(plan,
     assert not re.search(r"Exchange hashpartitioning\([^)]*record_pos", steps)
 
 
+def test_joining_projects_adds_no_shuffle_of_the_responses(plan):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan("join_project_responses", "formatted"))
+    assert sum("response#" in columns for columns in shuffled) == 1
+
+
 def test_revisions_shuffle_answers_once_to_join_and_once_to_compare(plan):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan("answer_revisions", "formatted"))
     assert sum("question_id#" in columns for columns in shuffled) == 2

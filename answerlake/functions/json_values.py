answer_completeness: shuffle a flag in place of each response

Symptom: answer_completeness shuffled 125 MB to read 50 MB of input.
Evidence: 94 MB were whole responses on their way to becoming one flag each; dropping copies moved 19 MB more and scattered each project, so counting moved another 8 MB.
Fix: work out the flag at the scan, without rendering arrays and objects to text, and shuffle the flagged rows once to drop copies and pick the latest export.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 459 -> 354 s, shuffle 1.34 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 371 -> 204 MB; at 6 GB of input CPU 1449 -> 1146 s, shuffle 8.27 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 24 -> 40 s, peak JVM execution memory of a task 570 -> 482 MB; with hot keys, at 1 GB of input CPU 419 -> 367 s, shuffle 1.34 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 371 -> 204 MB.

@@ -30,6 +30,10 @@ _FLAG_FORM = r"(?i:true|yes|1|false|no|0)"
 _PLAIN_STRING = r'\A"[^"\\\x00-\x1F]*+"\z'
 _PLAIN_LITERAL = r"\A(?:true|false|(?!-0\z)-?(?:0|[1-9][0-9]*+)(?:\.[0-9]*[1-9])?)\z"
 
+# The start of an array or object that is not empty, and the rendered values that say nothing.
+_FILLED_OPENING = r"\A\s*+[\[{]\s*+[^\]}]"
+_NO_CONTENT = r"\A( *|\[\]|\{\})\z"
+
 # A quick search for numbers that a double would round; only text with a match is cut into tokens.
 _WIDE_NUMBER = r"[0-9.](?:[eE][-+]?[0-9]++\s*+(?:[,\]}]|\z)|[0-9.]{38})"
 _WRITTEN_NUMBER = r"\A(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?\z"
@@ -135,6 +139,18 @@ def json_as_text(text: Column | str) -> Column:
     )
 
 
+def has_content(text: Column) -> Column:
+    """Tell whether stored JSON text would be rendered as more than blanks, ``[]`` or ``{}``.
+
+    An array or object with members is only checked to be well formed, which costs far less than
+    rendering it. No value is too large for this test.
+    """
+    is_large_value = _is_large(text) & F.isnotnull(parse_exactly(text, "STRING"))
+    is_well_formed = F.when(is_large_value, True).otherwise(F.isnotnull(parse_value(text)))
+    says_something = F.coalesce(~json_as_text(text).rlike(_NO_CONTENT), F.lit(False))
+    return F.when(text.rlike(_FILLED_OPENING), is_well_formed).otherwise(says_something)
+
+
 def as_string(value: Column) -> Column:
     """Return the content of a JSON string, and null for any other value."""
     text = _extract(value, "string")

@@ -12,14 +12,17 @@ from answerlake.functions.json_values import (
     as_date,
     as_flag,
     as_number,
-    as_text,
-    bind,
+    has_content,
     json_as_text,
-    parse_value,
 )
 from answerlake.model import RECORD_ORDER
 from answerlake.operators.answers import first_value, has_items
-from answerlake.operators.latest import current_projects, drop_copies, from_latest_export
+from answerlake.operators.latest import (
+    current_projects,
+    drop_copies,
+    from_latest_export,
+    latest_blocks,
+)
 from answerlake.operators.ordered import distribution, value_at
 from answerlake.operators.projects import has_status, has_template
 from answerlake.plans import defaults
@@ -86,14 +89,15 @@ def answer_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     nor an empty array or object.
     """
     lake = Lake(spark, data_dir)
-    records = from_latest_export(spread(lake.read("response_records"))).select(
+    # Records are judged where they are read, so that a flag is shuffled in place of their texts.
+    records = spread(lake.read("response_records")).select(
         *RECORD_ORDER,
         "project_id",
         "updated_at",
         F.exists("response", _is_answer).alias("answered"),
     )
     progress = (
-        drop_copies(records)
+        from_latest_export(drop_copies(records, by_block=True), latest_blocks(records))
         .groupBy(F.col("project_id").alias("id"))
         .agg(
             F.count("*").alias("n_records"),
@@ -146,7 +150,6 @@ def project_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _is_answer(item: Column) -> Column:
-    text = bind(parse_value(item["value"]), as_text)
-    has_value = ~text.rlike(r"\A( *|\[\]|\{\})\z")
+    has_value = has_content(item["value"])
     grid = item["table_data"]
     return has_value | (F.isnotnull(grid) & (F.array_size(decode_grid(grid)["rows"]) > 0))

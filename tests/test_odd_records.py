@@ -5,6 +5,7 @@ All records here, the cut-off JSON included, are made up for the tests.
 
 from answerlake.plans.answers import join_project_responses
 from answerlake.plans.history import answer_revisions
+from answerlake.plans.questionnaires import answer_completeness
 from tests.lakes import LANDED, tuples, write_lake
 
 
@@ -39,6 +40,37 @@ def test_the_join_gives_each_current_record_of_a_listed_project_once(spark, tmp_
     ]
 
 
+def test_completeness_counts_each_current_record_once(spark, tmp_path):
+    answered = [[None, {"value": "0"}], [{"table_data": '{"columns": [], "a": 1}'}]]
+    unanswered = [None, [], [None], [{"value": "[1,"}], [{"value": '" "'}], [{"table_data": "{}"}]]
+    records = [
+        *(
+            record(2, 3000 * place, project_id=1, response=response)
+            for place, response in enumerate([*answered, *unanswered])
+        ),
+        record(1, 0, project_id=1, response=answered[0], updated_at=LANDED),
+        record(1, 1, project_id=2, updated_at=LANDED),
+        record(3, 0, project_id=4, response=answered[0]),
+        record(3, 1, project_id=None, response=answered[0]),
+    ]
+    projects = [record(1, pos, id=key) for pos, key in enumerate([1, 1, 2, 3, None])]
+    lake = write_lake(tmp_path, project_records=projects * 2, response_records=records * 3)
+    assert tuples(answer_completeness(spark, lake).drop("template_name", "status")) == [
+        (1, 8, 2, 0.25, None),
+        (2, 1, 0, 0.0, LANDED),
+        (3, 0, 0, None, None),
+    ]
+
+
+def test_completeness_is_not_stopped_by_a_huge_value_in_a_replaced_export(spark, tmp_path):
+    records = [
+        record(1, 0, project_id=1, response=[{"value": f' ["{"x" * 21_000_000}"]'}]),
+        record(2, 0, project_id=1, response=[{"value": "[]"}]),
+    ]
+    lake = write_lake(tmp_path, project_records=[record(1, 0, id=1)], response_records=records)
+    assert tuples(answer_completeness(spark, lake), "n_records", "n_answered") == [(1, 0)]
+
+
 def test_revisions_compare_whole_responses_of_any_length(spark, tmp_path):
     a, b, grid = {"value": "1"}, {"value": "2"}, {"value": "1", "table_data": "{}"}
     same = [(None, []), ([None], [{}]), ([a], [a]), ([a, None], [a, {}])]

@@ -76,6 +76,12 @@ def test_joining_projects_adds_no_shuffle_of_the_responses(plan):
     assert sum("response#" in columns for columns in shuffled) == 1
 
 
+def test_completeness_shuffles_records_once_and_without_their_responses(plan):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan("answer_completeness", "formatted"))
+    assert not [columns for columns in shuffled if "response#" in columns]
+    assert sum("record_pos#" in columns and "project_id#" in columns for columns in shuffled) == 1
+
+
 def test_revisions_shuffle_answers_once_to_join_and_once_to_compare(plan):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan("answer_revisions", "formatted"))
     assert sum("question_id#" in columns for columns in shuffled) == 2

answer_revisions: compare ordinary projects in one task, keep hot ones spread

Symptom: since answer_revisions shared one shuffle between its windows, an answer saved very often went whole to one task, and responses still crossed two shuffles.
Evidence: that shuffle came before the last record was picked; the two shuffles wrote 84 and 56 MB.
Fix: set apart up to 1,000 very large projects, which are reduced before their first shuffle; the rest are shuffled once by project, and only their possible revisions reach the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 320 -> 275 s, shuffle 3.31 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1074 -> 746 s, shuffle 20.37 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.97 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 738 -> 201 MB; with hot keys, at 1 GB of input CPU 330 -> 292 s, shuffle 3.28 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -2,11 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerlake.operators.nulls import having
 
+# A key is hot if it has more rows than this, and is among so many of the largest keys.
+_HOT_ROWS = 10_000
+_MAX_HOT_KEYS = 1_000
+
+
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """Count ``rows`` by a non-null ``key`` now, and return a test for the keys with very many.
+
+    The test names a bounded number of keys, whatever the size of the input. Any other key has few
+    rows or less than a thousandth of them, and so may be left to one task.
+    """
+    sizes = rows.groupBy(key).count().where(F.col("count") > _HOT_ROWS)
+    largest = sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return F.col(key).isin([row[key] for row in largest])
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -2,7 +2,7 @@
 
 Where a job walks through a project's exports with a window, the records are first reduced to one
 row per export. A window's group is then bounded by the number of exports, however many records a
-project has.
+project has. Only a project that is not hot has all its answers in one window.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from answerlake.operators.groups import group_by_shared
 from answerlake.operators.latest import current_projects, from_latest_export, keep_last
 from answerlake.operators.nulls import having
 from answerlake.operators.ordered import with_previous
-from answerlake.operators.skew import skew_join
+from answerlake.operators.skew import is_hot, skew_join
 from answerlake.plans import defaults
 from answerlake.sinks.workspace import Workspace
 from answerlake.sources.lake import Lake
@@ -99,7 +99,6 @@ def answer_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .withColumn("export_before", F.lag("export_id").over(by_export))
         .withColumn("export_after", F.lead("export_id").over(by_export))
-        .where(F.isnotnull("export_before") | F.isnotnull("export_after"))
     )
 
     # Comparing the fields as two arrays makes a null item equal to an item of nulls. A lone item
@@ -113,19 +112,12 @@ def answer_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.array_size(values) != 1, F.struct(values, grids)).alias("items"),
     )
 
-    # Projects with a single export end at the join. One shuffle by slot then serves both windows.
-    compared = skew_join(given, neighbours, ["project_id", "export_id"]).repartition(*slot)
-    by_slot = Window.partitionBy(*slot).orderBy("export_id")
-    content = F.struct("value", "grid", "items")
-    answers = keep_last(compared, [*slot, "export_id"], ["record_pos"]).withColumns(
-        {
-            "value_before": F.lag("value").over(by_slot),
-            "differs": content != F.lag(content).over(by_slot),
-            "seen_before": F.lag("export_id").over(by_slot),
-            "seen_after": F.lead("export_id").over(by_slot),
-        }
-    )
-    return _revisions(answers)
+    # An ordinary project is shuffled once and compared within a task, and few of its answers go on
+    # to the join. A hot one is thinned out before its first shuffle and stays spread by slot.
+    hot = is_hot(records, "project_id")
+    ordinary = _follow_slots(given.where(~hot).repartition("project_id"), slot)
+    answers = _drop_steady(ordinary, slot).unionByName(_follow_slots(given.where(hot), slot))
+    return _revisions(skew_join(answers, neighbours, ["project_id", "export_id"]))
 
 
 def stale_response_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +220,28 @@ def _project_states(records: DataFrame) -> DataFrame:
     return states.withColumn("previous", F.lag("state").over(by_export))
 
 
+def _follow_slots(records: DataFrame, slot: list[str]) -> DataFrame:
+    """Compare each export's last record of a slot with the one that the slot had before."""
+    by_slot = Window.partitionBy(*slot).orderBy("export_id")
+    content = F.struct("value", "grid", "items")
+    return keep_last(records, [*slot, "export_id"], ["record_pos"]).select(
+        *slot,
+        "export_id",
+        "value",
+        F.lag("value").over(by_slot).alias("value_before"),
+        (content != F.lag(content).over(by_slot)).alias("differs"),
+        F.lag("export_id").over(by_slot).alias("seen_before"),
+        F.lead("export_id").over(by_slot).alias("seen_after"),
+    )
+
+
+def _drop_steady(answers: DataFrame, slot: list[str]) -> DataFrame:
+    """Drop the unchanged answers of slots that are in every export of their project."""
+    n_exports = F.array_size(F.collect_set("export_id").over(Window.partitionBy("project_id")))
+    has_gaps = F.count("export_id").over(Window.partitionBy(*slot)) < n_exports
+    return answers.withColumn("has_gaps", has_gaps).where("has_gaps OR differs").drop("has_gaps")
+
+
 def _revisions(answers: DataFrame) -> DataFrame:
     """Let each answer report how it came into its export, and whether the next export lost it."""
     was_there = F.equal_null("seen_before", "export_before")

@@ -1,6 +1,7 @@
 """Operators that must stay exact while one group is spread over many tasks."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -16,10 +17,11 @@ from answerlake.operators.latest import (
 )
 from answerlake.operators.ordered import distribution, with_previous
 from answerlake.operators.responses import join_responses
-from answerlake.operators.skew import skew_join, sparse_join
+from answerlake.operators.skew import is_hot, skew_join, sparse_join
+from answerlake.plans.history import answer_revisions
 from answerlake.storage import materialize
 from tests.brute_force.funds import components
-from tests.lakes import plan_of, tuples
+from tests.lakes import plan_of, tuples, write_lake
 
 
 @pytest.fixture
@@ -104,6 +106,25 @@ def test_keeping_the_last_row_reduces_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in before_shuffle and "WindowGroupLimit" in after_shuffle
 
 
+def test_only_keys_with_very_many_rows_are_hot(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 2 = 0, 0, id % 100) AS key")
+    assert tuples(rows.where(is_hot(rows, "key")).distinct()) == [(0,)]
+    assert rows.where(~is_hot(rows.where("key > 0"), "key")).count() == 30_000
+
+
+def test_an_answer_saved_very_often_is_reduced_before_the_shuffle(spark, tmp_path):
+    def saved(project_id, export_id, record_pos):
+        slot = {"project_id": project_id, "question_id": 1, "sequence_id": 1}
+        response = [{"value": str(record_pos)}]
+        return {**slot, "export_id": export_id, "record_pos": record_pos, "response": response}
+
+    often = [saved(1, pos % 2, pos) for pos in range(2, 20_000)]
+    lake = write_lake(tmp_path, response_records=[saved(2, 0, 0), saved(2, 1, 1), *often])
+    revisions = answer_revisions(spark, lake)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(revisions))
+    assert tuples(revisions, "old_value", "new_value") == [("0", "1"), ("19998", "19999")]
+
+
 def test_previous_values_are_carried_across_slices(spark, many_tasks):
     rng = random.Random(1)
     rows = [

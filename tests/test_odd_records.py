@@ -3,6 +3,8 @@
 All records here, the cut-off JSON included, are made up for the tests.
 """
 
+import pytest
+
 from answerlake.plans.answers import join_project_responses
 from answerlake.plans.history import answer_revisions
 from answerlake.plans.questionnaires import answer_completeness
@@ -13,6 +15,17 @@ def record(export_id, record_pos, **fields):
     return {"export_id": export_id, "record_pos": record_pos, "landed_at": LANDED, **fields}
 
 
+@pytest.fixture(params=["ordinary", "hot"])
+def revisions(request, spark, tmp_path):
+    """Return a function from records to revisions; copies can make the first project a hot one."""
+
+    def run(records):
+        copies = records[:1] * (20_000 if request.param == "hot" else 0)
+        return answer_revisions(spark, write_lake(tmp_path, response_records=records + copies))
+
+    return run
+
+
 def test_the_join_gives_each_current_record_of_a_listed_project_once(spark, tmp_path):
     projects = [
         record(1, 0, id=1, entity_name="old"),
@@ -71,7 +84,7 @@ def test_completeness_is_not_stopped_by_a_huge_value_in_a_replaced_export(spark,
     assert tuples(answer_completeness(spark, lake), "n_records", "n_answered") == [(1, 0)]
 
 
-def test_revisions_compare_whole_responses_of_any_length(spark, tmp_path):
+def test_revisions_compare_whole_responses_of_any_length(revisions):
     a, b, grid = {"value": "1"}, {"value": "2"}, {"value": "1", "table_data": "{}"}
     same = [(None, []), ([None], [{}]), ([a], [a]), ([a, None], [a, {}])]
     changed = [([], [None]), ([a], [a, None]), ([a], [grid]), ([b, a], [b, grid]), ([a, b], [b, a])]
@@ -80,8 +93,7 @@ def test_revisions_compare_whole_responses_of_any_length(spark, tmp_path):
         for pos, pair in enumerate([*same, *changed])
         for export_id, response in enumerate(pair)
     ]
-    found = answer_revisions(spark, write_lake(tmp_path, response_records=records))
-    assert tuples(found, "question_id", "change", "old_value", "new_value") == [
+    assert tuples(revisions(records), "question_id", "change", "old_value", "new_value") == [
         (4, "changed", None, None),
         (5, "changed", "1", "1"),
         (6, "changed", "1", "1"),
@@ -90,7 +102,7 @@ def test_revisions_compare_whole_responses_of_any_length(spark, tmp_path):
     ]
 
 
-def test_revisions_pass_over_copies_null_keys_and_projects_exported_once(spark, tmp_path):
+def test_revisions_pass_over_copies_null_keys_and_projects_exported_once(revisions):
     def answer(export_id, record_pos, value, **keys):
         slot = {"project_id": 1, "question_id": 1, "sequence_id": 1, **keys}
         return record(export_id, record_pos, **slot, response=[{"value": value}])
@@ -106,9 +118,18 @@ def test_revisions_pass_over_copies_null_keys_and_projects_exported_once(spark,
         answer(3, 2, "3", project_id=None),
         answer(4, 0, "1"),
     ]
-    assert tuples(answer_revisions(spark, write_lake(tmp_path, response_records=records * 2))) == [
+    assert tuples(revisions(records * 2)) == [
         (1, 3, 1, 1, 1, "removed", "1", None),
         (1, 3, 2, 1, 1, "added", None, "3"),
         (1, 4, 1, 1, 3, "added", None, "1"),
         (1, 4, 2, 1, 3, "removed", "3", None),
     ]
+
+
+def test_revisions_take_a_record_without_an_export_for_the_oldest(revisions):
+    slot = {"project_id": 1, "question_id": 1, "sequence_id": 1}
+    records = [
+        record(None, 0, **slot, response=[{"value": "0"}]),
+        record(1, 0, **slot, response=[{"value": "1"}]),
+    ]
+    assert tuples(revisions(records)) == [(1, 1, 1, 1, None, "changed", "0", "1")]

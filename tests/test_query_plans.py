@@ -85,6 +85,7 @@ def test_completeness_shuffles_records_once_and_without_their_responses(plan):
 def test_revisions_shuffle_answers_once_to_join_and_once_to_compare(plan):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan("answer_revisions", "formatted"))
     assert sum("question_id#" in columns for columns in shuffled) == 2
+    assert sum("items#" in columns for columns in shuffled) == 1
 
 
 def test_only_values_about_an_asset_are_shuffled_by_asset(plan):
